@@ -10,7 +10,7 @@ from voltwarden.functions.aggregates import count_of, ratio, total
 from voltwarden.functions.columns import has_items, named, or_unknown, present
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
-from voltwarden.operators.history import OPEN_END, join_version
+from voltwarden.operators.history import join_version, versions_on
 
 
 def risk_by_profile(behavior: DataFrame, accidents: DataFrame, vehicles: DataFrame, users: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def risk_by_profile(behavior: DataFrame, accidents: DataFrame, vehicles: DataFra
         "report_id", *named(user_id="owner_id", day="accident_date")
     )
     profiles = users.select("user_id", "start_date", "end_date", "age_group", "license_level")
-    current = profiles.where(F.col("end_date") == OPEN_END).select("age_group", "license_level", "end_date")
+    current = versions_on(profiles).select("age_group", "license_level", "end_date")
     user_cnt, event_cnt, accident_cnt = F.count("end_date"), total("events"), F.count("report_id")
     return (
         stack(join_version(stack(events, crashes), profiles, "user_id", "day"), current)

@@ -21,6 +21,11 @@ def _uses(statement: str) -> list[str]:
     return [name for line in re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE) for name in line.split(", ")]
 
 
+def has_sql(name: str) -> bool:
+    """Whether the result called ``name`` is stated in SQL."""
+    return name in _statements()
+
+
 def expected_sql(name: str) -> str:
     """One self-contained statement for the result called ``name``."""
     statements = _statements()

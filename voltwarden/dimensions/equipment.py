@@ -62,17 +62,18 @@ def battery_packs(packs: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def placed_stations(stations: DataFrame) -> DataFrame:
-    """Station snapshots with the codes of their ``province`` and ``city``."""
-    return stations.withColumns({"province": province_code("region_code"), "city": city_code("region_code")})
+    """Station snapshots with their ``operator_name`` and the codes of their ``province`` and ``city``."""
+    place = named(province=province_code("region_code"), city=city_code("region_code"))
+    return stations.select("*", label("operator_id", OPERATOR_NAMES, OTHER_OPERATOR).alias("operator_name"), *place)
 
 
 def charging_piles(piles: DataFrame, stations: DataFrame) -> DataFrame:
     """Describe each snapshot's piles. A pile whose station is not listed that day is left out."""
     return piles.join(placed_stations(stations), ["station_id", "dt"]).select(
-        *("pile_id", "dt", "station_id", "station_name", "power_rating", "voltage_platform", "province", "city"),
+        *("pile_id", "dt", "station_id", "station_name", "operator_name", "province", "city"),
+        *("power_rating", "voltage_platform"),
         *named(
             pile_name="pile_id",
-            operator_name=label("operator_id", OPERATOR_NAMES, OTHER_OPERATOR),
             pile_type=or_unknown(label("connector_type", CONNECTOR_TYPES)),
             geo_location=F.when(present("lon", "lat"), F.format_string("%.6f,%.6f", "lon", "lat")),
         ),

@@ -21,6 +21,7 @@ VEHICLES = TableSpec(
     region_name string, model_name string, series_name string, vehicle_type string, power_type string,
     battery_type string, nedc_range int, owner_id string, is_valid_owner int, iccid string, sim_operator string,
     start_date date, end_date date""",
+    internal="snapshot_date date",
 )
 
 # Vehicles of the very first snapshot count as known from this day, so that older facts find them.
@@ -62,6 +63,7 @@ def vehicle_states(raw: RawInputs) -> DataFrame:
                 power_type="motor_type",
                 is_valid_owner=or_else("is_valid_owner", 0),
                 start_date="dt",
+                snapshot_date="dt",
             ),
         )
     )

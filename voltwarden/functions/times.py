@@ -16,6 +16,9 @@ MICROS = 1_000_000
 EARLIEST_SECOND = -62_135_596_800
 LATEST_SECOND = 253_402_300_799
 
+# How text files hold an instant: to the microsecond and with its offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 

@@ -33,3 +33,8 @@ def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of app feedback and every complaint with the recurring theme that it belongs to."""
     raw = RawInputs(spark, data_dir)
     return topics.with_topic(topics.user_texts(raw["log_lines"], raw["change_log"]))
+
+
+def feedback_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly volume and share of each theme, which shows a concern on the rise."""
+    return topics.weekly_trends(feedback_topics(spark, data_dir))

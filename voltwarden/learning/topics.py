@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwarden.functions.aggregates import count_of, percent
 from voltwarden.functions.columns import named
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
@@ -17,6 +18,7 @@ from voltwarden.session import materialize
 from voltwarden.sources import changes, logs
 
 NO_TOPIC = -1
+MIN_BATCH_TEXTS = 5000
 
 _SPACED_WORD = r"[\p{L}\p{N}\p{M}&&[^\p{IsHan}]]{2,}"
 _HAN_PAIR = r"(?=(\p{IsHan}{2}))"
@@ -30,6 +32,7 @@ class TopicSettings:
     terms_per_topic: int = 8
     min_texts: int = 2
     max_text_share: float = 0.1
+    vocabulary_size: int = 100_000
     iterations: int = 30
     seed: int = 1
 
@@ -61,24 +64,46 @@ def with_topic(texts: DataFrame, settings: TopicSettings = TopicSettings()) -> D
 
     A text without any word of the vocabulary keeps its row, under topic -1.
     """
-    tokenized = materialize(texts.withColumn("words", F.coalesce(words("text"), F.array())).drop("text"))
-    kept = [name for name in texts.columns if name != "text"]
-    most_texts = max(settings.min_texts, int(settings.max_text_share * tokenized.count()))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=settings.min_texts, maxDF=most_texts)
-    counter = vectorizer.fit(tokenized)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        unknown = named(topic=F.lit(NO_TOPIC), topic_weight=F.lit(None).cast("double"), topic_terms=F.lit(None).cast("string"))
-        return tokenized.select(*kept, *unknown)
+    tokenized = materialize(texts.withColumn("words", F.coalesce(F.array_distinct(words("text")), F.array())).drop("text"))
+    weighted, terms = _fit(tokenized, settings)
+    top_weight = F.nullif(F.array_max("weights"), F.lit(0.0))
+    topic = F.coalesce(F.array_position("weights", top_weight) - 1, F.lit(NO_TOPIC)).cast("int")
+    return weighted.select(
+        *(name for name in texts.columns if name != "text"),
+        *named(topic=topic, topic_weight=top_weight, topic_terms=F.get(F.lit(terms).cast("array<string>"), topic)),
+    )
 
-    counted = counter.transform(tokenized)
-    model = LDA(k=settings.topics, maxIter=settings.iterations, seed=settings.seed, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
+
+def _fit(tokenized: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list[str]]:
+    """Add each text's topic ``weights``, and list each topic's leading terms."""
+    text_count = tokenized.count()
+    vocabulary = _vocabulary(tokenized, text_count, settings)
+    if not vocabulary:
+        return tokenized.withColumn("weights", F.array().cast("array<double>")), []
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(tokenized)
+    # Each iteration learns from a batch of texts. Together the batches cover even a large corpus twice over.
+    batch_share = min(1.0, max(2 / settings.iterations, MIN_BATCH_TEXTS / text_count))
+    model = LDA(
+        k=settings.topics, maxIter=settings.iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=settings.seed
+    ).fit(counted)
     described = model.describeTopics(settings.terms_per_topic).orderBy("topic").collect()
-    terms = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
-    weights, top_weight = F.col("_weights"), F.nullif(F.array_max("_weights"), F.lit(0.0))
-    topic = F.coalesce(F.array_position(weights, top_weight) - 1, F.lit(NO_TOPIC)).cast("int")
-    return (
-        model.transform(counted)
-        .withColumn("_weights", vector_to_array("topicDistribution"))
-        .select(*kept, *named(topic=topic, topic_weight=top_weight, topic_terms=F.get(terms, topic)))
+    terms = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    return model.transform(counted).withColumn("weights", vector_to_array("topicDistribution")), terms
+
+
+def _vocabulary(tokenized: DataFrame, text_count: int, settings: TopicSettings) -> list[str]:
+    """The words that recur without being everywhere, commonest first. The fixed order makes reruns agree."""
+    most_texts = max(settings.min_texts, settings.max_text_share * text_count)
+    counts = tokenized.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(settings.min_texts, most_texts))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size).collect()]
+
+
+def weekly_trends(texts_with_topic: DataFrame) -> DataFrame:
+    """How many texts, formal complaints and vehicles each theme drew in each week, and its share of the week."""
+    weeks = (
+        texts_with_topic.where(F.col("submit_date").isNotNull())
+        .groupBy(F.trunc("submit_date", "week").alias("week_start"), "topic", "topic_terms")
+        .agg(*named(text_cnt=F.count("*"), complaint_cnt=count_of("source", "COMPLAINT"), vehicle_cnt=F.count_distinct("vin")))
     )
+    return weeks.withColumn("text_share", percent("text_cnt", F.sum("text_cnt").over(Window.partitionBy("week_start"))))

@@ -36,6 +36,11 @@ def extend_history(
     return build_history(earlier.unionByName(states), key, tracked)
 
 
+def versions_on(history: DataFrame, day: date = OPEN_END) -> DataFrame:
+    """The dimension as it stood on ``day``; by default its open versions."""
+    return history.where(F.lit(day).between(F.col("start_date"), F.col("end_date")))
+
+
 def join_version(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
     """Add the columns of the version that covers each row's ``day``, or nulls. No row is lost or doubled."""
     versions = history.withColumnsRenamed({key: "_key", "start_date": "_start", "end_date": "_end"})

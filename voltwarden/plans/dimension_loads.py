@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from voltwarden.dimensions import equipment, regions, users, vehicles
 from voltwarden.plans.load import Load
 
 
 def load_vehicles(load: Load) -> None:
-    """Merge the snapshots into the vehicle history, and note from which day on facts must look vehicles up again."""
+    """Merge the snapshots into the vehicle history. The very first one is backdated, which concerns older facts too."""
     table = load.warehouse[vehicles.VEHICLES]
-    if table.read().isEmpty():
+    if table.read().where(F.col("snapshot_date") < load.days.first).isEmpty():
         load.journal.note(table.spec.name, [vehicles.HISTORY_START])
         table.replace(vehicles.vehicle_history(load.arrivals))
     else:

@@ -17,6 +17,7 @@ from voltwarden.operators.combine import stack
 from voltwarden.operators.versions import REMOVED, latest
 from voltwarden.plans.load import Load
 from voltwarden.plans.merging import merge_into
+from voltwarden.session import materialize
 from voltwarden.sources.warehouse import TableSpec
 
 
@@ -103,7 +104,7 @@ def load_monitor(load: Load) -> None:
         load,
         charging.MONITOR,
         charging.with_station(samples, load.arrivals.master("station"), "station_name"),
-        link=lambda rows: charging.with_session(rows, load.warehouse[charging.SESSIONS].read()),
+        link=lambda rows: charging.with_session(materialize(rows), load.warehouse[charging.SESSIONS].read()),
         relink_days=_days_to_relink(load),
         also_counts_on=(F.col("plug_in_date"), F.col("plug_in_date")),
     )

@@ -4,30 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltwarden.days import DayRange
 from voltwarden.plans import nightly, restatement, retention
 from voltwarden.sources.inputs import DATED_INPUTS, RawInputs
 from voltwarden.sources.warehouse import Warehouse
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Backfill a new warehouse, then load the last night in two sittings: up to the facts, and the rest."""
+def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count of every warehouse table after a backfill and one night.
+
+    The night is loaded in two sittings, as after an outage: up to the facts, and then the rest.
+    """
     raw = RawInputs(spark, data_dir)
     warehouse = nightly.create_tables(Warehouse.scratch(spark))
-    everything = raw.arrival_range(*DATED_INPUTS)
-    if everything is None:
-        nightly.run_nightly(warehouse, raw)
-        return warehouse
+    everything = DayRange.of(raw.arrival_range(*DATED_INPUTS))
     *backfill, night = everything.split_at((raw.arrival_range("telemetry") or everything).last)
     for days in backfill:
         nightly.run_nightly(warehouse, raw, days)
     nightly.run_nightly(warehouse, raw, night, stop_after="DWD")
     nightly.run_nightly(warehouse, raw, night)
-    return warehouse
-
-
-def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole warehouse, with a stop and a restart in its last night, and count the rows of each table."""
-    return nightly.table_sizes(build_warehouse(spark, data_dir))
+    return nightly.table_sizes(warehouse)
 
 
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from voltwarden.functions.columns import named
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.sources.inputs import SCHEMAS
-from voltwarden.sources.warehouse import ORC, Table, TableSpec
+from voltwarden.sources.warehouse import DENSE_ORC, Table, TableSpec
 
 HOT_TELEMETRY = TableSpec(
     "telemetry_hot",
@@ -26,7 +26,7 @@ COLD_TELEMETRY = replace(
     HOT_TELEMETRY,
     name="telemetry_archive",
     purpose="Telemetry that is past retention, compressed for size rather than speed.",
-    storage=ORC.replace("snappy", "zstd"),
+    storage=DENSE_ORC,
 )
 
 RETENTION_DAYS = 365

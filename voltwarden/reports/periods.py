@@ -14,6 +14,7 @@ from voltwarden.functions.units import tenths
 from voltwarden.operators.combine import align, stack
 from voltwarden.operators.history import with_population
 from voltwarden.operators.statistics import top_ranked
+from voltwarden.summaries.charging import with_peaks
 from voltwarden.summaries.driving import VEHICLE_DAY
 from voltwarden.summaries.response import ALARM_RESPONSE_SECONDS
 
@@ -125,14 +126,12 @@ def worst_drivers_by_month(behavior: DataFrame, vehicles: DataFrame, places: int
     return top_ranked(months.where("penalty > 0"), ["month_start", "model_name"], "penalty", places, "risk_rank")
 
 
-def charging_by_month(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
-    """Monthly charging reliability and peak heat, for each vehicle and each station."""
-    heat = monitor.groupBy("session_id").agg(F.max("max_cell_temp").alias("max_temp"))
+def charging_by_month(sessions: DataFrame, monitor: DataFrame, **grains: str) -> DataFrame:
+    """Monthly charging reliability and peak heat. Each of ``grains`` names a session column to group by."""
     succeeded = F.col("session_status").isin("COMPLETED", "PAID")
     return (
-        sessions.where(present("plug_in_date"))
-        .join(heat, "session_id", "left")
-        .select("*", fan_out("grain", "entity_id", VEHICLE="vin", STATION="station_id"))
+        with_peaks(sessions.where(present("plug_in_date")), monitor)
+        .select("*", fan_out("grain", "entity_id", **grains))
         .where(present("entity_id"))
         .groupBy("grain", "entity_id", _month("plug_in_date"))
         .agg(
@@ -143,7 +142,7 @@ def charging_by_month(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
                 success_rate=percent(F.count_if(succeeded), F.count("*")),
                 avg_charge_duration_min=F.avg(F.when(succeeded, F.col("charge_duration_min"))),
                 total_charged_energy=F.sum("charged_energy"),
-                max_temp=F.max("max_temp"),
+                max_temp=F.max("max_temp_during_charge"),
             )
         )
     )

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltwarden.facts.charging import with_station
 from voltwarden.plans.refreshes import report_rows
 from voltwarden.plans.views import Views
 from voltwarden.reports import fleet, periods
@@ -70,7 +71,14 @@ def accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def charging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly charging per vehicle and per station: abnormal and success rates, duration and peak heat."""
     views = Views(RawInputs(spark, data_dir))
-    return periods.charging_by_month(views.sessions, views.monitor)
+    return periods.charging_by_month(views.sessions, views.monitor, VEHICLE="vin", STATION="station_id")
+
+
+def charging_network_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same monthly charging figures per station operator, province and city, to compare networks."""
+    views = Views(RawInputs(spark, data_dir))
+    sessions = with_station(views.sessions, views.raw.master("station"), "operator_name", "province", "city")
+    return periods.charging_by_month(sessions, views.monitor, OPERATOR="operator_name", PROVINCE="province", CITY="city")
 
 
 def complaint_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

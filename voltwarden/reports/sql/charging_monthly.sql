@@ -8,4 +8,4 @@ FROM (
         unnest(['VEHICLE', 'STATION']) AS grain, unnest([vin, station_id]) AS entity_id
     FROM monitored_sessions
 )
-WHERE entity_id IS NOT NULL GROUP BY 1, 2, 3
+WHERE entity_id IS NOT NULL AND plug_in_date IS NOT NULL GROUP BY 1, 2, 3

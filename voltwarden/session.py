@@ -19,6 +19,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints rows in every batch, so Spark should clear those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One nightly run compiles far more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine, listing folders is cheaper than a job that lists them, and small writes should use every core.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8

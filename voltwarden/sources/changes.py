@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltwarden.functions.aggregates import percent
 from voltwarden.functions.columns import as_column, label, named, present
 from voltwarden.functions.json_text import is_object, object_fields, value_types, whole_number
-from voltwarden.functions.times import from_epoch_seconds
+from voltwarden.functions.times import from_epoch_seconds, utc_day
 from voltwarden.operators.versions import REMOVED, latest
 
 # The payload field that identifies a row of each source table.
@@ -41,6 +41,21 @@ def epoch_time(field: str) -> Column:
     return from_epoch_seconds(whole_number(field, "bigint"))
 
 
+def from_envelopes(messages: DataFrame) -> DataFrame:
+    """Read the feed from a message queue's rows (``offset``, ``timestamp``, ``value``), as a batch or a stream.
+
+    Each value is a JSON envelope around the new row (``data``) and the former values of an update (``old``).
+    """
+    envelope = "database string, table string, type string, ts bigint, data string, old string"
+    opened = messages.withColumn("value", F.col("value").cast("string")).select(
+        "offset", "timestamp", object_fields("value", envelope)
+    )
+    return opened.where(present("database", "table", "type", "ts")).select(
+        *named(log_id="offset", source_db="database", source_table="table", change_type="type", ts="ts"),
+        *named(payload="data", old_values="old", dt=utc_day("timestamp")),
+    )
+
+
 def inserts_and_updates(change_log: DataFrame) -> DataFrame:
     """The changes that count for cases which stay on record even after the source deletes them."""
     return change_log.where(F.col("change_type").isin("insert", "update"))
@@ -91,8 +106,10 @@ def schema_drift(change_log: DataFrame) -> DataFrame:
     def is_last_of_its_name(field: Column, position: Column) -> Column:
         return ~F.array_contains(F.slice("_names", position + 2, F.array_size("_names")), field["key"])
 
+    repeats_a_name = F.size(F.array_distinct("_names")) < F.size("_names")
+    last_values = F.when(repeats_a_name, F.filter(fields, is_last_of_its_name)).otherwise(fields)
     # Each payload also yields one nameless field, whose count is the table's number of payloads.
-    counted_fields = F.array_append(F.filter(fields, is_last_of_its_name), F.lit(None))
+    counted_fields = F.array_append(last_values, F.lit(None))
     counts = (
         change_log.where(is_object("payload"))
         .withColumn("_fields", value_types("payload"))

@@ -27,7 +27,7 @@ SCHEMAS = {
         max_temp_value int, max_temp_system_no int, max_temp_probe_no int,
         min_temp_value int, min_temp_system_no int, min_temp_probe_no int,
         alarm_level int, fault_codes array<string>, bms_charge_status int, charger_id string, station_id string,
-        dt date, hr string""",
+        hr string, dt date""",
     "risk_events": """
         log_id bigint, vin string, user_id string, event_time timestamp, risk_type string, g_value double,
         duration int, start_speed double, end_speed double, max_speed double, turn_angle double,

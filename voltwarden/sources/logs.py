@@ -65,28 +65,36 @@ def with_defect(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
-def pack_readings(group: str, readings: str) -> Column:
-    """Join the ragged lists of a telemetry record's subsystems into one, in the order of their numbers."""
+def vehicle_reports(lines: DataFrame) -> DataFrame:
+    """Telemetry records, with ``cells`` and ``temps`` as lists of (``number``, ``readings``) in subsystem order."""
+    return records(lines, "vehicle_track").withColumns(
+        {"cells": _subsystems("cells", "vol_list"), "temps": _subsystems("temps", "probe_list")}
+    )
+
 
+def _subsystems(group: str, list_name: str) -> Column:
     def keep_number(value: Column) -> Column:
-        is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(is_number, value.try_cast("double"))
+        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
-    def placed(subsystem: Column, position: Column) -> Column:
+    def sortable(subsystem: Column, position: Column) -> Column:
         number = subsystem["sys_seq"]
         # One unreadable reading voids its whole list, so such a list is read again, value by value.
-        untyped = F.from_json("line", f"{group} array<struct<{readings}: array<variant>>>")[group]
-        values = F.coalesce(subsystem[readings], F.transform(F.get(untyped, position)[readings], keep_number))
-        return F.struct(*named(unnumbered=number.isNull(), number=number, position=position, values=values))
+        untyped = F.from_json("line", f"{group} array<struct<{list_name}: array<variant>>>")[group]
+        readings = F.coalesce(subsystem[list_name], F.transform(F.get(untyped, position)[list_name], keep_number))
+        return F.struct(*named(unnumbered=number.isNull(), number=number, position=position, readings=readings))
+
+    return F.sort_array(F.transform(group, sortable))
+
 
-    lists = F.sort_array(F.transform(group, placed))["values"]
-    return F.coalesce(F.flatten(F.array_compact(lists)), F.array().cast("array<double>"))
+def pack_readings(subsystems: str) -> Column:
+    """Join the ragged lists of a report's subsystems into one for the whole pack."""
+    return F.coalesce(F.flatten(F.array_compact(f"{subsystems}.readings")), F.array().cast("array<double>"))
 
 
 def flat_telemetry(lines: DataFrame) -> DataFrame:
     """Nested vehicle reports as flat columns, in the physical units in which they were sent."""
     main_motor = F.get("motors", 0)
-    return records(lines, "vehicle_track").select(
+    return vehicle_reports(lines).select(
         "log_id",
         *named(
             vin="common.vin",
@@ -114,8 +122,8 @@ def flat_telemetry(lines: DataFrame) -> DataFrame:
             motor_cnt=or_else(F.array_size("motors"), 0),
             main_motor_speed=main_motor["rpm"],
             main_motor_temp=main_motor["temp"],
-            cell_voltages=pack_readings("cells", "vol_list"),
-            cell_temps=pack_readings("temps", "probe_list"),
+            cell_voltages=pack_readings("cells"),
+            cell_temps=pack_readings("temps"),
         ),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.days import DayRange, day_range
 from voltwarden.session import scratch_folder
-from voltwarden.sources import changes, landing, logs, snapshots
+from voltwarden.sources import changes, conversion, landing, logs, snapshots
 from voltwarden.sources.inputs import MASTERS, RawInputs
 from voltwarden.sources.warehouse import Warehouse
 
@@ -22,6 +22,13 @@ def flatten_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.flat_telemetry(RawInputs(spark, data_dir)["log_lines"])
 
 
+def encode_logged_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON logs converted to the warehouse's flat inputs, showing the telemetry without its motor list."""
+    converted = RawInputs(spark, scratch_folder(spark))
+    conversion.convert_logs(RawInputs(spark, data_dir)["log_lines"], converted.folder)
+    return converted["telemetry"].drop("motors", *conversion.UNLOGGED_TELEMETRY)
+
+
 def scan_system_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminal logins, logouts and errors as one typed table."""
     return logs.system_events(RawInputs(spark, data_dir)["log_lines"])

@@ -7,17 +7,30 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltwarden.days import Days, on_days
+from voltwarden.functions.times import TIMESTAMP_FORMAT
 from voltwarden.session import scratch_folder
 from voltwarden.sources.folders import Folder
 
-ORC = "ORC OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')"
-TAB_SEPARATED = r"""CSV OPTIONS (sep '\t', nullValue '\\N', timestampFormat "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
+
+@dataclass(frozen=True)
+class Storage:
+    """One of Spark's file formats, with its options."""
+
+    file_format: str
+    options: tuple[tuple[str, str], ...]
+
+
+# Snappy looks back 64 KiB at most, so larger chunks would only cost each open file more memory.
+ORC = Storage("orc", (("compression", "snappy"), ("orc.compress.size", "65536")))
+DENSE_ORC = Storage("orc", (("compression", "zstd"),))
+TAB_SEPARATED = Storage("csv", (("sep", "\t"), ("nullValue", r"\N"), ("timestampFormat", TIMESTAMP_FORMAT)))
 
 
 @dataclass(frozen=True)
@@ -40,7 +53,7 @@ class TableSpec:
     version: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     buckets: int = 0
-    storage: str = ORC
+    storage: Storage = ORC
 
     @property
     def partition_by(self) -> list[str]:
@@ -69,9 +82,12 @@ class Table:
             layout += f" CLUSTERED BY ({spec.sort_by[0]}) SORTED BY ({', '.join(spec.sort_by)})"
             layout += f" INTO {spec.buckets} BUCKETS"
         location = "" if spec.partition_by else self._generation_name(self._generation())
+        settings = [*spec.storage.options, ("partitionOverwriteMode", "dynamic")]
+        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in settings)
         self.folder.make(location)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage} {layout}"
+            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage.file_format}"
+            f" OPTIONS ({options}) {layout}"
             f" COMMENT {sql_text(spec.purpose)} LOCATION {sql_text(f'{self.folder.path}/{location}')}"
         )
         if spec.partition_by and self.folder.matching("*=*"):
@@ -99,13 +115,10 @@ class Table:
         The rows go to a new generation folder, and the table is pointed there only once they are complete. Earlier
         generations remain as backups.
         """
-        location = f"{self.folder.path}/{self._generation_name(self._generation() + 1)}"
-        # Braces would be read as placeholders of the statement.
-        target = sql_text(location).replace("{", "{{").replace("}", "}}")
-        self.spark.sql(
-            f"INSERT OVERWRITE DIRECTORY {target} USING {self.spec.storage} SELECT * FROM {{rows}}",
-            rows=self._arranged(rows),
-        )
+        generation, storage = self._generation_name(self._generation() + 1), self.spec.storage
+        location = f"{self.folder.path}/{generation}"
+        self._arranged(rows).write.save(location, storage.file_format, mode="overwrite", **dict(storage.options))
+        self.folder.write_text(f"{generation}/_COMPLETE", "")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -135,7 +148,7 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, and spread rows so that small days share a task and large ones are split."""
         spec = self.spec
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
         if spec.buckets:
             bucket = F.pmod(F.hash(spec.sort_by[0]), F.lit(spec.buckets))
             return rows.withColumn("_bucket", bucket).hint("rebalance", *spec.partition_by, "_bucket").drop("_bucket")
@@ -158,7 +171,7 @@ class Table:
 
     def _generation(self) -> int:
         """The number of the newest generation that was written completely."""
-        complete = self.folder.matching("generation-*/_SUCCESS")
+        complete = self.folder.matching("generation-*/_COMPLETE")
         return int(re.findall(r"\d+", complete[-1])[0]) if complete else 0
 
     @staticmethod
@@ -183,6 +196,9 @@ class Warehouse:
     def create(self, *specs: TableSpec) -> Warehouse:
         """Declare the database and the given tables. This loads nothing and is safe to repeat."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.root)}")
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if Folder(self.spark, location).path != self.root:
+            raise ValueError(f"The database {self.database} already belongs to the warehouse at {location}.")
         for spec in specs:
             self[spec].create()
         return self

@@ -21,6 +21,11 @@ from voltwarden.session import materialize
 from voltwarden.sources.warehouse import TableSpec, Warehouse
 from voltwarden.streaming.ingest import first_copies
 
+READS = (
+    *("msg_id", "receive_time", "vin", "collect_time", "vehicle_status"),
+    *("fault_codes", "alarm_level", "max_temp_value", "min_temp_value"),
+)
+
 VEHICLE_HOURS = TableSpec(
     "vehicle_hours",
     "Each batch's subtotals per vehicle and hour. A replayed batch overwrites its own.",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltwarden.functions.times import from_epoch_millis, utc_day
+from voltwarden.functions.times import TIMESTAMP_FORMAT, from_epoch_millis, utc_day
 from voltwarden.sources.inputs import SCHEMAS
 from voltwarden.sources.landing import by_folder, folder_text, with_arrival_folder
 
@@ -13,24 +13,26 @@ from voltwarden.sources.landing import by_folder, folder_text, with_arrival_fold
 REDELIVERY_WINDOW = "1 hour"
 
 
+def _json_folders(records: DataFrame, path: str, folders: tuple[str, ...]) -> DataStreamWriter:
+    writer = by_folder(records, *folders).writeStream.format("json").partitionBy(*folders)
+    return writer.options(path=path, compression="gzip", timestampFormat=TIMESTAMP_FORMAT)
+
+
 def land_logs(lines: DataFrame, path: str) -> DataStreamWriter:
     """Write log lines untouched into compressed folders by topic, arrival day and hour."""
-    folders = ("topic", "dt", "hr")
-    records = by_folder(with_arrival_folder(lines).select("log_id", "line", *folders), *folders)
-    return records.writeStream.format("json").partitionBy(*folders).options(path=path, compression="gzip")
+    return _json_folders(with_arrival_folder(lines), path, ("topic", "dt", "hr"))
 
 
 def landed_logs(spark: SparkSession, path: str) -> DataFrame:
-    """What ``land_logs`` has committed."""
-    stored = spark.read.schema("log_id bigint, line string, topic string, dt date, hr string").json(path)
-    return stored.select("log_id", folder_text("topic"), "dt", "hr", "line")
+    """What ``land_logs`` has committed, in the shape of the feed plus ``dt`` and ``hr``."""
+    stored = spark.read.schema(f"{SCHEMAS['log_lines']}, dt date, hr string").json(path)
+    return stored.select("log_id", folder_text("topic"), "dt", "hr", "line", "arrival_time")
 
 
 def route_changes(changes: DataFrame, path: str) -> DataStreamWriter:
     """Split the shared change feed into one append-only JSON log per source table, by the day of the change."""
-    folders = ("source_table", "change_date")
-    records = by_folder(changes.withColumn("change_date", utc_day(from_epoch_millis("ts"))), *folders)
-    return records.writeStream.format("json").partitionBy(*folders).options(path=path, compression="gzip")
+    dated = changes.withColumn("change_date", utc_day(from_epoch_millis("ts")))
+    return _json_folders(dated, path, ("source_table", "change_date"))
 
 
 def routed_changes(spark: SparkSession, path: str) -> DataFrame:

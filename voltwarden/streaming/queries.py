@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from voltwarden.streaming import hourly_report, ingest, speeding, thermal_alerts
 from voltwarden.streaming.replay import StreamJob, replay
 
 
-def _replay_telemetry(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay(RawInputs(spark, data_dir)["telemetry"], F.unix_seconds("receive_time"), job)
+def _replay_telemetry(spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str] = ("*",)) -> None:
+    replay(RawInputs(spark, data_dir)["telemetry"].select(*columns), F.unix_seconds("receive_time"), job)
 
 
 def stream_land_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def stream_land_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark)
     lines = RawInputs(spark, data_dir)["log_lines"]
     replay(lines, F.unix_seconds("arrival_time"), lambda stream: ingest.land_logs(stream, path))
-    return ingest.landed_logs(spark, path)
+    return ingest.landed_logs(spark, path).drop("arrival_time")
 
 
 def stream_route_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +53,19 @@ def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fleet safety figures, refreshed as telemetry arrives, late messages included."""
     warehouse = Warehouse.scratch(spark, hourly_report.VEHICLE_HOURS, hourly_report.HOURLY_REPORT)
-    _replay_telemetry(spark, data_dir, lambda stream: hourly_report.report_hourly(stream, warehouse))
+    _replay_telemetry(spark, data_dir, lambda stream: hourly_report.report_hourly(stream, warehouse), hourly_report.READS)
     return warehouse[hourly_report.HOURLY_REPORT].published()
 
 
 def stream_speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of sustained speeding, lengthened and joined as late telemetry arrives."""
     warehouse = Warehouse.scratch(spark, speeding.SPEEDING_SAMPLES, speeding.SPEEDING_EPISODES)
-    _replay_telemetry(spark, data_dir, lambda stream: speeding.track_speeding(stream, warehouse))
+    _replay_telemetry(spark, data_dir, lambda stream: speeding.track_speeding(stream, warehouse), speeding.READS)
     return warehouse[speeding.SPEEDING_EPISODES].published()
 
 
 def stream_thermal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a battery entered thermal risk, in the order that messages arrived."""
     warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
-    _replay_telemetry(spark, data_dir, lambda stream: thermal_alerts.watch_batteries(stream, warehouse))
+    _replay_telemetry(spark, data_dir, lambda stream: thermal_alerts.watch_batteries(stream, warehouse), thermal_alerts.READS)
     return warehouse[thermal_alerts.THERMAL_ALERTS].published()

@@ -15,15 +15,20 @@ from voltwarden.sources.folders import Folder
 # A streaming job turns a source stream into a writer that lacks only its checkpoint and trigger.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+# A longer history is cut into more batches, which keeps the state of one batch within the cluster's memory.
+MIN_BATCHES = 3
+BATCH_ROWS_PER_CORE = 1_000_000
 
-def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, batches: int = 3, stop_after: int = 2) -> None:
-    """Stream all of ``history`` through ``job`` in ``batches`` ranges of the numeric ``position``.
+
+def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_after: int = 2) -> None:
+    """Stream all of ``history`` through ``job``, one range of the whole number ``position`` per batch.
 
     The job is stopped after ``stop_after`` batches and resumes from its checkpoint for the rest.
     """
     spark = history.sparkSession
     work = Folder(spark, scratch_folder(spark))
-    low, high = history.agg(F.min(position), F.max(position)).first()
+    low, high, size = history.agg(F.min(position), F.max(position), F.count("*")).first()
+    batches = max(MIN_BATCHES, size // (BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
     width = ((high or 0) - (low or 0)) // batches + 1
     batch = F.floor((as_column(position) - F.lit(low or 0)) / width)
     history.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{work.path}/waiting")

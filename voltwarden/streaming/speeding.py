@@ -22,6 +22,8 @@ from voltwarden.operators.sequences import fold_runs, within
 from voltwarden.plans.merging import merge_into
 from voltwarden.sources.warehouse import Table, TableSpec, Warehouse
 
+READS = ("receive_time", "vin", "collect_time", "speed")
+
 SPEEDING_SAMPLES = TableSpec(
     "speeding_samples",
     "The greatest speed reported for each vehicle and instant, where it is above the limit.",
@@ -84,5 +86,4 @@ def _days_to_recut(stored: Table, reached: set[date]) -> tuple[set[date], set[da
 
 def track_speeding(telemetry: DataFrame, warehouse: Warehouse, limits: RiskLimits = EPISODE_LIMITS) -> DataStreamWriter:
     """Keep the episodes current with every batch of the telemetry stream."""
-    speeds = telemetry.select(*SAMPLE_KEY, "speed")
-    return speeds.writeStream.foreachBatch(lambda batch, _: add_batch(warehouse, batch, limits))
+    return telemetry.select(*READS).writeStream.foreachBatch(lambda batch, _: add_batch(warehouse, batch, limits))

@@ -15,6 +15,8 @@ from voltwarden.operators.versions import latest
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import TableSpec, Warehouse
 
+READS = ("msg_id", "receive_time", "vin", "collect_time", "max_temp_value", "min_temp_value")
+
 THERMAL_ALERTS = TableSpec(
     "thermal_alerts",
     "The log of thermal alerts. Each batch adds its own folder, so a replayed batch adds nothing twice.",

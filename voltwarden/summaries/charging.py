@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.dimensions.equipment import placed_stations
@@ -41,6 +41,21 @@ FAST_CHARGE_KILOWATTS = 50
 FAULTY_PILE_STATUS = 3
 
 
+def with_peaks(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
+    """Add what the vehicle measured during each session, which the charging platform's own report lacks."""
+    measured = monitor.groupBy("session_id").agg(F.count("*").alias("sample_cnt"), *_sample_totals())
+    return sessions.join(measured, "session_id", "left").fillna(0, ["sample_cnt", "over_temp_cnt", "over_current_cnt"])
+
+
+def _sample_totals() -> list[Column]:
+    return named(
+        over_temp_cnt=F.sum("is_over_temp"),
+        over_current_cnt=F.sum("is_over_current"),
+        max_charging_power=F.max("charging_power"),
+        max_temp_during_charge=F.max("max_cell_temp"),
+    )
+
+
 def charging_daily(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
     """Summarise each vehicle's sessions of a day, with their samples even where these fall after midnight."""
     is_fast = F.col("avg_power") > FAST_CHARGE_KILOWATTS
@@ -62,14 +77,7 @@ def charging_daily(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
             ),
         )
     )
-    observed = monitor.groupBy(*plugged_in).agg(
-        *named(
-            over_temp_cnt=F.sum("is_over_temp"),
-            over_current_cnt=F.sum("is_over_current"),
-            max_charging_power=F.max("charging_power"),
-            max_temp_during_charge=F.max("max_cell_temp"),
-        )
-    )
+    observed = monitor.groupBy(*plugged_in).agg(*_sample_totals())
     return days.join(observed, VEHICLE_DAY, "left").withColumns(
         {
             "over_temp_cnt": or_else("over_temp_cnt", 0),

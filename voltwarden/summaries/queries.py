@@ -1,4 +1,4 @@
-"""Entry points that build one summary straight from a folder of raw inputs and return the stored table."""
+"""Entry points that build one summary straight from a folder of raw inputs. Daily tables are stored and read back."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from voltwarden.plans import refreshes
 from voltwarden.plans.views import Views
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import store_once
+from voltwarden.summaries.charging import with_peaks
 
 
 def _built(spark: SparkSession, data_dir: str, summary: refreshes.Summary) -> DataFrame:
@@ -49,6 +50,13 @@ def vehicle_charging_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, refreshes.VEHICLE_CHARGING)
 
 
+def charge_session_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charging session's peak power and temperature, and how often it broke a limit, from its samples."""
+    views = Views(RawInputs(spark, data_dir))
+    sessions = views.sessions.select("session_id", "vin", "station_id", "plug_in_time", "session_status", "avg_power")
+    return with_peaks(sessions, views.monitor)
+
+
 def station_operation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charging station's day: sessions, energy, revenue, utilisation and faulty piles."""
     return _built(spark, data_dir, refreshes.STATION_OPERATION)

@@ -9,4 +9,4 @@ SELECT vin, vehicle_sk, plug_in_date AS stat_date, count(*) AS charge_session_cn
     coalesce(sum(hot_samples), 0)::BIGINT AS over_temp_cnt, coalesce(sum(strong_samples), 0)::BIGINT AS over_current_cnt,
     max(peak_temp) AS max_temp_during_charge, count(*) FILTER (avg_power > 50) AS fast_charge_cnt,
     count(*) FILTER (avg_power <= 50) AS slow_charge_cnt, 100 * fast_charge_cnt / charge_session_cnt AS fast_charge_ratio
-FROM monitored_sessions WHERE vin IS NOT NULL GROUP BY 1, 2, 3
+FROM monitored_sessions WHERE vin IS NOT NULL AND plug_in_date IS NOT NULL GROUP BY 1, 2, 3
