@@ -14,7 +14,7 @@ from voltwarden.functions.columns import named, or_else, present
 from voltwarden.functions.times import MICROS, micros_between, seconds_between
 from voltwarden.functions.units import centiwatts, sampled_energy, tenths
 from voltwarden.operators.intervals import join_around
-from voltwarden.operators.sequences import fold_runs, matching_neighbours, running_total, within
+from voltwarden.operators.sequences import Fields, fold_runs, matching_neighbours, running_total, within
 from voltwarden.session import materialize
 from voltwarden.summaries.driving import driven_tenths, same_trip
 
@@ -32,7 +32,7 @@ class RiskLimits:
 def trips(running: DataFrame) -> DataFrame:
     """Cut each vehicle's samples into numbered trips, with distance, top speed and energy. Midnight ends no trip."""
 
-    def is_idle(sample: Column) -> Column:
+    def is_idle(sample: Fields) -> Column:
         return or_else(sample["vehicle_status"] != SWITCHED_ON, True)
 
     stretches = fold_runs(
@@ -62,13 +62,13 @@ def risky_manoeuvres(telemetry: DataFrame, limits: RiskLimits = RiskLimits()) ->
     speeds = samples(telemetry, "speed").where(present("speed")).select("vin", "collect_time", F.round("speed", 1).alias("speed"))
     are_neighbours = within("collect_time", limits.max_gap_seconds)
 
-    def is_harsh(before: Column, sample: Column) -> Column:
+    def is_harsh(before: Fields, sample: Fields) -> Column:
         # Whole tenths against whole microseconds, so a change exactly on the limit is never lost to rounding.
         change = F.abs(tenths(sample["speed"]) - tenths(before["speed"])) * MICROS
         elapsed = micros_between(before["collect_time"], sample["collect_time"])
         return are_neighbours(before, sample) & (change >= elapsed * float(limits.harsh_change_per_second * 10))
 
-    def is_fast(sample: Column) -> Column:
+    def is_fast(sample: Fields) -> Column:
         return sample["speed"] > limits.speed_limit
 
     def event(kind: Column, first: Column, last: Column, max_speed: Column, sample_cnt: Column) -> list[Column]:

@@ -17,8 +17,9 @@ from voltwarden.functions.times import HOUR, MICROS, micros_between, time_slot
 
 SLOT_SECONDS = 600
 
-# A function of two neighbouring rows, the earlier one first. Each is passed as a struct.
-PairFunction = Callable[[Column, Column], Column]
+# A row whose values are looked up by name, and a function of two neighbouring rows, the earlier one first.
+Fields = Mapping[str, Column] | Column
+PairFunction = Callable[[Fields, Fields], Column]
 
 
 def within(time: str, seconds: float) -> PairFunction:
@@ -51,29 +52,36 @@ def fold_runs(
     """
     steps = steps or {}
     fields = [time, *state]
-    before, joined = F.col("_before"), F.col("_joined")
-
-    def link(ordered: DataFrame, window: WindowSpec, tail: Column, head: Column, may_join: Column) -> DataFrame:
-        """Number the runs in ``window``, and evaluate the steps between the entries that they join."""
-        linked = ordered.withColumn("_before", F.lag(tail).over(window))
-        goes_on = or_else(continues(before, head), False) if continues else F.lit(True)
-        linked = linked.withColumn("_joined", may_join & before.isNotNull() & goes_on)
-        return linked.withColumns(
-            {
-                "_run": F.count_if(~joined).over(_so_far(window)) if continues else F.lit(1),
-                **{f"_{name}": F.when(joined, step(before, head)) for name, step in steps.items()},
-            }
+
+    def entry(prefix: str) -> Fields:
+        return {name: F.col(prefix + name) for name in fields}
+
+    def ends(first: Fields, last: Fields) -> list[Column]:
+        return [
+            *(F.min_by(first[name], first[time]).alias(f"_first_{name}") for name in fields),
+            *(F.max_by(last[name], last[time]).alias(f"_last_{name}") for name in fields),
+        ]
+
+    def link(entries: DataFrame, window: WindowSpec, first: Fields, last: Fields, may_join: Column) -> DataFrame:
+        """Number the runs in ``window``, and take the steps from one entry's last row to the next one's first."""
+        before, joined = entry("_before_"), F.col("_joined")
+        goes_on = or_else(continues(before, first), False) if continues else F.lit(True)
+        run = F.count_if(~joined).over(_so_far(window)) if continues else F.lit(1)
+        return (
+            entries.withColumns({f"_before_{name}": F.lag(last[name]).over(window) for name in fields})
+            .withColumn("_joined", may_join & before[time].isNotNull() & goes_on)
+            .withColumns({"_run": run, **{f"_{name}": F.when(joined, step(before, first)) for name, step in steps.items()}})
         )
 
+    row, first, last = entry(""), entry("_first_"), entry("_last_")
     in_slot = Window.partitionBy("_slot", *keys).orderBy(time)
     slotted = rows.withColumn("_slot", time_slot(time, slot_seconds))
     slotted = slotted.withColumn("_ends_slot", F.lead(time).over(in_slot).isNull() if continues else F.lit(True))
     pieces = (
-        link(slotted, in_slot, F.struct(*fields), F.struct(*fields), F.lit(True))
+        link(slotted, in_slot, row, row, F.lit(True))
         .groupBy("_slot", *keys, F.col("_run").alias("_piece"))
         .agg(
-            F.struct(*(F.min_by(name, time).alias(name) for name in fields)).alias("first"),
-            F.struct(*(F.max_by(name, time).alias(name) for name in fields)).alias("last"),
+            *ends(row, row),
             *named(row_cnt=F.count("*"), _ends_slot=F.max("_ends_slot")),
             *totals.of_rows(),
             *(total(f"_{name}").alias(name) for name in steps),
@@ -84,17 +92,18 @@ def fold_runs(
     # per slot; the pieces between them are complete and stay in a lane of their own slot.
     starts_slot = F.col("_piece") == 1
     pieces = pieces.withColumn("_lane", F.when(~starts_slot & ~F.col("_ends_slot"), F.col("_slot")))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slot", "_piece")
-    return (
-        link(pieces, in_lane, F.col("last"), F.col("first"), starts_slot)
+    runs = (
+        link(pieces, Window.partitionBy(*keys, "_lane").orderBy("_slot", "_piece"), first, last, starts_slot)
         .groupBy(*keys, "_lane", "_run")
         .agg(
-            *named(first=F.min("first"), last=F.max("last"), row_cnt=F.sum("row_cnt")),
+            *ends(first, last),
+            F.sum("row_cnt").alias("row_cnt"),
             *totals.of_pieces(),
             *((total(name) + total(f"_{name}")).alias(name) for name in steps),
         )
-        .drop("_lane", "_run")
     )
+    results = [name for name in runs.columns if not name.startswith("_")]
+    return runs.select(*results, *named(first=F.struct(*named(**first)), last=F.struct(*named(**last))))
 
 
 def matching_neighbours(
@@ -113,9 +122,10 @@ def matching_neighbours(
         {"before": F.lag(row).over(in_slot), "_ends_slot": F.lead("_slot").over(in_slot).isNull()}
     )
     on_edge = before.isNull() | F.col("_ends_slot")
-    in_lane = Window.partitionBy(*keys, F.when(~on_edge, F.col("_slot"))).orderBy(*positions)
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*positions)
     return (
         paired.where(on_edge | test(before, row))
+        .withColumn("_lane", F.when(~on_edge, F.col("_slot")))
         .select(*keys, F.coalesce(before, F.lag(row).over(in_lane)).alias("before"), row)
         .where(test(before, row))
     )

@@ -14,7 +14,7 @@ from voltwarden.functions.risk_types import PERFECT_SCORE, is_risk, penalty
 from voltwarden.functions.times import MINUTE
 from voltwarden.functions.units import centiwatts, sample_minutes, sampled_energy, tenths
 from voltwarden.operators.combine import align
-from voltwarden.operators.sequences import PairFunction, fold_runs, within
+from voltwarden.operators.sequences import Fields, PairFunction, fold_runs, within
 from voltwarden.sources.warehouse import TableSpec
 
 RUNNING_DAILY = TableSpec(
@@ -76,13 +76,13 @@ LOOKBACK_DAYS = 30
 MILEAGE_BY_RUN_MODE = {1: "pure_electric_mileage", 2: "hybrid_mileage", 3: "fuel_mileage"}
 
 
-def same_trip(before: Column, sample: Column) -> Column:
+def same_trip(before: Fields, sample: Fields) -> Column:
     """Whether two neighbouring samples belong to one trip: switched on at both, with no long silence between."""
     switched_on = (before["vehicle_status"] == SWITCHED_ON) & (sample["vehicle_status"] == SWITCHED_ON)
     return switched_on & within("collect_time", TRIP_GAP_SECONDS)(before, sample)
 
 
-def driven_tenths(before: Column, sample: Column) -> Column:
+def driven_tenths(before: Fields, sample: Fields) -> Column:
     """The odometer step in tenths of a kilometre that a moving sample adds. A step back counts too."""
     return F.when(sample["speed"] > 0, tenths(sample["odometer"]) - tenths(before["odometer"]))
 
