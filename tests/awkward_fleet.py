@@ -63,7 +63,9 @@ class _Fleet(random.Random):
         return {"lat": lat, "lon": self.maybe(560_000, 570_000, 570_000, 580_000, 0, 180_000_001)}
 
     def readings(self, base: int, *steps: int) -> list | None:
-        return self.maybe([], *([self.pick(*[base + step for step in steps] * 6, None) for _ in range(n)] for n in (2, 4, 4)))
+        return self.maybe(
+            [], *([self.pick(*[base + step for step in steps] * 6, None) for _ in range(n)] for n in (2, 4, 4))
+        )
 
     def measures(self, odometer: int, cruising: float) -> dict:
         return {
@@ -99,7 +101,9 @@ class _Fleet(random.Random):
                 time += timedelta(seconds=self.pick(10, 10, 10, 30, 30, 30, 30, 30.001, 60, 60.001, 1800, 1800.001))
                 odometer += self.pick(0, 3, 3, -3)
                 for _ in range(self.pick(1, 1, 1, 2)):
-                    row = report(self.pick(*[time] * 30, None), self.arrival(time), vin=vin, **self.measures(odometer, cruising))
+                    row = report(
+                        self.pick(*[time] * 30, None), self.arrival(time), vin=vin, **self.measures(odometer, cruising)
+                    )
                     yield from [row] * self.pick(1, 1, 1, 2)
 
     def risk_events(self):
@@ -184,7 +188,9 @@ class _Fleet(random.Random):
         }
 
     def damaged(self, text: str) -> str | None:
-        return self.pick(*[text] * 60, f" {text}\t", text[:-1], f"{text} x", text * 2, f"[{text}]", "7", " \t", "", None)
+        return self.pick(
+            *[text] * 60, f" {text}\t", text[:-1], f"{text} x", text * 2, f"[{text}]", "7", " \t", "", None
+        )
 
     def change_log(self):
         makers = {
@@ -197,15 +203,24 @@ class _Fleet(random.Random):
         for table, make in [*makers.items()] * 90:
             extra = {"vin": self.choice(VINS), "origin": self.maybe({"app": "x"}, [1], True, 1.5, '{"a": "b"}')}
             kind = self.pick("insert", "update", "update", "update", "delete", "bootstrap-insert")
-            row = change(table, at(self.pick(0, 1, 1, 15, 40)), self.choice(ARRIVAL_DAYS), kind, **make(self.moment()), **extra)
+            row = change(
+                table, at(self.pick(0, 1, 1, 15, 40)), self.choice(ARRIVAL_DAYS), kind, **make(self.moment()), **extra
+            )
             yield {**row, "payload": self.damaged(row["payload"])}
 
     def log_record(self, topic: str, millis: int | str | None) -> dict:
-        vin, place = self.choice(VINS), self.maybe({"lat": 0.29, "lon": self.maybe(0.57, "n/a"), "city": self.maybe("Lakeside")})
+        vin, place = self.choice(VINS), self.maybe(
+            {"lat": 0.29, "lon": self.maybe(0.57, "n/a"), "city": self.maybe("Lakeside")}
+        )
         if topic == "vehicle_track":
-            cells = [{"sys_seq": self.maybe(1, 2), "vol_list": self.maybe([], [3.6 + n, None], [3.7, "n/a"])} for n in range(3)]
+            cells = [
+                {"sys_seq": self.maybe(1, 2), "vol_list": self.maybe([], [3.6 + n, None], [3.7, "n/a"])}
+                for n in range(3)
+            ]
             state = {"speed": self.maybe(10, "n/a"), "soc": 50.5}
-            groups = {"vehicle": state, "cells": self.maybe(cells), "motors": self.maybe([], [{"rpm": 9}]), "location": place}
+            groups = {
+                "vehicle": state, "cells": self.maybe(cells), "motors": self.maybe([], [{"rpm": 9}]), "location": place
+            }
             return {"common": {"vin": vin, "collect_time": millis}, **groups}
         if topic == "sys_event":
             logout = self.maybe({"duration": self.maybe(-5, 0, 300, 900, 3600, 200_000, "n/a")})
@@ -215,13 +230,19 @@ class _Fleet(random.Random):
             metrics = {"g_value": self.maybe(0.5, "n/a"), "duration_ms": self.maybe(1500)}
             return {"vin": vin, "event_time": millis, "risk_type": self.maybe(*RISK_TYPES), "metrics": metrics}
         if topic == "charging_session":
-            return {"start_time": millis, "end_time": int(self.moment().timestamp() * 1000), "stop_reason": self.maybe(1, 3, 4, 5)}
+            return {
+                "start_time": millis,
+                "end_time": int(self.moment().timestamp() * 1000),
+                "stop_reason": self.maybe(1, 3, 4, 5),
+            }
         said = {"content": self.maybe(' "very"\nloud 🔋 '), "feedback_type": self.maybe("FAULT", "fault")}
         sender = {"user_id": self.maybe(*USERS), "vin": vin, "geo_info": place}
         return {**sender, **said, "submit_time": millis, "media_urls": self.maybe([], ["a", "a", None])}
 
     def log_lines(self):
-        for topic in ["vehicle_track", *["sys_event"] * 5, "safety_risk", "charging_session", "app_feedback", "", "App/x"] * 30:
+        for topic in [
+            "vehicle_track", *["sys_event"] * 5, "safety_risk", "charging_session", "app_feedback", "", "App/x"
+        ] * 30:
             time = self.moment()
             record = self.log_record(topic, self.maybe(*[int(time.timestamp() * 1000)] * 9, "n/a"))
             for _ in range(self.pick(1, 1, 2)):
@@ -241,7 +262,10 @@ class _Fleet(random.Random):
         districts, dates = ("910101", "910200", "920000", "9"), ("2023-01-01", "2023-06-01")
 
         def nested(kind: str, details: str, id_column: str, rows) -> list[dict]:
-            return [{**{name: row.get(name) for name in (id_column, "dt", "vin")}, "kind": kind, details: row} for row in rows]
+            return [
+                {**{name: row.get(name) for name in (id_column, "dt", "vin")}, "kind": kind, details: row}
+                for row in rows
+            ]
 
         def links(kind: str, details: str, **pools: tuple) -> list[dict]:
             ids = [f"L{number}" for number in range(7)]
@@ -251,32 +275,50 @@ class _Fleet(random.Random):
             return nested(kind, details, "code", self.snapshots("code", codes, list(ARRIVAL_DAYS), **pools))
 
         times = ("2024-02-01 10:00:00", "2024-02-01 10:00:00 ", "2024-03-02 08:00:00", "")
-        vehicle = dict(plate_no=("", "京A 1", "京a 1"), color=("red", " "), region_code=districts, model_id=("M1", "M2", "M9"))
+        vehicle = dict(
+            plate_no=("", "京A 1", "京a 1"), color=("red", " "), region_code=districts, model_id=("M1", "M2", "M9")
+        )
         user = dict(user_name=("", "A", "𠮷田", " Al"), gender=(0, 1, 2), age=(-5, 17, 18, 20, 26, 31, 41, 61))
-        papers = dict(license_level=("C1", "Unknown"), register_city=("", "Lakeside"), phone_no=("", "1", "00000000000"))
-        station = dict(station_name=("Quay", "Mill"), operator_id=("1001", "1002", "7"), lat=(0.0001, -2.5), lon=(120.0,))
+        papers = dict(
+            license_level=("C1", "Unknown"), register_city=("", "Lakeside"), phone_no=("", "1", "00000000000")
+        )
+        station = dict(
+            station_name=("Quay", "Mill"), operator_id=("1001", "1002", "7"), lat=(0.0001, -2.5), lon=(120.0,)
+        )
         pile = dict(station_id=(*STATIONS, "S9"), connector_type=(1, 2, 3), status=(1, 3))
         pack = dict(supplier_id=("V1", "V9"), cell_model=("LFP-NCM", "NCM1", "lfp"), cell_count=(96, 108))
         return {
-            "vehicle_master": [*self.snapshots("vin", REGISTERED, days, create_time=times, update_time=times, **vehicle)],
+            "vehicle_master": [
+                *self.snapshots("vin", REGISTERED, days, create_time=times, update_time=times, **vehicle)
+            ],
             "user_master": [*self.snapshots("user_id", USERS, days, id_no=("123", "0" * 18), **user, **papers)],
-            "charge_stations": [*self.snapshots("station_id", STATIONS, days, pile_count=(0, 2), region_code=districts, **station)],
+            "charge_stations": [
+                *self.snapshots("station_id", STATIONS, days, pile_count=(0, 2), region_code=districts, **station)
+            ],
             "charge_piles": [*self.snapshots("pile_id", ["P1", "P2", "P3", "P4"], days, **pile)],
             "vehicle_links": [
-                *links("OWNER", "owner_rel", user_id=USERS, relation_type=(1, 1, 2), is_valid=(1, 1, 0), bind_time=dates),
+                *links(
+                    "OWNER", "owner_rel", user_id=USERS, relation_type=(1, 1, 2), is_valid=(1, 1, 0), bind_time=dates
+                ),
                 *links("SIM", "sim_card", sim_operator=("A", "B"), active_date=dates),
                 *links("PACK", "battery_pack", production_batch=("20231399-A", "B-7", "２０２３０１０１"), **pack),
                 *links("MOTOR", "motor", supplier_id=("V1", "Unknown")),
                 *links("pack", "battery_pack", **pack),
             ],
             "code_books": [
-                *book("MODEL", "vehicle_model", ["M1", "M2"], model_name=("Swift", "Unknown"), battery_type=("LFP", "NCM")),
+                *book(
+                    "MODEL", "vehicle_model", ["M1", "M2"], model_name=("Swift", "Unknown"), battery_type=("LFP", "NCM")
+                ),
                 *book("SUPPLIER", "supplier_info", ["V1"], supplier_name=("Cellworks",)),
-                *book("FAULT", "fault", FAULTS, system_module=("BMS", "BMS", "MCU", "VCU", "X"), is_safety_related=(0, 1)),
+                *book(
+                    "FAULT", "fault", FAULTS, system_module=("BMS", "BMS", "MCU", "VCU", "X"), is_safety_related=(0, 1)
+                ),
                 *(
                     row
                     for metric, limit in zip(METRICS, THRESHOLDS)
-                    for row in book("RULE", "alarm_rule", [metric], metric_name=[metric], threshold_value=[limit], enable_status=[1])
+                    for row in book(
+                        "RULE", "alarm_rule", [metric], metric_name=[metric], threshold_value=[limit], enable_status=[1]
+                    )
                 ),
             ],
         }
@@ -285,7 +327,9 @@ class _Fleet(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every raw table. The same seed gives the same values."""
     fleet = _Fleet(seed)
-    region_columns = ("region_id", "region_name", "region_level", "parent_id", "min_lat", "max_lat", "min_lon", "max_lon")
+    region_columns = (
+        "region_id", "region_name", "region_level", "parent_id", "min_lat", "max_lat", "min_lon", "max_lon"
+    )
     return {
         "telemetry": list(fleet.telemetry()),
         "risk_events": list(fleet.risk_events()),

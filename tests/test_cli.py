@@ -26,10 +26,12 @@ def test_a_night_is_loaded_archived_and_published(spark, run, raw_inputs, tmp_pa
 
     for command in ("nightly", "archive"):
         run(command, "--inputs", inputs, *warehouse, "--date", day(1), "--through", day(2))
+    run("recompute", "vehicle_safety_daily", "--inputs", inputs, *warehouse, "--date", day(2))
     run("publish", *warehouse, "--url", database.url, "--table", "dashboard")
 
     assert values(database.read("dashboard"), "stat_date", "driving_active_vehicle_cnt") == [(day(1), 1), (day(2), 1)]
     assert values(spark.table("from_the_shell.telemetry_hot"), "event_date") == [day(1), day(2)]
+    assert values(spark.table("from_the_shell.vehicle_safety_daily"), "stat_date", "driving_score") == [(day(2), 100)]
 
 
 def test_logs_are_converted_and_queried(spark, run, raw_inputs, tmp_path):

@@ -43,7 +43,9 @@ def test_active_vehicle_estimates_for_a_large_fleet(spark):
 def test_percentile_estimates(request, spark, data):
     folder, groups = request.getfixturevalue(data), defaultdict(list)
     metrics = "max_voltage_value - min_voltage_value AS VOLTAGE_SPREAD_MV, max_temp_value - 40 AS MAX_TEMP_C"
-    for row in run_sql(f"SELECT collect_date, {metrics} FROM ({expected_sql('telemetry_samples')})", folder).to_pylist():
+    for row in run_sql(
+        f"SELECT collect_date, {metrics} FROM ({expected_sql('telemetry_samples')})", folder
+    ).to_pylist():
         day = row.pop("collect_date")
         for metric, value in row.items():
             if value is not None:

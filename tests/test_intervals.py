@@ -13,7 +13,12 @@ POINTS = "key string, time timestamp"
 
 
 def _instant(generator: random.Random) -> datetime:
-    return at(generator.choice([1, 2, 4]), generator.choice([0, 23]), generator.randrange(0, 65, 5), generator.choice([0, 0.5]))
+    return at(
+        generator.choice([1, 2, 4]),
+        generator.choice([0, 23]),
+        generator.randrange(0, 65, 5),
+        generator.choice([0, 0.5]),
+    )
 
 
 def _intervals() -> list[tuple]:
@@ -29,25 +34,42 @@ def _intervals() -> list[tuple]:
 
 def _points() -> list[tuple]:
     generator = random.Random(6)
-    return sorted({(generator.choice("abcd"), _instant(generator) + timedelta(minutes=generator.choice([0, 2, 200]))) for _ in range(600)})
+    return sorted(
+        {
+            (generator.choice("abcd"), _instant(generator) + timedelta(minutes=generator.choice([0, 2, 200])))
+            for _ in range(600)
+        }
+    )
 
 
 def _holding(key: str, time: datetime) -> list[tuple]:
-    return [row for row in _intervals() if row[0] == key and row[1] and row[1] <= time and (not row[2] or time < row[2])]
+    return [
+        row for row in _intervals() if row[0] == key and row[1] and row[1] <= time and (not row[2] or time < row[2])
+    ]
 
 
 def test_each_point_gets_the_best_interval_that_holds_it(spark):
     linked = join_covering(
-        frame(spark, POINTS, _points()), frame(spark, INTERVALS, _intervals()), "key", "time", "begins", "ends", ["begins", "id"]
+        frame(spark, POINTS, _points()),
+        frame(spark, INTERVALS, _intervals()),
+        "key",
+        "time",
+        "begins",
+        "ends",
+        ["begins", "id"],
     )
-    expected = [(*point, max(((row[1], row[3]) for row in _holding(*point)), default=(None, None))[1]) for point in _points()]
+    expected = [
+        (*point, max(((row[1], row[3]) for row in _holding(*point)), default=(None, None))[1]) for point in _points()
+    ]
     assert values(linked, "key", "time", "covering.id") == expected
 
 
 def test_occupancy_counts_the_open_intervals(spark):
     stretches = values(occupancy(frame(spark, INTERVALS, _intervals()), "key", "begins", "ends"))
     for key, time in _points():
-        levels = [level for k, since, until, level in stretches if k == key and since <= time and (not until or time < until)]
+        levels = [
+            level for k, since, until, level in stretches if k == key and since <= time and (not until or time < until)
+        ]
         assert (levels or [0]) == [len(_holding(key, time))]
     assert all(a[3] != b[3] for a, b in zip(stretches, stretches[1:]) if a[0] == b[0])
 
@@ -74,7 +96,16 @@ def test_points_around_an_anchor_include_both_limits(spark):
     points = [("a", origin + timedelta(seconds=half / 2)) for half in range(-40, 80)]
     anchors = [("a", origin + timedelta(seconds=second)) for second in (0, 0.5, 3, 7, 11.5, 19)]
     joined = join_around(
-        frame(spark, POINTS, points), "time", frame(spark, "key string, anchor timestamp", anchors), "anchor", "key", 5, 2, "inner"
+        frame(spark, POINTS, points),
+        "time",
+        frame(spark, "key string, anchor timestamp", anchors),
+        "anchor",
+        "key",
+        5,
+        2,
+        "inner",
     )
-    expected = [(time, anchor) for _, time in points for _, anchor in anchors if -5 <= (time - anchor).total_seconds() <= 2]
+    expected = [
+        (time, anchor) for _, time in points for _, anchor in anchors if -5 <= (time - anchor).total_seconds() <= 2
+    ]
     assert values(joined, "time", "anchor") == expected

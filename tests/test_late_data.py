@@ -44,7 +44,9 @@ def tiers(spark):
 def test_the_boundary_day_stays_hot_and_stragglers_join_their_archived_day(raw_inputs, tiers):
     hot, archive = tiers
     repeated = report(at(-365), received=at(1))
-    telemetry = raw_inputs(telemetry=[repeated, repeated, report(at(-364), received=at(1)), report(None, received=at(1))])["telemetry"]
+    telemetry = raw_inputs(
+        telemetry=[repeated, repeated, report(at(-364), received=at(1)), report(None, received=at(1))]
+    )["telemetry"]
     for _ in range(2):
         retention.store_telemetry(hot, telemetry)
     assert retention.archive_old_days(hot, archive, today=day(1)) == {day(-365)}
@@ -53,7 +55,9 @@ def test_the_boundary_day_stays_hot_and_stragglers_join_their_archived_day(raw_i
     straggler = report(at(-365), received=at(1), vin=OTHER_VIN)
     retention.store_telemetry(hot, raw_inputs(telemetry=[repeated, repeated, straggler])["telemetry"])
     retention.archive_old_days(hot, archive, today=day(1))
-    assert values(retention.tier_sizes(hot, archive)) == [(day(-365), "COLD", 3, 2), (day(-364), "HOT", 1, 1), (day(1), "HOT", 1, 1)]
+    assert values(retention.tier_sizes(hot, archive)) == [
+        (day(-365), "COLD", 3, 2), (day(-364), "HOT", 1, 1), (day(1), "HOT", 1, 1)
+    ]
 
 
 def test_nothing_is_dropped_unless_the_archive_has_it(raw_inputs, tiers, monkeypatch):

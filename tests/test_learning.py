@@ -34,12 +34,16 @@ def test_thermal_warning_is_blind_to_later_arrivals_and_to_partitioning(spark, s
     telemetry, cut_off = RawInputs(spark, small_dir)["telemetry"], day(24)
     hotter = F.when(F.col("dt") > cut_off, 150).otherwise(F.col("max_temp_value"))
     altered = telemetry.withColumn("max_temp_value", hotter).repartition(5, "msg_id")
-    original, changed = (values(early_warning(rows, cut_off), "vin", "risk_probability") for rows in (telemetry, altered))
+    original, changed = (
+        values(early_warning(rows, cut_off), "vin", "risk_probability") for rows in (telemetry, altered)
+    )
     assert original == changed
 
 
 def test_thermal_warning_without_anything_to_learn_from_falls_back_on_the_past(raw_inputs):
-    rows = [report(at(1), max_temp_value=101), report(at(2), max_temp_value=60), report(at(2), vin=None, max_temp_value=60)]
+    rows = [
+        report(at(1), max_temp_value=101), report(at(2), max_temp_value=60), report(at(2), vin=None, max_temp_value=60)
+    ]
     assert values(early_warning(raw_inputs(telemetry=rows)["telemetry"], day(2))) == [(VIN, 0.5, None, 0.5)]
 
 
@@ -68,13 +72,21 @@ def test_styles_use_all_segments_when_one_share_dominates_everyone(spark):
 
 def test_topics_recover_the_complaint_types_that_they_never_saw(spark, large_dir):
     texts = queries.feedback_topics(spark, large_dir)
-    assert_same_rows(texts.select("source", "text_id", "category", "vin"), run_sql(expected_sql("user_texts"), large_dir))
-    pairs = Counter(values(texts.where("source = 'COMPLAINT' AND topic >= 0").dropna(subset="category"), "topic", "category"))
-    agreeing = sum(max(count for (topic, _), count in pairs.items() if topic == number) for number in {t for t, _ in pairs})
+    assert_same_rows(
+        texts.select("source", "text_id", "category", "vin"), run_sql(expected_sql("user_texts"), large_dir)
+    )
+    pairs = Counter(
+        values(texts.where("source = 'COMPLAINT' AND topic >= 0").dropna(subset="category"), "topic", "category")
+    )
+    agreeing = sum(
+        max(count for (topic, _), count in pairs.items() if topic == number) for number in {t for t, _ in pairs}
+    )
     assert agreeing / pairs.total() > 0.75
 
     weekly = Counter(values(texts.dropna(subset="submit_date"), F.trunc("submit_date", "week"), "topic"))
-    assert values(topics.weekly_trends(texts), "week_start", "topic", "text_cnt") == [(*key, n) for key, n in weekly.items()]
+    assert values(topics.weekly_trends(texts), "week_start", "topic", "text_cnt") == [
+        (*key, n) for key, n in weekly.items()
+    ]
 
 
 def test_words_come_from_the_whole_text_in_any_script(spark):

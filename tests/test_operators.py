@@ -8,7 +8,14 @@ import statistics
 from tests.tables import day, frame, values
 from voltwarden.operators.combine import align
 from voltwarden.operators.components import connected_components
-from voltwarden.operators.history import OPEN_END, build_history, extend_history, join_version, versions_on, with_population
+from voltwarden.operators.history import (
+    OPEN_END,
+    build_history,
+    extend_history,
+    join_version,
+    versions_on,
+    with_population,
+)
 from voltwarden.operators.statistics import exact_median, months_earlier, top_ranked, trimmed_mean
 from voltwarden.operators.versions import latest, upsert
 
@@ -30,7 +37,11 @@ HISTORY = [
 
 
 def test_latest_keeps_a_whole_row_and_ranks_nulls_lowest(spark):
-    rows = frame(spark, "key string, version int, value string", [("a", None, "x"), ("a", 1, None), (None, 1, "y"), (None, 2, "z")])
+    rows = frame(
+        spark,
+        "key string, version int, value string",
+        [("a", None, "x"), ("a", 1, None), (None, 1, "y"), (None, 2, "z")],
+    )
     assert values(latest(rows, ["key"], ["version"])) == [(None, 2, "z"), ("a", 1, None)]
 
 
@@ -38,7 +49,9 @@ def test_upsert_lets_only_greater_versions_change_anything(spark):
     stored = [("newer", 2, "old"), ("same", 2, "old"), ("same", 2, "old"), ("older", 2, "old"), ("gone", 2, "old")]
     changes = [("newer", 3, "new", False), ("same", 2, "new", False), ("older", 1, None, True), ("gone", 3, None, True)]
     columns = "key string, version int, value string"
-    merged = upsert(frame(spark, columns, stored), frame(spark, f"{columns}, is_removed boolean", changes), ["key"], ["version"])
+    merged = upsert(
+        frame(spark, columns, stored), frame(spark, f"{columns}, is_removed boolean", changes), ["key"], ["version"]
+    )
     assert values(merged) == [("newer", 3, "new"), ("older", 2, "old"), ("same", 2, "old"), ("same", 2, "old")]
 
 
@@ -50,7 +63,9 @@ def test_daily_merges_and_replays_equal_one_backfill(spark):
     history = []
     for number in (1, 2, 3, 3, 4, 5, 6, 6):
         states = frame(spark, STATES, [row for row in SNAPSHOTS if row[3] == day(number)])
-        history = values(extend_history(frame(spark, f"{STATES}, end_date date", history), states, "key", ["plate"], day(number)))
+        history = values(
+            extend_history(frame(spark, f"{STATES}, end_date date", history), states, "key", ["plate"], day(number))
+        )
     assert history == HISTORY
 
 
@@ -58,7 +73,9 @@ def test_versions_cover_both_their_end_days(spark):
     history = frame(spark, f"{STATES}, end_date date", HISTORY)
     days = [("a", day(0)), ("a", day(2)), ("a", day(3)), ("a", None), ("z", day(3))]
     rows = frame(spark, "key string, day date", days)
-    assert [row[2] for row in values(join_version(rows, history, "key", "day"), "key", "day", "colour")] == [None, None, "red", "blue", None]
+    assert [row[2] for row in values(join_version(rows, history, "key", "day"), "key", "day", "colour")] == [
+        None, None, "red", "blue", None
+    ]
     assert values(versions_on(history, day(5)), "colour") == ["blue", "red"]
     calendar = frame(spark, "day date", [(day(number),) for number in (0, 1, 2, 3)])
     assert values(with_population(calendar, history, "day", "size"), "size") == [0, 1, 2, 2]
@@ -96,6 +113,10 @@ def test_a_missing_month_is_not_bridged(spark):
 def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):
     nodes = random.Random(4).sample(range(1000), 400)
     chain, star, ring = nodes[:300], nodes[300:380], nodes[380:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, [*ring[1:], ring[0]]), (5000, 5000)]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, [*ring[1:], ring[0]]), (5000, 5000)
+    ]
     roots = connected_components(frame(spark, "a int, b int", edges * 2), "a", "b")
-    assert values(roots) == sorted((node, min(part)) for part in (chain, star, ring) for node in part if node != min(part))
+    assert values(roots) == sorted(
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    )

@@ -16,7 +16,6 @@ from voltwarden.plans.views import StoredViews, Views
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import Warehouse
 
-SUMMARIES = [value for value in vars(refreshes).values() if isinstance(value, refreshes.Summary)]
 ANALYSES = [query for query in all_queries().values() if query.__module__ == analyses.__name__]
 
 
@@ -45,9 +44,9 @@ def _assert_scales(rows: DataFrame) -> None:
             assert re.search("_slot|_lane|report_id", partitioning), f"a whole key in one task: {partitioning}"
 
 
-@pytest.mark.parametrize("summary", SUMMARIES, ids=lambda summary: summary.table.name)
-def test_summaries_need_no_forced_broadcast_product_or_python(raw, summary):
-    _assert_scales(summary.rows(Views(raw)))
+@pytest.mark.parametrize("name", refreshes.SUMMARIES)
+def test_summaries_need_no_forced_broadcast_product_or_python(raw, name):
+    _assert_scales(refreshes.SUMMARIES[name].rows(Views(raw)))
 
 
 @pytest.mark.parametrize("query", ANALYSES, ids=lambda query: query.__name__)
@@ -73,9 +72,9 @@ def test_each_log_line_is_parsed_for_its_fields_once(raw):
     assert _plan(analyses.login_longest_streak(raw.spark, raw.folder)).count("from_json(StructField(common") == 1
 
 
-@pytest.mark.parametrize("summary", [refreshes.VEHICLE_ALARMS, refreshes.VEHICLE_CHARGING, refreshes.REGION_RUNNING], ids=lambda s: s.table.name)
-def test_a_refresh_prunes_the_partitions_of_every_fact(raw, summary):
+@pytest.mark.parametrize("name", ["vehicle_alarm_daily", "vehicle_charging_daily", "region_running_daily"])
+def test_a_refresh_prunes_the_partitions_of_every_fact(raw, name):
     warehouse = nightly.create_tables(Warehouse.scratch(raw.spark))
-    rows = summary.build(StoredViews(raw, warehouse, {day(1)})).where(on_days("stat_date", [day(1)]))
+    rows = refreshes.SUMMARIES[name].build(StoredViews(raw, warehouse, {day(1)})).where(on_days("stat_date", [day(1)]))
     scans = [line for line in _plan(rows).splitlines() if "FileScan orc" in line and "dim_vehicle" not in line]
     assert scans and all(re.search(r"PartitionFilters: \[[^\]]*2024-03-01", scan) for scan in scans)

@@ -31,7 +31,9 @@ def _in_time_order(rows, *columns, time="collect_time"):
 
 
 def test_position_flags(views):
-    positions = [{"lat": 0, "lon": 1}, {"lat": 1, "lon": 181_000_000}, {}, {"lat": 90_000_000, "lon": 1}, {"gps_status": 1}]
+    positions = [
+        {"lat": 0, "lon": 1}, {"lat": 1, "lon": 181_000_000}, {}, {"lat": 90_000_000, "lon": 1}, {"gps_status": 1}
+    ]
     running = views(telemetry=_reports(*positions, total_voltage=1, soc=1)).running
     flags = [(0, "GPS_DRIFT"), (0, "NORMAL"), (1, "NORMAL"), (1, "NORMAL"), (0, "NORMAL")]
     assert _in_time_order(running, "is_valid_gps", "data_quality_flag") == flags
@@ -56,9 +58,13 @@ def test_cell_limits_must_be_exceeded(views):
 
 
 def test_extreme_limits_must_be_exceeded(raw_inputs):
-    temps = [{"max_temp_value": high, "min_temp_value": low} for high, low in [(100, None), (101, None), (75, 60), (76, 60)]]
+    temps = [
+        {"max_temp_value": high, "min_temp_value": low} for high, low in [(100, None), (101, None), (75, 60), (76, 60)]
+    ]
     rows = _reports({"min_voltage_value": 3600}, {"min_voltage_value": 3599}, *temps, max_voltage_value=3750)
-    flags = _in_time_order(extreme_samples(raw_inputs(telemetry=rows)["telemetry"]), "is_consistency_risk", "is_thermal_risk")
+    flags = _in_time_order(
+        extreme_samples(raw_inputs(telemetry=rows)["telemetry"]), "is_consistency_risk", "is_thermal_risk"
+    )
     assert flags == [(0, 0), (1, 0), (0, 0), (0, 1), (0, 0), (0, 1)]
 
 
@@ -113,9 +119,8 @@ def test_vehicles_of_the_first_snapshot_are_known_before_it_and_later_ones_are_n
 def test_a_days_mileage_minutes_and_energy(views):
     steps = [{"odometer": reading} for reading in (1000, 1010, 1030)]
     fleet = views(telemetry=_reports(*steps, speed=50.0, vehicle_status=1, total_voltage=4000, total_current=9000))
-    assert values(fleet.running_days, "total_mileage", "driving_duration_min", "trip_count", "energy_consumption_kwh") == [
-        (3.0, 1, 1, 1.0)
-    ]
+    columns = ("total_mileage", "driving_duration_min", "trip_count", "energy_consumption_kwh")
+    assert values(fleet.running_days, *columns) == [(3.0, 1, 1, 1.0)]
 
 
 def test_driving_score_and_risk_levels(views):
@@ -123,7 +128,9 @@ def test_driving_score_and_risk_levels(views):
     mixed = [logged(1, vin=VIN, event_time=at(1), risk_type=k, g_value=g) for k, g in zip(kinds, [0.6, 0.4, None] * 2)]
     tired = [logged(1, vin=OTHER_VIN, event_time=at(1, hour), risk_type="FATIGUE") for hour in range(21)]
     days = views(risk_events=mixed + tired).behavior_days
-    assert values(days, "driving_score", "high_risk_cnt", "medium_risk_cnt", "low_risk_cnt") == [(-5, 0, 0, 21), (87.5, 2, 2, 2)]
+    assert values(days, "driving_score", "high_risk_cnt", "medium_risk_cnt", "low_risk_cnt") == [
+        (-5, 0, 0, 21), (87.5, 2, 2, 2)
+    ]
 
 
 def test_consistency_score(views):
@@ -134,7 +141,9 @@ def test_consistency_score(views):
 def test_the_trailing_month_spans_31_dates(spark, views):
     fleet = views(telemetry=[report(at(number)) for number in (0, 1, 31)])
     asked = frame(spark, "stat_date date", [(day(31),)])
-    assert values(running_trailing(fleet.running_days, fleet.behavior_days, fleet.health_days, asked), "active_days") == [2]
+    assert values(
+        running_trailing(fleet.running_days, fleet.behavior_days, fleet.health_days, asked), "active_days"
+    ) == [2]
 
 
 def test_response_targets_and_backlog(views):
@@ -143,8 +152,12 @@ def test_response_targets_and_backlog(views):
         return change("alarm_handling", at(1), 1, workorder_id=name, **times)
 
     orders = views(change_log=[order("a", 300, at(2, 12)), order("b", 301, None), order("c", 0, at(0))]).workorders
-    columns = ("stat_date", "closed_workorder_cnt", "pending_workorder_cnt", "response_sla_compliance_cnt", "timeout_cnt")
-    assert values(response_daily(orders), *columns) == [(day(0), 1, 0, 0, 0), (day(1), 0, 2, 2, 1), (day(2), 1, 1, 0, 0)]
+    columns = (
+        "stat_date", "closed_workorder_cnt", "pending_workorder_cnt", "response_sla_compliance_cnt", "timeout_cnt"
+    )
+    assert values(response_daily(orders), *columns) == [
+        (day(0), 1, 0, 0, 0), (day(1), 0, 2, 2, 1), (day(2), 1, 1, 0, 0)
+    ]
 
 
 def test_a_trip_survives_midnight_and_30_silent_minutes_but_no_more(views):
@@ -154,8 +167,12 @@ def test_a_trip_survives_midnight_and_30_silent_minutes_but_no_more(views):
 
 
 def test_manoeuvre_limits_are_inclusive_and_adjustable(raw_inputs):
-    telemetry = raw_inputs(telemetry=_reports(*({"speed": speed} for speed in (70.3, 50.3, 70.24, 90.15)), every=10))["telemetry"]
-    assert values(trips.risky_manoeuvres(telemetry), "event_type", "end_speed") == [("HARD_ACCEL", 90.2), ("HARD_BRAKE", 50.3)]
+    telemetry = raw_inputs(
+        telemetry=_reports(*({"speed": speed} for speed in (70.3, 50.3, 70.24, 90.15)), every=10)
+    )["telemetry"]
+    assert values(trips.risky_manoeuvres(telemetry), "event_type", "end_speed") == [
+        ("HARD_ACCEL", 90.2), ("HARD_BRAKE", 50.3)
+    ]
     town = trips.RiskLimits(harsh_change_per_second=3, speed_limit=50, speeding_seconds=30)
     assert values(trips.risky_manoeuvres(telemetry, town), "event_type", "sample_cnt") == [("SPEEDING", 4)]
 
@@ -163,10 +180,18 @@ def test_manoeuvre_limits_are_inclusive_and_adjustable(raw_inputs):
 def test_peak_occupancy_lasts_until_the_next_real_change(views):
     stays = [(11, 30), (12, 13), (14, 25), (25, None), (19, None), (23, None)]
     sessions = [
-        logged(1, session_id=str(number), station_id="S1", plug_in_time=at(1, 11, came), pull_out_time=left and at(1, 11, left))
+        logged(
+            1,
+            session_id=str(number),
+            station_id="S1",
+            plug_in_time=at(1, 11, came),
+            pull_out_time=left and at(1, 11, left),
+        )
         for number, (came, left) in enumerate(stays)
     ]
-    assert values(stations.peak_occupancy(views(charge_sessions=sessions).sessions), "peak_cnt", "duration_min") == [(4, 7.0)]
+    assert values(
+        stations.peak_occupancy(views(charge_sessions=sessions).sessions), "peak_cnt", "duration_min"
+    ) == [(4, 7.0)]
 
 
 def test_only_a_days_last_spread_counts_toward_a_rise(raw_inputs):
@@ -177,13 +202,17 @@ def test_only_a_days_last_spread_counts_toward_a_rise(raw_inputs):
         for number, close in enumerate(spreads)
         for hour, spread in [(9, 500 + number), (15, close), (16, None)]
     ]
-    assert values(batteries.longest_spread_rise(raw_inputs(telemetry=rows)["telemetry"]), "vin", "rise_days") == [(VIN, 2), (OTHER_VIN, 1)]
+    assert values(batteries.longest_spread_rise(raw_inputs(telemetry=rows)["telemetry"]), "vin", "rise_days") == [
+        (VIN, 2), (OTHER_VIN, 1)
+    ]
 
 
 def test_a_weak_cells_share_leaves_out_missing_readings(raw_inputs):
     lists = [[3700, 3599, 3600], [3700, None, 3700], [3700], [3700, 3700]]
     telemetry = raw_inputs(telemetry=_reports(*({"cell_volt_list": cells} for cells in lists)))["telemetry"]
-    assert values(batteries.weak_cells(telemetry), "cell_no", "reading_cnt", "weak_share", "max_drop_mv") == [(2, 2, 50.0, 101)]
+    assert values(
+        batteries.weak_cells(telemetry), "cell_no", "reading_cnt", "weak_share", "max_drop_mv"
+    ) == [(2, 2, 50.0, 101)]
 
 
 def test_overlapping_connections_count_once_and_split_at_midnight(raw_inputs):
@@ -191,8 +220,12 @@ def test_overlapping_connections_count_once_and_split_at_midnight(raw_inputs):
         common = {"vin": VIN, "ts": int(time.timestamp() * 1000)}
         return log_line("sys_event", {"common": common, "event_type": "LOGOUT", "logout": {"duration": seconds}})
 
-    events = logs.system_events(raw_inputs(log_lines=[logout(at(1, seconds=100), 300), logout(at(1, seconds=150), 100)])["log_lines"])
-    assert values(terminals.online_time(events), "stat_date", "online_sec", "logout_cnt") == [(day(0), 200, 0), (day(1), 150, 2)]
+    events = logs.system_events(
+        raw_inputs(log_lines=[logout(at(1, seconds=100), 300), logout(at(1, seconds=150), 100)])["log_lines"]
+    )
+    assert values(terminals.online_time(events), "stat_date", "online_sec", "logout_cnt") == [
+        (day(0), 200, 0), (day(1), 150, 2)
+    ]
 
 
 def test_a_winding_chain_of_cells_is_one_hotspot(spark):

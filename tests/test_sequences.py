@@ -37,7 +37,14 @@ def test_runs_do_not_depend_on_slots(spark, slot_seconds):
             goes_on = before and row[2] is not None and row[2] == before[2] and (row[1] - before[1]).seconds <= 20
             runs[-1].append(row) if goes_on else runs.append([row])
     expected = [
-        (run[0][0], run[0][1], run[-1][1], len(run), max(r[3] for r in run), sum(a[3] * b[3] for a, b in zip(run, run[1:])))
+        (
+            run[0][0],
+            run[0][1],
+            run[-1][1],
+            len(run),
+            max(r[3] for r in run),
+            sum(a[3] * b[3] for a, b in zip(run, run[1:])),
+        )
         for run in runs
     ]
 
@@ -57,7 +64,9 @@ def test_runs_do_not_depend_on_slots(spark, slot_seconds):
 @pytest.mark.parametrize("slot_seconds", SLOT_SIZES)
 def test_without_a_test_each_key_is_one_run(spark, slot_seconds):
     steps = {"change": lambda before, row: row["value"] - before["value"]}
-    folded = fold_runs(frame(spark, SCHEMA, _series()), ["key"], "time", state=["value"], steps=steps, slot_seconds=slot_seconds)
+    folded = fold_runs(
+        frame(spark, SCHEMA, _series()), ["key"], "time", state=["value"], steps=steps, slot_seconds=slot_seconds
+    )
     expected = [(rows[0][0], len(rows), rows[-1][3] - rows[0][3]) for rows in _by_key(_series())]
     assert values(folded, "key", "row_cnt", "change") == expected
 

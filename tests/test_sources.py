@@ -38,17 +38,27 @@ def test_a_mistyped_value_costs_only_itself(raw_inputs):
 def test_converted_logs_decode_to_what_was_logged(spark, raw_inputs, tmp_path):
     millis = TRACK["common"]["collect_time"]
     risk = {"vin": VIN, "event_time": millis, "metrics": {"duration_ms": 2600}, "location": {"lat": 30.123456}}
-    settlement = {"session_id": "C1", "start_time": millis, "end_time": millis + 1_800_000, "energy_charged": 25.01, "stop_reason": 3}
+    settlement = {
+        "session_id": "C1",
+        "start_time": millis,
+        "end_time": millis + 1_800_000,
+        "energy_charged": 25.01,
+        "stop_reason": 3,
+    }
     lines = [log_line("vehicle_track", TRACK), log_line("safety_risk", risk), log_line("charging_session", settlement)]
     for _ in range(2):
         conversion.convert_logs(raw_inputs(log_lines=lines)["log_lines"], str(tmp_path))
 
     fleet = Views(RawInputs(spark, str(tmp_path)))
     assert values(fleet.raw["telemetry"], "min_voltage_system_no", "min_voltage_cell_no") == [(2, 3)]
-    assert values(fleet.running, "odometer", "total_current", "main_motor_torque", "main_motor_temp") == [(1234.5, -100.1, 12.3, 45)]
+    assert values(fleet.running, "odometer", "total_current", "main_motor_torque", "main_motor_temp") == [
+        (1234.5, -100.1, 12.3, 45)
+    ]
     assert values(fleet.cells, "cell_voltages") == [[3.6, 3.7, None, 3.501, 3.9]]
     assert values(fleet.behavior, "duration_sec", "lat") == [(3, 30.123456)]
-    assert values(fleet.sessions, "charged_energy", "charge_duration_min", "session_status") == [(25.01, 30, "ABNORMAL")]
+    assert values(
+        fleet.sessions, "charged_energy", "charge_duration_min", "session_status"
+    ) == [(25.01, 30, "ABNORMAL")]
 
 
 def test_log_folders_are_attached_by_day_with_a_warning_for_gaps(spark, raw_inputs, tmp_path, caplog):
@@ -79,13 +89,22 @@ def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward_dir
     lines = RawInputs(spark, awkward_dir)["log_lines"]
     landing.screen_lines(lines, str(tmp_path))
     accepted = spark.read.parquet(f"{tmp_path}/verdict=accepted")
-    both = accepted.select("log_id", "line").union(landing.quarantined_lines(spark, str(tmp_path)).select("log_id", "line"))
+    both = accepted.select("log_id", "line").union(
+        landing.quarantined_lines(spark, str(tmp_path)).select("log_id", "line")
+    )
     assert values(both) == values(lines, "log_id", "line")
     assert all(isinstance(json.loads(line), dict) for line in values(accepted, "line"))
 
 
 def test_envelopes_become_feed_rows_with_their_payload_as_text(spark):
-    envelope = {"database": "desk", "table": "alarm_handling", "type": "update", "ts": 5, "data": {"id": "W1"}, "old": {"a": None}}
+    envelope = {
+        "database": "desk",
+        "table": "alarm_handling",
+        "type": "update",
+        "ts": 5,
+        "data": {"id": "W1"},
+        "old": {"a": None},
+    }
     rows = [(7, at(1, 23), json.dumps(envelope).encode()), (8, at(1), b"heartbeat")]
     feed = changes.from_envelopes(frame(spark, "offset bigint, timestamp timestamp, value binary", rows))
     assert values(feed) == [(7, "desk", "alarm_handling", "update", 5, '{"id":"W1"}', '{"a":null}', day(1))]
@@ -93,7 +112,9 @@ def test_envelopes_become_feed_rows_with_their_payload_as_text(spark):
 
 def test_a_row_is_gone_between_its_delete_and_its_return(raw_inputs):
     story = [(1, "insert"), (2, "delete"), (3, "update")]
-    feed = raw_inputs(change_log=[change("accident_report", at(n), 9 - n, kind, report_id="A1") for n, kind in story])["change_log"]
+    feed = raw_inputs(
+        change_log=[change("accident_report", at(n), 9 - n, kind, report_id="A1") for n, kind in story]
+    )["change_log"]
     states = changes.state_at(feed, [at(0), at(1), at(2), at(3)])
     assert values(states, "as_of", "change_type") == [(at(1), "insert"), (at(3), "update")]
 
@@ -113,7 +134,9 @@ def test_reloading_a_snapshot_replaces_only_that_day(spark, raw_inputs):
     warehouse = snapshots.create_snapshot_tables(Warehouse.scratch(spark))
     snapshots.load_snapshots(warehouse, users(("a", 1), ("b", 1), ("x", 2), ("a", 4)), DayRange(day(1), day(4)))
     snapshots.load_snapshots(warehouse, users(("b", 2), ("c", 2), ("ignored", 1)), day(2))
-    assert values(snapshots.snapshot_turnover(warehouse).drop("master_name")) == [(day(1), 2, 2, 0), (day(2), 2, 1, 1), (day(4), 1, 1, 2)]
+    assert values(snapshots.snapshot_turnover(warehouse).drop("master_name")) == [
+        (day(1), 2, 2, 0), (day(2), 2, 1, 1), (day(4), 1, 1, 2)
+    ]
 
 
 def test_publishing_replaces_the_table_or_leaves_it_untouched(spark):

@@ -39,9 +39,13 @@ def test_an_older_change_never_overwrites_a_work_order(spark, delivered_twice):
         return [change("alarm_handling", at(changed), 1, workorder_id="W1", status=status, create_time=created)]
 
     warehouse = Warehouse.scratch(spark, workorders.LIVE_WORKORDERS)
-    for batch, _ in delivered_twice("change_log", order(1, "OPEN", None), order(3, "CLOSED", at(1)), order(2, "ASSIGNED", at(2))):
+    for batch, _ in delivered_twice(
+        "change_log", order(1, "OPEN", None), order(3, "CLOSED", at(1)), order(2, "ASSIGNED", at(2))
+    ):
         workorders.apply_changes(warehouse, batch)
-    assert values(warehouse[workorders.LIVE_WORKORDERS].read(), "workorder_status", "create_date") == [("CLOSED", day(1))]
+    assert values(
+        warehouse[workorders.LIVE_WORKORDERS].read(), "workorder_status", "create_date"
+    ) == [("CLOSED", day(1))]
 
 
 def test_a_year_late_message_joins_its_hour_without_counting_its_vehicle_again(spark, delivered_twice):
@@ -72,7 +76,9 @@ def test_a_battery_that_stays_hot_alerts_once_however_long_it_is_silent(spark, d
     hot = report(at(1), max_temp_value=101)
     story = [[hot, hot], [], [report(at(50), max_temp_value=105)], [report(at(51), max_temp_value=60), report(at(52))]]
     warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
-    for batch, number in delivered_twice("telemetry", *story, [report(None, at(53), max_temp_value=90, min_temp_value=74)]):
+    for batch, number in delivered_twice(
+        "telemetry", *story, [report(None, at(53), max_temp_value=90, min_temp_value=74)]
+    ):
         thermal_alerts.add_batch(warehouse, thermal_alerts.thermal_readings(batch), number)
     alerts = warehouse[thermal_alerts.THERMAL_ALERTS].published()
     assert values(alerts, "receive_time", "reason") == [(at(1), "OVER_TEMP"), (at(53), "TEMP_SPREAD")]

@@ -31,7 +31,9 @@ def _reopened(table):
 @pytest.mark.parametrize("spec", [DAILY, BUCKETED], ids=["plain", "bucketed"])
 def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, spec):
     table = _new_table(spark, spec)
-    table.replace_partitions(frame(spark, COLUMNS, [("a", day(1), 1), ("b", day(2), 1), ("c", day(3), 1), ("d", None, 1)]))
+    table.replace_partitions(
+        frame(spark, COLUMNS, [("a", day(1), 1), ("b", day(2), 1), ("c", day(3), 1), ("d", None, 1)])
+    )
     untouched = table.read([day(1)]).inputFiles()
 
     table.replace_days(frame(spark, COLUMNS, [("b", day(2), 2), ("stray", day(1), 2)]), [day(2), day(3), day(4), None])
@@ -64,6 +66,19 @@ def test_a_failed_replacement_leaves_the_old_table(spark):
     assert values(table.published()) == [("a", day(1), 2)]
 
 
+def test_a_partition_lost_in_the_middle_of_a_commit_is_put_back(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "crashed").create(DAILY)
+    rows = [("a", day(1), 1), ("b", day(2), 1)]
+    warehouse[DAILY].replace_partitions(frame(spark, COLUMNS, rows[:1]))
+    # What a crash leaves behind: day 1 is not swapped yet, and day 2 exists only in the finished staging folder.
+    frame(spark, COLUMNS, rows).write.orc(f"{tmp_path}/things/.spark-staging-1", partitionBy="day")
+
+    table = warehouse.create(DAILY)[DAILY]
+    assert values(table.published()) == rows
+    table.drop_days([day(2)])
+    assert values(_reopened(table).published()) == rows[:1]
+
+
 def test_declaring_again_keeps_the_data(spark):
     warehouse = Warehouse.scratch(spark, DAILY)
     warehouse[DAILY].replace_partitions(frame(spark, COLUMNS, [("a", day(1), 1)]))
@@ -84,7 +99,9 @@ def test_text_tables_keep_nulls_json_and_precision(spark):
 
 def test_a_record_whose_day_changes_leaves_its_old_partition(spark):
     table = _new_table(spark, DAILY)
-    merge_into(table, frame(spark, COLUMNS, [("a", day(-400), 1), ("b", day(-400), 1), ("c", None, 1), ("d", day(1), 5)]))
+    merge_into(
+        table, frame(spark, COLUMNS, [("a", day(-400), 1), ("b", day(-400), 1), ("c", None, 1), ("d", day(1), 5)])
+    )
     changes = frame(spark, COLUMNS, [("a", day(2), 2), ("c", day(2), 2), ("d", day(3), 4)])
     for _ in range(2):
         merge_into(table, changes, keys_move=True)

@@ -56,9 +56,9 @@ def weak_cells(telemetry: DataFrame, max_drop: int = WEAK_CELL_DROP_MILLIVOLTS)
         positions.withColumn("reading_cnt", lists_reaching - F.col("missing_cnt"))
         .where("weak_cnt > 0")
         .select(
-            *("vin", "cell_no", "reading_cnt", "weak_cnt"),
+            "vin", "cell_no", "reading_cnt", "weak_cnt",
             percent("weak_cnt", "reading_cnt").alias("weak_share"),
-            *("max_drop_mv", "first_weak_time", "last_weak_time"),
+            "max_drop_mv", "first_weak_time", "last_weak_time",
         )
     )
 
@@ -90,7 +90,7 @@ def alert_episodes(alarms: DataFrame, max_gap_seconds: int = EPISODE_GAP_SECONDS
     )
     start, end = "first.alarm_time", "last.alarm_time"
     return episodes.select(
-        *("vin", "fault_hex_code"),
+        "vin", "fault_hex_code",
         *named(start_time=start, end_time=end, duration_sec=seconds_between(start, end), alarm_cnt="row_cnt"),
         *named(max_level="fault_level", max_temp="max_temp", min_soc="soc"),
     )

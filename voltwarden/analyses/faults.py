@@ -41,8 +41,8 @@ def rule_violations(telemetry: DataFrame, rules: DataFrame) -> DataFrame:
         readings.join(enabled, ["etl_date", "metric_name"])
         .where("metric_value > threshold_value")
         .select(
-            *("vin", "collect_time", "rule_id", "metric_name", "metric_value"),
-            *("threshold_value", "severity_level", "rule_version"),
+            "vin", "collect_time", "rule_id", "metric_name", "metric_value",
+            "threshold_value", "severity_level", "rule_version",
         )
     )
 
@@ -111,14 +111,15 @@ def repair_costs(repairs: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def workorder_coverage(alarms: DataFrame, workorders: DataFrame) -> DataFrame:
     """Per fault code: how many alarms led to a work order, how many severe ones did not, and how many were false."""
-    raised = alarms.where(present("fault_hex_code")).select("alarm_record_id", "fault_hex_code", "fault_level").distinct()
+    raised = alarms.where(present("fault_hex_code")).select("alarm_record_id", "fault_hex_code", "fault_level")
     orders = workorders.groupBy("alarm_record_id").agg(
         *named(orders=F.count("*"), false_alarms=count_of("handle_result", "FALSE_ALARM")),
         *mean_parts(lag="response_lag_sec"),
     )
     is_severe = F.col("fault_level") == SEVERE_LEVEL
     return (
-        raised.join(orders, "alarm_record_id", "left")
+        raised.distinct()
+        .join(orders, "alarm_record_id", "left")
         .groupBy("fault_hex_code")
         .agg(
             *named(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.dimensions.vehicles import with_vehicle
 from voltwarden.functions.aggregates import count_of, ratio, total
-from voltwarden.functions.columns import has_items, named, or_unknown, present
+from voltwarden.functions.columns import UNKNOWN, has_items, named, present
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.operators.history import join_version, versions_on
@@ -29,7 +29,8 @@ def risk_by_profile(behavior: DataFrame, accidents: DataFrame, vehicles: DataFra
     user_cnt, event_cnt, accident_cnt = F.count("end_date"), total("events"), F.count("report_id")
     return (
         stack(join_version(stack(events, crashes), profiles, "user_id", "day"), current)
-        .groupBy(*named(age_group=or_unknown("age_group"), license_level=or_unknown("license_level")))
+        .fillna(UNKNOWN, ["age_group", "license_level"])
+        .groupBy("age_group", "license_level")
         .agg(
             *named(
                 user_cnt=user_cnt,
@@ -48,7 +49,8 @@ def feedback_by_day(feedback: DataFrame) -> DataFrame:
     """Count app feedback by day, type and city, with its users, vehicles and attached media."""
     return (
         feedback.where(present("submit_time"))
-        .groupBy(*named(stat_date=utc_day("submit_time"), feedback_type=or_unknown("feedback_type"), city=or_unknown("city")))
+        .fillna(UNKNOWN, ["feedback_type", "city"])
+        .groupBy(utc_day("submit_time").alias("stat_date"), "feedback_type", "city")
         .agg(
             *named(
                 feedback_cnt=F.count("*"),

@@ -29,7 +29,8 @@ def _with_ancestry(regions: DataFrame) -> DataFrame:
     line = ("self", "parent", "grandparent")
     family = regions.alias("self")
     for child, ancestor in zip(line, line[1:]):
-        family = family.join(regions.alias(ancestor), F.col(f"{child}.parent_id") == F.col(f"{ancestor}.region_id"), "left")
+        is_parent = F.col(f"{child}.parent_id") == F.col(f"{ancestor}.region_id")
+        family = family.join(regions.alias(ancestor), is_parent, "left")
 
     def first_of(level: int) -> Column:
         found = (F.when(F.col(f"{name}.region_level") == level, F.struct(f"{name}.region_name")) for name in line)
@@ -47,11 +48,12 @@ def with_region(points: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("region_level").isin(PROVINCE, CITY, DISTRICT) & F.expr("min_lat < max_lat AND min_lon < max_lon")
     )
     described = ("region_id", "region_name", "city", "province", "min_lat", "max_lat", "min_lon", "max_lon")
+    deepest_first = F.struct((-F.col("region_level")).alias("order"), *described)
     tiles = (
         boxes.withColumn("_y", F.explode(F.sequence(_tile("min_lat"), _tile("max_lat"))))
         .withColumn("_x", F.explode(F.sequence(_tile("min_lon"), _tile("max_lon"))))
         .groupBy("_y", "_x")
-        .agg(F.sort_array(F.collect_list(F.struct((-F.col("region_level")).alias("order"), *described))).alias("_boxes"))
+        .agg(F.sort_array(F.collect_list(deepest_first)).alias("_boxes"))
     )
 
     def holds_point(box: Column) -> Column:
@@ -65,7 +67,7 @@ def with_region(points: DataFrame, regions: DataFrame) -> DataFrame:
         .select(
             *points.columns,
             or_else("_box.region_id", UNKNOWN_KEY).alias("region_id"),
-            *("_box.region_name", "_box.city", "_box.province"),
+            "_box.region_name", "_box.city", "_box.province",
         )
     )
 

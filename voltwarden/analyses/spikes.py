@@ -23,7 +23,11 @@ TOLERANCE = 1e-9
 
 
 def model_spikes(
-    running_days: DataFrame, behavior_days: DataFrame, alarm_days: DataFrame, accident_days: DataFrame, vehicles: DataFrame
+    running_days: DataFrame,
+    behavior_days: DataFrame,
+    alarm_days: DataFrame,
+    accident_days: DataFrame,
+    vehicles: DataFrame,
 ) -> DataFrame:
     """Compare each model's daily accidents, alarms and risk events per running vehicle with its recent days."""
     vehicle_days = stack(
@@ -39,7 +43,8 @@ def model_spikes(
         .dropna()
         .select("model_name", "stat_date", fan_out("metric", "metric_value", **METRICS))
     )
-    baseline = Window.partitionBy("model_name", "metric").orderBy(F.unix_date("stat_date")).rangeBetween(-BASELINE_DAYS, -1)
+    series = Window.partitionBy("model_name", "metric").orderBy(F.unix_date("stat_date"))
+    baseline = series.rangeBetween(-BASELINE_DAYS, -1)
     days = F.count("*").over(baseline)
     mean = F.when(days >= MIN_BASELINE_DAYS, F.avg("metric_value").over(baseline))
     limit = mean + LIMIT_IN_DEVIATIONS * F.stddev_samp("metric_value").over(baseline)

@@ -9,7 +9,8 @@ members AS (
         UNION ALL SELECT 'MOTOR_SUPPLIER', motor.supplier_id, vin, 'MOTOR' FROM links WHERE kind = 'MOTOR'
     )
 )
-SELECT grain, member, count(DISTINCT m.vin) AS vehicle_cnt, count(DISTINCT a.vin) AS faulty_vehicle_cnt, count(a.vin) AS fault_cnt,
+SELECT grain, member, count(DISTINCT m.vin) AS vehicle_cnt, count(DISTINCT a.vin) AS faulty_vehicle_cnt,
+    count(a.vin) AS fault_cnt,
     count(*) FILTER (fault_level = 3) AS severe_cnt, 100 * faulty_vehicle_cnt / vehicle_cnt AS faulty_rate,
     fault_cnt / vehicle_cnt AS faults_per_vehicle
 FROM members m LEFT JOIN fact_alarms a ON a.vin = m.vin AND (category IS NULL OR category = fault_category)

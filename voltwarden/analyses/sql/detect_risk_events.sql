@@ -8,7 +8,8 @@ linked AS (
     FROM speeds WINDOW by_vin AS (PARTITION BY vin ORDER BY collect_time)
 ),
 chains AS (
-    SELECT *, count(*) FILTER ((earlier_speed > 120 AND gap <= 30e6) IS NOT TRUE) OVER (PARTITION BY vin ORDER BY collect_time) AS chain_no
+    SELECT *, count(*) FILTER ((earlier_speed > 120 AND gap <= 30e6) IS NOT TRUE)
+        OVER (PARTITION BY vin ORDER BY collect_time) AS chain_no
     FROM linked WHERE speed > 120
 )
 SELECT vin, if(speed < earlier_speed, 'HARD_BRAKE', 'HARD_ACCEL') AS event_type, earlier_time AS start_time,

@@ -14,7 +14,8 @@ uncovered AS (
     FROM connections QUALIFY since < ends
 ),
 pieces AS (
-    SELECT vin, epoch_ms(midnight)::DATE AS stat_date, least(ends, midnight + 86400000) - greatest(since, midnight) AS millis
+    SELECT vin, epoch_ms(midnight)::DATE AS stat_date,
+        least(ends, midnight + 86400000) - greatest(since, midnight) AS millis
     FROM (SELECT *, unnest(range(since // 86400000 * 86400000, ends, 86400000)) AS midnight FROM uncovered)
 )
 SELECT vin, stat_date, coalesce(sum(millis), 0) / 1000 AS online_sec, online_sec / 864 AS online_rate,

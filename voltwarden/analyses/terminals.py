@@ -38,9 +38,10 @@ def online_time(events: DataFrame) -> DataFrame:
     connected_at = F.timestamp_micros(F.unix_micros("event_time") - F.col("duration_sec").cast("bigint") * MICROS)
     connections = events.where(F.col("event_type") == "LOGOUT").withColumn("connected_at", connected_at)
     online = occupancy(connections, "vin", "connected_at", "event_time").where("level > 0")
+    dated_events = events.withColumn("stat_date", utc_day("event_time"))
     seconds = total(micros_between("since", "until")) / MICROS
     return (
-        stack(split_by_day(online, "since", "until", "stat_date"), events.withColumn("stat_date", utc_day("event_time")))
+        stack(split_by_day(online, "since", "until", "stat_date"), dated_events)
         .groupBy("vin", "stat_date")
         .agg(
             *named(online_sec=seconds, online_rate=percent(seconds, F.lit(DAY))),

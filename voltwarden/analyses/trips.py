@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwarden.facts.driving import SWITCHED_ON, running_samples
-from voltwarden.facts.samples import samples
+from voltwarden.facts.samples import SAMPLE_KEY, samples
 from voltwarden.functions.aggregates import Totals
 from voltwarden.functions.columns import named, or_else, present
 from voltwarden.functions.times import MICROS, micros_between, seconds_between
@@ -59,7 +59,7 @@ def trips(running: DataFrame) -> DataFrame:
 
 def risky_manoeuvres(telemetry: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Find hard braking, hard acceleration and sustained speeding from speeds alone, taken to 0.1 km/h."""
-    speeds = samples(telemetry, "speed").where(present("speed")).select("vin", "collect_time", F.round("speed", 1).alias("speed"))
+    speeds = samples(telemetry, speed=F.round("speed", 1)).where(present("speed")).select(*SAMPLE_KEY, "speed")
     are_neighbours = within("collect_time", limits.max_gap_seconds)
 
     def is_harsh(before: Fields, sample: Fields) -> Column:
@@ -108,12 +108,15 @@ def risky_manoeuvres(telemetry: DataFrame, limits: RiskLimits = RiskLimits()) ->
 def accident_trajectories(telemetry: DataFrame, accidents: DataFrame, before: int = 300, after: int = 120) -> DataFrame:
     """The numbered samples from ``before`` seconds ahead of each accident to ``after`` seconds past it."""
     crashes = accidents.where(present("vin", "accident_time")).select("report_id", "vin", "accident_time")
-    around = dict(time="collect_time", anchors=crashes, anchor_time="accident_time", key="vin", before=before, after=after)
+
+    def near_a_crash(points: DataFrame, how: str) -> DataFrame:
+        return join_around(points, "collect_time", crashes, "accident_time", "vin", before, after, how)
+
     # All copies of a sample share its vehicle and time, so narrowing first spares de-duplicating the rest.
-    nearby = running_samples(join_around(telemetry, **around, how="left_semi"))
-    return join_around(nearby, **around, how="inner").select(
-        *("report_id", "vin", "collect_time"),
+    nearby = running_samples(near_a_crash(telemetry, "left_semi"))
+    return near_a_crash(nearby, "inner").select(
+        "report_id", "vin", "collect_time",
         F.row_number().over(Window.partitionBy("report_id").orderBy("collect_time")).cast("bigint").alias("seq"),
         seconds_between("accident_time", "collect_time").alias("offset_sec"),
-        *("speed", "brake_pedal_status", "accelerator_pedal", "soc", "lat", "lon", "is_valid_gps"),
+        "speed", "brake_pedal_status", "accelerator_pedal", "soc", "lat", "lon", "is_valid_gps",
     )

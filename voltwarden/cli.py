@@ -13,6 +13,7 @@ from voltwarden.catalog import all_queries
 from voltwarden.days import DayRange, yesterday
 from voltwarden.functions.times import utc_day
 from voltwarden.plans import nightly, retention
+from voltwarden.plans.refreshes import SUMMARIES
 from voltwarden.reports.daily_report import DAILY_REPORT
 from voltwarden.session import build_session
 from voltwarden.sources import conversion, snapshots
@@ -42,6 +43,13 @@ def _nightly(options: Options) -> None:
     nightly.run_nightly(warehouse, _inputs(options), _days(options), options.stop_after)
 
 
+def _recompute(options: Options) -> None:
+    """Rebuild the given days of one summary from the stored facts."""
+    summary = SUMMARIES[options.summary]
+    warehouse = nightly.create_tables(_warehouse(options)).create(summary.table)
+    summary.recompute(warehouse, _inputs(options), set(_days(options)))
+
+
 def _attach_logs(options: Options) -> None:
     """Attach log folders to the raw tables, and warn about gaps."""
     RawLogTables(_warehouse(options), options.logs).create().load(_days(options))
@@ -97,8 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--inputs", required=True, help="folder of the raw tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--database", default="voltwarden", help="its name in Spark's catalog")
-    days.add_argument("--date", type=date.fromisoformat, default=yesterday(), help="arrival day (default: yesterday)")
-    days.add_argument("--through", type=date.fromisoformat, help="last arrival day, to load a range")
+    days.add_argument("--date", type=date.fromisoformat, default=yesterday(), help="the day (default: yesterday)")
+    days.add_argument("--through", type=date.fromisoformat, help="the last day, to process a range")
 
     parser = argparse.ArgumentParser(prog="voltwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -110,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("nightly", _nightly, inputs, warehouse, days)
     run.add_argument("--stop-after", choices=nightly.LAYERS, default=nightly.LAYERS[-1], help="last layer to load")
+    command("recompute", _recompute, inputs, warehouse, days).add_argument("summary", choices=SUMMARIES)
     command("attach-logs", _attach_logs, warehouse, days).add_argument("--logs", required=True, help="root of the logs")
     command("convert-logs", _convert_logs, inputs, days).add_argument("--output", required=True, help="folder to fill")
     command("store-snapshots", _store_snapshots, inputs, warehouse, days)

@@ -34,5 +34,6 @@ def expected_sql(name: str) -> str:
         current = pending.pop()
         needs[current] = _uses(statements[current])
         pending += [other for other in needs[current] if other not in needs]
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements[step]})" for step in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements[step]})" for step in in_order)
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -50,7 +50,7 @@ def battery_packs(packs: DataFrame, suppliers: DataFrame) -> DataFrame:
     chemistry = F.when(cell_model.contains("LFP"), "LFP").when(cell_model.contains("NCM"), "NCM").otherwise("Other")
     batch_day = F.regexp_replace(F.substring("production_batch", 1, 8), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
     return packs.join(suppliers.withColumnRenamed("code", "supplier_id"), ["supplier_id", "dt"], "left").select(
-        *("dt", "vin", "cell_model", "cell_count", "rated_voltage", "production_batch"),
+        "dt", "vin", "cell_model", "cell_count", "rated_voltage", "production_batch",
         *named(
             pack_code="link_id",
             supplier_name=or_unknown("supplier_name"),
@@ -70,8 +70,8 @@ def placed_stations(stations: DataFrame) -> DataFrame:
 def charging_piles(piles: DataFrame, stations: DataFrame) -> DataFrame:
     """Describe each snapshot's piles. A pile whose station is not listed that day is left out."""
     return piles.join(placed_stations(stations), ["station_id", "dt"]).select(
-        *("pile_id", "dt", "station_id", "station_name", "operator_name", "province", "city"),
-        *("power_rating", "voltage_platform"),
+        "pile_id", "dt", "station_id", "station_name", "operator_name", "province", "city",
+        "power_rating", "voltage_platform",
         *named(
             pile_name="pile_id",
             pile_type=or_unknown(label("connector_type", CONNECTOR_TYPES)),

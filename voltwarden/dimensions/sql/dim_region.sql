@@ -5,7 +5,8 @@ WITH RECURSIVE tree AS (
     FROM tree JOIN admin_regions child
         ON child.parent_id = tree.region_id AND child.region_level = tree.region_level + 1 AND child.region_level <= 3
 )
-SELECT region_id, coalesce(names[3], names[2], names[1]) AS region_name, ids[1] AS province_id, names[1] AS province_name,
+SELECT region_id, coalesce(names[3], names[2], names[1]) AS region_name, ids[1] AS province_id,
+    names[1] AS province_name,
     coalesce(ids[2], '-1') AS city_id, coalesce(names[2], 'N/A') AS city_name,
     coalesce(ids[3], '-1') AS district_id, coalesce(names[3], 'N/A') AS district_name, region_level,
     if(list_count(names) = len(names), array_to_string(names, ''), NULL) AS full_name

@@ -63,7 +63,7 @@ def first_day_users(snapshots: DataFrame) -> DataFrame:
     first_day = snapshots.where(F.col("dt") == first_snapshot_day(snapshots))
     return _with_key(
         first_day.select(
-            *("user_id", "age", "license_level", "register_city"),
+            "user_id", "age", "license_level", "register_city",
             _gender(),
             *named(
                 user_name_mask=F.concat(F.substring("user_name", 1, 1), F.lit("**")),

@@ -55,8 +55,8 @@ def vehicle_states(raw: RawInputs) -> DataFrame:
         .join(owners, ["vin", "dt"], "left")
         .join(sim_cards, ["vin", "dt"], "left")
         .select(
-            *("vin", "plate_no", "production_date", "sales_date", "color", "model_name", "series_name"),
-            *("battery_type", "nedc_range", "owner_id", "iccid", "sim_operator"),
+            "vin", "plate_no", "production_date", "sales_date", "color", "model_name", "series_name",
+            "battery_type", "nedc_range", "owner_id", "iccid", "sim_operator",
             *named(
                 region_name="region_code",
                 vehicle_type=F.lit(VEHICLE_TYPE),
@@ -84,7 +84,7 @@ def merge_vehicles(history: DataFrame, raw: RawInputs, since: date) -> DataFrame
 def with_vehicle(rows: DataFrame, vehicles: DataFrame, day: str) -> DataFrame:
     """Add the vehicle as it was on each row's ``day``. An unknown vehicle gets the key -1 and null attributes."""
     attributes = vehicles.select(
-        *("vin", "start_date", "end_date", "vehicle_sk", "model_name", "battery_type", "owner_id"),
+        "vin", "start_date", "end_date", "vehicle_sk", "model_name", "battery_type", "owner_id",
         *named(province_code=province_code("region_name"), city_code=city_code("region_name")),
     )
     return join_version(rows, attributes, "vin", day).withColumn("vehicle_sk", or_else("vehicle_sk", UNKNOWN_KEY))

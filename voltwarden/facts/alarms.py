@@ -37,7 +37,7 @@ def alarm_rows(telemetry: DataFrame) -> DataFrame:
     """
     reports = samples(
         telemetry,
-        *("fault_codes", "alarm_level", "speed"),
+        "fault_codes", "alarm_level", "speed",
         is_removed=~has_items("fault_codes"),
         soc=units.percentage("soc"),
         total_voltage=units.volts("total_voltage"),

@@ -134,8 +134,8 @@ def extreme_samples(telemetry: DataFrame) -> DataFrame:
     """Decode each sample's reported extremes. Samples without a highest voltage are marked as removed."""
     return samples(
         telemetry,
-        *("max_voltage_system_no", "max_voltage_cell_no", "min_voltage_system_no", "min_voltage_cell_no"),
-        *("max_temp_system_no", "max_temp_probe_no", "min_temp_system_no", "min_temp_probe_no"),
+        "max_voltage_system_no", "max_voltage_cell_no", "min_voltage_system_no", "min_voltage_cell_no",
+        "max_temp_system_no", "max_temp_probe_no", "min_temp_system_no", "min_temp_probe_no",
         is_removed=F.col("max_voltage_value").isNull(),
         max_voltage_value=units.cell_volts("max_voltage_value"),
         min_voltage_value=units.cell_volts("min_voltage_value"),

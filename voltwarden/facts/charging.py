@@ -13,6 +13,7 @@ from voltwarden.functions.columns import flag, label, named, or_else, present
 from voltwarden.functions.times import HOUR, utc_day, whole_minutes, whole_seconds_between
 from voltwarden.operators.intervals import join_covering
 from voltwarden.operators.versions import latest
+from voltwarden.sources.inputs import SESSION_STATUSES
 from voltwarden.sources.warehouse import TableSpec
 
 SESSIONS = TableSpec(
@@ -45,8 +46,6 @@ MONITOR = TableSpec(
     sort_by=("vin", "collect_time"),
 )
 
-SESSION_STATUSES = {1: "CHARGING", 2: "COMPLETED", 3: "ABNORMAL", 4: "PAID"}
-
 # The charge statuses of telemetry that mean charging: while parked, and while driving.
 CHARGING_STATUSES = (1, 2)
 
@@ -60,8 +59,8 @@ def current_sessions(reports: DataFrame) -> DataFrame:
     status = label("session_status", SESSION_STATUSES, "UNKNOWN")
     charging_seconds = whole_seconds_between("start_charge_time", "end_charge_time")
     return latest(reports.where(present("session_id")), ["session_id"], ["dt", "log_id"]).select(
-        *("session_id", "vin", "user_id", "pile_id", "station_id", "stop_reason", "log_id"),
-        *("plug_in_time", "start_charge_time", "end_charge_time", "pull_out_time"),
+        "session_id", "vin", "user_id", "pile_id", "station_id", "stop_reason", "log_id",
+        "plug_in_time", "start_charge_time", "end_charge_time", "pull_out_time",
         *named(
             plug_in_date=utc_day("plug_in_time"),
             wait_duration_min=whole_minutes(whole_seconds_between("plug_in_time", "start_charge_time")),
@@ -93,7 +92,7 @@ def charging_samples(telemetry: DataFrame) -> DataFrame:
     hottest = units.celsius(F.array_max("probe_temp_list"))
     return samples(
         telemetry,
-        *("charger_id", "station_id", "bms_charge_status", "charge_status"),
+        "charger_id", "station_id", "bms_charge_status", "charge_status",
         is_removed=~is_charging,
         charging_voltage=voltage,
         charging_current=current,

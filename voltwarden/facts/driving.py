@@ -61,8 +61,8 @@ def running_samples(telemetry: DataFrame) -> DataFrame:
     lat, lon = F.col("lat"), F.col("lon")
     decoded = samples(
         with_full_vin(telemetry),
-        *("vehicle_status", "charge_status", "run_mode", "speed", "dc_status", "gear_position", "insulation_res"),
-        *("brake_pedal_status", "gps_status", "motors"),
+        "vehicle_status", "charge_status", "run_mode", "speed", "dc_status", "gear_position", "insulation_res",
+        "brake_pedal_status", "gps_status", "motors",
         odometer=units.kilometres("odometer"),
         total_voltage=units.volts("total_voltage"),
         total_current=units.amperes("total_current"),
@@ -101,8 +101,8 @@ def behavior_events(risk_events: DataFrame) -> DataFrame:
     g_value = F.col("g_value")
     speed_change = ratio(F.abs(F.col("end_speed") - F.col("start_speed")), "duration")
     return events.select(
-        *("log_id", "vin", "user_id", "event_time", "risk_type", "start_speed", "end_speed", "max_speed"),
-        *("turn_angle", "g_value", "province", "city", "weather", "road_type"),
+        "log_id", "vin", "user_id", "event_time", "risk_type", "start_speed", "end_speed", "max_speed",
+        "turn_angle", "g_value", "province", "city", "weather", "road_type",
         *named(
             event_id=hash_key("vin", utc_text("event_time"), "risk_type"),
             event_date=utc_day("event_time"),

@@ -3,7 +3,8 @@ WITH accidents AS (
     SELECT record_id AS report_id, doc, doc->>'vin' AS vin,
         if(regexp_full_match(doc->>'accident_time', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
             try_strptime(doc->>'accident_time', '%Y-%m-%d %H:%M:%S'), NULL)::TIMESTAMPTZ AS accident_time,
-        if(regexp_full_match(doc->>'location', '-?\d+(\.\d+)?,-?\d+(\.\d+)?'), split(doc->>'location', ','), NULL) AS place
+        if(regexp_full_match(doc->>'location', '-?\d+(\.\d+)?,-?\d+(\.\d+)?'), split(doc->>'location', ','),
+            NULL) AS place
     FROM standing_records WHERE source_table = 'accident_report'
 )
 SELECT report_id, a.vin, coalesce(vehicle_sk, '-1') AS vehicle_sk, model_name, owner_id, region_name[:4] AS city_code,

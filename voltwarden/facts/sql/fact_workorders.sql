@@ -15,4 +15,5 @@ SELECT workorder_id, o.vin, coalesce(vehicle_sk, '-1') AS vehicle_sk, alarm_reco
     create_time_wo::DATE AS create_date, create_time - o.alarm_trigger_time AS response_lag_sec,
     (o.close_time - create_time) / 3600 AS handle_duration_hour, status AS workorder_status, priority, handle_result,
     feedback_score, is_resolved, operator_id, rescue_team_id, lat, lon, dt AS etl_date, update_time
-FROM orders o LEFT JOIN dim_vehicle_daily v ON v.vin = o.vin AND to_timestamp(create_time)::DATE BETWEEN start_date AND end_date
+FROM orders o LEFT JOIN dim_vehicle_daily v ON v.vin = o.vin AND to_timestamp(create_time)::DATE BETWEEN start_date
+    AND end_date

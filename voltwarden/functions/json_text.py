@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltwarden.functions.columns import ColumnOrName, as_column, label
+from voltwarden.functions.columns import ColumnOrName, as_column, label, named, or_else
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?\s*\z"
@@ -58,11 +58,11 @@ def value_types(column: str) -> Column:
     """The ``(key, value)`` pairs of a well-formed object's names and JSON types, repeated names included."""
     # Emptying all string values first leaves the first character of each value to tell its type.
     skeleton = F.regexp_replace(column, _NAME_OR_STRING, "$1$2$3")
-    openers = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    openers = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
     def typed(entry: Column) -> Column:
-        kind = label(F.substring(entry["value"], 1, 1), openers, "number")
-        return F.struct(entry["key"].alias("key"), F.when(entry["value"].isNull(), "null").otherwise(kind).alias("value"))
+        opener = F.substring(or_else(entry["value"], "null"), 1, 1)
+        return F.struct(*named(key=entry["key"], value=label(opener, openers, "number")))
 
     return F.transform(F.map_entries(F.from_json(skeleton, "map<string,string>")), typed)
 

@@ -27,8 +27,9 @@ def fade_forecast(telemetry: DataFrame) -> DataFrame:
     day = F.unix_date("collect_date")
     slope = F.regr_slope("soh", day)
     now = F.avg("soh") + slope * (F.max(day) - F.avg(day))
+    ahead = now + slope * HORIZON_DAYS
     return (
         points.groupBy("vin")
-        .agg(*named(day_cnt=F.count("*"), last_date=F.max("collect_date"), soh_now=now, soh_in_90_days=now + slope * HORIZON_DAYS))
+        .agg(*named(day_cnt=F.count("*"), last_date=F.max("collect_date"), soh_now=now, soh_in_90_days=ahead))
         .where(F.col("day_cnt") >= MIN_DAYS)
     )

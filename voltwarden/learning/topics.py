@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwarden.functions.aggregates import count_of, percent
-from voltwarden.functions.columns import named
+from voltwarden.functions.columns import named, or_else
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.session import materialize
-from voltwarden.sources import changes, logs
+from voltwarden.sources import logs
+from voltwarden.sources.changes import epoch_time, inserts_and_updates, latest_changes, text
 
 NO_TOPIC = -1
 MIN_BATCH_TEXTS = 5000
@@ -37,9 +38,9 @@ class TopicSettings:
     seed: int = 1
 
 
-def words(text: str) -> Column:
+def words(column: str) -> Column:
     """The lower-case words of a whole text. Chinese has no spaces, so it gives each pair of adjacent characters."""
-    lowered = F.lower(text)
+    lowered = F.lower(or_else(column, ""))
     return F.concat(
         F.regexp_extract_all(lowered, F.lit(_SPACED_WORD), 0), F.regexp_extract_all(lowered, F.lit(_HAN_PAIR), 1)
     )
@@ -49,12 +50,12 @@ def user_texts(log_lines: DataFrame, change_log: DataFrame) -> DataFrame:
     """Each piece of app feedback and each complaint once, with its category as the user chose it."""
     feedback = logs.app_feedback(logs.first_deliveries(log_lines)).select(
         *named(source=F.lit("APP"), text_id=F.col("log_id").cast("string"), category="feedback_type", text="content"),
-        *("vin", "submit_time"),
+        "vin", "submit_time",
     )
-    fields = {"submit_time": changes.epoch_time, **dict.fromkeys(["vin", "complaint_type", "description"], changes.text)}
-    complaints = changes.latest_changes(changes.inserts_and_updates(change_log), "safety_complaint", fields).select(
+    fields = {"submit_time": epoch_time, "vin": text, "complaint_type": text, "description": text}
+    complaints = latest_changes(inserts_and_updates(change_log), "safety_complaint", fields).select(
         *named(source=F.lit("COMPLAINT"), text_id="complaint_id", category="complaint_type", text="description"),
-        *("vin", "submit_time"),
+        "vin", "submit_time",
     )
     return stack(feedback, complaints).withColumn("submit_date", utc_day("submit_time")).drop("submit_time")
 
@@ -64,7 +65,7 @@ def with_topic(texts: DataFrame, settings: TopicSettings = TopicSettings()) -> D
 
     A text without any word of the vocabulary keeps its row, under topic -1.
     """
-    tokenized = materialize(texts.withColumn("words", F.coalesce(F.array_distinct(words("text")), F.array())).drop("text"))
+    tokenized = materialize(texts.withColumn("words", F.array_distinct(words("text"))).drop("text"))
     weighted, terms = _fit(tokenized, settings)
     top_weight = F.nullif(F.array_max("weights"), F.lit(0.0))
     topic = F.coalesce(F.array_position("weights", top_weight) - 1, F.lit(NO_TOPIC)).cast("int")
@@ -84,7 +85,11 @@ def _fit(tokenized: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list
     # Each iteration learns from a batch of texts. Together the batches cover even a large corpus twice over.
     batch_share = min(1.0, max(2 / settings.iterations, MIN_BATCH_TEXTS / text_count))
     model = LDA(
-        k=settings.topics, maxIter=settings.iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=settings.seed
+        k=settings.topics,
+        maxIter=settings.iterations,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        seed=settings.seed,
     ).fit(counted)
     described = model.describeTopics(settings.terms_per_topic).orderBy("topic").collect()
     terms = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
@@ -104,6 +109,10 @@ def weekly_trends(texts_with_topic: DataFrame) -> DataFrame:
     weeks = (
         texts_with_topic.where(F.col("submit_date").isNotNull())
         .groupBy(F.trunc("submit_date", "week").alias("week_start"), "topic", "topic_terms")
-        .agg(*named(text_cnt=F.count("*"), complaint_cnt=count_of("source", "COMPLAINT"), vehicle_cnt=F.count_distinct("vin")))
+        .agg(
+            F.count("*").alias("text_cnt"),
+            count_of("source", "COMPLAINT").alias("complaint_cnt"),
+            F.count_distinct("vin").alias("vehicle_cnt"),
+        )
     )
     return weeks.withColumn("text_share", percent("text_cnt", F.sum("text_cnt").over(Window.partitionBy("week_start"))))

@@ -67,10 +67,11 @@ def fold_runs(
         before, joined = entry("_before_"), F.col("_joined")
         goes_on = or_else(continues(before, first), False) if continues else F.lit(True)
         run = F.count_if(~joined).over(_so_far(window)) if continues else F.lit(1)
+        taken = {f"_{name}": F.when(joined, step(before, first)) for name, step in steps.items()}
         return (
             entries.withColumns({f"_before_{name}": F.lag(last[name]).over(window) for name in fields})
             .withColumn("_joined", may_join & before[time].isNotNull() & goes_on)
-            .withColumns({"_run": run, **{f"_{name}": F.when(joined, step(before, first)) for name, step in steps.items()}})
+            .withColumns({"_run": run, **taken})
         )
 
     row, first, last = entry(""), entry("_first_"), entry("_last_")

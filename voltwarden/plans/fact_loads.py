@@ -91,7 +91,7 @@ def load_sessions(load: Load) -> None:
     sessions = charging.with_station(
         charging.current_sessions(load.arrivals["charge_sessions"]),
         load.arrivals.master("station"),
-        *("station_name", "lat", "lon", "province", "city"),
+        "station_name", "lat", "lon", "province", "city",
     )
     charging_days = (utc_day("start_charge_time"), utc_day("end_charge_time"))
     _merge_fact(load, charging.SESSIONS, sessions, keys_move=True, also_counts_on=charging_days)

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voltwarden.days import Days, distinct_days
+from voltwarden.days import Days, distinct_days, on_days
 from voltwarden.operators.versions import REMOVED, live, upsert
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
@@ -38,6 +39,9 @@ def merge_into(
         return table.days()
 
     merged_columns = [name for name in table.schema.names if name in changes.columns]
+    if REMOVED in changes.columns and not keys_move:
+        # A removal matters only on a day that has something to remove.
+        changes = changes.where(~F.col(REMOVED) | on_days(spec.day, stored_days))
     changes = materialize(changes.select(*(name for name in changes.columns if name in (*merged_columns, REMOVED))))
     placed = live(changes).select(spec.day) if keys_move else changes.select(spec.day)
     if keys_move:

@@ -20,7 +20,8 @@ from voltwarden.plans.load import Load
 from voltwarden.plans.views import StoredViews, Views
 from voltwarden.reports import fleet
 from voltwarden.reports.daily_report import DAILY_REPORT, daily_report
-from voltwarden.sources.warehouse import TableSpec
+from voltwarden.sources.inputs import RawInputs
+from voltwarden.sources.warehouse import TableSpec, Warehouse
 from voltwarden.summaries import battery, charging, driving, response
 
 
@@ -55,11 +56,13 @@ class Summary:
         return days | set(load.days) if self.dated_by_arrival else days
 
     def refresh(self, load: Load) -> None:
-        """Replace the stale days from the stored facts."""
-        days = self.stale_days(load)
+        """Bring the table up to date with ``load``."""
+        self.recompute(load.warehouse, load.known, self.stale_days(load))
+
+    def recompute(self, warehouse: Warehouse, raw: RawInputs, days: set[date]) -> None:
+        """Replace exactly ``days`` from the stored facts."""
         if days:
-            views = StoredViews(load.known, load.warehouse, days, self.lookback)
-            load.warehouse[self.table].replace_days(self.rows(views), days)
+            warehouse[self.table].replace_days(self.rows(StoredViews(raw, warehouse, days, self.lookback)), days)
 
 
 VEHICLE_RUNNING = Summary(
@@ -124,6 +127,15 @@ VEHICLE_SAFETY = Summary(
     ),
 )
 
+SUMMARIES = {
+    summary.table.name: summary
+    for summary in (
+        VEHICLE_RUNNING, VEHICLE_BEHAVIOR, VEHICLE_TRAILING, REGION_RUNNING, VEHICLE_SAFETY,
+        BATTERY_HEALTH, BATTERY_ABNORMAL, VEHICLE_CHARGING, STATION_OPERATION,
+        VEHICLE_ALARMS, ALARM_RESPONSE, COMPLAINT_HANDLING,
+    )
+}
+
 
 def report_rows(views: Views, generated_at: datetime) -> DataFrame:
     """The daily safety report for every day in ``views``."""

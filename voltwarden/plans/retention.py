@@ -45,7 +45,8 @@ def archive_old_days(hot: Table, archive: Table, today: date, retention_days: in
     expired = {day for day in hot.days() if day < today - timedelta(days=retention_days)}
     if expired:
         _add_messages(archive, hot.read(expired))
-        if not hot.read(expired).join(archive.read(expired).select("msg_id").distinct(), "msg_id", "left_anti").isEmpty():
+        archived = archive.read(expired).select("msg_id").distinct()
+        if not hot.read(expired).join(archived, "msg_id", "left_anti").isEmpty():
             raise RuntimeError(f"{archive.name} lacks messages that were just written to it; {hot.name} is unchanged.")
         hot.drop_days(expired)
     return expired

@@ -108,16 +108,18 @@ def accidents_by_month(accidents: DataFrame, running_days: DataFrame, vehicles:
     )
     models = vehicles.select(_model(), "start_date", "end_date")
     return with_population(months, models, "month_end", "vehicle_cnt", by=["model_name"]).select(
-        *("month_start", "model_name", "accident_cnt", "minor_cnt", "major_cnt", "fire_cnt", "casualty_cnt"),
-        *("vehicle_cnt", "total_mileage"),
+        "month_start", "model_name", "accident_cnt", "minor_cnt", "major_cnt", "fire_cnt", "casualty_cnt",
+        "vehicle_cnt", "total_mileage",
         ratio("accident_cnt", "vehicle_cnt", per=10_000).alias("accidents_per_10k_vehicles"),
         ratio("accident_cnt", positive("total_mileage"), per=1_000_000).alias("accidents_per_million_km"),
     )
 
 
-def worst_drivers_by_month(behavior: DataFrame, vehicles: DataFrame, places: int = 10) -> DataFrame:
+def worst_driven_by_month(behavior: DataFrame, vehicles: DataFrame, places: int = 10) -> DataFrame:
     """The vehicles of each model that lost the most driving points in a month, ties included."""
-    days = behavior.groupBy("event_date", "vin").agg(*named(event_cnt=F.count("*"), penalty=F.sum(penalty("risk_type"))))
+    days = behavior.groupBy("event_date", "vin").agg(
+        *named(event_cnt=F.count("*"), penalty=F.sum(penalty("risk_type")))
+    )
     months = (
         with_vehicle(days, vehicles, "event_date")
         .groupBy(_month("event_date"), _model(), "vin")

@@ -78,7 +78,9 @@ def charging_network_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same monthly charging figures per station operator, province and city, to compare networks."""
     views = Views(RawInputs(spark, data_dir))
     sessions = with_station(views.sessions, views.raw.master("station"), "operator_name", "province", "city")
-    return periods.charging_by_month(sessions, views.monitor, OPERATOR="operator_name", PROVINCE="province", CITY="city")
+    return periods.charging_by_month(
+        sessions, views.monitor, OPERATOR="operator_name", PROVINCE="province", CITY="city"
+    )
 
 
 def complaint_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +109,4 @@ def vehicle_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst-driven vehicles of each model and month, ties included."""
     views = Views(RawInputs(spark, data_dir))
-    return periods.worst_drivers_by_month(views.behavior, views.vehicles)
+    return periods.worst_driven_by_month(views.behavior, views.vehicles)

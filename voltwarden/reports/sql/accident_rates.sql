@@ -16,6 +16,7 @@ sized AS (
         AND last_day(month_start) BETWEEN start_date AND end_date) AS vehicle_cnt
     FROM months m
 )
-SELECT * EXCLUDE (mileage), mileage AS total_mileage, 1e4 * accident_cnt / nullif(vehicle_cnt, 0) AS accidents_per_10k_vehicles,
+SELECT * EXCLUDE (mileage), mileage AS total_mileage,
+    1e4 * accident_cnt / nullif(vehicle_cnt, 0) AS accidents_per_10k_vehicles,
     if(mileage > 0, 1e6 * accident_cnt / mileage, NULL) AS accidents_per_million_km
 FROM sized

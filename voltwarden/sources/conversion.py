@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltwarden.facts.charging import SESSION_STATUSES
 from voltwarden.functions import units
 from voltwarden.functions.columns import ColumnOrName, as_column, label, named
 from voltwarden.functions.times import from_epoch_millis
 from voltwarden.sources import logs
-from voltwarden.sources.inputs import SCHEMAS
+from voltwarden.sources.inputs import SCHEMAS, SESSION_STATUSES
 from voltwarden.sources.landing import with_arrival_folder
 
 # The names of a settlement's stop reasons. Running out of credit has none.
@@ -22,16 +21,16 @@ STOP_REASONS = {1: "FULL", 2: "USER", 3: "FAULT"}
 
 # The telemetry columns that the log has no field for.
 UNLOGGED_TELEMETRY = (
-    *("gear_position", "accelerator_pedal", "brake_pedal_status"),
-    *("bms_charge_status", "charger_id", "station_id"),
+    "gear_position", "accelerator_pedal", "brake_pedal_status",
+    "bms_charge_status", "charger_id", "station_id",
 )
 
 
 def _shaped_as(table: str, rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Fill an input table's schema from ``columns``, else from the like-named columns of ``rows``, else with null."""
-    sources = {**{name: name for name in rows.columns}, **columns}
-    fields = StructType.fromDDL(SCHEMAS[table])
-    return rows.select(*(as_column(sources.get(f.name, F.lit(None))).try_cast(f.dataType).alias(f.name) for f in fields))
+    schema = StructType.fromDDL(SCHEMAS[table])
+    sources = {name: name if name in rows.columns else F.lit(None) for name in schema.names} | columns
+    return rows.select(*(as_column(sources[field.name]).try_cast(field.dataType).alias(field.name) for field in schema))
 
 
 def _place(subsystems: str, highest: bool) -> Column:

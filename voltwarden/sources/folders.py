@@ -28,6 +28,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder, so that readers see all of it at once."""
+        self._files.mkdirs(self._resolve(new_name).getParent())
         if not self._files.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
 

@@ -100,7 +100,7 @@ class RawLogTables:
             pattern = f"dt={{{','.join(map(str, days))}}}" + ("/hr=*" if topic == HOURLY_TOPIC else "")
             found = expected.keys() & Folder(self.spark, f"{self.root.path}/topic={topic}").matching(pattern)
             if missing := sorted(expected.keys() - found):
-                log.warning("%s lacks %d of %d folders, the first being %s", topic, len(missing), len(expected), missing[0])
+                log.warning("%s lacks %d of %d folders, first %s", topic, len(missing), len(expected), missing[0])
             if found:
                 partitions = " ".join(f"PARTITION ({expected[name]})" for name in sorted(found))
                 self.spark.sql(f"ALTER TABLE {self._name(topic)}_lines ADD IF NOT EXISTS {partitions}")
@@ -111,7 +111,7 @@ class RawLogTables:
 
     def audit(self, days: DayRange) -> DataFrame:
         """Every folder that ``days`` should have: whether it was loaded, with how many lines and sound records."""
-        calendar = self.spark.range(len(list(days))).select(F.date_add(F.lit(days.first), F.col("id").cast("int")).alias("dt"))
+        calendar = self.spark.range(1).select(F.explode(F.sequence(F.lit(days.first), F.lit(days.last))).alias("dt"))
         parts = []
         for topic in LOG_SCHEMAS:
             hours = F.lit(list(HOURS) if topic == HOURLY_TOPIC else [WHOLE_DAY])
@@ -135,7 +135,8 @@ def screen_lines(lines: DataFrame, root: str) -> None:
         "verdict", F.when(present("reason"), "quarantined").otherwise("accepted")
     )
     folders = ("verdict", "topic", "dt")
-    _replace_folders(by_folder(judged.select("log_id", "reason", "line", *folders), *folders), root, "parquet", *folders)
+    records = judged.select("log_id", "reason", "line", *folders)
+    _replace_folders(by_folder(records, *folders), root, "parquet", *folders)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

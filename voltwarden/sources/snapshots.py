@@ -57,6 +57,6 @@ def snapshot_turnover(warehouse: Warehouse) -> DataFrame:
     in_order = Window.partitionBy("master_name").orderBy("dt")
     kept = F.when(F.col("last_seen") == F.lag("dt").over(in_order), F.col("seen_then")).otherwise(0)
     return snapshots.select(
-        *("master_name", "dt", "row_cnt"),
+        "master_name", "dt", "row_cnt",
         *named(added_cnt=F.col("row_cnt") - kept, removed_cnt=or_else(F.lag("row_cnt").over(in_order), 0) - kept),
     )

@@ -7,7 +7,8 @@ WITH ids AS (
     UNION ALL SELECT lower(kind), dt, code FROM code_books WHERE kind IN ('MODEL', 'SUPPLIER', 'FAULT', 'RULE')
 ),
 snapshots AS (
-    SELECT master_name, dt, list(id) AS today, coalesce(lag(list(id)) OVER (PARTITION BY master_name ORDER BY dt), []) AS earlier
+    SELECT master_name, dt, list(id) AS today,
+        coalesce(lag(list(id)) OVER (PARTITION BY master_name ORDER BY dt), []) AS earlier
     FROM ids GROUP BY master_name, dt
 )
 SELECT master_name, dt, len(today) AS row_cnt,

@@ -74,23 +74,11 @@ class Table:
 
     def create(self) -> None:
         """Declare the table unless it exists. Data already in its folder is adopted, never dropped."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        spec = self.spec
-        layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        if spec.buckets:
-            layout += f" CLUSTERED BY ({spec.sort_by[0]}) SORTED BY ({', '.join(spec.sort_by)})"
-            layout += f" INTO {spec.buckets} BUCKETS"
-        location = "" if spec.partition_by else self._generation_name(self._generation())
-        settings = [*spec.storage.options, ("partitionOverwriteMode", "dynamic")]
-        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in settings)
-        self.folder.make(location)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage.file_format}"
-            f" OPTIONS ({options}) {layout}"
-            f" COMMENT {sql_text(spec.purpose)} LOCATION {sql_text(f'{self.folder.path}/{location}')}"
-        )
-        if spec.partition_by and self.folder.matching("*=*"):
+        is_new = not self.spark.catalog.tableExists(self.name)
+        if is_new:
+            self._declare()
+        was_repaired = self._finish_interrupted_swaps()
+        if (is_new or was_repaired) and self.folder.matching("*=*"):
             self.spark.catalog.recoverPartitions(self.name)
 
     def days(self) -> Days:
@@ -123,9 +111,10 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
+        if rows.sparkSession is not self.spark:
+            # A streaming batch comes in a session of its own, which may lack adaptive execution. A union adopts it.
+            rows = self.read(days=[]).unionByName(rows.select(*self.schema.names))
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
-        # The rows of a streaming batch belong to another session, which refreshes only its own view of the table.
-        self.spark.catalog.refreshTable(self.name)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make exactly ``days`` hold their share of ``rows``. A day without rows ends up empty."""
@@ -145,6 +134,40 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
+    def _declare(self) -> None:
+        spec = self.spec
+        layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        if spec.buckets:
+            layout += f" CLUSTERED BY ({spec.sort_by[0]}) SORTED BY ({', '.join(spec.sort_by)})"
+            layout += f" INTO {spec.buckets} BUCKETS"
+        location = "" if spec.partition_by else self._generation_name(self._generation())
+        settings = [*spec.storage.options, ("partitionOverwriteMode", "dynamic")]
+        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in settings)
+        self.folder.make(location)
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage.file_format}"
+            f" OPTIONS ({options}) {layout}"
+            f" COMMENT {sql_text(spec.purpose)} LOCATION {sql_text(f'{self.folder.path}/{location}')}"
+        )
+
+    def _finish_interrupted_swaps(self) -> bool:
+        """Put back partitions that went missing because an application died while committing them.
+
+        Spark writes new partitions to a staging folder, and then deletes each old one just before it moves the new
+        one in. A staging folder that is complete but still there may thus hold the only copy of a partition.
+        """
+        partitions = "/".join(f"{name}=*" for name in self.spec.partition_by)
+        complete, handled = (
+            {marker.partition("/")[0] for marker in self.folder.matching(f".spark-staging-*/{name}")}
+            for name in ("_SUCCESS", "_RECOVERED")
+        )
+        for staging in complete - handled:
+            staged = {name.partition("/")[2] for name in self.folder.matching(f"{staging}/{partitions}")}
+            for partition in staged - set(self.folder.matching(partitions)):
+                self.folder.move(f"{staging}/{partition}", partition)
+            self.folder.write_text(f"{staging}/_RECOVERED", "")
+        return bool(complete - handled)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, and spread rows so that small days share a task and large ones are split."""
         spec = self.spec

@@ -22,8 +22,8 @@ from voltwarden.sources.warehouse import TableSpec, Warehouse
 from voltwarden.streaming.ingest import first_copies
 
 READS = (
-    *("msg_id", "receive_time", "vin", "collect_time", "vehicle_status"),
-    *("fault_codes", "alarm_level", "max_temp_value", "min_temp_value"),
+    "msg_id", "receive_time", "vin", "collect_time", "vehicle_status",
+    "fault_codes", "alarm_level", "max_temp_value", "min_temp_value",
 )
 
 VEHICLE_HOURS = TableSpec(
@@ -54,7 +54,7 @@ def message_figures(telemetry: DataFrame) -> DataFrame:
     """What each message adds to its hour."""
     alarms = or_else(F.array_size("fault_codes"), 0)
     return telemetry.where(present("vin", "collect_time")).select(
-        *("msg_id", "receive_time", "vin"),
+        "msg_id", "receive_time", "vin",
         *named(
             hour_start=hour_start("collect_time"),
             stat_date=utc_day("collect_time"),

@@ -40,7 +40,7 @@ def routed_changes(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(f"{SCHEMAS['change_log']}, change_date date").json(path)
     return stored.select(
         *("log_id", "source_db", folder_text("source_table"), "change_type", "ts"),
-        *("payload", "old_values", "dt", "change_date"),
+        "payload", "old_values", "dt", "change_date",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +23,21 @@ def stream_land_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log stream landed by topic, day and hour, each line exactly once."""
     path = scratch_folder(spark)
     lines = RawInputs(spark, data_dir)["log_lines"]
-    replay(lines, F.unix_seconds("arrival_time"), lambda stream: ingest.land_logs(stream, path))
+    replay(lines, F.unix_seconds("arrival_time"), partial(ingest.land_logs, path=path))
     return ingest.landed_logs(spark, path).drop("arrival_time")
 
 
 def stream_route_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared change stream split into one log per source table, each change exactly once."""
     path = scratch_folder(spark)
-    replay(RawInputs(spark, data_dir)["change_log"], "log_id", lambda stream: ingest.route_changes(stream, path))
+    replay(RawInputs(spark, data_dir)["change_log"], "log_id", partial(ingest.route_changes, path=path))
     return ingest.routed_changes(spark, path).drop("dt")
 
 
 def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry stream without its redelivered messages."""
     path = scratch_folder(spark)
-    _replay_telemetry(spark, data_dir, lambda stream: ingest.land_unique_telemetry(stream, path))
+    _replay_telemetry(spark, data_dir, partial(ingest.land_unique_telemetry, path=path))
     return ingest.landed_telemetry(spark, path).select(
         "msg_id", "vin", "collect_time", "receive_time", "speed", "odometer", "soc"
     )
@@ -46,26 +47,28 @@ def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current work orders, kept up to date batch by batch from the change stream."""
     warehouse = Warehouse.scratch(spark, workorders.LIVE_WORKORDERS)
     changes = RawInputs(spark, data_dir)["change_log"]
-    replay(changes, "log_id", lambda stream: workorders.track_workorders(stream, warehouse))
+    replay(changes, "log_id", partial(workorders.track_workorders, warehouse=warehouse))
     return warehouse[workorders.LIVE_WORKORDERS].published()
 
 
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fleet safety figures, refreshed as telemetry arrives, late messages included."""
     warehouse = Warehouse.scratch(spark, hourly_report.VEHICLE_HOURS, hourly_report.HOURLY_REPORT)
-    _replay_telemetry(spark, data_dir, lambda stream: hourly_report.report_hourly(stream, warehouse), hourly_report.READS)
+    _replay_telemetry(spark, data_dir, partial(hourly_report.report_hourly, warehouse=warehouse), hourly_report.READS)
     return warehouse[hourly_report.HOURLY_REPORT].published()
 
 
 def stream_speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of sustained speeding, lengthened and joined as late telemetry arrives."""
     warehouse = Warehouse.scratch(spark, speeding.SPEEDING_SAMPLES, speeding.SPEEDING_EPISODES)
-    _replay_telemetry(spark, data_dir, lambda stream: speeding.track_speeding(stream, warehouse), speeding.READS)
+    _replay_telemetry(spark, data_dir, partial(speeding.track_speeding, warehouse=warehouse), speeding.READS)
     return warehouse[speeding.SPEEDING_EPISODES].published()
 
 
 def stream_thermal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a battery entered thermal risk, in the order that messages arrived."""
     warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
-    _replay_telemetry(spark, data_dir, lambda stream: thermal_alerts.watch_batteries(stream, warehouse), thermal_alerts.READS)
+    _replay_telemetry(
+        spark, data_dir, partial(thermal_alerts.watch_batteries, warehouse=warehouse), thermal_alerts.READS
+    )
     return warehouse[thermal_alerts.THERMAL_ALERTS].published()

@@ -40,7 +40,7 @@ ARRIVAL_ORDER = ["receive_time", "msg_id"]
 def thermal_readings(telemetry: DataFrame) -> DataFrame:
     """The messages that say how warm a vehicle's battery is."""
     return telemetry.where(present("vin", "max_temp_value")).select(
-        *("msg_id", "vin", "collect_time", "receive_time"),
+        "msg_id", "vin", "collect_time", "receive_time",
         *named(max_temp=reported_max_temp(), temp_diff=reported_temp_spread(), is_risky=reports_thermal_risk()),
     )
 

@@ -127,7 +127,7 @@ def running_daily(running: DataFrame) -> DataFrame:
     )
     return days.select(
         *VEHICLE_DAY,
-        *("max_speed", "max_battery_temp", "max_motor_temp"),
+        "max_speed", "max_battery_temp", "max_motor_temp",
         *((F.col(name) / 10).alias(name) for name in ["total_mileage", *MILEAGE_BY_RUN_MODE.values()]),
         *named(
             driving_duration_min=sample_minutes("switched_on"),
@@ -244,7 +244,9 @@ def road_days(running_days: DataFrame, behavior_days: DataFrame, accidents: Data
     """One row per vehicle and day with samples, risk events or accidents; what it lacks is null."""
     return align(
         VEHICLE_DAY,
-        running_days.select(*VEHICLE_DAY, "trip_count", "total_mileage", "driving_duration_min", "energy_consumption_kwh"),
+        running_days.select(
+            *VEHICLE_DAY, "trip_count", "total_mileage", "driving_duration_min", "energy_consumption_kwh"
+        ),
         behavior_days.select(*VEHICLE_DAY, "total_risk_event_cnt", "driving_score"),
         accident_daily(accidents).select(*VEHICLE_DAY, "accident_cnt"),
     )
@@ -285,16 +287,20 @@ def region_daily(roads: DataFrame, vehicles: DataFrame, regions: DataFrame) -> D
 
 
 def safety_daily(
-    running_days: DataFrame, behavior_days: DataFrame, health_days: DataFrame, alarm_days: DataFrame, accidents: DataFrame
+    running_days: DataFrame,
+    behavior_days: DataFrame,
+    health_days: DataFrame,
+    alarm_days: DataFrame,
+    accidents: DataFrame,
 ) -> DataFrame:
     """One wide row for every vehicle and day that any domain knows about."""
-    return align(
+    days = align(
         VEHICLE_DAY,
         running_days.select(*VEHICLE_DAY, "total_mileage", "driving_duration_min"),
         behavior_days.select(*VEHICLE_DAY, "hard_brake_cnt", "speeding_cnt", "driving_score"),
         health_days.select(*VEHICLE_DAY, F.col("max_temp_value").alias("max_battery_temp"), "is_thermal_risk"),
         alarm_days.select(*VEHICLE_DAY, F.col("battery_fault_cnt").alias("battery_alarm_cnt")),
         accident_daily(accidents.where(present("vin"))),
-    ).fillna(
-        {"driving_score": PERFECT_SCORE, "hard_brake_cnt": 0, "speeding_cnt": 0, "battery_alarm_cnt": 0, "accident_cnt": 0}
     )
+    counts = [name for name in days.columns if name.endswith("_cnt")]
+    return days.fillna(0, counts).fillna(PERFECT_SCORE, ["driving_score"])

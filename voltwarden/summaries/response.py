@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from voltwarden.facts.alarms import FAULT_CATEGORIES
 from voltwarden.functions.aggregates import count_of, percent, positive, total
-from voltwarden.functions.columns import flag, named, or_else, present
+from voltwarden.functions.columns import fan_out, flag, named, or_else, present
 from voltwarden.functions.times import utc_day
 from voltwarden.functions.units import sample_minutes
-from voltwarden.operators.combine import align
 from voltwarden.operators.statistics import exact_median
 from voltwarden.sources.warehouse import TableSpec
 from voltwarden.summaries.driving import VEHICLE_DAY
@@ -90,53 +89,53 @@ def with_workorders_created(alarm_days: DataFrame, workorders: DataFrame) -> Dat
     return alarm_days.join(created, VEHICLE_DAY, "left").fillna({"workorder_created_cnt": 0})
 
 
-def _case_flow(cases: DataFrame, opened: str, noun: str, counts: dict[str, Column], **means: Column) -> DataFrame:
+def _case_flow(cases: DataFrame, opened: str, noun: str, **measures: Column) -> DataFrame:
     """One row per day on which cases were opened or closed, with the backlog at its end.
 
-    ``counts`` and ``means`` aggregate the day's new cases. The backlog is a running total over these daily rows, so
-    a case costs the same however long it stays open.
+    ``measures`` aggregate the day's new cases. The backlog is a running total over these daily rows, so a
+    case costs the same however long it stays open.
     """
     new, closed, pending = (f"{state}_{noun}_cnt" for state in ("new", "closed", "pending"))
-    cases = cases.where(present(opened)).withColumn("_closed", utc_day("close_time"))
+    close_day, is_opening = utc_day("close_time"), F.col("_event") == "opening"
     # A case that is closed by the end of the day it was opened on never joins the backlog.
-    waits = flag(or_else(F.col("_closed") > F.col(opened), True))
-    intake = cases.groupBy(F.col(opened).alias("stat_date")).agg(
-        F.count("*").alias(new), *named(_joined=F.sum(waits), **counts, **means)
+    waits = flag(or_else(close_day > F.col(opened), True))
+    # Only the opening row carries the case's columns, so the aggregates see each case once.
+    events = (
+        cases.where(present(opened))
+        .select("*", fan_out("_event", "stat_date", opening=opened, closing=close_day))
+        .where(present("stat_date"))
+        .select(
+            "stat_date",
+            F.when(is_opening, waits).otherwise(-waits).alias("_change"),
+            *(F.when(is_opening, F.col(name)).alias(name) for name in cases.columns),
+        )
     )
-    outflow = (
-        cases.where(present("_closed"))
-        .groupBy(F.col("_closed").alias("stat_date"))
-        .agg(F.count("*").alias(closed), F.sum(waits).alias("_left"))
-    )
-    return (
-        align(["stat_date"], intake, outflow)
-        .fillna(0, [new, closed, "_joined", "_left", *counts])
-        .withColumn(pending, F.sum(F.col("_joined") - F.col("_left")).over(Window.orderBy("stat_date")))
-        .withColumn(f"total_{noun}_cnt", F.col(closed) + F.col(pending))
-        .drop("_joined", "_left")
+    days = events.groupBy("stat_date").agg(
+        F.count(opened).alias(new),
+        F.count_if(~present(opened)).alias(closed),
+        *named(_change=F.sum("_change"), **measures),
     )
+    backlog = F.sum("_change").over(Window.orderBy("stat_date"))
+    return days.withColumns({pending: backlog, f"total_{noun}_cnt": F.col(closed) + backlog}).drop("_change")
 
 
 def response_daily(workorders: DataFrame) -> DataFrame:
     """The rescue desk's days. Rates and means describe each day's new orders in their latest state."""
     handling = F.col("handle_duration_hour")
     is_satisfied = F.col("feedback_score") >= SATISFIED_SCORE
-    counts = {
-        "high_priority_cnt": count_of("priority", "HIGH"),
-        "response_sla_compliance_cnt": F.count_if(F.col("response_lag_sec") <= ALARM_RESPONSE_SECONDS),
-        "handle_sla_compliance_cnt": F.count_if(handling < ALARM_HANDLING_HOURS),
-        "timeout_cnt": F.count_if(handling >= ALARM_HANDLING_HOURS),
-        "resolved_cnt": count_of("is_resolved", 1),
-        "false_alarm_cnt": count_of("handle_result", "FALSE_ALARM"),
-        "remote_guide_cnt": count_of("handle_result", "REMOTE"),
-        "onsite_rescue_cnt": count_of("handle_result", "ONSITE"),
-        "high_score_cnt": F.count_if(is_satisfied),
-    }
     days = _case_flow(
         workorders,
         "create_date",
         "workorder",
-        counts,
+        high_priority_cnt=count_of("priority", "HIGH"),
+        response_sla_compliance_cnt=F.count_if(F.col("response_lag_sec") <= ALARM_RESPONSE_SECONDS),
+        handle_sla_compliance_cnt=F.count_if(handling < ALARM_HANDLING_HOURS),
+        timeout_cnt=F.count_if(handling >= ALARM_HANDLING_HOURS),
+        resolved_cnt=count_of("is_resolved", 1),
+        false_alarm_cnt=count_of("handle_result", "FALSE_ALARM"),
+        remote_guide_cnt=count_of("handle_result", "REMOTE"),
+        onsite_rescue_cnt=count_of("handle_result", "ONSITE"),
+        high_score_cnt=F.count_if(is_satisfied),
         avg_response_lag_sec=F.avg("response_lag_sec"),
         avg_handle_duration_hour=F.avg(handling),
         avg_feedback_score=F.avg("feedback_score"),
@@ -157,23 +156,20 @@ def response_daily(workorders: DataFrame) -> DataFrame:
 def complaints_daily(complaints: DataFrame) -> DataFrame:
     """The complaint desk's days. Rates and means describe each day's new complaints in their latest state."""
     is_satisfied = F.col("user_satisfaction") >= SATISFIED_SCORE
-    counts = {
-        **{f"{name.lower()}_cnt": count_of("complaint_type", name) for name in COMPLAINT_TYPES},
-        **{f"{name.lower()}_severity_cnt": count_of("severity_level", name) for name in SEVERITIES},
-        "other_cnt": F.count("*") - count_of("complaint_type", *COMPLAINT_TYPES),
-        "quality_issue_confirm_cnt": count_of("is_quality_issue", 1),
-        "response_sla_compliance_cnt": F.count_if(F.col("response_lag_hour") <= COMPLAINT_RESPONSE_HOURS),
-        "handle_sla_compliance_cnt": F.count_if(F.col("handle_duration_day") < COMPLAINT_HANDLING_DAYS),
-        "high_satisfaction_cnt": F.count_if(is_satisfied),
-        "escalated_cnt": count_of("is_escalated", 1),
-        "compensation_cnt": F.count(positive("compensation_amount")),
-        "total_compensation_amount": total(positive("compensation_amount")),
-    }
     return _case_flow(
         complaints,
         "submit_date",
         "complaint",
-        counts,
+        **{f"{name.lower()}_cnt": count_of("complaint_type", name) for name in COMPLAINT_TYPES},
+        **{f"{name.lower()}_severity_cnt": count_of("severity_level", name) for name in SEVERITIES},
+        other_cnt=F.count("submit_date") - count_of("complaint_type", *COMPLAINT_TYPES),
+        quality_issue_confirm_cnt=count_of("is_quality_issue", 1),
+        response_sla_compliance_cnt=F.count_if(F.col("response_lag_hour") <= COMPLAINT_RESPONSE_HOURS),
+        handle_sla_compliance_cnt=F.count_if(F.col("handle_duration_day") < COMPLAINT_HANDLING_DAYS),
+        high_satisfaction_cnt=F.count_if(is_satisfied),
+        escalated_cnt=count_of("is_escalated", 1),
+        compensation_cnt=F.count(positive("compensation_amount")),
+        total_compensation_amount=total(positive("compensation_amount")),
         avg_response_lag_hour=F.avg("response_lag_hour"),
         avg_handle_duration_day=F.avg("handle_duration_day"),
         avg_satisfaction_score=F.avg("user_satisfaction"),

@@ -4,7 +4,8 @@ WITH marked AS (
         count(*) FILTER (NOT abnormal) OVER (PARTITION BY vin, collect_date ORDER BY collect_time) AS normal_so_far
     FROM flagged_cells
 ),
-abnormal AS (SELECT *, count(*) OVER (PARTITION BY vin, collect_date, normal_so_far) AS run_length FROM marked WHERE abnormal),
+abnormal AS (SELECT *, count(*) OVER (PARTITION BY vin, collect_date, normal_so_far) AS run_length FROM marked
+    WHERE abnormal),
 raised AS (
     SELECT vin, alarm_date AS collect_date, count(*) FILTER (fault_hex_code IN ('0x1A05', '0x1A06')) AS insulation,
         bool_or(fault_category = 'BATTERY') AS battery

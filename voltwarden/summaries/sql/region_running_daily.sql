@@ -1,6 +1,7 @@
 -- uses: vehicle_running_daily, penalised_events, fact_accidents
 WITH events AS (
-    SELECT coalesce(city_code, '-1') AS city_code, event_date AS stat_date, vin, count(*) AS event_cnt, sum(points) AS points
+    SELECT coalesce(city_code, '-1') AS city_code, event_date AS stat_date, vin, count(*) AS event_cnt,
+        sum(points) AS points
     FROM penalised_events GROUP BY 1, 2, 3
 ),
 driving AS (
@@ -11,7 +12,8 @@ driving AS (
     FULL JOIN events USING (city_code, stat_date, vin) GROUP BY 1, 2
 ),
 crashes AS (
-    SELECT coalesce(city_code, '-1') AS city_code, accident_date AS stat_date, count(*) AS crash_cnt, count(DISTINCT vin) AS crashed
+    SELECT coalesce(city_code, '-1') AS city_code, accident_date AS stat_date, count(*) AS crash_cnt,
+        count(DISTINCT vin) AS crashed
     FROM fact_accidents WHERE accident_date IS NOT NULL GROUP BY 1, 2
 )
 SELECT city_code[:2] AS province_code, city_code, province.region_name AS province_name, city.region_name AS city_name,

@@ -1,7 +1,8 @@
 -- uses: fact_charge_sessions
 WITH days AS (
     SELECT station_id, plug_in_date AS dt, count(DISTINCT vin) AS vehicles, count(*) AS sessions,
-        count(*) FILTER (session_status = 'COMPLETED') AS completed, count(*) FILTER (session_status = 'ABNORMAL') AS abnormal,
+        count(*) FILTER (session_status = 'COMPLETED') AS completed,
+        count(*) FILTER (session_status = 'ABNORMAL') AS abnormal,
         coalesce(sum(charged_energy), 0) AS energy, coalesce(sum(charged_amount), 0) AS revenue,
         sum(greatest(charge_duration_min, 0)) / 60 AS busy_hours, avg(avg_power) AS mean_power
     FROM fact_charge_sessions WHERE station_id IS NOT NULL AND plug_in_date IS NOT NULL GROUP BY 1, 2
@@ -9,7 +10,8 @@ WITH days AS (
 clock_hours AS (SELECT station_id, dt, epoch_us(dt) + 3600000000 * unnest(range(24)) AS opens FROM days),
 loads AS (
     SELECT station_id, dt, sum(greatest(0,
-        least(epoch_us(end_charge_time), opens + 3600000000) - greatest(epoch_us(start_charge_time), opens))) / 1e6 AS busy
+        least(epoch_us(end_charge_time), opens + 3600000000) - greatest(epoch_us(start_charge_time),
+            opens))) / 1e6 AS busy
     FROM clock_hours JOIN fact_charge_sessions USING (station_id)
     WHERE end_charge_time > start_charge_time GROUP BY station_id, dt, opens
 ),

@@ -2,7 +2,8 @@
 SELECT e.vin, e.vehicle_sk, event_date AS stat_date, count(*) AS total_risk_event_cnt,
     count(*) FILTER (risk_type = 'HARD_BRAKE') AS hard_brake_cnt,
     count(*) FILTER (risk_type IN ('HARD_ACCEL', 'RAPID_ACCEL')) AS hard_accel_cnt,
-    count(*) FILTER (risk_type = 'SHARP_TURN') AS sharp_turn_cnt, count(*) FILTER (risk_type = 'SPEEDING') AS speeding_cnt,
+    count(*) FILTER (risk_type = 'SHARP_TURN') AS sharp_turn_cnt,
+    count(*) FILTER (risk_type = 'SPEEDING') AS speeding_cnt,
     count(*) FILTER (risk_type = 'FATIGUE') AS fatigue_driving_cnt,
     count(*) FILTER (risk_type IN ('UNBUCKLED', 'NO_SEATBELT')) AS unbuckled_cnt,
     count(*) FILTER (risk_level = 'HIGH') AS high_risk_cnt, count(*) FILTER (risk_level = 'MEDIUM') AS medium_risk_cnt,

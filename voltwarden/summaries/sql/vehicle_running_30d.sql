@@ -10,6 +10,7 @@ SELECT vin, arg_max_null(vehicle_sk, d.stat_date) AS vehicle_sk, arg_max_null(mo
     avg(total_mileage) AS avg_daily_mileage, sum(energy_consumption_kwh) AS total_energy_consumption,
     100 * total_energy_consumption / nullif(total_mileage_30d, 0) AS avg_energy_per_100km,
     sum(events)::BIGINT AS total_risk_event_cnt_30d, avg(score) AS avg_driving_score_30d,
-    arg_min(avg_soh, d.stat_date) AS soh_start, arg_max(avg_soh, d.stat_date) AS soh_end, soh_end - soh_start AS soh_degradation
+    arg_min(avg_soh, d.stat_date) AS soh_start, arg_max(avg_soh, d.stat_date) AS soh_end,
+    soh_end - soh_start AS soh_degradation
 FROM days d JOIN (SELECT DISTINCT dt FROM telemetry) ON d.stat_date BETWEEN dt - 30 AND dt
 GROUP BY vin, dt

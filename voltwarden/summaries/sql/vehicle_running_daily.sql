@@ -15,7 +15,8 @@ SELECT vin, vehicle_sk, model_name, battery_type, province_code, city_code, coll
     100 * energy_consumption_kwh / nullif(total_mileage, 0) AS avg_energy_per_100km,
     avg(soc) AS avg_soc, max(soc) - min(soc) AS soc_consumption,
     sum(if(run_mode = 1, step, 0)) / 10 AS pure_electric_mileage, sum(if(run_mode = 2, step, 0)) / 10 AS hybrid_mileage,
-    sum(if(run_mode = 3, step, 0)) / 10 AS fuel_mileage, avg(total_voltage) AS avg_voltage, avg(total_current) AS avg_current,
+    sum(if(run_mode = 3, step, 0)) / 10 AS fuel_mileage, avg(total_voltage) AS avg_voltage,
+    avg(total_current) AS avg_current,
     max(hottest) AS max_battery_temp, avg(hottest) AS avg_battery_temp, max(main_motor_temp) AS max_motor_temp,
     count(*) AS valid_record_cnt, count(*) FILTER (is_valid_gps = 0) AS invalid_gps_cnt,
     100 * avg(is_valid_gps) AS data_quality_score
