@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from tests.tables import at, change, day, log_line, logged, report
 
@@ -95,6 +95,8 @@ class _Fleet(random.Random):
         }
 
     def telemetry(self):
+        for broken_clock in (datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)):
+            yield report(broken_clock, at(ARRIVAL_DAYS[2]), speed=130.0)
         for _ in range(70):
             vin, time, odometer, cruising = self.choice(VINS), self.moment(), 1000, self.pick(60.0, 140.0)
             for _ in range(self.randrange(1, 16)):

@@ -53,8 +53,9 @@ class DayRange:
 
 
 def widen(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
-    """Each of ``days`` together with its neighbours."""
-    return {day + timedelta(days=offset) for day in days for offset in range(-before, after + 1)}
+    """Each of ``days`` together with its neighbours. Broken clocks do report the calendar's first and last day."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def on_days(column: str, days: Iterable[date | None]) -> Column:

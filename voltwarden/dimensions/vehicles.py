@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voltwarden.dimensions.regions import city_code, province_code
 from voltwarden.functions.columns import UNKNOWN_KEY, hash_key, named, or_else, present
 from voltwarden.operators.history import build_history, extend_history, join_version
+from voltwarden.operators.skew import UNSALTED, Salting
 from voltwarden.operators.versions import latest
 from voltwarden.sources.inputs import RawInputs, first_snapshot_day
 from voltwarden.sources.warehouse import TableSpec
@@ -81,13 +82,13 @@ def merge_vehicles(history: DataFrame, raw: RawInputs, since: date) -> DataFrame
     return _with_key(extend_history(history.drop("vehicle_sk"), vehicle_states(raw), "vin", _tracked(), since))
 
 
-def with_vehicle(rows: DataFrame, vehicles: DataFrame, day: str) -> DataFrame:
+def with_vehicle(rows: DataFrame, vehicles: DataFrame, day: str, salting: Salting = UNSALTED) -> DataFrame:
     """Add the vehicle as it was on each row's ``day``. An unknown vehicle gets the key -1 and null attributes."""
     attributes = vehicles.select(
         "vin", "start_date", "end_date", "vehicle_sk", "model_name", "battery_type", "owner_id",
         *named(province_code=province_code("region_name"), city_code=city_code("region_name")),
     )
-    return join_version(rows, attributes, "vin", day).withColumn("vehicle_sk", or_else("vehicle_sk", UNKNOWN_KEY))
+    return join_version(rows, attributes, "vin", day, salting).fillna({"vehicle_sk": UNKNOWN_KEY})
 
 
 def without_vehicle(rows: DataFrame) -> DataFrame:

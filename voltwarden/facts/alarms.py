@@ -9,6 +9,7 @@ from voltwarden.facts.samples import SAMPLE_LINEAGE, SAMPLE_VERSION, samples
 from voltwarden.functions import units
 from voltwarden.functions.columns import has_items, hash_key, label, named
 from voltwarden.functions.times import utc_hour, utc_text
+from voltwarden.operators.history import join_snapshot
 from voltwarden.sources.warehouse import TableSpec
 
 ALARMS = TableSpec(
@@ -60,13 +61,13 @@ def alarm_rows(telemetry: DataFrame) -> DataFrame:
 def with_fault_details(alarms: DataFrame, faults: DataFrame) -> DataFrame:
     """Add what the dictionary said about each code on the alarm's arrival day; nulls for unknown codes."""
     dictionary = faults.select(
+        "dt",
         "solution_guide",
         "is_safety_related",
         *named(
             fault_hex_code="code",
-            etl_date="dt",
             fault_name="description",
             fault_category=label("system_module", FAULT_CATEGORIES, "OTHER"),
         ),
     )
-    return alarms.join(dictionary, ["etl_date", "fault_hex_code"], "left")
+    return join_snapshot(alarms, dictionary, "fault_hex_code")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from voltwarden.facts.samples import SAMPLE_KEY, SAMPLE_LINEAGE, SAMPLE_VERSION, samples
 from voltwarden.functions import units
 from voltwarden.functions.columns import flag, has_items, named, or_else, present
+from voltwarden.operators.history import join_snapshot
+from voltwarden.operators.skew import UNSALTED, Salting
 from voltwarden.sources.warehouse import TableSpec
 
 CELLS = TableSpec(
@@ -122,12 +124,12 @@ def cell_samples(telemetry: DataFrame) -> DataFrame:
     ).drop("cell_volt_list", "probe_temp_list")
 
 
-def with_pack(cells: DataFrame, packs: DataFrame) -> DataFrame:
+def with_pack(cells: DataFrame, packs: DataFrame, salting: Salting = UNSALTED) -> DataFrame:
     """Add the pack that was fitted on each sample's arrival day; of two, the one with the greater code."""
-    fitted = packs.groupBy("vin", F.col("dt").alias("etl_date")).agg(
+    fitted = packs.groupBy("vin", "dt").agg(
         *named(battery_pack_code=F.max("link_id"), cell_count=F.max_by("cell_count", "link_id"))
     )
-    return cells.join(fitted, ["etl_date", "vin"], "left")
+    return join_snapshot(cells, fitted, "vin", salting)
 
 
 def extreme_samples(telemetry: DataFrame) -> DataFrame:

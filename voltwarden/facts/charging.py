@@ -11,7 +11,9 @@ from voltwarden.functions import units
 from voltwarden.functions.aggregates import positive, ratio
 from voltwarden.functions.columns import flag, label, named, or_else, present
 from voltwarden.functions.times import HOUR, utc_day, whole_minutes, whole_seconds_between
+from voltwarden.operators.history import join_snapshot
 from voltwarden.operators.intervals import join_covering
+from voltwarden.operators.skew import UNSALTED, Salting
 from voltwarden.operators.versions import latest
 from voltwarden.sources.inputs import SESSION_STATUSES
 from voltwarden.sources.warehouse import TableSpec
@@ -79,10 +81,9 @@ def current_sessions(reports: DataFrame) -> DataFrame:
     )
 
 
-def with_station(rows: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
+def with_station(rows: DataFrame, stations: DataFrame, *columns: str, salting: Salting = UNSALTED) -> DataFrame:
     """Add ``columns`` of the station as it was listed on each row's arrival day."""
-    listed = placed_stations(stations).select("station_id", F.col("dt").alias("etl_date"), *columns)
-    return rows.join(listed, ["etl_date", "station_id"], "left")
+    return join_snapshot(rows, placed_stations(stations).select("station_id", "dt", *columns), "station_id", salting)
 
 
 def charging_samples(telemetry: DataFrame) -> DataFrame:

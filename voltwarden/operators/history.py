@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import ColumnOrName, as_column, named, or_else
 from voltwarden.operators.combine import stack
+from voltwarden.operators.skew import UNSALTED, Salting
 
 OPEN_END = date(9999, 12, 31)
 
@@ -41,11 +42,16 @@ def versions_on(history: DataFrame, day: date = OPEN_END) -> DataFrame:
     return history.where(F.lit(day).between(F.col("start_date"), F.col("end_date")))
 
 
-def join_version(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+def join_version(rows: DataFrame, history: DataFrame, key: str, day: str, salting: Salting = UNSALTED) -> DataFrame:
     """Add the columns of the version that covers each row's ``day``, or nulls. No row is lost or doubled."""
-    versions = history.withColumnsRenamed({key: "_key", "start_date": "_start", "end_date": "_end"})
-    covers = (F.col(key) == F.col("_key")) & F.col(day).between(F.col("_start"), F.col("_end"))
-    return rows.join(versions, covers, "left").drop("_key", "_start", "_end")
+    versions = history.withColumnsRenamed({"start_date": "_start", "end_date": "_end"})
+    covers = F.col(day).between(F.col("_start"), F.col("_end"))
+    return salting.lookup(rows, versions, key, covers).drop("_start", "_end")
+
+
+def join_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salting = UNSALTED) -> DataFrame:
+    """Add the columns that the snapshot (``dt``) of each row's arrival day (``etl_date``) has for its key, or nulls."""
+    return salting.lookup(rows, snapshots, key, F.col("etl_date") == F.col("dt")).drop("dt")
 
 
 def with_population(rows: DataFrame, history: DataFrame, day: str, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -14,137 +14,100 @@ from voltwarden.facts import alarms, battery, cases, charging, driving
 from voltwarden.functions.columns import named, present
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
+from voltwarden.operators.skew import Salting, find_hot_keys
 from voltwarden.operators.versions import REMOVED, latest
 from voltwarden.plans.load import Load
 from voltwarden.plans.merging import merge_into
 from voltwarden.session import materialize
-from voltwarden.sources.warehouse import TableSpec
+from voltwarden.sources.warehouse import Table, TableSpec
 
-
-def _merge_fact(
-    load: Load,
-    spec: TableSpec,
-    changes: DataFrame,
-    *,
-    keys_move: bool = False,
-    link: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    relink_days: Iterable[date] = (),
-    also_counts_on: tuple[Column, Column] | None = None,
-) -> None:
-    """Merge ``changes`` with their vehicle versions, and note in the journal which days' summaries are now stale.
-
-    Those are the rewritten days and, for rows old and new, the span of days given by ``also_counts_on``.
-    """
-    table = load.warehouse[spec]
-
-    def note(days: Days) -> None:
-        load.journal.note(spec.name, days)
-        if also_counts_on:
-            spans = table.read(days).select(*named(first=also_counts_on[0], last=also_counts_on[1])).dropna().distinct()
-            stored_days, reached = table.days() - {None}, set()
-            for first, last in spans.collect():
-                reached |= {first, last, *(day for day in stored_days if first < day < last)}
-            load.journal.note(spec.name, reached)
-
-    # A clock that ran ahead has filed rows under days whose vehicle versions only this load settles.
-    unsettled_since = min({load.days.first, *load.journal.touched(VEHICLES.name)})
-    rewritten = merge_into(
-        table,
-        changes.withColumn("load_time", F.lit(load.started_at)),
-        keys_move=keys_move,
-        enrich=lambda rows: with_vehicle(link(rows), load.warehouse[VEHICLES].read(), spec.day),
-        revisit={*relink_days, *(day for day in table.days() if day and day >= unsettled_since)},
-        announce=note,
-    )
-    note(rewritten)
+DaySpan = tuple[Column, Column]
 
 
 def load_running(load: Load) -> None:
     """Merge newly arrived samples into the running fact."""
-    _merge_fact(load, driving.RUNNING, driving.running_samples(load.arrivals["telemetry"]))
+    spec, telemetry = driving.RUNNING, load.arrivals["telemetry"]
+    _merge_fact(load, spec, driving.running_samples(telemetry), _salting(spec, telemetry))
 
 
 def load_behavior(load: Load) -> None:
     """Merge new and amended risk events."""
-    _merge_fact(load, driving.BEHAVIOR, driving.behavior_events(load.arrivals["risk_events"]))
+    spec, events = driving.BEHAVIOR, load.arrivals["risk_events"]
+    _merge_fact(load, spec, driving.behavior_events(events), _salting(spec, events))
 
 
 def load_cells(load: Load) -> None:
     """Merge newly arrived cell readings."""
-    readings = battery.cell_samples(load.arrivals["telemetry"])
-    _merge_fact(load, battery.CELLS, battery.with_pack(readings, load.arrivals.master("pack")))
+    spec, telemetry = battery.CELLS, load.arrivals["telemetry"]
+    salting = _salting(spec, telemetry)
+    readings = battery.with_pack(battery.cell_samples(telemetry), load.arrivals.master("pack"), salting)
+    _merge_fact(load, spec, readings, salting)
 
 
 def load_extremes(load: Load) -> None:
     """Merge newly arrived battery extremes."""
-    _merge_fact(load, battery.EXTREMES, battery.extreme_samples(load.arrivals["telemetry"]))
+    spec, telemetry = battery.EXTREMES, load.arrivals["telemetry"]
+    _merge_fact(load, spec, battery.extreme_samples(telemetry), _salting(spec, telemetry))
 
 
 def load_alarms(load: Load) -> None:
     """Merge newly arrived alarms. A report that is sent again replaces all alarms of its earlier copy."""
-    raised = alarms.alarm_rows(load.arrivals["telemetry"])
-    _merge_fact(load, alarms.ALARMS, alarms.with_fault_details(raised, load.arrivals.master("fault")))
+    spec, telemetry = alarms.ALARMS, load.arrivals["telemetry"]
+    raised = alarms.with_fault_details(alarms.alarm_rows(telemetry), load.arrivals.master("fault"))
+    _merge_fact(load, spec, raised, _salting(spec, telemetry.select("vin", F.explode("fault_codes"))))
 
 
 def load_sessions(load: Load) -> None:
     """Merge new reports on charging sessions. A session occupies its station on every day that it charges."""
+    spec, reports = charging.SESSIONS, load.arrivals["charge_sessions"]
     sessions = charging.with_station(
-        charging.current_sessions(load.arrivals["charge_sessions"]),
+        charging.current_sessions(reports),
         load.arrivals.master("station"),
         "station_name", "lat", "lon", "province", "city",
+        salting=_salting(spec, reports, "station_id"),
     )
     charging_days = (utc_day("start_charge_time"), utc_day("end_charge_time"))
-    _merge_fact(load, charging.SESSIONS, sessions, keys_move=True, also_counts_on=charging_days)
+    _merge_fact(load, spec, sessions, _salting(spec, reports), keys_move=True, also_counts_on=charging_days)
 
 
 def load_monitor(load: Load) -> None:
     """Merge new charging samples, and link stored ones again where their sessions changed. Runs after the sessions."""
-    samples = charging.charging_samples(load.arrivals["telemetry"])
+    spec, telemetry = charging.MONITOR, load.arrivals["telemetry"]
+    plugged_in = telemetry.where(present("charger_id"))
+    samples = charging.with_station(
+        charging.charging_samples(telemetry),
+        load.arrivals.master("station"),
+        "station_name",
+        salting=_salting(spec, plugged_in, "station_id"),
+    )
     _merge_fact(
         load,
-        charging.MONITOR,
-        charging.with_station(samples, load.arrivals.master("station"), "station_name"),
+        spec,
+        samples,
+        _salting(spec, plugged_in),
         link=lambda rows: charging.with_session(materialize(rows), load.warehouse[charging.SESSIONS].read()),
         relink_days=_days_to_relink(load),
         also_counts_on=(F.col("plug_in_date"), F.col("plug_in_date")),
     )
 
 
-def _days_to_relink(load: Load) -> Days:
-    """The days with stored samples that belonged to a session reported in this load, or may belong to one now."""
-    monitor, session_days = load.warehouse[charging.MONITOR], load.journal.touched(charging.SESSIONS.name)
-    candidates = {day for day in monitor.days() if session_days and day >= min(session_days)}
-    if not candidates:
-        return set()
-    reports = load.arrivals["charge_sessions"]
-    plugged_in = reports.groupBy("vin").agg(F.min(utc_day("plug_in_time")).alias("since"))
-    links = monitor.read(candidates).select("collect_date", "vin", "session_id").distinct()
-    stale = stack(
-        links.where(present("session_id")).join(reports, "session_id", "left_semi"),
-        links.join(plugged_in, "vin").where("collect_date >= since"),
-    )
-    return distinct_days(stale, "collect_date")
-
-
 def load_workorders(load: Load) -> None:
-    """Merge new changes to work orders. An order counts on the day it was closed, too."""
-    orders, closed = cases.current_workorders(load.arrivals["change_log"]), utc_day("close_time")
-    _merge_fact(load, cases.WORKORDERS, orders, keys_move=True, also_counts_on=(closed, closed))
+    """Merge new changes to work orders."""
+    _merge_cases(load, cases.WORKORDERS, cases.current_workorders(load.arrivals["change_log"]))
 
 
 def load_complaints(load: Load) -> None:
-    """Merge new changes to complaints. A complaint counts on the day it was closed, too."""
-    complaints, closed = cases.current_complaints(load.arrivals["change_log"]), utc_day("close_time")
-    _merge_fact(load, cases.COMPLAINTS, complaints, keys_move=True, also_counts_on=(closed, closed))
+    """Merge new changes to complaints."""
+    _merge_cases(load, cases.COMPLAINTS, cases.current_complaints(load.arrivals["change_log"]))
 
 
 def load_accidents(load: Load) -> None:
     """Merge new changes to accident reports, after checking each against the deletes seen so far."""
-    changes = cases.accident_changes(load.arrivals["change_log"])
-    deleted = load.warehouse[cases.DELETED_ACCIDENTS]
+    spec, deleted = cases.ACCIDENTS, load.warehouse[cases.DELETED_ACCIDENTS]
+    changes = materialize(cases.accident_changes(load.arrivals["change_log"]))
     deleted.replace_days(changes.where(REMOVED), load.days)
     contenders = stack(changes, deleted.read().join(changes, "report_id", "left_semi"))
-    _merge_fact(load, cases.ACCIDENTS, latest(contenders, cases.ACCIDENTS.key, cases.ACCIDENTS.version), keys_move=True)
+    _merge_fact(load, spec, latest(contenders, spec.key, spec.version), _salting(spec, changes), keys_move=True)
 
 
 FACT_LOADS = {
@@ -161,3 +124,70 @@ FACT_LOADS = {
 
 # Facts that read another fact.
 LINKED_FACT_LOADS = {charging.MONITOR: load_monitor}
+
+
+def _salting(spec: TableSpec, arrivals: DataFrame, key: str = "vin") -> Salting:
+    """Spread the records of whichever vehicles, or other keys, dominate these arrivals."""
+    return Salting(find_hot_keys(arrivals, key), spread_by=spec.key)
+
+
+def _merge_cases(load: Load, spec: TableSpec, changes: DataFrame) -> None:
+    """Merge the cases of a service desk, each of which counts on the day it was closed as well."""
+    parsed, closed = materialize(changes), utc_day("close_time")
+    _merge_fact(load, spec, parsed, _salting(spec, parsed), keys_move=True, also_counts_on=(closed, closed))
+
+
+def _merge_fact(
+    load: Load,
+    spec: TableSpec,
+    changes: DataFrame,
+    salting: Salting,
+    *,
+    keys_move: bool = False,
+    link: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    relink_days: Iterable[date] = (),
+    also_counts_on: DaySpan | None = None,
+) -> None:
+    """Merge ``changes`` with their vehicle versions, and note in the journal which days' summaries are now stale.
+
+    Those are the rewritten days and, for rows old and new, the span of days given by ``also_counts_on``.
+    """
+    table = load.warehouse[spec]
+
+    def note(days: Days) -> None:
+        load.journal.note(spec.name, days | _days_spanned(table, days, also_counts_on) if also_counts_on else days)
+
+    # A clock that ran ahead has filed rows under days whose vehicle versions only this load settles.
+    unsettled_since = min({load.days.first, *load.journal.touched(VEHICLES.name)})
+    rewritten = merge_into(
+        table,
+        changes.withColumn("load_time", F.lit(load.started_at)),
+        keys_move=keys_move,
+        enrich=lambda rows: with_vehicle(link(rows), load.warehouse[VEHICLES].read(), spec.day, salting),
+        revisit={*relink_days, *(day for day in table.days() if day and day >= unsettled_since)},
+        announce=note,
+    )
+    note(rewritten)
+
+
+def _days_spanned(table: Table, days: Days, span: DaySpan) -> Days:
+    """Both ends of the spans of the rows stored under ``days``, and the table's own days between them."""
+    spans = table.read(days).select(*named(first=span[0], last=span[1])).dropna().distinct().collect()
+    between = {day for day in table.days() - {None} if any(first < day < last for first, last in spans)}
+    return between.union(*spans)
+
+
+def _days_to_relink(load: Load) -> Days:
+    """The days with stored samples that belonged to a session reported in this load, or may belong to one now."""
+    monitor, session_days = load.warehouse[charging.MONITOR], load.journal.touched(charging.SESSIONS.name)
+    candidates = {day for day in monitor.days() if session_days and day >= min(session_days)}
+    if not candidates:
+        return set()
+    reports = load.arrivals["charge_sessions"]
+    plugged_in = reports.groupBy("vin").agg(F.min(utc_day("plug_in_time")).alias("since"))
+    links = monitor.read(candidates).select("collect_date", "vin", "session_id").distinct()
+    stale = stack(
+        links.join(reports.select("session_id").distinct(), "session_id"),
+        links.select("collect_date", "vin").distinct().join(plugged_in, "vin").where("collect_date >= since"),
+    )
+    return distinct_days(stale, "collect_date")

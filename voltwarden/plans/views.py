@@ -161,8 +161,8 @@ class StoredViews(Views):
     @property
     def monitor(self) -> DataFrame:
         """A session's samples may lie on any later day, but on no earlier one."""
-        samples = self.warehouse[charging.MONITOR].read()
-        return without_vehicle(samples.where(F.col("collect_date") >= min(self.source_days, default=date.max)))
+        first_day = min(self.source_days, default=date.max)
+        return without_vehicle(self.warehouse[charging.MONITOR].read().where(f"collect_date >= DATE'{first_day}'"))
 
     @property
     def report_days(self) -> DataFrame:

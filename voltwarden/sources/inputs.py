@@ -119,7 +119,7 @@ class RawInputs:
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         if self.days and "dt" in rows.columns:
-            return rows.where(F.col("dt").between(self.days.first, self.days.last))
+            return rows.where(f"dt BETWEEN DATE'{self.days.first}' AND DATE'{self.days.last}'")
         return rows
 
     def master(self, name: str) -> DataFrame:
@@ -137,7 +137,7 @@ class RawInputs:
 
     def through(self, day: date) -> RawInputs:
         """The same inputs as they stood at the end of ``day``."""
-        return self.arrived(DayRange(date(1970, 1, 1), day))
+        return self.arrived(DayRange(date.min, day))
 
     def arrival_range(self, *names: str) -> DayRange | None:
         """The first to the last arrival day of the named tables; ``None`` if they are all empty."""
