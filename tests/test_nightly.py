@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -16,8 +17,8 @@ from voltwarden.facts.driving import RUNNING
 from voltwarden.plans import nightly
 from voltwarden.plans.fact_loads import FACT_LOADS, load_sessions
 from voltwarden.plans.journal import Journal
-from voltwarden.plans.refreshes import report_rows
-from voltwarden.plans.views import Views
+from voltwarden.plans.refreshes import SUMMARIES, report_rows
+from voltwarden.plans.views import StoredViews, Views
 from voltwarden.reports.daily_report import DAILY_REPORT
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import Warehouse
@@ -83,6 +84,20 @@ def test_report_equals_one_computed_from_raw_inputs(history, spark, awkward_dir)
     assert len(set(values(report, "report_generate_time"))) == 1
 
 
+def test_recomputing_a_day_opens_no_earlier_partition(history, spark, awkward_dir, tmp_path):
+    warehouse, _ = history
+    root = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "copy")
+    for file in root.glob("*/*=*/*.orc"):
+        if file.parent.name.partition("=")[2] < str(day(2)):
+            file.write_text("damaged on purpose, so that reading it fails")
+
+    copy = nightly.create_tables(Warehouse(spark, str(root), "damaged_copy"))
+    for name in ("vehicle_running_daily", "vehicle_alarm_daily", "vehicle_charging_daily", "region_running_daily"):
+        summary = SUMMARIES[name]
+        summary.recompute(copy, RawInputs(spark, awkward_dir), {day(2)})
+        assert_same_rows(copy[summary.table].read([day(2)]), warehouse[summary.table].read([day(2)]))
+
+
 def test_nothing_runs_after_a_failure(history):
     _, seen = history
     assert sorted(seen["summary after failure"]) == sorted(seen["summary before failure"])

@@ -22,7 +22,7 @@ def delivered_twice(raw_inputs):
     return batches
 
 
-def test_replay_delivers_ranges_in_order_and_resumes_after_its_stop(spark):
+def test_replay_delivers_even_ranges_in_order_and_resumes_after_its_stop(spark):
     seen, starts = [], []
 
     def job(stream):
@@ -30,7 +30,7 @@ def test_replay_delivers_ranges_in_order_and_resumes_after_its_stop(spark):
         return stream.writeStream.foreachBatch(lambda batch, number: seen.append((number, values(batch))))
 
     replay.replay(frame(spark, "position bigint", [(n,) for n in (8, 0, 3, 3, 2, 5)]), "position", job)
-    assert seen == [(0, [0, 2]), (1, [3, 3, 5]), (2, [8])]
+    assert seen == [(0, [0, 2]), (1, [3, 3]), (2, [5, 8])]
     assert starts == [0, 2]
 
 

@@ -73,10 +73,13 @@ def test_a_partition_lost_in_the_middle_of_a_commit_is_put_back(spark, tmp_path)
     # What a crash leaves behind: day 1 is not swapped yet, and day 2 exists only in the finished staging folder.
     frame(spark, COLUMNS, rows).write.orc(f"{tmp_path}/things/.spark-staging-1", partitionBy="day")
 
-    table = warehouse.create(DAILY)[DAILY]
-    assert values(table.published()) == rows
+    table = warehouse[DAILY]
+    merge_into(table, frame(spark, COLUMNS, [("c", day(2), 1)]))
+    assert values(table.published()) == [*rows, ("c", day(2), 1)]
+
     table.drop_days([day(2)])
-    assert values(_reopened(table).published()) == rows[:1]
+    table.repair()
+    assert values(table.published()) == rows[:1]
 
 
 def test_declaring_again_keeps_the_data(spark):

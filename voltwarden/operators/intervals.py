@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.aggregates import total
 from voltwarden.functions.columns import named, or_else, present
-from voltwarden.functions.times import DAY, HOUR, LATEST_SECOND, MICROS, micros_between, time_slot
+from voltwarden.functions.times import DAY, HOUR, MICROS, micros_between, time_slot
 from voltwarden.operators.combine import stack
 from voltwarden.operators.sequences import SLOT_SECONDS, running_total
 
 
-def _slot_range(start: str, end: str, seconds: int) -> tuple[Column, Column]:
-    """The first and the last slot that an interval reaches into."""
-    return time_slot(start, seconds), time_slot(F.timestamp_micros(F.unix_micros(end) - 1), seconds)
+def _proper(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The intervals that have a key, a start and some length."""
+    return intervals.where(present(key, start) & or_else(F.col(end) > F.col(start), True))
 
 
-def _cut(intervals: DataFrame, start: str, end: str, slots: Column, seconds: int) -> DataFrame:
-    """Repeat each interval for every ``_slot`` listed in ``slots``, trimmed to that slot."""
+def _cut(intervals: DataFrame, start: str, end: str, seconds: int) -> DataFrame:
+    """Repeat each finite interval for every ``_slot`` that it reaches into, trimmed to that slot."""
+    last_instant = F.timestamp_micros(F.unix_micros(end) - 1)
+    slots = F.sequence(time_slot(start, seconds), time_slot(last_instant, seconds))
     opening = F.col("_slot") * seconds
     return intervals.withColumn("_slot", F.explode(slots)).withColumns(
         {
@@ -32,7 +34,7 @@ def _cut(intervals: DataFrame, start: str, end: str, slots: Column, seconds: int
 
 def split_by_day(intervals: DataFrame, start: str, end: str, day: str) -> DataFrame:
     """Cut finite intervals at UTC midnight and add each piece's ``day``."""
-    pieces = _cut(intervals, start, end, F.sequence(*_slot_range(start, end, DAY)), DAY)
+    pieces = _cut(intervals, start, end, DAY)
     return pieces.withColumn(day, F.date_from_unix_date(F.col("_slot").cast("int"))).drop("_slot")
 
 
@@ -43,7 +45,7 @@ def occupancy(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame
     """
     edges = F.array(F.struct(*named(since=start, _change=F.lit(1))), F.struct(*named(since=end, _change=F.lit(-1))))
     changes = (
-        intervals.where(present(key, start) & or_else(F.col(end) > F.col(start), True))
+        _proper(intervals, key, start, end)
         .select(key, F.inline(edges))
         .where(present("since"))
         .groupBy(key, "since")
@@ -99,29 +101,35 @@ def join_covering(
 ) -> DataFrame:
     """Add ``covering`` to each point: the greatest ``rank_by`` struct among its key's intervals that hold its time.
 
-    Points are never paired with all intervals of their key. Intervals are cut to the days on which the key has
-    points, and then to slots. Those that fill a day or slot are reduced to their best, which leaves a point to
-    choose between that one and the few that start or end in its own slot.
+    Points are never paired with all intervals of their key. Intervals are cut to the part of each day in which the
+    key has points, and then to slots. Those that fill such a period or slot are reduced to their best, which leaves
+    a point to choose between that one and the few that start or end in its own slot.
 
     ``calendar`` may be any cheaper table that has at least the key and time of every point.
     """
-    point_days = (points if calendar is None else calendar).select(key, time_slot(time, DAY).alias("_day"))
-    days_by_key = point_days.distinct().groupBy(key).agg(F.collect_list("_day").alias("_days"))
-    spans = intervals.select(
-        key,
-        *named(_from=start, _to=F.coalesce(end, F.timestamp_seconds(F.lit(LATEST_SECOND + 1)))),
-        F.struct(*rank_by).alias("_rank"),
-    ).where("_from < _to")
-
-    overlapped_days = F.filter("_days", lambda day: day.between(*_slot_range("_from", "_to", DAY)))
+    slot_start = time_slot(time, SLOT_SECONDS) * SLOT_SECONDS
+    opens, closes = F.timestamp_seconds(F.min(slot_start)), F.timestamp_seconds(F.max(slot_start) + SLOT_SECONDS)
+    active = (
+        (points if calendar is None else calendar)
+        .groupBy(key, time_slot(time, DAY))
+        .agg(F.struct(*named(_opens=opens, _closes=closes)).alias("_period"))
+        .groupBy(key)
+        .agg(F.collect_list("_period").alias("_periods"))
+    )
+
+    def overlaps(period: Column) -> Column:
+        return (F.col(start) < period["_closes"]) & or_else(period["_opens"] < F.col(end), True)
+
     by_day = (
-        _cut(spans.join(days_by_key, key), "_from", "_to", overlapped_days, DAY)
-        .groupBy("_from", "_to", key)
-        .agg(F.max("_rank").alias("_rank"))
+        _proper(intervals, key, start, end)
+        .join(active, key)
+        .select("*", F.inline(F.filter("_periods", overlaps)))
+        .groupBy(*named(_from=F.greatest(start, "_opens"), _to=F.least(end, "_closes")), key)
+        .agg(F.max(F.struct(*rank_by)).alias("_rank"))
     )
     fills_slot = micros_between("_from", "_to") == SLOT_SECONDS * MICROS
     by_slot = (
-        _cut(by_day, "_from", "_to", F.sequence(*_slot_range("_from", "_to", SLOT_SECONDS)), SLOT_SECONDS)
+        _cut(by_day, "_from", "_to", SLOT_SECONDS)
         .groupBy("_slot", key)
         .agg(
             F.max(F.when(fills_slot, F.col("_rank"))).alias("_filling"),

@@ -33,6 +33,7 @@ def merge_into(
     - ``revisit`` names further days to rewrite, because what ``enrich`` looks up has changed for them.
     - ``announce`` is told the days before any stored row is overwritten.
     """
+    table.repair()
     spec, stored_days = table.spec, table.days()
     if not stored_days:
         table.replace_partitions(enrich(live(changes)))

@@ -51,6 +51,7 @@ def restated_days(warehouse: Warehouse) -> DataFrame:
 
 def _fold_in(warehouse: Warehouse, reports: DataFrame, publishing: bool) -> None:
     samples, figures = warehouse[ODOMETER_SAMPLES], warehouse[PUBLISHED_MILEAGE]
+    figures.repair()
     days = merge_into(samples, running_samples(reports))
 
     current = fold_runs(

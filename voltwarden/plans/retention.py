@@ -60,8 +60,9 @@ def tier_sizes(hot: Table, archive: Table) -> DataFrame:
 
 def _add_messages(table: Table, rows: DataFrame) -> None:
     """Add rows to their days. Copies of a message always travel together, so they replace any stored ones."""
-    shared_days = table.days() and table.days() & distinct_days(rows, "event_date")
-    if shared_days:
+    table.repair()
+    if table.days():
+        shared_days = table.days() & distinct_days(rows, "event_date")
         others = table.read(shared_days).join(rows.select("msg_id").distinct(), "msg_id", "left_anti")
         rows = rows.unionByName(others)
     table.replace_partitions(rows)

@@ -161,8 +161,8 @@ class StoredViews(Views):
     @property
     def monitor(self) -> DataFrame:
         """A session's samples may lie on any later day, but on no earlier one."""
-        first_day = min(self.source_days, default=date.max)
-        return without_vehicle(self.warehouse[charging.MONITOR].read().where(f"collect_date >= DATE'{first_day}'"))
+        table, first_day = self.warehouse[charging.MONITOR], min(self.source_days, default=date.max)
+        return without_vehicle(table.read(day for day in table.days() if day >= first_day))
 
     @property
     def report_days(self) -> DataFrame:

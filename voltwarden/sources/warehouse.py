@@ -74,24 +74,63 @@ class Table:
 
     def create(self) -> None:
         """Declare the table unless it exists. Data already in its folder is adopted, never dropped."""
-        is_new = not self.spark.catalog.tableExists(self.name)
-        if is_new:
-            self._declare()
-        was_repaired = self._finish_interrupted_swaps()
-        if (is_new or was_repaired) and self.folder.matching("*=*"):
+        if self.spark.catalog.tableExists(self.name):
+            return
+        spec = self.spec
+        layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        if spec.buckets:
+            layout += f" CLUSTERED BY ({spec.sort_by[0]}) SORTED BY ({', '.join(spec.sort_by)})"
+            layout += f" INTO {spec.buckets} BUCKETS"
+        location = "" if spec.partition_by else self._generation("generation-*/_COMPLETE")
+        settings = [*spec.storage.options, ("partitionOverwriteMode", "dynamic")]
+        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in settings)
+        self.folder.make(location)
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage.file_format}"
+            f" OPTIONS ({options}) {layout}"
+            f" COMMENT {sql_text(spec.purpose)} LOCATION {sql_text(f'{self.folder.path}/{location}')}"
+        )
+        if self.folder.matching("*=*"):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def repair(self) -> None:
+        """Put back partitions that went missing because an application died while committing them.
+
+        Spark writes new partitions to a staging folder, and then deletes each old one just before it moves the new
+        one in. A staging folder that is complete but still there may thus hold the only copy of a partition. The
+        table's writer calls this before it builds on stored rows.
+        """
+        partitions = "/".join(f"{name}=*" for name in self.spec.partition_by)
+        complete, handled = (
+            {marker.partition("/")[0] for marker in self.folder.matching(f".spark-staging-*/{name}")}
+            for name in ("_SUCCESS", "_RECOVERED")
+        )
+        for staging in complete - handled:
+            staged = {name.partition("/")[2] for name in self.folder.matching(f"{staging}/{partitions}")}
+            for partition in staged - set(self.folder.matching(partitions)):
+                self.folder.move(f"{staging}/{partition}", partition)
             self.spark.catalog.recoverPartitions(self.name)
+            self.folder.write_text(f"{staging}/_RECOVERED", "")
 
     def days(self) -> Days:
         """The days that have a partition. Only the catalog is asked."""
-        return set(self._partitions().values())
+        return set(map(self._day_in, self._partitions()))
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The stored rows with their internal columns, from all partitions or from those of ``days``."""
-        if not self.spec.buckets:
-            rows = self.spark.table(self.name)
-            return rows if days is None else rows.where(on_days(self.spec.day, days))
-        # A scan through the catalog would run one task per bucket, and leave the busiest vehicle to one of them.
-        return self._read_files(self.days() if days is None else set(days))
+        """The rows stored now, with their internal columns, from all partitions or from those of ``days``.
+
+        Partitions are read by folder. Through the catalog, a bucketed table would get one task per bucket, with the
+        busiest vehicle in one of them, and some metastores reject a filter on a date that may be null.
+        """
+        if not self.spec.partition_by:
+            return self.spark.table(self.name)
+        wanted = None if days is None else set(days)
+        partitions = [name for name in self._partitions() if wanted is None or self._day_in(name) in wanted]
+        if not partitions:
+            return self.spark.table(self.name).limit(0)
+        folders, storage = [f"{self.folder.path}/{name}" for name in partitions], self.spec.storage
+        reader = self.spark.read.options(basePath=self.folder.path, **dict(storage.options))
+        return reader.load(folders, storage.file_format, self.schema)
 
     def published(self) -> DataFrame:
         """The stored rows as readers see them."""
@@ -103,9 +142,9 @@ class Table:
         The rows go to a new generation folder, and the table is pointed there only once they are complete. Earlier
         generations remain as backups.
         """
-        generation, storage = self._generation_name(self._generation() + 1), self.spec.storage
+        generation, storage = self._generation("generation-*", step=1), self.spec.storage
         location = f"{self.folder.path}/{generation}"
-        self._arranged(rows).write.save(location, storage.file_format, mode="overwrite", **dict(storage.options))
+        self._arranged(rows).write.save(location, storage.file_format, **dict(storage.options))
         self.folder.write_text(f"{generation}/_COMPLETE", "")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
 
@@ -122,9 +161,10 @@ class Table:
         if not days:
             return
         stored_days = days & self.days()
-        old_files = self._files(stored_days)
+        old_files = set(self.read(stored_days).inputFiles())
         self.replace_partitions(rows.where(on_days(self.spec.day, days)))
-        self.drop_days({self._day_in(path) for path in old_files & self._files(stored_days)})
+        # The write passes over a day that gets no rows, which shows in its old files being still there.
+        self.drop_days({self._day_in(path) for path in old_files.intersection(self.read(stored_days).inputFiles())})
 
     def drop_days(self, days: Iterable[date | None]) -> None:
         """Take days out of the table. They are emptied first, so that adopting the folder cannot revive them."""
@@ -134,40 +174,6 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def _declare(self) -> None:
-        spec = self.spec
-        layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        if spec.buckets:
-            layout += f" CLUSTERED BY ({spec.sort_by[0]}) SORTED BY ({', '.join(spec.sort_by)})"
-            layout += f" INTO {spec.buckets} BUCKETS"
-        location = "" if spec.partition_by else self._generation_name(self._generation())
-        settings = [*spec.storage.options, ("partitionOverwriteMode", "dynamic")]
-        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in settings)
-        self.folder.make(location)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING {spec.storage.file_format}"
-            f" OPTIONS ({options}) {layout}"
-            f" COMMENT {sql_text(spec.purpose)} LOCATION {sql_text(f'{self.folder.path}/{location}')}"
-        )
-
-    def _finish_interrupted_swaps(self) -> bool:
-        """Put back partitions that went missing because an application died while committing them.
-
-        Spark writes new partitions to a staging folder, and then deletes each old one just before it moves the new
-        one in. A staging folder that is complete but still there may thus hold the only copy of a partition.
-        """
-        partitions = "/".join(f"{name}=*" for name in self.spec.partition_by)
-        complete, handled = (
-            {marker.partition("/")[0] for marker in self.folder.matching(f".spark-staging-*/{name}")}
-            for name in ("_SUCCESS", "_RECOVERED")
-        )
-        for staging in complete - handled:
-            staged = {name.partition("/")[2] for name in self.folder.matching(f"{staging}/{partitions}")}
-            for partition in staged - set(self.folder.matching(partitions)):
-                self.folder.move(f"{staging}/{partition}", partition)
-            self.folder.write_text(f"{staging}/_RECOVERED", "")
-        return bool(complete - handled)
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, and spread rows so that small days share a task and large ones are split."""
         spec = self.spec
@@ -178,28 +184,17 @@ class Table:
         rows = rows.hint("rebalance", *spec.partition_by)
         return rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by) if spec.sort_by else rows
 
-    def _partitions(self) -> dict[str, date | None]:
-        return {row[0]: self._day_in(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+    def _partitions(self) -> list[str]:
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
     def _day_in(self, path: str) -> date | None:
         value = re.findall(rf"(?:^|/){self.spec.day}=([^/]+)", path)[-1]
         return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
 
-    def _read_files(self, days: Days) -> DataFrame:
-        folders = [f"{self.folder.path}/{name}" for name, day in self._partitions().items() if day in days]
-        return self.spark.read.schema(self.schema).option("basePath", self.folder.path).orc(folders)
-
-    def _files(self, days: Days) -> set[str]:
-        return set(self._read_files(days).inputFiles()) if days else set()
-
-    def _generation(self) -> int:
-        """The number of the newest generation that was written completely."""
-        complete = self.folder.matching("generation-*/_COMPLETE")
-        return int(re.findall(r"\d+", complete[-1])[0]) if complete else 0
-
-    @staticmethod
-    def _generation_name(number: int) -> str:
-        return f"generation-{number:06d}"
+    def _generation(self, pattern: str, step: int = 0) -> str:
+        """The folder ``step`` generations after the newest one that matches ``pattern``."""
+        newest = max((int(re.search(r"\d+", name)[0]) for name in self.folder.matching(pattern)), default=0)
+        return f"generation-{newest + step:06d}"
 
 
 class Warehouse:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,17 +21,15 @@ BATCH_ROWS_PER_CORE = 1_000_000
 
 
 def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_after: int = 2) -> None:
-    """Stream all of ``history`` through ``job``, one range of the whole number ``position`` per batch.
+    """Stream all of ``history`` through ``job``, one range of the numeric ``position`` per batch.
 
     The job is stopped after ``stop_after`` batches and resumes from its checkpoint for the rest.
     """
     spark = history.sparkSession
     work = Folder(spark, scratch_folder(spark))
-    low, high, size = history.agg(F.min(position), F.max(position), F.count("*")).first()
-    batches = max(MIN_BATCHES, size // (BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
-    width = ((high or 0) - (low or 0)) // batches + 1
-    batch = F.floor((as_column(position) - F.lit(low or 0)) / width)
-    history.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{work.path}/waiting")
+    history.withColumn(
+        "batch", _batch_number(history, position)
+    ).write.partitionBy("batch").parquet(f"{work.path}/waiting")
 
     work.make("inbox")
     source = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(f"{work.path}/inbox")
@@ -44,3 +42,12 @@ def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_afte
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _batch_number(history: DataFrame, position: ColumnOrName) -> Column:
+    """Number ranges of about equal size. Rows at the same position always share a batch."""
+    batch_rows = BATCH_ROWS_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
+    batches = max(MIN_BATCHES, history.count() // batch_rows)
+    shares = [number / batches for number in range(1, batches)]
+    upper_bounds = history.agg(F.percentile_approx(position, shares)).first()[0] or []
+    return F.size(F.filter(F.lit(upper_bounds).cast("array<bigint>"), lambda bound: bound < as_column(position)))
