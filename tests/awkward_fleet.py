@@ -67,6 +67,10 @@ class _Fleet(random.Random):
             [], *([self.pick(*[base + step for step in steps] * 6, None) for _ in range(n)] for n in (2, 4, 4))
         )
 
+    def motor(self) -> dict:
+        load = {"motor_speed": 900, "motor_torque": self.maybe(55.0, -20.0), "motor_temp": self.maybe(90.0, 101.0)}
+        return {"motor_seq": self.maybe(1, 2), **load}
+
     def measures(self, odometer: int, cruising: float) -> dict:
         return {
             "vehicle_status": self.pick(1, 1, 1, 1, 1, 2, None),
@@ -79,7 +83,7 @@ class _Fleet(random.Random):
             "pack_voltage": self.maybe(3400, 3600),
             "soc": self.maybe(0, 500, 501),
             "soh": self.maybe(0, 949, 950, 1000),
-            "motors": self.maybe([], [None], [{"motor_speed": 900, "motor_torque": 55.0, "motor_temp": 90.0}, {}]),
+            "motors": self.maybe([], [None], [self.motor(), self.motor()]),
             "gps_status": self.maybe(0, 0, 1),
             "cell_volt_list": self.readings(3600, 0, 50, 100, 101),
             "probe_temp_list": self.readings(85, 0, 5, 6, 10, 11),
@@ -125,6 +129,8 @@ class _Fleet(random.Random):
                 session_id=self.maybe(f"C{self.randrange(60)}"),
                 vin=self.choice(VINS),
                 station_id=self.maybe(*STATIONS, "S9"),
+                pile_id=self.maybe("P1", "P2", "P9"),
+                stop_reason=self.maybe("FULL", "FAULT"),
                 plug_in_time=self.maybe(plugged),
                 start_charge_time=self.after(plugged, 0, 119.5, -90_000),
                 end_charge_time=self.after(plugged, 0, 1800, 1800, 7200, 200_000),
@@ -227,7 +233,8 @@ class _Fleet(random.Random):
         if topic == "sys_event":
             logout = self.maybe({"duration": self.maybe(-5, 0, 300, 900, 3600, 200_000, "n/a")})
             kind = self.pick("LOGIN", "LOGOUT", "LOGOUT", "ERROR", "login")
-            return {"common": {"vin": vin, "ts": millis}, "event_type": kind, "logout": logout}
+            login = self.maybe({"soft_ver": self.maybe("1.0", "2.0")})
+            return {"common": {"vin": vin, "ts": millis}, "event_type": kind, "login": login, "logout": logout}
         if topic == "safety_risk":
             metrics = {"g_value": self.maybe(0.5, "n/a"), "duration_ms": self.maybe(1500)}
             return {"vin": vin, "event_time": millis, "risk_type": self.maybe(*RISK_TYPES), "metrics": metrics}

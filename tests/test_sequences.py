@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, day, frame, values
 from voltwarden.functions.aggregates import Totals
-from voltwarden.operators.sequences import fold_runs, longest_streak, matching_neighbours, running_total, within
+from voltwarden.operators.sequences import (
+    carry_forward,
+    fold_runs,
+    longest_streak,
+    matching_neighbours,
+    running_total,
+    within,
+)
 
 SCHEMA = "key string, time timestamp, state int, value int"
 SLOT_SIZES = [1, 7, 60, 86_400]
@@ -97,6 +104,18 @@ def test_running_totals_carry_across_slots(spark, slot_seconds):
     assert values(totalled, "key", "time", "running_total", "next_time") == expected
 
 
+@pytest.mark.parametrize("slot_seconds", SLOT_SIZES)
+def test_values_are_carried_over_gaps_and_slots(spark, slot_seconds):
+    sparse = [(key, time, state, value if state == 2 else None) for key, time, state, value in _series()]
+    filled = carry_forward(frame(spark, SCHEMA, sparse), ["key"], "time", "value", slot_seconds)
+    expected = [
+        (*row[:3], known)
+        for rows in _by_key(sparse)
+        for row, known in zip(rows, accumulate((row[3] for row in rows), lambda kept, new: new or kept))
+    ]
+    assert values(filled) == expected
+
+
 def test_streaks_bridge_one_missed_day_and_ties_go_to_the_earliest(spark):
     days = [("a", day(n)) for n in (1, 3, 5, 6, 9)] + [("b", day(n)) for n in (1, 2, 8, 9)]
     streaks = longest_streak(frame(spark, "key string, day date", days), "key", "day", 2, seen=F.count("*"))

@@ -152,6 +152,19 @@ def test_publishing_replaces_the_table_or_leaves_it_untouched(spark):
     assert values(database.read("report")) == edition
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_never_published(spark, monkeypatch):
+    write, writes = Database.write, []
+
+    def write_twice_at_first(database, rows, table, mode="overwrite"):
+        write(database, rows if writes else rows.union(rows), table, mode)
+        writes.append(table)
+
+    monkeypatch.setattr(Database, "write", write_twice_at_first)
+    database = Database.in_process(spark)
+    publish(frame(spark, "day date", [(day(1),)]), database, "report")
+    assert values(database.read("report")) == [day(1)]
+
+
 def test_incremental_extracts_take_what_changed_since_all_earlier_ones(spark):
     database, target = Database.in_process(spark), Warehouse.scratch(spark, VEHICLE_EXTRACTS)[VEHICLE_EXTRACTS]
     extract = MasterExtract(database, "vehicles", split_by="row_no", target=target)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltwarden.analyses import batteries, faults, people, places, spikes, stations, terminals, trips
+from voltwarden.analyses import batteries, faults, motors, people, places, spikes, stations, terminals, trips
+from voltwarden.dimensions.equipment import charging_piles
 from voltwarden.facts.cases import current_repairs
 from voltwarden.plans.views import Views
 from voltwarden.sources import logs
@@ -28,6 +29,11 @@ def trajectory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.accident_trajectories(raw["telemetry"], Views(raw).accidents)
 
 
+def motor_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drive motor's daily speed, torque and heat, set against the other motors of its vehicle."""
+    return motors.motor_days(Views(RawInputs(spark, data_dir)).running)
+
+
 def weak_cell_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual cells that sag below the rest of their pack."""
     return batteries.weak_cells(RawInputs(spark, data_dir)["telemetry"])
@@ -69,6 +75,12 @@ def trimmed_mean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.typical_session_energy(Views(RawInputs(spark, data_dir)).sessions)
 
 
+def charging_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why charging sessions end, by operator and pile type, to find the equipment that interrupts them."""
+    raw = RawInputs(spark, data_dir)
+    return stations.stop_reasons(Views(raw).sessions, charging_piles(raw.master("pile"), raw.master("station")))
+
+
 def alarm_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district, city and province in which each alarming report was sent."""
     raw = RawInputs(spark, data_dir)
@@ -123,6 +135,11 @@ def terminal_online_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminals.online_time(logs.system_events(RawInputs(spark, data_dir)["log_lines"]))
 
 
+def firmware_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminal errors and connection length by the firmware version that was running."""
+    return terminals.stability_by_firmware(logs.system_events(RawInputs(spark, data_dir)["log_lines"]))
+
+
 def login_longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's longest streak of login days, allowing single missed days."""
     return terminals.login_streaks(logs.system_events(RawInputs(spark, data_dir)["log_lines"]))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltwarden.functions.columns import named, present
+from voltwarden.functions.aggregates import percent
+from voltwarden.functions.columns import UNKNOWN, named, present
 from voltwarden.functions.times import MINUTE, seconds_between
 from voltwarden.functions.units import kilowatt_hours
+from voltwarden.operators.history import join_snapshot
 from voltwarden.operators.intervals import occupancy
 from voltwarden.operators.statistics import trimmed_mean
 from voltwarden.session import materialize
@@ -39,3 +41,24 @@ def typical_session_energy(sessions: DataFrame) -> DataFrame:
         )
         .where(present("trimmed_mean"))
     )
+
+
+def stop_reasons(sessions: DataFrame, piles: DataFrame) -> DataFrame:
+    """Why finished sessions stopped, and how far they had got, by the operator and type of their pile."""
+    equipment = ["operator_name", "pile_type"]
+    finished = sessions.where(F.col("session_status") != "CHARGING")
+    reasons = (
+        join_snapshot(finished, piles.select("pile_id", "dt", *equipment), "pile_id")
+        .fillna(UNKNOWN, [*equipment, "stop_reason"])
+        .groupBy(*equipment, "stop_reason")
+        .agg(
+            *named(
+                session_cnt=F.count("*"),
+                abnormal_cnt=F.sum("is_abnormal_stop"),
+                avg_charge_duration_min=F.avg("charge_duration_min"),
+                avg_end_soc=F.avg("end_soc"),
+            )
+        )
+    )
+    on_such_piles = F.sum("session_cnt").over(Window.partitionBy(*equipment))
+    return reasons.withColumn("session_share", percent("session_cnt", on_such_piles))

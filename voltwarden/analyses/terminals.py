@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from voltwarden.facts.driving import SWITCHED_ON
 from voltwarden.facts.samples import VIN_LENGTH, with_full_vin
-from voltwarden.functions.aggregates import count_of, percent, total
-from voltwarden.functions.columns import fan_out, has_items, named, present
+from voltwarden.functions.aggregates import count_of, percent, positive, total
+from voltwarden.functions.columns import fan_out, has_items, named, or_unknown, present
 from voltwarden.functions.geo import is_bad_fix
-from voltwarden.functions.times import DAY, MICROS, micros_between, utc_day
+from voltwarden.functions.times import DAY, MICROS, MINUTE, micros_between, utc_day
 from voltwarden.functions.units import degrees
 from voltwarden.operators.combine import stack
 from voltwarden.operators.intervals import occupancy, split_by_day
-from voltwarden.operators.sequences import longest_streak
+from voltwarden.operators.sequences import carry_forward, longest_streak
 from voltwarden.operators.versions import latest
 from voltwarden.session import materialize
 
@@ -26,15 +26,19 @@ SKETCH_SIZE_BITS = 14
 TRAILING_WINDOWS = {"1d": 1, "7d": 7, "30d": 30}
 
 
+def _distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """The last delivery of each usable event, stored so that its line is not parsed again for every use."""
+    usable = events.where(present("vin", "event_time") & F.col("event_type").isin(*EVENT_TYPES))
+    key = ["event_time", "vin", "event_type"]
+    return materialize(latest(usable, key, ["log_id"]).select(*key, *columns))
+
+
 def online_time(events: DataFrame) -> DataFrame:
     """Each terminal's time online per day, with its logins, logouts and errors.
 
     Logins get lost, so only logouts count: each tells how long its connection lasted. Overlaps count once.
     """
-    usable = events.where(present("vin", "event_time") & F.col("event_type").isin(*EVENT_TYPES))
-    key = ["event_time", "vin", "event_type"]
-    events = materialize(latest(usable, key, ["log_id"]).select(*key, "duration_sec"))
-
+    events = _distinct_events(events, "duration_sec")
     connected_at = F.timestamp_micros(F.unix_micros("event_time") - F.col("duration_sec").cast("bigint") * MICROS)
     connections = events.where(F.col("event_type") == "LOGOUT").withColumn("connected_at", connected_at)
     online = occupancy(connections, "vin", "connected_at", "event_time").where("level > 0")
@@ -50,6 +54,24 @@ def online_time(events: DataFrame) -> DataFrame:
     )
 
 
+def stability_by_firmware(events: DataFrame) -> DataFrame:
+    """Compare firmware versions by errors and connection length. Events count for the version of the last login."""
+    kind = F.col("event_type")
+    stated = events.withColumn("soft_ver", F.when(kind == "LOGIN", F.col("soft_ver")))
+    versioned = carry_forward(_distinct_events(stated, "duration_sec", "soft_ver"), ["vin"], "event_time", "soft_ver")
+    logins, errors = count_of("event_type", "LOGIN"), count_of("event_type", "ERROR")
+    return versioned.groupBy(or_unknown("soft_ver").alias("soft_ver")).agg(
+        *named(
+            vehicle_cnt=F.count_distinct("vin"),
+            login_cnt=logins,
+            logout_cnt=count_of("event_type", "LOGOUT"),
+            error_cnt=errors,
+            errors_per_100_logins=percent(errors, logins),
+            avg_connection_min=F.avg(F.when(kind == "LOGOUT", positive("duration_sec"))) / MINUTE,
+        )
+    )
+
+
 def login_streaks(events: DataFrame) -> DataFrame:
     """Each terminal's longest streak of login days. A single missed day does not end a streak."""
     logins = events.where(present("vin", "event_time") & (F.col("event_type") == "LOGIN"))

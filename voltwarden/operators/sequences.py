@@ -156,6 +156,23 @@ def running_total(
     )
 
 
+def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str, slot_seconds: int = HOUR) -> DataFrame:
+    """Give every row the latest non-null ``value`` of its key up to its own time; of simultaneous ones, the greatest.
+
+    Keys and times must not be null. ``rows`` is read twice, so pass something cheap.
+    """
+    slotted = rows.withColumn("_slot", time_slot(time, slot_seconds))
+    dated = F.when(F.col(value).isNotNull(), F.struct(time, value))
+    earlier_slots = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        slotted.groupBy("_slot", *keys)
+        .agg(F.max(dated).alias("_latest"))
+        .select("_slot", *keys, F.max("_latest").over(earlier_slots).alias("_carried"))
+    )
+    latest = F.greatest("_carried", F.max(dated).over(Window.partitionBy("_slot", *keys).orderBy(time)))
+    return slotted.join(carried, ["_slot", *keys]).withColumn(value, latest[value]).select(*rows.columns)
+
+
 def longest_streak(days: DataFrame, key: str, day: str, max_gap: int, **measures: Column) -> DataFrame:
     """Each key's longest streak of days that follow one another within ``max_gap``; the earliest wins a tie.
 
