@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
     """The session runs far from UTC and with daylight saving, to prove that no result depends on its zone."""
     settings = {
         **SINGLE_MACHINE_SETTINGS,
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs run faster without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

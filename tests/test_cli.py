@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -41,9 +43,16 @@ def test_logs_are_converted_and_queried(spark, run, raw_inputs, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "result")), "vin", "receive_time") == [("V", at(2))]
 
 
+def test_a_mistyped_future_date_is_refused_before_it_can_expire_anything(run, tmp_path):
+    with pytest.raises(SystemExit, match="has not begun"):
+        run("archive", "--inputs", tmp_path, "--warehouse", tmp_path, "--database", "too_early", "--date", "2924-03-01")
+
+
 def test_every_query_is_listed_with_its_purpose(run, capsys):
     run("list")
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())
 
 
 def test_a_cluster_must_name_its_shared_folder():

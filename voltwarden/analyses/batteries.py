@@ -141,7 +141,11 @@ def health_distribution(cells: DataFrame, vehicles: DataFrame) -> DataFrame:
         )
     )
     of_type = F.sum("vehicle_cnt").over(Window.partitionBy("battery_type"))
-    return bands.select(*bands.columns[:3], percent("vehicle_cnt", of_type).alias("vehicle_share"), *bands.columns[3:])
+    return bands.select(
+        "battery_type", "soh_band", "vehicle_cnt",
+        percent("vehicle_cnt", of_type).alias("vehicle_share"),
+        "avg_soh", "sample_cnt", "avg_max_temp", "over_temp_share",
+    )
 
 
 def daily_percentiles(telemetry: DataFrame) -> DataFrame:

@@ -103,15 +103,15 @@ def active_vehicle_estimates(telemetry: DataFrame) -> DataFrame:
 
 def telemetry_quality(telemetry: DataFrame, vehicle_master: DataFrame) -> DataFrame:
     """Audit each arrival day: repeats, bad keys, unknown vehicles, late and early rows, bad readings, silent hours."""
-    checks = {
-        "missing_key_cnt": ~present("vin", "collect_time"),
-        "bad_vin_cnt": F.length("vin") != VIN_LENGTH,
+    key_checks = {"missing_key_cnt": ~present("vin", "collect_time"), "bad_vin_cnt": F.length("vin") != VIN_LENGTH}
+    value_checks = {
         "late_cnt": utc_day("collect_time") < F.col("dt"),
         "future_cnt": F.col("collect_time") > F.col("receive_time"),
         "invalid_gps_cnt": is_bad_fix(degrees("lat"), degrees("lon"), F.col("gps_status")),
         "critical_null_cnt": ~present("total_voltage", "soc"),
         "no_cells_cnt": ~has_items("cell_volt_list"),
     }
+    checks = key_checks | value_checks
     hour_bit = F.when(F.col("hr").rlike(r"\A([01]\d|2[0-3])\z"), F.expr("shiftleft(1, int(hr))")).otherwise(0)
     messages = telemetry.groupBy("msg_id", "dt", "vin", *named(hour_bit=hour_bit, **checks)).count()
     senders = messages.groupBy("dt", "vin").agg(
@@ -119,15 +119,15 @@ def telemetry_quality(telemetry: DataFrame, vehicle_master: DataFrame) -> DataFr
         *(F.count_if(name).alias(name) for name in checks),
     )
     registered = vehicle_master.select("vin", F.lit(True).alias("registered")).distinct()
-    check_totals = [F.sum(name).alias(name) for name in checks]
+    is_unknown = present("vin") & ~present("registered")
     return (
         senders.join(registered, "vin", "left")
         .groupBy("dt")
         .agg(
             *named(row_cnt=F.sum("row_cnt"), repeated_cnt=F.sum("row_cnt") - F.sum("message_cnt")),
-            *check_totals[:2],
-            total(F.when(present("vin") & ~present("registered"), F.col("message_cnt"))).alias("unknown_vin_cnt"),
-            *check_totals[2:],
+            *(F.sum(name).alias(name) for name in key_checks),
+            total(F.when(is_unknown, F.col("message_cnt"))).alias("unknown_vin_cnt"),
+            *(F.sum(name).alias(name) for name in value_checks),
             (24 - F.bit_count(F.bit_or("hours"))).cast("bigint").alias("missing_hour_cnt"),
         )
     )

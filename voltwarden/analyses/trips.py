@@ -44,7 +44,7 @@ def trips(running: DataFrame) -> DataFrame:
         totals=Totals(sums={"power": centiwatts("total_voltage", "total_current")}, maxes={"max_speed": "speed"}),
         steps={"tenths": driven_tenths},
     )
-    figures = named(
+    figures = dict(
         start_time="first.collect_time",
         end_time="last.collect_time",
         sample_cnt="row_cnt",
@@ -52,9 +52,9 @@ def trips(running: DataFrame) -> DataFrame:
         max_speed="max_speed",
         energy_kwh=sampled_energy("power"),
     )
-    found = materialize(stretches.where(~is_idle(F.col("first"))).select("vin", *figures))
+    found = materialize(stretches.where(~is_idle(F.col("first"))).select("vin", *named(**figures)))
     numbered = running_total(found, ["vin"], "start_time", F.lit(1))
-    return numbered.select("vin", F.col("running_total").alias("trip_no"), *found.columns[1:])
+    return numbered.select("vin", F.col("running_total").alias("trip_no"), *figures)
 
 
 def risky_manoeuvres(telemetry: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:

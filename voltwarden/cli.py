@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from voltwarden.catalog import all_queries
@@ -34,7 +34,10 @@ def _inputs(options: Options) -> RawInputs:
 
 
 def _days(options: Options) -> DayRange:
-    return DayRange(options.date, options.through or options.date)
+    days = DayRange(options.date, options.through or options.date)
+    if days.last > yesterday() + timedelta(days=1):
+        raise SystemExit(f"{days.last} has not begun yet.")
+    return days
 
 
 def _nightly(options: Options) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.days import Days, distinct_days, on_days
+from voltwarden.operators.combine import stack
 from voltwarden.operators.versions import REMOVED, live, upsert
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
@@ -44,10 +45,8 @@ def merge_into(
         # A removal matters only on a day that has something to remove.
         changes = changes.where(~F.col(REMOVED) | on_days(spec.day, stored_days))
     changes = materialize(changes.select(*(name for name in changes.columns if name in (*merged_columns, REMOVED))))
-    placed = live(changes).select(spec.day) if keys_move else changes.select(spec.day)
-    if keys_move:
-        placed = placed.union(table.read().join(changes, list(spec.key), "left_semi").select(spec.day))
-    days = distinct_days(placed, spec.day) | (set(revisit) & stored_days)
+    concerned = stack(live(changes), table.read().join(changes, list(spec.key), "left_semi")) if keys_move else changes
+    days = distinct_days(concerned, spec.day) | (set(revisit) & stored_days)
 
     announce(days)
     table.replace_days(enrich(upsert(table.read(days).select(*merged_columns), changes, spec.key, spec.version)), days)
