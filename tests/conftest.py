@@ -18,8 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         **SINGLE_MACHINE_SETTINGS,
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs run faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -61,6 +61,15 @@ def test_converted_logs_decode_to_what_was_logged(spark, raw_inputs, tmp_path):
     ) == [(25.01, 30, "ABNORMAL")]
 
 
+def test_inputs_partitioned_by_day_list_only_the_days_asked_for(spark, raw_inputs, tmp_path):
+    lines = [log_line("vehicle_track", TRACK, at(number)) for number in (1, 2, 3)]
+    conversion.convert_logs(raw_inputs(log_lines=lines)["log_lines"], str(tmp_path))
+    raw = RawInputs(spark, str(tmp_path))
+    one_day = raw.arrived(DayRange.of(day(2)))["telemetry"]
+    assert values(one_day, "dt") == [day(2)] and len(one_day.inputFiles()) == 1
+    assert raw.arrived(DayRange.of(day(9)))["telemetry"].isEmpty()
+
+
 def test_log_folders_are_attached_by_day_with_a_warning_for_gaps(spark, raw_inputs, tmp_path, caplog):
     # The damaged lines are made up for the test.
     texts = [TRACK, '{"common":\n{}}', None, '{"cut', "[1]"]

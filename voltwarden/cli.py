@@ -11,7 +11,6 @@ from pathlib import Path
 
 from voltwarden.catalog import all_queries
 from voltwarden.days import DayRange, yesterday
-from voltwarden.functions.times import utc_day
 from voltwarden.plans import nightly, retention
 from voltwarden.plans.refreshes import SUMMARIES
 from voltwarden.reports.daily_report import DAILY_REPORT
@@ -61,8 +60,8 @@ def _attach_logs(options: Options) -> None:
 def _convert_logs(options: Options) -> None:
     """Derive the flat telemetry, risk event and session inputs from the JSON log lines."""
     days = _days(options)
-    lines = _inputs(options)["log_lines"].where(utc_day("arrival_time").between(days.first, days.last))
-    conversion.convert_logs(lines, options.output)
+    arrived = f"arrival_time BETWEEN TIMESTAMP'{days.first} 00:00:00Z' AND TIMESTAMP'{days.last} 23:59:59.999999Z'"
+    conversion.convert_logs(_inputs(options)["log_lines"].where(arrived), options.output)
 
 
 def _store_snapshots(options: Options) -> None:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwarden.days import on_days, widen
+from voltwarden.days import DayRange, on_days, widen
 from voltwarden.dimensions.users import USERS, user_history
 from voltwarden.dimensions.vehicles import VEHICLES, vehicle_history, without_vehicle
 from voltwarden.facts import alarms, battery, cases, charging, driving
@@ -166,4 +166,6 @@ class StoredViews(Views):
 
     @property
     def report_days(self) -> DataFrame:
-        return super().report_days.where(on_days("stat_date", self.days))
+        known = {day for day in self.days if self.raw.days is None or day in self.raw.days}
+        span = DayRange(min(self.days), max(self.days))
+        return Views(self.raw.arrived(span)).report_days.where(on_days("stat_date", known))

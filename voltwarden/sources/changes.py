@@ -44,7 +44,8 @@ def epoch_time(field: str) -> Column:
 def from_envelopes(messages: DataFrame) -> DataFrame:
     """Read the feed from a message queue's rows (``offset``, ``timestamp``, ``value``), as a batch or a stream.
 
-    Each value is a JSON envelope around the new row (``data``) and the former values of an update (``old``).
+    Each value is a JSON envelope around the new row (``data``) and the former values of an update (``old``). Other
+    messages, such as heartbeats, give no row. The queue must keep all changes of one row in the same partition.
     """
     envelope = "database string, table string, type string, ts bigint, data string, old string"
     opened = messages.withColumn("value", F.col("value").cast("string")).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.days import DayRange, day_range
 from voltwarden.operators.combine import stack
+from voltwarden.sources.folders import Folder
 
 # ``dt`` is the day on which a row arrived, or the day of the snapshot that it belongs to.
 SCHEMAS = {
@@ -117,10 +118,15 @@ class RawInputs:
     days: DayRange | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if self.days and "dt" in rows.columns:
-            return rows.where(f"dt BETWEEN DATE'{self.days.first}' AND DATE'{self.days.last}'")
-        return rows
+        root, reader = f"{self.folder}/{name}.parquet", self.spark.read.schema(SCHEMAS[name])
+        if self.days is None or name not in DATED_INPUTS:
+            return reader.parquet(root)
+        paths = [root]
+        # Given the root, Spark would list the files of every day before it prunes any.
+        if stored := Folder(self.spark, root).matching("dt=*"):
+            wanted = [day for day in stored if date.fromisoformat(day.removeprefix("dt=")) in self.days]
+            reader, paths = reader.option("basePath", root), [f"{root}/{day}" for day in wanted]
+        return reader.parquet(*paths).where(f"dt BETWEEN DATE'{self.days.first}' AND DATE'{self.days.last}'")
 
     def master(self, name: str) -> DataFrame:
         """The daily snapshots of one master table, in flat columns."""

@@ -91,19 +91,8 @@ class RawLogTables:
 
     def load(self, days: DayRange | date | None = None) -> None:
         """Attach the folders of ``days``, by default yesterday. A gap is a warning; a failure to attach is raised."""
-        days = DayRange.of(days)
         for topic in LOG_SCHEMAS:
-            if topic == HOURLY_TOPIC:
-                expected = {f"dt={day}/hr={hour}": f"dt = '{day}', hr = '{hour}'" for day in days for hour in HOURS}
-            else:
-                expected = {f"dt={day}": f"dt = '{day}'" for day in days}
-            pattern = f"dt={{{','.join(map(str, days))}}}" + ("/hr=*" if topic == HOURLY_TOPIC else "")
-            found = expected.keys() & Folder(self.spark, f"{self.root.path}/topic={topic}").matching(pattern)
-            if missing := sorted(expected.keys() - found):
-                log.warning("%s lacks %d of %d folders, first %s", topic, len(missing), len(expected), missing[0])
-            if found:
-                partitions = " ".join(f"PARTITION ({expected[name]})" for name in sorted(found))
-                self.spark.sql(f"ALTER TABLE {self._name(topic)}_lines ADD IF NOT EXISTS {partitions}")
+            self._attach(topic, DayRange.of(days))
 
     def read(self, topic: str) -> DataFrame:
         """The attached lines of one log, with its nested columns."""
@@ -122,6 +111,19 @@ class RawLogTables:
         folders = stack(*parts).groupBy("topic", "dt", "hr")
         return folders.agg(*named(status=status, line_cnt=line_cnt, record_cnt=F.count_if("is_record")))
 
+    def _attach(self, topic: str, days: DayRange) -> None:
+        partitions = {f"dt={day}": f"dt = '{day}'" for day in days}
+        pattern = "{" + ",".join(partitions) + "}"
+        if topic == HOURLY_TOPIC:
+            partitions = {f"dt={day}/hr={hour}": f"dt = '{day}', hr = '{hour}'" for day in days for hour in HOURS}
+            pattern += "/hr=*"
+        existing = set(Folder(self.spark, f"{self.root.path}/topic={topic}").matching(pattern))
+
+        if missing := [folder for folder in partitions if folder not in existing]:
+            log.warning("%s lacks %d of %d folders, first %s", topic, len(missing), len(partitions), missing[0])
+        if found := [f"PARTITION ({values})" for folder, values in partitions.items() if folder in existing]:
+            self.spark.sql(f"ALTER TABLE {self._name(topic)}_lines ADD IF NOT EXISTS {' '.join(found)}")
+
     def _name(self, topic: str) -> str:
         return f"{self.warehouse.database}.raw_{topic}"
 

@@ -54,21 +54,22 @@ def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fleet safety figures, refreshed as telemetry arrives, late messages included."""
     warehouse = Warehouse.scratch(spark, hourly_report.VEHICLE_HOURS, hourly_report.HOURLY_REPORT)
-    _replay_telemetry(spark, data_dir, partial(hourly_report.report_hourly, warehouse=warehouse), hourly_report.READS)
+    job = partial(hourly_report.report_hourly, warehouse=warehouse)
+    _replay_telemetry(spark, data_dir, job, hourly_report.READS)
     return warehouse[hourly_report.HOURLY_REPORT].published()
 
 
 def stream_speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of sustained speeding, lengthened and joined as late telemetry arrives."""
     warehouse = Warehouse.scratch(spark, speeding.SPEEDING_SAMPLES, speeding.SPEEDING_EPISODES)
-    _replay_telemetry(spark, data_dir, partial(speeding.track_speeding, warehouse=warehouse), speeding.READS)
+    job = partial(speeding.track_speeding, warehouse=warehouse)
+    _replay_telemetry(spark, data_dir, job, speeding.READS)
     return warehouse[speeding.SPEEDING_EPISODES].published()
 
 
 def stream_thermal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a battery entered thermal risk, in the order that messages arrived."""
     warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
-    _replay_telemetry(
-        spark, data_dir, partial(thermal_alerts.watch_batteries, warehouse=warehouse), thermal_alerts.READS
-    )
+    job = partial(thermal_alerts.watch_batteries, warehouse=warehouse)
+    _replay_telemetry(spark, data_dir, job, thermal_alerts.READS)
     return warehouse[thermal_alerts.THERMAL_ALERTS].published()
