@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import statistics
 
+import pytest
+
 from tests.tables import day, frame, values
 from voltwarden.operators.combine import align
 from voltwarden.operators.components import connected_components
@@ -17,7 +19,7 @@ from voltwarden.operators.history import (
     with_population,
 )
 from voltwarden.operators.statistics import exact_median, months_earlier, top_ranked, trimmed_mean
-from voltwarden.operators.versions import latest, upsert
+from voltwarden.operators.versions import latest, reconcile
 
 STATES = "key string, plate string, colour string, start_date date"
 SNAPSHOTS = [
@@ -45,14 +47,21 @@ def test_latest_keeps_a_whole_row_and_ranks_nulls_lowest(spark):
     assert values(latest(rows, ["key"], ["version"])) == [(None, 2, "z"), ("a", 1, None)]
 
 
-def test_upsert_lets_only_greater_versions_change_anything(spark):
-    stored = [("newer", 2, "old"), ("same", 2, "old"), ("same", 2, "old"), ("older", 2, "old"), ("gone", 2, "old")]
-    changes = [("newer", 3, "new", False), ("same", 2, "new", False), ("older", 1, None, True), ("gone", 3, None, True)]
+@pytest.mark.parametrize(("broadcast_limit", "join"), [(4, "BroadcastHashJoin"), (3, "SortMergeJoin")])
+def test_only_greater_versions_change_anything(spark, monkeypatch, broadcast_limit, join):
+    monkeypatch.setattr("voltwarden.operators.versions.MAX_BROADCAST_KEYS", broadcast_limit)
+    stored = [(None, 2, "old"), ("same", 2, "old"), ("same", 2, "old"), ("older", 2, "old"), ("gone", 2, "old")]
+    changes = [(None, 3, "new", False), ("same", 2, "new", False), ("older", 1, None, True), ("gone", 3, None, True)]
     columns = "key string, version int, value string"
-    merged = upsert(
-        frame(spark, columns, stored), frame(spark, f"{columns}, is_removed boolean", changes), ["key"], ["version"]
+    kept, fresh = reconcile(
+        frame(spark, columns, [*stored, ("untouched", 1, "old")]),
+        frame(spark, f"{columns}, is_removed boolean", [*changes, ("unseen", 1, "new", False)]),
+        ["key"],
+        ["version"],
     )
-    assert values(merged) == [("newer", 3, "new"), ("older", 2, "old"), ("same", 2, "old"), ("same", 2, "old")]
+    assert values(kept) == [("older", 2, "old"), ("same", 2, "old"), ("same", 2, "old"), ("untouched", 1, "old")]
+    assert values(fresh) == [(None, 3, "new"), ("unseen", 1, "new")]
+    assert join in kept._jdf.queryExecution().sparkPlan().toString()
 
 
 def test_history_follows_tracked_values_only(spark):

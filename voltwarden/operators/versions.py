@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwarden.functions.columns import named, present
+from voltwarden.operators.combine import stack
+from voltwarden.session import materialize
+
 # Marks a version that supersedes earlier ones without leaving a row itself, such as a delete.
 REMOVED = "is_removed"
 
-
-def _top(rows: DataFrame, key: Sequence[str], order: Sequence[str], ranking: Column) -> DataFrame:
-    # Spark applies a rank filter on each side of the shuffle, so a flood of copies never reaches one task.
-    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order))
-    return rows.withColumn("_rank", ranking.over(newest_first)).where("_rank = 1").drop("_rank")
+# About 100 MB once hashed. More keys than this are joined by shuffle.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key: the greatest by the ``version`` columns, with nulls lowest."""
-    return _top(rows, key, version, F.row_number())
+    """Keep one whole row per key: the greatest by the ``version`` columns, with nulls lowest.
+
+    Spark applies the rank filter on each side of the shuffle, so a flood of copies never reaches one task.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in version))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -27,14 +32,31 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Apply ``changes``, which hold one version per key, to ``stored``.
+def reconcile(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``stored`` rows that stay and those ``changes``, one version per key, that join them.
 
     The greater version wins and the stored one wins a tie, so neither a replay nor a straggler alters anything.
-    A version may span several rows; they stay or go together.
+    A version may span several rows; they stay or go together. If an interrupted merge has left two stored versions
+    of a changed key, the lesser one goes.
+
+    Only keys and versions are shuffled to find the keys on both sides. Those are normally few, and the wide rows
+    are then filtered where they lie.
     """
-    both = stored.withColumns({REMOVED: F.lit(False), "_stored": F.lit(True)}).unionByName(
-        changes, allowMissingColumns=True
+    own_version = F.struct(*version)
+    keys = [F.col(name).alias(f"_{name}") for name in key]
+    clashes = materialize(
+        stack(stored.select(*keys, own_version.alias("_old")), changes.select(*keys, own_version.alias("_new")))
+        .groupBy(*(f"_{name}" for name in key))
+        .agg(*named(_oldest=F.min("_old"), _old=F.max("_old"), _new=F.max("_new")))
+        .where(present("_old", "_new"))
+    )
+    strategy = "broadcast" if clashes.count() <= MAX_BROADCAST_KEYS else "merge"
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+    winner = F.greatest("_old", "_new")
+    outdated, futile = clashes.where(F.col("_oldest") < winner), clashes.where("_new <= _old")
+    return (
+        stored.join(outdated.hint(strategy), [*same_key, own_version < winner], "left_anti"),
+        live(changes).join(futile.hint(strategy), same_key, "left_anti"),
     )
-    winners = _top(both, key, [*version, "_stored"], F.rank())
-    return live(winners.fillna({REMOVED: False})).drop("_stored")

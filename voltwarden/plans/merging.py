@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.days import Days, distinct_days, on_days
+from voltwarden.functions.columns import or_else
 from voltwarden.operators.combine import stack
-from voltwarden.operators.versions import REMOVED, live, upsert
+from voltwarden.operators.versions import REMOVED, live, reconcile
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
 
@@ -30,8 +31,8 @@ def merge_into(
     finishing one that was cut short, gives the same table.
 
     - ``keys_move``: a record's day can change, so the day that holds its old version is looked up as well.
-    - ``enrich`` adds the columns that ``changes`` lacks. They are derived afresh for every rewritten row.
-    - ``revisit`` names further days to rewrite, because what ``enrich`` looks up has changed for them.
+    - ``enrich`` adds the columns that ``changes`` lacks.
+    - ``revisit`` names days whose stored rows are enriched again, because what they looked up has changed.
     - ``announce`` is told the days before any stored row is overwritten.
     """
     table.repair()
@@ -46,8 +47,14 @@ def merge_into(
         changes = changes.where(~F.col(REMOVED) | on_days(spec.day, stored_days))
     changes = materialize(changes.select(*(name for name in changes.columns if name in (*merged_columns, REMOVED))))
     concerned = stack(live(changes), table.read().join(changes, list(spec.key), "left_semi")) if keys_move else changes
-    days = distinct_days(concerned, spec.day) | (set(revisit) & stored_days)
-
+    revisit = set(revisit) & stored_days
+    days = distinct_days(concerned, spec.day) | revisit
+    if not days:
+        return days
+
+    kept, fresh = reconcile(table.read(days), changes, spec.key, spec.version)
+    is_stale = or_else(on_days(spec.day, revisit), False)
+    enriched = enrich(fresh.unionByName(kept.where(is_stale).select(*merged_columns)))
     announce(days)
-    table.replace_days(enrich(upsert(table.read(days).select(*merged_columns), changes, spec.key, spec.version)), days)
+    table.replace_days(stack(kept.where(~is_stale), enriched), days)
     return days
