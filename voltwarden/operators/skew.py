@@ -6,17 +6,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, NumericType, StringType
+
+from voltwarden.session import materialize
 
 # A key is hot from one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 100
 SALTS = 128
 
+# The most that a table may weigh in memory to be sent to every executor, and what each of its rows adds to its values.
+MAX_BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 48
+
 
-def find_hot_keys(rows: DataFrame, key: str) -> tuple:
-    """The values of ``key`` that hold more than a hundredth of ``rows``. Null may be one of them."""
+def find_hot_keys(rows: DataFrame, key: str, least: int = 1) -> tuple:
+    """The values of ``key`` that hold over a hundredth of ``rows``, and ``least`` rows or more. Null may be one."""
     largest = rows.rollup(key).count().orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect()
     everything = max((count for _, count in largest), default=0)
-    return tuple(value for value, count in largest if count * MAX_HOT_KEYS > everything)
+    return tuple(value for value, count in largest if count * MAX_HOT_KEYS > everything and count >= least)
 
 
 @dataclass(frozen=True)
@@ -42,3 +49,43 @@ class Salting:
 
 
 UNSALTED = Salting()
+
+
+def balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join in which one key may own any share of ``rows``.
+
+    ``table`` is computed once and weighed. If it is light it is broadcast, and ``rows`` stay where they are. Otherwise
+    the join is salted. The result is the same either way.
+    """
+    table = materialize(table)
+    return rows.join(F.broadcast(table), keys, how) if fits_broadcast(table) else salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled join that spreads the rows of each hot key by the partition they come from.
+
+    The hot keys are counted in ``rows``, or in ``like`` if that has the same keys and is cheaper to read.
+    """
+    key = F.xxhash64(*keys)
+    counted = (rows if like is None else like).select(key.alias("key"))
+    if not (hot_keys := set(find_hot_keys(counted, "key", least=SALTS)) - {None}):
+        return rows.join(table, keys, how)
+    salts = F.when(key.isin(*hot_keys), SALTS).otherwise(1)
+    rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows of ``table``, as measured now, stay under ``MAX_BROADCAST_BYTES``."""
+    width = sum((_width(table[f"`{field.name}`"], field.dataType) for field in table.schema), ROW_OVERHEAD_BYTES)
+    return (table.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, NumericType):
+        return F.lit(8)
+    content = value if isinstance(kind, (StringType, BinaryType)) else value.cast("string")
+    return 8 + F.zeroifnull(F.octet_length(content)).cast("long")
