@@ -53,7 +53,7 @@ def test_edited_statements_match_exactly_when_enough_is_contained(rng):
             place = rng.randrange(len(words))
             words[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 2)).split()
         texts.append(f"{prose(rng, rng.randint(0, 90))} {' '.join(words)} {prose(rng, rng.randint(0, 90))}")
-    shares = [containment(shingles(MIT_GRANT), set(shingles(text))) for text in texts]
+    shares = [containment(shingles(MIT_GRANT), shingles(text)) for text in texts]
     found = LicenseIndex([Template("MIT", "permissive", MIT_GRANT)]).scan(pa.array(texts)).to_pylist()
     assert [[match["containment"] for match in matches] for matches in found] == [[s] * (s >= 0.8) for s in shares]
     assert min(shares) < 0.8
@@ -81,7 +81,7 @@ def test_the_sample_corpus_equals_a_scan_of_every_template(spark, small_dir):
     templates = [(template.license, shingles(template.text)) for template in standard_templates()]
     expected = [
         sorted({name for name, template in templates if containment(template, present) >= 0.8})
-        for present in (set(shingles(doc.text)) for doc in by_id(read_table(spark, small_dir, "documents")))
+        for present in (shingles(doc.text) for doc in by_id(read_table(spark, small_dir, "documents")))
     ]
     assert [row.licenses for row in by_id(document_licenses(spark, small_dir))] == expected
     assert any(expected)

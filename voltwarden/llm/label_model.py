@@ -17,6 +17,10 @@ UNLABELLED = -1
 MAX_ROUNDS = 500
 TOLERANCE = 1e-6
 
+# Voters are tied from these correlations on, in successive fits. Near copies go first, before they can pass for the
+# label itself; weaker ties wait until the label explains what it can.
+TIE_THRESHOLDS = (0.7, 0.5, 0.3)
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -44,10 +48,8 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_label_model(
-    fired: np.ndarray, counts: np.ndarray, labels: np.ndarray, votes: np.ndarray, min_correlation: float = 0.3
-) -> LabelModel:
-    """Fit by expectation maximisation: first with independent voters, then with the dependencies that this reveals.
+def fit_label_model(fired: np.ndarray, counts: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> LabelModel:
+    """Fit by expectation maximisation from a majority vote, in turns with choosing which voters to tie.
 
     Each row of ``fired`` is a pattern seen ``counts`` times with one of ``labels``, mostly ``UNLABELLED``. ``votes`` is
     the label that each voter votes for. Labelled rows anchor the classes, and together weigh as much as the others.
@@ -57,16 +59,18 @@ def fit_label_model(
     majority = fired[:, votes == 1].sum(axis=1) / np.maximum(fired.sum(axis=1), 1)
     belief = np.where(known, labels, majority)
 
-    def converge(belief: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
+    def estimate(parents: np.ndarray) -> LabelModel:
+        return _estimate(fired, np.stack([1 - belief, belief]) * weights, parents, votes)
+
+    model = estimate(np.full(len(votes), -1))
+    for threshold in TIE_THRESHOLDS:
+        parents = _strongest_forest(np.abs(model.correlations), threshold)
         for _ in range(MAX_ROUNDS):
-            model = _estimate(fired, np.stack([1 - belief, belief]) * weights, parents, votes)
+            model = estimate(parents)
             before, belief = belief, np.where(known, labels, model.posterior(fired))
             if np.abs(belief - before).max(initial=0) < TOLERANCE:
                 break
-        return model, belief
-
-    independent, belief = converge(belief, np.full(len(votes), -1))
-    return converge(belief, _strongest_forest(np.abs(independent.correlations), min_correlation))[0]
+    return model
 
 
 def _parent_fired(fired: np.ndarray, parents: np.ndarray) -> np.ndarray:

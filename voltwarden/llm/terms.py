@@ -22,7 +22,7 @@ STEM_LENGTHS = (3, 4, 5, 6)
 LENGTH_PRIOR = 50
 
 # A term counts at most this often in one text as evidence of what it indicates.
-MAX_FORMS = 3
+MAX_FORMS = 5
 
 # The log-likelihood ratio that a term must reach. Chance alone gets there about once in 100,000 terms.
 MIN_EVIDENCE = 10.0
@@ -60,7 +60,8 @@ def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarr
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that most surely indicate toxicity, surest first. ``examples`` has ``text`` and ``toxic`` (0 to 1).
 
-    A term qualifies if most of its occurrences are in toxic texts, in two or more of them, and beyond chance.
+    A term qualifies if most of its occurrences are in toxic texts, in two or more of them, and beyond chance. Of terms
+    that match the same words only the surest stays, so a stem replaces its words only if it adds to their evidence.
     """
     length = F.length("text") + 1
     base = examples.agg(F.try_divide(F.sum(length * F.col("toxic")), F.sum(length))).first()[0]
@@ -75,21 +76,33 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def surprise(name: str, share: float) -> Column:
         return F.zeroifnull(F.col(name) * F.log(F.col(name) / (forms * share)))
 
-    counts = counts.withColumn("evidence", F.round(surprise("toxic_forms", base) + surprise("clean_forms", 1 - base), 6))
+    evidence = F.round(surprise("toxic_forms", base) + surprise("clean_forms", 1 - base), 6)
     telling = counts.where((F.col("toxic_forms") > max(base, 0.5) * forms) & (F.round("toxic_docs") >= 2))
-    best = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    narrowest = F.length(F.rtrim("term", F.lit("*"))).desc()
+    best = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), narrowest, "term").limit(max_terms)
+    chosen: list[str] = []
+    for term in (row.term for row in best.collect()):
+        if not any(_covers(term, other) or _covers(other, term) for other in chosen):
+            chosen.append(term)
+    return chosen
+
+
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1])
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], max_items=4 << 20):
             words, toxic = distinct_words(batch["text"][part]), batch["toxic"][part].to_numpy()
-            for suffix, spellings in _spellings(words.vocabulary):
-                coded = spellings.dictionary_encode()
-                pairs, forms = np.unique(words.owners() << 32 | coded.indices.to_numpy()[words.codes], return_counts=True)
-                term, share, forms = pairs & 0xFFFFFFFF, toxic[pairs >> 32], np.minimum(forms, MAX_FORMS)
-                amounts = {"toxic_docs": share, "toxic_forms": share * forms, "clean_forms": (1 - share) * forms}
-                sums = {name: np.bincount(term, each, len(coded.dictionary)).astype(float) for name, each in amounts.items()}
-                names = pc.binary_join_element_wise(coded.dictionary, suffix, "")
-                yield pa.record_batch({"term": names, **sums}).filter(pc.not_equal(coded.dictionary, ""))
+            yield from (_tally_kind(words, toxic, *kind) for kind in _spellings(words.vocabulary))
+
+
+def _tally_kind(words: Words, toxic: np.ndarray, suffix: str, spellings: pa.Array) -> pa.RecordBatch:
+    coded = spellings.dictionary_encode()
+    pairs, forms = np.unique(words.owners() << 32 | coded.indices.to_numpy()[words.codes], return_counts=True)
+    term, share, forms = pairs & 0xFFFFFFFF, toxic[pairs >> 32], np.minimum(forms, MAX_FORMS)
+    amounts = {"toxic_docs": share, "toxic_forms": share * forms, "clean_forms": (1 - share) * forms}
+    sums = {name: np.bincount(term, each, len(coded.dictionary)).astype(float) for name, each in amounts.items()}
+    names = pc.binary_join_element_wise(coded.dictionary, suffix, "")
+    return pa.record_batch({"term": names, **sums}).filter(pc.not_equal(coded.dictionary, ""))

@@ -43,7 +43,7 @@ class Training:
 
     max_examples: int = 20_000
     max_terms: int = 2_000
-    ridge: float = 0.3
+    ridge: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,15 @@ def train_toxicity(
     texts = docs.select(*named(text=whole_text("text"), toxic=F.lit(UNLABELLED)))
     voted = texts
     if examples is not None:
-        examples = examples.where("toxic IN (0, 1)").select(whole_text("text").alias("text"), F.col("toxic").cast("int"))
-        examples = _varied_sample(examples, training.max_examples)
+        examples = examples.select(*named(text=whole_text("text"), toxic=F.col("toxic").cast("int")))
+        examples = _varied_sample(examples.where("toxic IN (0, 1)"), training.max_examples)
         voters = voters.with_mined(telling_terms(examples, training.max_terms))
         voted = texts.union(examples)
     label_model = _fit_voters(voted, voters)
 
     posterior = map_slices(lambda batch: pa.array(label_model.posterior(voters.fire(batch))), "double", F.col("text"))
-    taught = materialize(_varied_sample(voted, training.max_examples).withColumn("toxic", posterior))
+    belief = F.coalesce(F.nullif("toxic", F.lit(UNLABELLED)), posterior)
+    taught = materialize(_varied_sample(voted, training.max_examples).withColumn("toxic", belief))
     learned = telling_terms(taught, training.max_terms)
     # Listed terms that are too rare to earn a weight of their own share one.
     features = dict.fromkeys(voters.terms, len(learned)) | {term: number for number, term in enumerate(learned)}
@@ -140,7 +141,9 @@ def _fit_voters(texts: DataFrame, voters: Voters) -> LabelModel:
     return fit_label_model(patterns[:, None] & bits > 0, counts, labels, votes)
 
 
-def _fit_classifier(taught: DataFrame, features: Mapping[str, int], width: int, ridge: float) -> tuple[float, np.ndarray]:
+def _fit_classifier(
+    taught: DataFrame, features: Mapping[str, int], width: int, ridge: float
+) -> tuple[float, np.ndarray]:
     """Reduce the bounded sample to its few matching terms on the executors, and fit on those."""
     terms, feature_of = list(features), np.array(list(features.values()), np.int64)
 

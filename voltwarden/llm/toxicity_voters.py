@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voltwarden.llm.terms import distinct_words, find_terms, term_value
+from voltwarden.llm.terms import find_terms, term_value
+from voltwarden.llm.words import Words
 
 # Common abusive words by kind and language. A star ends a stem of three to six letters.
 LEXICONS = {
@@ -41,10 +42,13 @@ MINED_LEXICONS = 4
 # Listed words are dense from this worth on: two in a text of a thousand distinct words, four in one of five thousand.
 DENSE = 0.4
 
+# They are frequent from this share of all words on, however few different ones there are.
+FREQUENT = 0.01
+
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon is its terms between spaces. Three more voters look at the words of all lexicons together."""
+    """A lexicon is its terms between spaces. Four more voters look at the words of all lexicons together."""
 
     lexicons: Mapping[str, str] = field(default_factory=LEXICONS.copy)
     hostile_patterns: Mapping[str, str] = field(default_factory=HOSTILE_PATTERNS.copy)
@@ -53,7 +57,7 @@ class Voters:
     @property
     def votes(self) -> dict[str, int]:
         """Each voter's name, and the label that it votes for when it fires."""
-        toxic = dict.fromkeys([*self.lexicons, *self.hostile_patterns, "dense_listed_words"], 1)
+        toxic = dict.fromkeys([*self.lexicons, *self.hostile_patterns, "dense_listed_words", "frequent_listed_words"], 1)
         return toxic | dict.fromkeys([*self.courteous_patterns, "stray_listed_words", "no_listed_word"], 0)
 
     @property
@@ -68,7 +72,7 @@ class Voters:
 
     def fire(self, texts: pa.Array) -> np.ndarray:
         """Whether each voter fires on each text, in the order of ``votes``."""
-        words, terms = distinct_words(texts), self.terms
+        words, terms = Words.normalised(texts), self.terms
         positions, numbers = find_terms(words, terms)
         owners = words.owners()
 
@@ -78,8 +82,11 @@ class Voters:
         def matches(pattern: str) -> np.ndarray:
             return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
-        listed = np.bincount(owners[np.unique(positions)], minlength=len(texts))
-        dense = (listed >= 2) & (listed * term_value(words) >= DENSE)
-        toxic = [*map(has_term_of, self.lexicons.values()), *map(matches, self.hostile_patterns.values()), dense]
-        clean = [*map(matches, self.courteous_patterns.values()), (listed > 0) & ~dense, listed == 0]
-        return np.column_stack([*toxic, *clean])
+        found = np.unique(positions)
+        listed = Words(words.vocabulary, words.codes[found], np.bincount(owners[found], minlength=len(texts)))
+        uses, different = listed.sizes, listed.distinct().sizes
+        dense = (different >= 2) & (different * term_value(words.distinct()) >= DENSE)
+        frequent = (uses >= 2) & (uses >= FREQUENT * words.sizes)
+        toxic = [*map(has_term_of, self.lexicons.values()), *map(matches, self.hostile_patterns.values())]
+        clean = [*map(matches, self.courteous_patterns.values()), (uses > 0) & ~dense & ~frequent, uses == 0]
+        return np.column_stack([*toxic, dense, frequent, *clean])
