@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructType
 
 from voltwarden.functions.columns import ColumnOrName, as_column, label, named, or_else
 
@@ -20,8 +24,10 @@ def is_object_sql(column: str) -> str:
     as the first item of a list whose second item is the text's own hash: only sound text leads up to that seal.
     """
     sealed = f"""concat('[', {column}, ',{{"__seal__":', xxhash64({column}), '}}]')"""
-    expected = f"array(named_struct('__seal__', bigint(NULL)), named_struct('__seal__', xxhash64({column})))"
-    return f"(from_json({sealed}, 'array<struct<__seal__:bigint>>', {_STRICT}) <=> {expected})"
+    items = f"from_json({sealed}, 'array<struct<__seal__:string>>', {_STRICT})"
+    # Any object will do as the first item, whatever its fields are called.
+    found = f"transform({items}, (item, place) -> if(place = 0, string(item IS NOT NULL), item.__seal__))"
+    return f"({found} <=> array('true', string(xxhash64({column}))))"
 
 
 def parse_object_sql(column: str, schema: str) -> str:
@@ -30,6 +36,29 @@ def parse_object_sql(column: str, schema: str) -> str:
     return f"CASE WHEN {is_object_sql(column)} THEN from_json({column}, '{one_line}', {_STRICT}) END"
 
 
+def parse_record_sql(column: str, schema: str) -> str:
+    """Like ``parse_object_sql``, but whole numbers count by their value, so ``3.0`` and ``1.7E12`` are read too.
+
+    A fraction in an ``int`` field is null. A ``bigint`` field, which holds a time of up to 53 bits, is rounded down.
+    """
+    parsed = parse_object_sql(column, re.sub(r"\b(big)?int\b", "double", schema))
+    return f"transform(array({parsed}), parsed -> {_narrowed('parsed', StructType.fromDDL(schema))})[0]"
+
+
+def _narrowed(value: str, declared: DataType) -> str:
+    """SQL that gives ``value``, whose numbers were all read as doubles, its declared type."""
+    if not re.search(r"\b(big)?int\b", declared.simpleString()):
+        return value
+    if isinstance(declared, IntegerType):
+        return f"if({value} = rint({value}), try_cast({value} AS int), NULL)"
+    if isinstance(declared, LongType):
+        return f"if(abs({value}) < {2**53}, floor({value}), NULL)"
+    if isinstance(declared, ArrayType):
+        return f"transform({value}, item -> {_narrowed('item', declared.elementType)})"
+    fields = ", ".join(f"'{field.name}', {_narrowed(f'{value}.{field.name}', field.dataType)}" for field in declared)
+    return f"if({value} IS NULL, NULL, named_struct({fields}))"
+
+
 def is_object(column: str) -> Column:
     """Whether the named column holds exactly one well-formed JSON object."""
     return F.expr(is_object_sql(column))
@@ -41,17 +70,12 @@ def is_json(column: str) -> Column:
     return F.expr(f"slice({items}, 2, 2) <=> array(string(xxhash64({column})))")
 
 
-def parse_object(column: str, schema: str) -> Column:
-    """The named column read by ``schema``, or null if it is not one well-formed object."""
-    return F.expr(parse_object_sql(column, schema))
-
-
-def object_fields(column: str, schema: str) -> Column:
+def object_fields(column: str, schema: str, parse: Callable[[str, str], str] = parse_object_sql) -> Column:
     """A generator of the object's fields as columns, which yields no row for damaged text.
 
     Spark does not push filters through a generator, so each text is parsed once however its fields are used.
     """
-    return F.inline(F.array_compact(F.array(parse_object(column, schema))))
+    return F.inline(F.array_compact(F.array(F.expr(parse(column, schema)))))
 
 
 def value_types(column: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.aggregates import percent
 from voltwarden.functions.columns import as_column, label, named, present
-from voltwarden.functions.json_text import is_object, object_fields, value_types, whole_number
+from voltwarden.functions.json_text import is_object, number, object_fields, value_types
 from voltwarden.functions.times import from_epoch_seconds, utc_day
 from voltwarden.operators.versions import REMOVED, latest
 
@@ -37,8 +37,8 @@ def text(field: str) -> Column:
 
 
 def epoch_time(field: str) -> Column:
-    """Read a payload field of epoch seconds, quoted or not."""
-    return from_epoch_seconds(whole_number(field, "bigint"))
+    """Read a payload field of epoch seconds, quoted or not, with any fraction."""
+    return from_epoch_seconds(number(field))
 
 
 def from_envelopes(messages: DataFrame) -> DataFrame:

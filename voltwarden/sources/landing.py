@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.days import DayRange
 from voltwarden.functions.columns import named, or_else, present
-from voltwarden.functions.json_text import is_object_sql, parse_object_sql
+from voltwarden.functions.json_text import is_object_sql, parse_record_sql
 from voltwarden.functions.times import hour_text, utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.session import run_together
@@ -39,7 +39,8 @@ def by_folder(records: DataFrame, *folder_columns: str) -> DataFrame:
     return records.repartition(writers, *folder_columns, F.floor(F.col("log_id") / LOG_POSITIONS_PER_FILE))
 
 
-def _replace_folders(records: DataFrame, path: str, file_format: str, *folder_columns: str) -> None:
+def replace_folders(records: DataFrame, path: str, file_format: str, *folder_columns: str) -> None:
+    """Write compressed files, replacing just the folders that ``records`` fall into."""
     writer = records.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="gzip")
     writer.partitionBy(*folder_columns).format(file_format).save(path)
 
@@ -54,8 +55,8 @@ def write_log_folders(lines: DataFrame, root: str) -> None:
     run_together(
         lines.sparkSession,
         [
-            lambda: _replace_folders(hourly, f"{root}/topic={HOURLY_TOPIC}", "text", "dt", "hr"),
-            lambda: _replace_folders(daily, root, "text", "topic", "dt"),
+            lambda: replace_folders(hourly, f"{root}/topic={HOURLY_TOPIC}", "text", "dt", "hr"),
+            lambda: replace_folders(daily, root, "text", "topic", "dt"),
         ],
     )
 
@@ -72,19 +73,22 @@ class RawLogTables:
         self.spark = warehouse.spark
         self.root = Folder(self.spark, root)
 
-    def create(self) -> RawLogTables:
-        """Declare the tables and views that do not exist yet."""
+    def create(self, adopt: bool = False) -> RawLogTables:
+        """Declare the tables and views that do not exist yet. With ``adopt``, new ones start with all their folders."""
         self.warehouse.create()
         for topic, schema in LOG_SCHEMAS.items():
             folders, hour = ("dt date, hr string", "hr") if topic == HOURLY_TOPIC else ("dt date", f"'{WHOLE_DAY}'")
             self.root.make(f"topic={topic}")
+            is_new = not self.spark.catalog.tableExists(self._name(topic))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._name(topic)}_lines (line string) USING TEXT"
                 f" PARTITIONED BY ({folders}) LOCATION {sql_text(f'{self.root.path}/topic={topic}')}"
             )
+            if adopt and is_new:
+                self.spark.catalog.recoverPartitions(f"{self._name(topic)}_lines")
             self.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {self._name(topic)} AS SELECT record.*, is_record, line, dt, hr FROM ("
-                f" SELECT {parse_object_sql('line', schema)} AS record, {is_object_sql('line')} AS is_record,"
+                f" SELECT {parse_record_sql('line', schema)} AS record, {is_object_sql('line')} AS is_record,"
                 f" line, dt, {hour} AS hr FROM {self._name(topic)}_lines)"
             )
         return self
@@ -98,6 +102,11 @@ class RawLogTables:
         """The attached lines of one log, with its nested columns."""
         return self.spark.table(self._name(topic))
 
+    def attached_days(self, topic: str) -> DataFrame:
+        """Each ``dt`` for which a log has a folder. Only the catalog is asked."""
+        folders = self.spark.sql(f"SHOW PARTITIONS {self._name(topic)}_lines")
+        return folders.select(F.regexp_extract("partition", "dt=([^/]+)", 1).cast("date").alias("dt")).distinct()
+
     def audit(self, days: DayRange) -> DataFrame:
         """Every folder that ``days`` should have: whether it was loaded, with how many lines and sound records."""
         calendar = self.spark.range(1).select(F.explode(F.sequence(F.lit(days.first), F.lit(days.last))).alias("dt"))
@@ -138,7 +147,7 @@ def screen_lines(lines: DataFrame, root: str) -> None:
     )
     folders = ("verdict", "topic", "dt")
     records = judged.select("log_id", "reason", "line", *folders)
-    _replace_folders(by_folder(records, *folders), root, "parquet", *folders)
+    replace_folders(by_folder(records, *folders), root, "parquet", *folders)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

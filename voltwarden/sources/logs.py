@@ -1,7 +1,7 @@
 """The five JSON logs: their nested schemas, and typed tables read from their raw lines.
 
 A line counts as a record only if it is exactly one well-formed JSON object. Within a record, a missing or mistyped
-field is null and leaves the other fields intact.
+field is null and leaves the other fields intact. Numbers count by their value, however they are spelled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import label, named, or_else
-from voltwarden.functions.json_text import is_json, is_object, object_fields
+from voltwarden.functions.json_text import is_json, is_object, object_fields, parse_record_sql
 from voltwarden.functions.risk_types import current_risk_name
 from voltwarden.functions.times import from_epoch_millis, seconds_between, utc_day, whole_minutes
 
@@ -51,7 +51,7 @@ SETTLEMENT_OUTCOMES = {1: "COMPLETED", 2: "COMPLETED", 3: "ABNORMAL", 4: "COMPLE
 
 def records(lines: DataFrame, topic: str) -> DataFrame:
     """The sound lines of one topic, with the record's top-level fields as further columns."""
-    return lines.where(F.col("topic") == topic).select("*", object_fields("line", LOG_SCHEMAS[topic]))
+    return lines.where(F.col("topic") == topic).select("*", object_fields("line", LOG_SCHEMAS[topic], parse_record_sql))
 
 
 def with_defect(lines: DataFrame) -> DataFrame:
@@ -72,6 +72,11 @@ def vehicle_reports(lines: DataFrame) -> DataFrame:
     )
 
 
+def receive_time() -> Column:
+    """When the platform received a vehicle report, by its own word or else by the line's arrival."""
+    return F.coalesce(from_epoch_millis("common.receive_time"), "arrival_time")
+
+
 def _subsystems(group: str, list_name: str) -> Column:
     def keep_number(value: Column) -> Column:
         return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
