@@ -28,13 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples_dir):
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,8 @@ from voltwarden.functions.aggregates import count_of, mean_parts, percent, poole
 from voltwarden.functions.columns import fan_out, named, or_unknown, present
 from voltwarden.functions.times import HOUR, utc_day, whole_seconds_between
 from voltwarden.operators.combine import stack
+from voltwarden.operators.skew import Salting, balanced_join
+from voltwarden.session import materialize
 from voltwarden.sources.inputs import last_snapshot_day
 
 
@@ -38,7 +40,7 @@ def rule_violations(telemetry: DataFrame, rules: DataFrame) -> DataFrame:
     )
     enabled = rules.where(F.col("enable_status") == 1).withColumnsRenamed({"dt": "etl_date", "code": "rule_id"})
     return (
-        readings.join(enabled, ["etl_date", "metric_name"])
+        balanced_join(readings, enabled, ["etl_date", "metric_name"], "inner")
         .where("metric_value > threshold_value")
         .select(
             "vin", "collect_time", "rule_id", "metric_name", "metric_value",
@@ -90,11 +92,11 @@ def component_fault_rates(alarms: DataFrame, vehicle_master: DataFrame, vehicle_
 def repair_costs(repairs: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Finished repairs per model and spare part. An order's cost is split equally among its spares."""
     pieces = F.transform(F.split("repair_parts_list", ","), lambda piece: F.trim(piece))
-    finished = repairs.where(present("repair_start_time", "repair_end_time")).withColumns(
+    finished = materialize(repairs.where(present("repair_start_time", "repair_end_time"))).withColumns(
         {"start_day": utc_day("repair_start_time"), "spares": F.array_distinct(F.array_remove(pieces, ""))}
     )
     return (
-        with_vehicle(finished, vehicles, "start_day")
+        with_vehicle(finished, vehicles, "start_day", Salting.of(finished, "vin", "order_id"))
         .withColumn("cost_share", F.col("cost") / F.greatest(F.array_size("spares"), F.lit(1)))
         .withColumn("spare", F.explode_outer("spares"))
         .groupBy(*named(model_name=or_unknown("model_name"), spare=or_unknown("spare")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.dimensions.regions import city_code, province_code
 from voltwarden.functions.columns import label, named, or_unknown, present
+from voltwarden.operators.skew import balanced_join
 from voltwarden.sources.inputs import last_snapshot_day
 from voltwarden.sources.warehouse import TableSpec
 
@@ -49,7 +50,7 @@ def battery_packs(packs: DataFrame, suppliers: DataFrame) -> DataFrame:
     cell_model = F.col("cell_model")
     chemistry = F.when(cell_model.contains("LFP"), "LFP").when(cell_model.contains("NCM"), "NCM").otherwise("Other")
     batch_day = F.regexp_replace(F.substring("production_batch", 1, 8), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
-    return packs.join(suppliers.withColumnRenamed("code", "supplier_id"), ["supplier_id", "dt"], "left").select(
+    return balanced_join(packs, suppliers.withColumnRenamed("code", "supplier_id"), ["supplier_id", "dt"]).select(
         "dt", "vin", "cell_model", "cell_count", "rated_voltage", "production_batch",
         *named(
             pack_code="link_id",

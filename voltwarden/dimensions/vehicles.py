@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltwarden.dimensions.regions import city_code, province_code
 from voltwarden.functions.columns import UNKNOWN_KEY, hash_key, named, or_else, present
 from voltwarden.operators.history import build_history, extend_history, join_version
-from voltwarden.operators.skew import UNSALTED, Salting
+from voltwarden.operators.skew import UNSALTED, Salting, balanced_join
 from voltwarden.operators.versions import latest
 from voltwarden.sources.inputs import RawInputs, first_snapshot_day
 from voltwarden.sources.warehouse import TableSpec
@@ -50,9 +50,9 @@ def vehicle_states(raw: RawInputs) -> DataFrame:
     sim_cards = latest(raw.master("sim").where(present("vin")), ["vin", "dt"], ["active_date", "link_id"]).select(
         "vin", "dt", F.col("link_id").alias("iccid"), "sim_operator"
     )
+    models = raw.master("model").withColumnRenamed("code", "model_id")
     return (
-        raw.master("vehicle")
-        .join(raw.master("model").withColumnRenamed("code", "model_id"), ["model_id", "dt"], "left")
+        balanced_join(raw.master("vehicle"), models, ["model_id", "dt"])
         .join(owners, ["vin", "dt"], "left")
         .join(sim_cards, ["vin", "dt"], "left")
         .select(

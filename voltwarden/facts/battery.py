@@ -9,7 +9,7 @@ from voltwarden.facts.samples import SAMPLE_KEY, SAMPLE_LINEAGE, SAMPLE_VERSION,
 from voltwarden.functions import units
 from voltwarden.functions.columns import flag, has_items, named, or_else, present
 from voltwarden.operators.history import join_snapshot
-from voltwarden.operators.skew import UNSALTED, Salting
+from voltwarden.operators.skew import Salting
 from voltwarden.sources.warehouse import TableSpec
 
 CELLS = TableSpec(
@@ -124,7 +124,7 @@ def cell_samples(telemetry: DataFrame) -> DataFrame:
     ).drop("cell_volt_list", "probe_temp_list")
 
 
-def with_pack(cells: DataFrame, packs: DataFrame, salting: Salting = UNSALTED) -> DataFrame:
+def with_pack(cells: DataFrame, packs: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Add the pack that was fitted on each sample's arrival day; of two, the one with the greater code."""
     fitted = packs.groupBy("vin", "dt").agg(
         *named(battery_pack_code=F.max("link_id"), cell_count=F.max_by("cell_count", "link_id"))

@@ -13,7 +13,7 @@ from voltwarden.functions.columns import flag, label, named, or_else, present
 from voltwarden.functions.times import HOUR, utc_day, whole_minutes, whole_seconds_between
 from voltwarden.operators.history import join_snapshot
 from voltwarden.operators.intervals import join_covering
-from voltwarden.operators.skew import UNSALTED, Salting
+from voltwarden.operators.skew import Salting
 from voltwarden.operators.versions import latest
 from voltwarden.sources.inputs import SESSION_STATUSES
 from voltwarden.sources.warehouse import TableSpec
@@ -48,6 +48,19 @@ MONITOR = TableSpec(
     sort_by=("vin", "collect_time"),
 )
 
+LOGGED_CHARGING = TableSpec(
+    "logged_charging_samples",
+    "Logged samples that say they were charging, whether or not a pile has reported the connection yet.",
+    """vin string, collect_time timestamp, collect_date date, charging_voltage double, charging_current double,
+    charging_power double, soc double, pack_voltage double, pack_current double, max_cell_temp double,
+    avg_cell_temp double, bms_charge_status int, charge_status int, lat double, lon double, is_over_temp int,
+    is_over_current int, etl_date date""",
+    internal=SAMPLE_LINEAGE,
+    day="collect_date",
+    key=SAMPLE_KEY,
+    version=SAMPLE_VERSION,
+)
+
 # The charge statuses of telemetry that mean charging: while parked, and while driving.
 CHARGING_STATUSES = (1, 2)
 
@@ -81,14 +94,16 @@ def current_sessions(reports: DataFrame) -> DataFrame:
     )
 
 
-def with_station(rows: DataFrame, stations: DataFrame, *columns: str, salting: Salting = UNSALTED) -> DataFrame:
+def with_station(rows: DataFrame, stations: DataFrame, *columns: str, salting: Salting | None = None) -> DataFrame:
     """Add ``columns`` of the station as it was listed on each row's arrival day."""
     return join_snapshot(rows, placed_stations(stations).select("station_id", "dt", *columns), "station_id", salting)
 
 
-def charging_samples(telemetry: DataFrame) -> DataFrame:
+def charging_samples(telemetry: DataFrame, needs_charger: bool = True) -> DataFrame:
     """Decode the samples taken on a charger while current flows. All other samples are marked as removed."""
-    is_charging = present("charger_id") & or_else(F.col("charge_status").isin(*CHARGING_STATUSES), False)
+    is_charging = or_else(F.col("charge_status").isin(*CHARGING_STATUSES), False)
+    if needs_charger:
+        is_charging &= present("charger_id")
     voltage, current = units.volts("total_voltage"), units.amperes("total_current")
     hottest = units.celsius(F.array_max("probe_temp_list"))
     return samples(

@@ -21,13 +21,20 @@ def with_full_vin(telemetry: DataFrame) -> DataFrame:
     return telemetry.where(F.length("vin") == VIN_LENGTH)
 
 
+def distinct_reports(telemetry: DataFrame) -> DataFrame:
+    """The last received report of each vehicle and instant, with ``collect_date``, for several facts to start from."""
+    reports = latest(telemetry.where(present(*SAMPLE_KEY)), SAMPLE_KEY, SAMPLE_VERSION)
+    return reports.withColumn("collect_date", utc_day("collect_time"))
+
+
 def samples(telemetry: DataFrame, *copied: str, **derived: ColumnOrName) -> DataFrame:
     """One row per vehicle and collection time, from the report that was received last.
 
     Besides the requested columns the result has the key, the version, ``collect_date`` and the arrival day
     (``etl_date``). The ``derived`` columns are computed before the shuffle, which keeps long sensor lists out of it.
+    Telemetry that has a ``collect_date`` has been through ``distinct_reports``, and is not shuffled again.
     """
-    reports = telemetry.where(present(*SAMPLE_KEY)).select(
-        *SAMPLE_KEY, *SAMPLE_VERSION, *copied, *named(etl_date="dt", **derived)
-    )
-    return latest(reports, SAMPLE_KEY, SAMPLE_VERSION).withColumn("collect_date", utc_day("collect_time"))
+    columns = [*SAMPLE_KEY, *SAMPLE_VERSION, *copied, *named(etl_date="dt", **derived)]
+    if "collect_date" in telemetry.columns:
+        return telemetry.select(*columns, "collect_date")
+    return distinct_reports(telemetry.select(*columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import ColumnOrName, as_column, named, or_else
 from voltwarden.operators.combine import stack
-from voltwarden.operators.skew import UNSALTED, Salting
+from voltwarden.operators.skew import UNSALTED, Salting, balanced_join
 
 OPEN_END = date(9999, 12, 31)
 
@@ -49,8 +49,13 @@ def join_version(rows: DataFrame, history: DataFrame, key: str, day: str, saltin
     return salting.lookup(rows, versions, key, covers).drop("_start", "_end")
 
 
-def join_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salting = UNSALTED) -> DataFrame:
-    """Add the columns that the snapshot (``dt``) of each row's arrival day (``etl_date``) has for its key, or nulls."""
+def join_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
+    """Add the columns that the snapshot (``dt``) of each row's arrival day (``etl_date``) has for its key, or nulls.
+
+    A caller that knows the hot keys passes their ``salting``. Otherwise the join balances itself.
+    """
+    if salting is None:
+        return balanced_join(rows, snapshots.withColumnRenamed("dt", "etl_date"), [key, "etl_date"])
     return salting.lookup(rows, snapshots, key, F.col("etl_date") == F.col("dt")).drop("dt")
 
 

@@ -12,6 +12,7 @@ from voltwarden.functions.columns import named, or_else, present
 from voltwarden.functions.times import DAY, HOUR, MICROS, micros_between, time_slot
 from voltwarden.operators.combine import stack
 from voltwarden.operators.sequences import SLOT_SECONDS, running_total
+from voltwarden.operators.skew import salted_join
 
 
 def _proper(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -121,8 +122,7 @@ def join_covering(
         return (F.col(start) < period["_closes"]) & or_else(period["_opens"] < F.col(end), True)
 
     by_day = (
-        _proper(intervals, key, start, end)
-        .join(active, key)
+        salted_join(_proper(intervals, key, start, end), active, [key], "inner")
         .select("*", F.inline(F.filter("_periods", overlaps)))
         .groupBy(*named(_from=F.greatest(start, "_opens"), _to=F.least(end, "_closes")), key)
         .agg(F.max(F.struct(*rank_by)).alias("_rank"))

@@ -37,6 +37,11 @@ class Salting:
     hot_keys: tuple = ()
     spread_by: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, *spread_by: str) -> Salting:
+        """Spread whichever values of ``key`` dominate ``rows``."""
+        return cls(find_hot_keys(rows, key), spread_by)
+
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, condition: Column) -> DataFrame:
         """Left join on ``key`` and ``condition``. The two sides must share no other column name."""
         if self.hot_keys:
@@ -51,14 +56,18 @@ class Salting:
 UNSALTED = Salting()
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which one key may own any share of ``rows``.
 
     ``table`` is computed once and weighed. If it is light it is broadcast, and ``rows`` stay where they are. Otherwise
     the join is salted. The result is the same either way.
     """
     table = materialize(table)
-    return rows.join(F.broadcast(table), keys, how) if fits_broadcast(table) else salted_join(rows, table, keys, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, like)
 
 
 def salted_join(

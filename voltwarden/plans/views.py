@@ -16,7 +16,10 @@ from voltwarden.days import DayRange, on_days, widen
 from voltwarden.dimensions.users import USERS, user_history
 from voltwarden.dimensions.vehicles import VEHICLES, vehicle_history, without_vehicle
 from voltwarden.facts import alarms, battery, cases, charging, driving
+from voltwarden.facts.samples import distinct_reports
+from voltwarden.functions.columns import has_items
 from voltwarden.operators.versions import live
+from voltwarden.session import stash
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import TableSpec, Warehouse
 from voltwarden.summaries.battery import HEALTH_DAILY, health_daily
@@ -31,6 +34,10 @@ class Views:
     def __init__(self, raw: RawInputs) -> None:
         self.raw = raw
 
+    @cached_property
+    def telemetry(self) -> DataFrame:
+        return self.raw["telemetry"]
+
     @cached_property
     def vehicles(self) -> DataFrame:
         return vehicle_history(self.raw)
@@ -41,7 +48,7 @@ class Views:
 
     @cached_property
     def running(self) -> DataFrame:
-        return driving.running_samples(self.raw["telemetry"])
+        return driving.running_samples(self.telemetry)
 
     @cached_property
     def behavior(self) -> DataFrame:
@@ -49,7 +56,7 @@ class Views:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return live(battery.cell_samples(self.raw["telemetry"]))
+        return live(battery.cell_samples(self.telemetry))
 
     @cached_property
     def cells_with_pack(self) -> DataFrame:
@@ -61,14 +68,13 @@ class Views:
 
     @cached_property
     def monitor(self) -> DataFrame:
-        telemetry = self.raw["telemetry"]
-        plugged_in = telemetry.where(F.col("charger_id").isNotNull())
-        return charging.with_session(live(charging.charging_samples(telemetry)), self.sessions, calendar=plugged_in)
+        samples = live(charging.charging_samples(self.telemetry))
+        return charging.with_session(samples, self.sessions, calendar=self.telemetry.where("charger_id IS NOT NULL"))
 
     @cached_property
     def bare_alarms(self) -> DataFrame:
         """Alarms for uses that do not need the fault dictionary."""
-        return live(alarms.alarm_rows(self.raw["telemetry"]))
+        return live(alarms.alarm_rows(self.telemetry))
 
     @cached_property
     def alarms(self) -> DataFrame:
@@ -113,7 +119,24 @@ class Views:
     @cached_property
     def report_days(self) -> DataFrame:
         """The days on which telemetry arrived, which are the days that trailing figures are stated for."""
-        return self.raw["telemetry"].select(F.col("dt").alias("stat_date")).distinct()
+        return self.raw.telemetry_days().withColumnRenamed("dt", "stat_date")
+
+
+class SharedViews(Views):
+    """For results that draw on several telemetry facts: the reports are de-duplicated once, and all start from that.
+
+    No summary looks at single cells, so their long list is cut down to its two extremes before the shuffle.
+    """
+
+    @cached_property
+    def telemetry(self) -> DataFrame:
+        cells = F.col("cell_volt_list")
+        extremes = F.when(has_items(cells), F.array(F.array_min(cells), F.array_max(cells)))
+        return stash(distinct_reports(self.raw["telemetry"].withColumn("cell_volt_list", extremes)))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return live(battery.cell_samples(self.telemetry)).drop("cell_voltages", "avg_cell_voltage")
 
 
 def _stored(spec: TableSpec, whole: bool = False) -> property:

@@ -13,7 +13,9 @@ from voltwarden.functions.times import HOUR, MINUTE, whole_seconds_between
 from voltwarden.functions.units import tenths
 from voltwarden.operators.combine import align, stack
 from voltwarden.operators.history import with_population
+from voltwarden.operators.skew import Salting
 from voltwarden.operators.statistics import top_ranked
+from voltwarden.session import materialize
 from voltwarden.summaries.charging import with_peaks
 from voltwarden.summaries.driving import VEHICLE_DAY
 from voltwarden.summaries.response import ALARM_RESPONSE_SECONDS
@@ -154,8 +156,9 @@ def complaints_by_month(complaints: DataFrame, vehicles: DataFrame) -> DataFrame
     """Monthly complaints in total and by model, province and type, with those still open and those closed in time."""
     members = dict(ALL=F.lit("ALL"), MODEL="model_name", PROVINCE="province", TYPE="complaint_type")
     timely = F.count_if(whole_seconds_between("submit_time", "close_time") <= TIMELY_CLOSURE_SECONDS)
+    dated = materialize(complaints.where(present("submit_date")))
     return (
-        with_vehicle(complaints.where(present("submit_date")), vehicles, "submit_date")
+        with_vehicle(dated, vehicles, "submit_date", Salting.of(dated, "vin", "complaint_id"))
         .select("*", fan_out("grain", "member", **members))
         .groupBy(_month("submit_date"), "grain", or_unknown("member").alias("member"))
         .agg(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwarden.facts.charging import with_station
+from voltwarden.functions.columns import UNKNOWN
 from voltwarden.plans.refreshes import report_rows
-from voltwarden.plans.views import Views
+from voltwarden.plans.views import SharedViews, Views
 from voltwarden.reports import fleet, periods
 from voltwarden.reports.daily_report import DAILY_REPORT
 from voltwarden.sources.databases import Database, publish
@@ -46,7 +47,8 @@ def fleet_complaint_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report across all five safety domains, as read back from its text table."""
-    return store_once(DAILY_REPORT, report_rows(Views(RawInputs(spark, data_dir)), generated_at=datetime.now(UTC)))
+    views = SharedViews(RawInputs(spark, data_dir))
+    return store_once(DAILY_REPORT, report_rows(views, generated_at=datetime.now(UTC)))
 
 
 def export_daily_report(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -75,9 +77,12 @@ def charging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charging_network_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same monthly charging figures per station operator, province and city, to compare networks."""
-    views = Views(RawInputs(spark, data_dir))
-    sessions = with_station(views.sessions, views.raw.master("station"), "operator_name", "province", "city")
+    """The same monthly charging figures per station operator, province and city, to compare networks.
+
+    Sessions at a station that is unlisted, or lacks a region, count under Unknown, so each grain has them all.
+    """
+    views, network = Views(RawInputs(spark, data_dir)), ["operator_name", "province", "city"]
+    sessions = with_station(views.sessions, views.raw.master("station"), *network).fillna(UNKNOWN, network)
     return periods.charging_by_month(
         sessions, views.monitor, OPERATOR="operator_name", PROVINCE="province", CITY="city"
     )

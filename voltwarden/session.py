@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but into Parquet in the scratch space, so that a reader pays only for its columns."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark jobs side by side. After a failure no further job starts, and it is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

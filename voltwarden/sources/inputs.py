@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ SCHEMAS = {
         plug_in_time timestamp, start_charge_time timestamp, end_charge_time timestamp, pull_out_time timestamp,
         start_soc int, end_soc int, charged_energy bigint, charged_amount bigint, session_status int,
         stop_reason string, dt date""",
+    "charge_events": """
+        log_id bigint, vin string, pile_id string, station_id string, event_time timestamp, event_type string,
+        dt date""",
     "change_log": """
         log_id bigint, source_db string, source_table string, change_type string, ts bigint,
         payload string, old_values string, dt date""",
@@ -79,6 +83,9 @@ SCHEMAS = {
 
 SESSION_STATUSES = {1: "CHARGING", 2: "COMPLETED", 3: "ABNORMAL", 4: "PAID"}
 
+# The two pile events that begin and end a connection. All others are incidents.
+PLUG_IN, PULL_OUT = "PLUG_IN", "PULL_OUT"
+
 DATED_INPUTS = tuple(name for name in SCHEMAS if name not in ("log_lines", "admin_regions"))
 
 
@@ -117,6 +124,8 @@ class RawInputs:
     folder: str
     days: DayRange | None = None
 
+    telemetry_names_charger: ClassVar[bool] = True
+
     def __getitem__(self, name: str) -> DataFrame:
         root, reader = f"{self.folder}/{name}.parquet", self.spark.read.schema(SCHEMAS[name])
         if self.days is None or name not in DATED_INPUTS:
@@ -137,6 +146,10 @@ class RawInputs:
         of_kind = rows.where(F.col("kind") == master.kind)
         return of_kind.select(master.id_column, *master.shared, f"{master.details}.*", "dt")
 
+    def telemetry_days(self) -> DataFrame:
+        """Each ``dt`` on which telemetry arrived."""
+        return self["telemetry"].select("dt").distinct()
+
     def arrived(self, days: DayRange) -> RawInputs:
         """The same inputs, limited to the rows of some arrival days."""
         return replace(self, days=days)
