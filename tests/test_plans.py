@@ -7,15 +7,24 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.tables import day
+from tests.tables import at, day
 from voltwarden.analyses import queries as analyses
 from voltwarden.catalog import all_queries
 from voltwarden.days import DayRange
-from voltwarden.plans import refreshes
-from voltwarden.plans.views import Views
+from voltwarden.facts import alarms, battery, charging, driving
+from voltwarden.operators import skew
+from voltwarden.plans import refreshes, views
+from voltwarden.plans.views import SharedViews, Views
+from voltwarden.reports import queries as reports
+from voltwarden.session import stash
 from voltwarden.sources.inputs import RawInputs
 
-ANALYSES = [query for query in all_queries().values() if query.__module__ == analyses.__name__]
+STORED_REPORTS = (reports.safety_daily_report, reports.export_daily_report)
+ANALYSES = [
+    query
+    for query in all_queries().values()
+    if query.__module__ in (analyses.__name__, reports.__name__) and query not in STORED_REPORTS
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +36,7 @@ def raw(spark, awkward_dir):
     session.conf.set("spark.sql.debug.maxToStringFields", "1000")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(type(session.range(0)), "checkpoint", lambda rows: rows)
+        patch.setattr(skew, "fits_broadcast", lambda table: False)
         yield RawInputs(session, awkward_dir)
 
 
@@ -49,7 +59,7 @@ def test_summaries_need_no_forced_broadcast_product_or_python(raw, name):
 
 
 @pytest.mark.parametrize("query", ANALYSES, ids=lambda query: query.__name__)
-def test_analyses_need_no_forced_broadcast_product_or_python(raw, query):
+def test_analyses_and_reports_need_no_forced_broadcast_product_or_python(raw, query):
     _assert_scales(query(raw.spark, raw.folder))
 
 
@@ -69,3 +79,25 @@ def test_scans_read_only_the_days_and_columns_in_use(raw):
 
 def test_each_log_line_is_parsed_for_its_fields_once(raw):
     assert _plan(analyses.login_longest_streak(raw.spark, raw.folder)).count("from_json(StructField(common") == 1
+
+
+@pytest.mark.parametrize("build", [lambda rows: refreshes.report_rows(rows, at(1)), refreshes.VEHICLE_TRAILING.rows])
+def test_reports_reduce_the_telemetry_once(raw, monkeypatch, build):
+    shared = []
+    monkeypatch.setattr(views, "stash", lambda rows: shared.append(_plan(rows)) or stash(rows))
+    rows = build(SharedViews(raw))
+    _assert_scales(rows)
+    plans = "".join([*shared, _plan(rows)])
+    assert len(re.findall(r"FileScan parquet \[msg_id.*telemetry\.parquet", plans)) == 1
+    assert plans.count("Exchange hashpartitioning(collect_time") == 1
+
+
+@pytest.mark.parametrize(
+    "derive",
+    [
+        driving.running_samples, battery.cell_samples, battery.extreme_samples,
+        alarms.alarm_rows, charging.charging_samples,
+    ],
+)
+def test_a_fact_is_derived_from_shared_reports_without_a_shuffle(raw, derive):
+    assert "Exchange" not in _plan(derive(SharedViews(raw).telemetry))

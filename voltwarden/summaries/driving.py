@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwarden.dimensions.regions import province_code, with_region_name
@@ -208,27 +208,32 @@ def running_trailing(
         running_days.select(*VEHICLE_DAY, "total_mileage", "driving_duration_min", "energy_consumption_kwh")
         .join(behavior_days.select(*VEHICLE_DAY, "total_risk_event_cnt", "driving_score"), VEHICLE_DAY, "left")
         .join(health_days.select(*VEHICLE_DAY, "avg_soh"), VEHICLE_DAY, "left")
-        .withColumnRenamed("stat_date", "day")
     )
-    measured_day = F.when(present("avg_soh"), F.col("day"))
+    # Each day of running is followed by an empty row for every idle day that it is the latest to count on.
+    in_order = Window.partitionBy("vin").orderBy(F.unix_date("stat_date"))
+    idle_days = F.least(F.datediff(F.lead("stat_date").over(in_order), "stat_date") - 1, F.lit(lookback))
+    calendar = (
+        days.withColumn("_idle", idle_days)
+        .withColumn("_age", F.explode(F.sequence(F.lit(0), "_idle")))
+        .select("vin", *named(stat_date=F.date_add("stat_date", "_age"), ran=F.when(F.col("_age") == 0, F.struct("*"))))
+    )
+    ran = F.col("ran")
+    figures = dict(
+        last_active_date=F.max(ran["stat_date"]),
+        active_days=F.count(ran["stat_date"]),
+        mileage_tenths=F.sum(tenths(ran["total_mileage"])),
+        total_driving_duration_min=F.sum(ran["driving_duration_min"]),
+        total_energy_consumption=F.sum(ran["energy_consumption_kwh"]),
+        total_risk_event_cnt_30d=F.sum(or_else(ran["total_risk_event_cnt"], 0)),
+        avg_driving_score_30d=F.avg(F.when(ran["stat_date"].isNotNull(), or_else(ran["driving_score"], PERFECT_SCORE))),
+        soh_start=F.first(ran["avg_soh"], ignorenulls=True),
+        soh_end=F.last(ran["avg_soh"], ignorenulls=True),
+    )
+    trailing = in_order.rangeBetween(-lookback, 0)
     windows = (
-        days.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(lookback))))
-        .withColumn("stat_date", F.date_add("day", "_age"))
+        calendar.select(*VEHICLE_DAY, *(figure.over(trailing).alias(name) for name, figure in figures.items()))
         .join(report_days, "stat_date", "left_semi")
-        .groupBy(*VEHICLE_DAY)
-        .agg(
-            *named(
-                last_active_date=F.max("day"),
-                active_days=F.count("*"),
-                total_mileage_30d=exact_sum("total_mileage"),
-                total_driving_duration_min=F.sum("driving_duration_min"),
-                total_energy_consumption=F.sum("energy_consumption_kwh"),
-                total_risk_event_cnt_30d=total("total_risk_event_cnt"),
-                avg_driving_score_30d=F.avg(or_else("driving_score", PERFECT_SCORE)),
-                soh_start=F.min_by("avg_soh", measured_day),
-                soh_end=F.max_by("avg_soh", measured_day),
-            )
-        )
+        .withColumn("total_mileage_30d", F.col("mileage_tenths") / 10)
     )
     return windows.select(
         "*",

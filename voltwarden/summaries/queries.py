@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwarden.plans import refreshes
-from voltwarden.plans.views import Views
+from voltwarden.plans.views import SharedViews, Views
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import store_once
 from voltwarden.summaries.charging import with_peaks
 
 
-def _built(spark: SparkSession, data_dir: str, summary: refreshes.Summary) -> DataFrame:
-    return store_once(summary.table, summary.rows(Views(RawInputs(spark, data_dir))))
+def _built(spark: SparkSession, data_dir: str, summary: refreshes.Summary, views: type[Views] = Views) -> DataFrame:
+    return store_once(summary.table, summary.rows(views(RawInputs(spark, data_dir))))
 
 
 def vehicle_running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def vehicle_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_running_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's mileage, energy, score and battery health over the month up to every arrival day."""
-    return _built(spark, data_dir, refreshes.VEHICLE_TRAILING)
+    return _built(spark, data_dir, refreshes.VEHICLE_TRAILING, SharedViews)
 
 
 def region_running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def complaint_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_safety_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving, battery, alarm and accident figures in one row per vehicle and day."""
-    return _built(spark, data_dir, refreshes.VEHICLE_SAFETY)
+    return _built(spark, data_dir, refreshes.VEHICLE_SAFETY, SharedViews)
