@@ -257,6 +257,31 @@ class _Fleet(random.Random):
             for _ in range(self.pick(1, 1, 2)):
                 yield log_line(topic, self.damaged(json.dumps(record, ensure_ascii=False)), self.arrival(time))
 
+    def charge_events(self):
+        for _ in range(200):
+            time, kind = self.moment(), self.maybe(*["PLUG_IN"] * 5, "PULL_OUT", "PULL_OUT", "OVER_TEMP", "plug_in")
+            place = {"pile_id": self.maybe("P1", "P2", "P9", "Unknown"), "station_id": self.maybe(*STATIONS)}
+            event = {"vin": self.choice(VINS), "event_time": self.maybe(time), "event_type": kind, **place}
+            for _ in range(self.pick(1, 1, 2)):
+                yield {**logged(0, **event), "dt": self.arrival(time).date()}
+
+    def charging_lines(self):
+        for _ in range(150):
+            time, vin = self.moment(), self.choice(VINS)
+            millis = int(time.timestamp() * 1000)
+            arrived = self.arrival(time)
+            track = {
+                "common": {"vin": vin, "collect_time": millis, "receive_time": int(arrived.timestamp() * 1000)},
+                "vehicle": {"status": 1, "charge_status": self.maybe(1, 1, 2, 3)},
+                "temps": self.maybe([{"probe_list": [20, self.maybe(50, 51)]}]),
+                "charging": {"chg_temp": self.maybe(30.5, 50, 50.5)},
+            }
+            yield log_line("vehicle_track", track, arrived)
+            if self.random() < 0.3:
+                times = {"start_time": millis, "end_time": millis + 10**8}
+                session = {"vin": vin, "session_id": f"X{vin}{millis}", **times}
+                yield log_line("charging_session", session, self.arrival(time))
+
     def snapshots(self, id_column: str, ids: list[str], days: list[int], **pools: tuple):
         """Rows that mostly stay the same from day to day, and are sometimes absent."""
         for key in ids:
@@ -339,7 +364,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     region_columns = (
         "region_id", "region_name", "region_level", "parent_id", "min_lat", "max_lat", "min_lon", "max_lon"
     )
-    return {
+    tables = {
         "telemetry": list(fleet.telemetry()),
         "risk_events": list(fleet.risk_events()),
         "charge_sessions": list(fleet.charge_sessions()),
@@ -347,4 +372,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "log_lines": list(fleet.log_lines()),
         "admin_regions": [dict(zip(region_columns, region)) for region in REGIONS],
         **fleet.masters(),
+        "charge_events": list(fleet.charge_events()),
     }
+    tables["log_lines"] += fleet.charging_lines()
+    return tables

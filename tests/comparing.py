@@ -24,6 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def _plain(value: object) -> object:
     if isinstance(value, list):
         return tuple(map(_plain, value))
+    if isinstance(value, dict):
+        return tuple(map(_plain, value.values()))
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 

@@ -5,8 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import values
-from voltwarden.operators.skew import UNSALTED, Salting, find_hot_keys
+from tests.tables import day, frame, values
+from voltwarden.analyses.places import with_region
+from voltwarden.dimensions.equipment import battery_packs
+from voltwarden.facts.alarms import with_fault_details
+from voltwarden.facts.charging import with_station
+from voltwarden.operators import skew
+from voltwarden.operators.skew import UNSALTED, Salting, balanced_join, find_hot_keys, fits_broadcast
+from voltwarden.sources.inputs import RawInputs
 
 TASKS = 16
 
@@ -46,3 +52,49 @@ def test_salting_evens_out_a_lookup_without_changing_it(cluster, rows):
 
     assert largest_task(plain) > 10_000
     assert largest_task(salted) < 2 * 30_000 / TASKS
+
+
+def _largest_task(result):
+    """The hash of all columns keeps the optimiser from pruning the lookup away."""
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*result.columns)))
+    return max(row[1] for row in tasks.collect())
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_plan(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_balanced_join_equals_a_plain_one(cluster, rows, either_plan, how):
+    table = cluster.range(-1, 900).selectExpr("nullif(id, -1) % 500 AS key", "id * 2 AS found")
+    assert values(balanced_join(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
+
+
+def test_a_table_is_weighed_by_its_bytes(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    assert fits_broadcast(frame(cluster, "words array<string>", [(["short"],), (None,)]))
+    assert not fits_broadcast(frame(cluster, "words array<string>", [(["long" * 250],)]))
+
+
+LOOKUPS = {
+    "fault": lambda rows, raw: with_fault_details(rows.withColumnRenamed("key", "fault_hex_code"), raw.master("fault")),
+    "station": lambda rows, raw: with_station(
+        rows.withColumnRenamed("key", "station_id"), raw.master("station"), "city"
+    ),
+    "region": lambda rows, raw: with_region(
+        rows.selectExpr("id", "int(key) % 89 AS lat", "int(key) % 97 AS lon"), raw["admin_regions"]
+    ),
+    "supplier": lambda rows, raw: battery_packs(
+        rows.selectExpr("string(id) link_id", "key supplier_id", "etl_date dt").unionByName(raw.master("pack"), True),
+        raw.master("supplier"),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", LOOKUPS)
+def test_lookups_of_one_dominant_value_stay_even(cluster, awkward_dir, either_plan, name):
+    rows = cluster.range(30_000, numPartitions=64).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
+    found = LOOKUPS[name](rows.withColumn("etl_date", F.lit(day(2))), RawInputs(cluster, awkward_dir))
+    assert _largest_task(found) < 2 * 30_000 / TASKS

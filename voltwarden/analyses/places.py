@@ -1,4 +1,4 @@
-"""Where things happen: the region of an alarm, event counts on a grid, and dangerous zones."""
+"""Where things happen: the region of an alarm or accident, event counts on a grid, and dangerous zones."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from voltwarden.dimensions.regions import CITY, DISTRICT, PROVINCE
 from voltwarden.facts.samples import samples
-from voltwarden.functions.columns import UNKNOWN_KEY, has_items, named, or_else
+from voltwarden.functions.aggregates import count_of, total
+from voltwarden.functions.columns import UNKNOWN_KEY, fan_out, has_items, named, or_else, or_unknown
 from voltwarden.functions.geo import grid_cell, is_on_map
 from voltwarden.functions.units import degrees
 from voltwarden.operators.combine import stack
 from voltwarden.operators.components import connected_components
+from voltwarden.operators.skew import balanced_join
 from voltwarden.session import materialize
 
+LEVELS = {"district": DISTRICT, "city": CITY, "province": PROVINCE}
 CELLS_PER_DEGREE = 100
 DENSE_CELL_EVENTS = 3
 CELL = ["cell_y", "cell_x"]
@@ -25,29 +28,33 @@ def _tile(coordinate: str) -> Column:
 
 
 def _with_ancestry(regions: DataFrame) -> DataFrame:
-    """Add the names of the first ``city`` and ``province`` among a region, its parent and its grandparent."""
+    """Add the first ``district``, ``city`` and ``province`` among a region, its parent and its grandparent."""
     line = ("self", "parent", "grandparent")
     family = regions.alias("self")
     for child, ancestor in zip(line, line[1:]):
         is_parent = F.col(f"{child}.parent_id") == F.col(f"{ancestor}.region_id")
         family = family.join(regions.alias(ancestor), is_parent, "left")
 
+    def named_region(name: str) -> Column:
+        return F.struct(f"{name}.region_id", f"{name}.region_name")
+
     def first_of(level: int) -> Column:
-        found = (F.when(F.col(f"{name}.region_level") == level, F.struct(f"{name}.region_name")) for name in line)
-        return F.coalesce(*found)["region_name"]
+        return F.coalesce(*(F.when(F.col(f"{name}.region_level") == level, named_region(name)) for name in line))
 
-    return family.select("self.*", *named(city=first_of(CITY), province=first_of(PROVINCE)))
+    levels = {name: first_of(level) for name, level in LEVELS.items()}
+    return family.select("self.*", *named(region=named_region("self"), **levels))
 
 
 def with_region(points: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add the deepest region whose box holds each point's ``lat`` and ``lon``, with its city and province.
+    """Add the deepest ``region`` whose box holds each point, and its ``district``, ``city`` and ``province``.
 
-    Boxes are listed per tile of one degree, best first, so a point is tested only against those that reach its tile.
+    Each is a struct of id and name, or null. Boxes are listed per tile of one degree, best first, so a point's ``lat``
+    and ``lon`` are tested only against those that reach its tile.
     """
     boxes = _with_ancestry(regions).where(
-        F.col("region_level").isin(PROVINCE, CITY, DISTRICT) & F.expr("min_lat < max_lat AND min_lon < max_lon")
+        F.col("region_level").isin(*LEVELS.values()) & F.expr("min_lat < max_lat AND min_lon < max_lon")
     )
-    described = ("region_id", "region_name", "city", "province", "min_lat", "max_lat", "min_lon", "max_lon")
+    described = ("region", *LEVELS, "min_lat", "max_lat", "min_lon", "max_lon")
     deepest_first = F.struct((-F.col("region_level")).alias("order"), *described)
     tiles = (
         boxes.withColumn("_y", F.explode(F.sequence(_tile("min_lat"), _tile("max_lat"))))
@@ -61,21 +68,46 @@ def with_region(points: DataFrame, regions: DataFrame) -> DataFrame:
         return (box["min_lat"] <= lat) & (lat < box["max_lat"]) & (box["min_lon"] <= lon) & (lon < box["max_lon"])
 
     return (
-        points.withColumns({"_y": _tile("lat"), "_x": _tile("lon")})
-        .join(tiles, ["_y", "_x"], "left")
+        balanced_join(points.withColumns({"_y": _tile("lat"), "_x": _tile("lon")}), tiles, ["_y", "_x"])
         .withColumn("_box", F.get(F.filter("_boxes", holds_point), 0))
-        .select(
-            *points.columns,
-            or_else("_box.region_id", UNKNOWN_KEY).alias("region_id"),
-            "_box.region_name", "_box.city", "_box.province",
-        )
+        .select(*points.columns, *(f"_box.{name}" for name in ("region", *LEVELS)))
     )
 
 
+def _id_and_name(region: str) -> list[Column]:
+    return named(region_id=or_else(f"{region}.region_id", UNKNOWN_KEY), region_name=f"{region}.region_name")
+
+
 def alarm_regions(telemetry: DataFrame, regions: DataFrame) -> DataFrame:
     """Place every sample that carries a fault code."""
     located = samples(telemetry, lat=degrees("lat"), lon=degrees("lon"), alarming=has_items("fault_codes"))
-    return with_region(located.where("alarming").select("vin", "collect_time", "lat", "lon"), regions)
+    points = located.where("alarming").select("vin", "collect_time", "lat", "lon")
+    return with_region(points, regions).select(
+        *points.columns, *_id_and_name("region"), *named(city="city.region_name", province="province.region_name")
+    )
+
+
+def accidents_by_region(accidents: DataFrame, regions: DataFrame) -> DataFrame:
+    """Monthly accidents by the district, city and province where they happened, whatever the vehicle's home.
+
+    An accident without coordinates, or outside every region of a grain, counts under the id -1 of that grain.
+    """
+    month = or_unknown(F.substring(F.col("accident_date").cast("string"), 1, len("yyyy-MM")))
+    return (
+        with_region(accidents, regions)
+        .select("*", fan_out("grain", "place", **{name.upper(): name for name in LEVELS}))
+        .groupBy("grain", *_id_and_name("place"), month.alias("accident_month"))
+        .agg(
+            *named(
+                accident_cnt=F.count("*"),
+                vehicle_cnt=F.count_distinct("vin"),
+                minor_cnt=count_of("accident_level", "MINOR"),
+                major_cnt=count_of("accident_level", "MAJOR"),
+                fire_cnt=count_of("is_fire", 1),
+                casualty_cnt=total("casualties"),
+            )
+        )
+    )
 
 
 def _on_grid(events: DataFrame) -> DataFrame:

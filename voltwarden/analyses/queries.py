@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltwarden.analyses import batteries, faults, motors, people, places, spikes, stations, terminals, trips
+from voltwarden.analyses import batteries, faults, motors, people, piles, places, spikes, stations, terminals, trips
 from voltwarden.dimensions.equipment import charging_piles
 from voltwarden.facts.cases import current_repairs
 from voltwarden.plans.views import Views
-from voltwarden.sources import logs
+from voltwarden.sources import conversion, logs
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.summaries.driving import accident_daily
 
@@ -81,6 +81,25 @@ def charging_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.stop_reasons(Views(raw).sessions, charging_piles(raw.master("pile"), raw.master("station")))
 
 
+def pile_incidents_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overheating, over-current, contact and abnormal-stop events of each pile and month, against its use."""
+    raw = RawInputs(spark, data_dir)
+    return piles.incidents_by_month(raw["charge_events"], charging_piles(raw.master("pile"), raw.master("station")))
+
+
+def connector_temperature_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charging connector's temperature beside the battery's, per vehicle, pile and day, with limit breaches."""
+    raw = RawInputs(spark, data_dir)
+    readings = piles.connector_readings(raw["log_lines"])
+    return piles.connector_days(conversion.with_charger(readings, raw["charge_events"]))
+
+
+def accidents_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly accidents, their severity and casualties by the district, city and province where they happened."""
+    raw = RawInputs(spark, data_dir)
+    return places.accidents_by_region(Views(raw).accidents, raw["admin_regions"])
+
+
 def alarm_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district, city and province in which each alarming report was sent."""
     raw = RawInputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """Turn the nested JSON logs into the flat, encoded input tables, for sites that receive only the logs.
 
-Columns that a log does not carry, such as the gear or the charger, are null.
+Columns that a log does not carry, such as the gear, are null. A sample's charger comes from the piles' own events.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltwarden.functions import units
-from voltwarden.functions.columns import ColumnOrName, as_column, label, named
+from voltwarden.functions.columns import ColumnOrName, as_column, label, named, present
 from voltwarden.functions.times import from_epoch_millis
+from voltwarden.operators.combine import stack
+from voltwarden.operators.sequences import carry_forward
+from voltwarden.session import stash
 from voltwarden.sources import logs
-from voltwarden.sources.inputs import SCHEMAS, SESSION_STATUSES
+from voltwarden.sources.inputs import PLUG_IN, PULL_OUT, SCHEMAS, SESSION_STATUSES
 from voltwarden.sources.landing import with_arrival_folder
 
 # The names of a settlement's stop reasons. Running out of credit has none.
 STOP_REASONS = {1: "FULL", 2: "USER", 3: "FAULT"}
 
 # The telemetry columns that the log has no field for.
-UNLOGGED_TELEMETRY = (
-    "gear_position", "accelerator_pedal", "brake_pedal_status",
-    "bms_charge_status", "charger_id", "station_id",
-)
+UNLOGGED_TELEMETRY = ("gear_position", "accelerator_pedal", "brake_pedal_status", "bms_charge_status")
 
 
 def _shaped_as(table: str, rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
@@ -73,7 +73,7 @@ def as_telemetry(lines: DataFrame) -> DataFrame:
         msg_id=F.coalesce("common.msg_id", F.md5("line")),
         vin="common.vin",
         collect_time=from_epoch_millis("common.collect_time"),
-        receive_time=F.coalesce(from_epoch_millis("common.receive_time"), "arrival_time"),
+        receive_time=logs.receive_time(),
         vehicle_status="vehicle.status",
         charge_status="vehicle.charge_status",
         run_mode="vehicle.run_mode",
@@ -106,6 +106,27 @@ def as_telemetry(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_charger(reports: DataFrame, charge_events: DataFrame) -> DataFrame:
+    """Set the ``charger_id`` and ``station_id`` of vehicle reports, which name no pile themselves.
+
+    The vehicle's last plug-in or pull-out up to the collection time decides. At one instant a pull-out wins, and then
+    the later log position. After a pull-out, and before any event, both are null.
+    """
+    kind = F.col("event_type")
+    connection = F.struct((kind == PULL_OUT).alias("is_over"), "log_id", "pile_id", "station_id")
+    switches = charge_events.where(kind.isin(PLUG_IN, PULL_OUT) & present("vin", "event_time"))
+    switches = switches.select("vin", *named(collect_time="event_time", _connection=connection, _is_switch=F.lit(True)))
+
+    reports, is_placed = stash(reports), present("vin", "collect_time")
+    timeline = carry_forward(stack(reports.where(is_placed), switches), ["vin"], "collect_time", "_connection")
+    current = F.when(~F.col("_connection.is_over"), F.col("_connection"))
+    return (
+        stack(timeline.where("_is_switch IS NULL"), reports.where(~is_placed))
+        .withColumns({"charger_id": current["pile_id"], "station_id": current["station_id"]})
+        .drop("_connection", "_is_switch")
+    )
+
+
 def as_risk_events(lines: DataFrame) -> DataFrame:
     """Logged risk events as ``risk_events`` rows."""
     position = {name: units.degrees.encode(name) for name in ("lat", "lon")}
@@ -132,8 +153,9 @@ def as_charge_sessions(lines: DataFrame) -> DataFrame:
 CONVERSIONS = {"telemetry": as_telemetry, "risk_events": as_risk_events, "charge_sessions": as_charge_sessions}
 
 
-def convert_logs(lines: DataFrame, input_folder: str) -> None:
+def convert_logs(lines: DataFrame, charge_events: DataFrame, input_folder: str) -> None:
     """Replace the arrival days of ``lines``, which must be whole days, in the three flat input tables."""
     for table, convert in CONVERSIONS.items():
-        writer = convert(lines).hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")
+        rows = with_charger(convert(lines), charge_events) if table == "telemetry" else convert(lines)
+        writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{input_folder}/{table}.parquet", mode="overwrite", partitionBy="dt")

@@ -23,10 +23,10 @@ def flatten_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_logged_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON logs converted to the warehouse's flat inputs, showing the telemetry without its motor list."""
-    converted = RawInputs(spark, scratch_folder(spark))
-    conversion.convert_logs(RawInputs(spark, data_dir)["log_lines"], converted.folder)
-    return converted["telemetry"].drop("motors", *conversion.UNLOGGED_TELEMETRY)
+    """Logged vehicle reports in the warehouse's flat encoding, each with the pile that it was plugged into."""
+    raw, converted = RawInputs(spark, data_dir), RawInputs(spark, scratch_folder(spark))
+    conversion.convert_logs(raw["log_lines"], raw["charge_events"], converted.folder)
+    return converted["telemetry"].drop(*conversion.UNLOGGED_TELEMETRY)
 
 
 def scan_system_events(spark: SparkSession, data_dir: str) -> DataFrame:
