@@ -12,19 +12,22 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.tables import day, values
 from voltwarden.cross_checks import expected_sql
 from voltwarden.days import DayRange, yesterday
+from voltwarden.facts import samples
 from voltwarden.facts.charging import SESSIONS
 from voltwarden.facts.driving import RUNNING
+from voltwarden.operators.versions import latest
 from voltwarden.plans import nightly
-from voltwarden.plans.fact_loads import FACT_LOADS, load_sessions
+from voltwarden.plans.fact_loads import FACT_LOADS, LINKED_FACT_LOADS, load_sessions
 from voltwarden.plans.journal import Journal
 from voltwarden.plans.refreshes import SUMMARIES, report_rows
 from voltwarden.plans.views import Views
 from voltwarden.reports.daily_report import DAILY_REPORT
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import Warehouse
-from voltwarden.summaries.driving import RUNNING_DAILY
+from voltwarden.summaries.driving import RUNNING_DAILY, SAFETY_DAILY
 
-TABLES = [spec for _, steps in nightly.STAGES for spec in steps if spec is not DAILY_REPORT]
+TABLES = [SAFETY_DAILY, *(spec for _, steps in nightly.STAGES for spec in steps if spec is not DAILY_REPORT)]
+FACTS = [*FACT_LOADS, *LINKED_FACT_LOADS]
 
 
 def _restarted(warehouse: Warehouse) -> Warehouse:
@@ -36,10 +39,12 @@ def _restarted(warehouse: Warehouse) -> Warehouse:
 def history(spark, awkward_dir):
     """Live through the awkward fleet's nights, and keep the evidence that the tests below look at."""
     raw, days = RawInputs(spark, awkward_dir), [day(number) for number in ARRIVAL_DAYS]
-    warehouse = nightly.create_tables(Warehouse.scratch(spark))
-    seen = {}
+    warehouse = nightly.create_tables(Warehouse.scratch(spark, SAFETY_DAILY))
+    seen = {"de-duplications": []}
     nightly.run_nightly(warehouse, raw, DayRange(days[0], days[1]))
-    nightly.run_nightly(warehouse, raw, days[2])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(samples, "latest", lambda *arguments: seen["de-duplications"].append(1) or latest(*arguments))
+        nightly.run_nightly(warehouse, raw, days[2])
 
     def fail_after_writing(load):
         load_sessions(load)
@@ -62,6 +67,7 @@ def history(spark, awkward_dir):
     seen["fact after resuming"] = warehouse[RUNNING].read().inputFiles()
 
     seen["before rerun"] = {spec: warehouse[spec].read().drop("motors").toArrow() for spec in TABLES}
+    seen["files before rerun"] = {spec: set(warehouse[spec].read().inputFiles()) for spec in FACTS}
     seen["report before rerun"] = warehouse[DAILY_REPORT].read().toArrow()
     nightly.run_nightly(warehouse, raw, days[3])
     return warehouse, seen
@@ -98,6 +104,17 @@ def test_recomputing_a_day_opens_no_earlier_partition(history, spark, awkward_di
         assert_same_rows(copy[summary.table].read([day(2)]), warehouse[summary.table].read([day(2)]))
 
 
+@pytest.mark.parametrize("spec", FACTS, ids=lambda spec: spec.name)
+def test_replayed_nights_change_no_file_of_a_fact(history, spec):
+    warehouse, seen = history
+    assert set(warehouse[spec].read().inputFiles()) == seen["files before rerun"][spec]
+
+
+def test_a_night_reduces_its_telemetry_once_for_all_facts(history):
+    _, seen = history
+    assert len(seen["de-duplications"]) == 1
+
+
 def test_nothing_runs_after_a_failure(history):
     _, seen = history
     assert sorted(seen["summary after failure"]) == sorted(seen["summary before failure"])

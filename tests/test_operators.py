@@ -53,7 +53,7 @@ def test_only_greater_versions_change_anything(spark, monkeypatch, broadcast_lim
     stored = [(None, 2, "old"), ("same", 2, "old"), ("same", 2, "old"), ("older", 2, "old"), ("gone", 2, "old")]
     changes = [(None, 3, "new", False), ("same", 2, "new", False), ("older", 1, None, True), ("gone", 3, None, True)]
     columns = "key string, version int, value string"
-    kept, fresh = reconcile(
+    kept, _, fresh = reconcile(
         frame(spark, columns, [*stored, ("untouched", 1, "old")]),
         frame(spark, f"{columns}, is_removed boolean", [*changes, ("unseen", 1, "new", False)]),
         ["key"],

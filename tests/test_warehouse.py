@@ -120,3 +120,69 @@ def test_a_merge_cut_short_before_clearing_a_day_is_finished_by_the_next(spark,
         merge_into(table, changes, keys_move=True)
     merge_into(table, changes, keys_move=True)
     assert values(table.published()) == [("a", day(2), 2)]
+
+
+def _files(table, *days):
+    return set(table.read(days or None).inputFiles())
+
+
+@pytest.mark.parametrize("spec", [DAILY, BUCKETED], ids=["plain", "bucketed"])
+def test_a_merge_writes_only_what_changes(spark, spec):
+    def merge(*rows):
+        announced = set()
+        merge_into(table, frame(spark, f"{COLUMNS}, is_removed boolean", rows), announce=announced.update)
+        return announced
+
+    table, first = _new_table(spark, spec), [("a", day(1), 1, False), ("b", day(2), 1, False)]
+    merge(*first)
+    files, of_second_day = _files(table), _files(table, day(2))
+
+    assert merge(*first, ("never stored", day(1), 1, True)) == set()
+    assert _files(table) == files
+
+    assert merge(("late", day(1), 1, False)) == {day(1)}
+    assert len(_files(table) - files) == 1 and files < _files(table)
+
+    assert merge(("a", day(1), 2, True), ("b", day(2), 0, False), ("c", day(3), 1, False)) == {day(1), day(3)}
+    assert _files(table) & files == of_second_day
+    assert values(table.published()) == [("b", day(2), 1), ("c", day(3), 1), ("late", day(1), 1)]
+
+
+def test_a_revisited_day_is_rewritten_only_if_a_lookup_has_changed(spark):
+    def merge(label):
+        changes = frame(spark, COLUMNS, [("a", day(1), 1), ("b", day(2), 1)])
+        merge_into(table, changes, enrich=lambda rows: rows.withColumn("label", label), revisit=[day(1), day(2)])
+
+    table = _new_table(spark, replace(DAILY, columns=f"{COLUMNS}, label string"))
+    merge(F.lit("old"))
+    files = _files(table)
+    merge(F.when(F.col("id") == "a", "old"))
+    assert values(table.read(), "id", "label") == [("a", "old"), ("b", None)]
+    assert _files(table) & files == _files(table, day(1))
+
+
+def test_a_version_that_was_added_in_part_is_completed(spark):
+    table = _new_table(spark, DAILY)
+    merge_into(table, frame(spark, COLUMNS, [("a", day(1), 1)]))
+    merge_into(table, frame(spark, COLUMNS, [("a", day(1), 1)] * 3))
+    assert table.read().count() == 3
+
+
+def test_the_finished_tasks_of_an_append_that_died_are_not_published(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), "died_appending").create(DAILY)[DAILY]
+    merge_into(table, frame(spark, COLUMNS, [("a", day(1), 1)]))
+    late = frame(spark, COLUMNS, [("b", day(1), 1)])
+    late.write.orc(f"{tmp_path}/things/_temporary/0/task_1_0001_m_000000", partitionBy="day")
+    merge_into(table, late)
+    assert values(table.read(), "id") == ["a", "b"]
+
+
+def test_a_day_of_many_small_writes_is_compacted(spark, monkeypatch):
+    monkeypatch.setattr("voltwarden.sources.warehouse.MAX_WRITES_PER_PARTITION", 3)
+    table, file_counts = _new_table(spark, DAILY), []
+    for name in "abcde":
+        rows = frame(spark, COLUMNS, [(name, None, 1)])
+        table.add(rows, table.partitions_of(rows))
+        file_counts.append(len(_files(table)))
+    assert file_counts == [1, 2, 3, 1, 2]
+    assert values(table.read(), "id") == list("abcde")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,31 +33,40 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
 
-def reconcile(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Return the ``stored`` rows that stay and those ``changes``, one version per key, that join them.
+class Reconciled(NamedTuple):
+    """The stored rows that stay, those that go, and the changes that join."""
+
+    kept: DataFrame
+    superseded: DataFrame
+    fresh: DataFrame
+
+
+def reconcile(stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]) -> Reconciled:
+    """Decide between ``stored`` rows and ``changes``, which hold one version per key.
 
     The greater version wins and the stored one wins a tie, so neither a replay nor a straggler alters anything.
-    A version may span several rows; they stay or go together. If an interrupted merge has left two stored versions
-    of a changed key, the lesser one goes.
+    A version may span several rows; they stay or go together. What an interrupted merge has left is put right: the
+    lesser of two stored versions goes, and a version that lacks some of its rows is replaced.
 
     Only keys and versions are shuffled to find the keys on both sides. Those are normally few, and the wide rows
     are then filtered where they lie.
     """
     own_version = F.struct(*version)
     keys = [F.col(name).alias(f"_{name}") for name in key]
+    is_partial = (F.max("_old") == F.max("_new")) & (F.count("_old") < F.count("_new"))
     clashes = materialize(
         stack(stored.select(*keys, own_version.alias("_old")), changes.select(*keys, own_version.alias("_new")))
         .groupBy(*(f"_{name}" for name in key))
-        .agg(*named(_oldest=F.min("_old"), _old=F.max("_old"), _new=F.max("_new")))
+        .agg(*named(_oldest=F.min("_old"), _old=F.max("_old"), _new=F.max("_new"), _partial=is_partial))
         .where(present("_old", "_new"))
     )
     strategy = "broadcast" if clashes.count() <= MAX_BROADCAST_KEYS else "merge"
     same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-    winner = F.greatest("_old", "_new")
-    outdated, futile = clashes.where(F.col("_oldest") < winner), clashes.where("_new <= _old")
-    return (
-        stored.join(outdated.hint(strategy), [*same_key, own_version < winner], "left_anti"),
-        live(changes).join(futile.hint(strategy), same_key, "left_anti"),
+    change_wins = (F.col("_new") > F.col("_old")) | F.col("_partial")
+    outdated = clashes.where(change_wins | (F.col("_oldest") < F.col("_old"))).hint(strategy)
+    goes = [*same_key, change_wins | (own_version < F.col("_old"))]
+    return Reconciled(
+        kept=stored.join(outdated, goes, "left_anti"),
+        superseded=stored.join(outdated, goes, "left_semi"),
+        fresh=live(changes).join(clashes.where(~change_wins).hint(strategy), same_key, "left_anti"),
     )

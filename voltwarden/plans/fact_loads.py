@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from voltwarden.days import Days, distinct_days
 from voltwarden.dimensions.vehicles import VEHICLES, with_vehicle
 from voltwarden.facts import alarms, battery, cases, charging, driving
-from voltwarden.functions.columns import named, present
+from voltwarden.facts.samples import distinct_reports
+from voltwarden.functions.columns import named
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.operators.skew import Salting, find_hot_keys
 from voltwarden.operators.versions import REMOVED, latest
 from voltwarden.plans.load import Load
 from voltwarden.plans.merging import merge_into
-from voltwarden.session import materialize
+from voltwarden.session import materialize, stash
+from voltwarden.sources.conversion import with_charger
 from voltwarden.sources.warehouse import Table, TableSpec
 
 DaySpan = tuple[Column, Column]
@@ -26,8 +28,8 @@ DaySpan = tuple[Column, Column]
 
 def load_running(load: Load) -> None:
     """Merge newly arrived samples into the running fact."""
-    spec, telemetry = driving.RUNNING, load.arrivals["telemetry"]
-    _merge_fact(load, spec, driving.running_samples(telemetry), _salting(spec, telemetry))
+    spec = driving.RUNNING
+    _merge_fact(load, spec, driving.running_samples(load.once(_telemetry)), _sample_salting(load, spec))
 
 
 def load_behavior(load: Load) -> None:
@@ -38,23 +40,21 @@ def load_behavior(load: Load) -> None:
 
 def load_cells(load: Load) -> None:
     """Merge newly arrived cell readings."""
-    spec, telemetry = battery.CELLS, load.arrivals["telemetry"]
-    salting = _salting(spec, telemetry)
-    readings = battery.with_pack(battery.cell_samples(telemetry), load.arrivals.master("pack"), salting)
+    spec, salting = battery.CELLS, _sample_salting(load, battery.CELLS)
+    readings = battery.with_pack(battery.cell_samples(load.once(_telemetry)), load.arrivals.master("pack"), salting)
     _merge_fact(load, spec, readings, salting)
 
 
 def load_extremes(load: Load) -> None:
     """Merge newly arrived battery extremes."""
-    spec, telemetry = battery.EXTREMES, load.arrivals["telemetry"]
-    _merge_fact(load, spec, battery.extreme_samples(telemetry), _salting(spec, telemetry))
+    spec = battery.EXTREMES
+    _merge_fact(load, spec, battery.extreme_samples(load.once(_telemetry)), _sample_salting(load, spec))
 
 
 def load_alarms(load: Load) -> None:
     """Merge newly arrived alarms. A report that is sent again replaces all alarms of its earlier copy."""
-    spec, telemetry = alarms.ALARMS, load.arrivals["telemetry"]
-    raised = alarms.with_fault_details(alarms.alarm_rows(telemetry), load.arrivals.master("fault"))
-    _merge_fact(load, spec, raised, _salting(spec, telemetry.select("vin", F.explode("fault_codes"))))
+    raised = alarms.with_fault_details(alarms.alarm_rows(load.once(_telemetry)), load.arrivals.master("fault"))
+    _merge_fact(load, alarms.ALARMS, raised, _sample_salting(load, alarms.ALARMS))
 
 
 def load_sessions(load: Load) -> None:
@@ -72,23 +72,45 @@ def load_sessions(load: Load) -> None:
 
 def load_monitor(load: Load) -> None:
     """Merge new charging samples, and link stored ones again where their sessions changed. Runs after the sessions."""
-    spec, telemetry = charging.MONITOR, load.arrivals["telemetry"]
-    plugged_in = telemetry.where(present("charger_id"))
-    samples = charging.with_station(
-        charging.charging_samples(telemetry),
-        load.arrivals.master("station"),
-        "station_name",
-        salting=_salting(spec, plugged_in, "station_id"),
-    )
+    if not load.raw.telemetry_names_charger:
+        _load_logged_monitor(load)
+        return
+    samples = charging.charging_samples(load.once(_telemetry))
     _merge_fact(
         load,
-        spec,
-        samples,
-        _salting(spec, plugged_in),
+        charging.MONITOR,
+        charging.with_station(samples, load.arrivals.master("station"), "station_name"),
+        _sample_salting(load, charging.MONITOR),
         link=lambda rows: charging.with_session(materialize(rows), load.warehouse[charging.SESSIONS].read()),
         relink_days=_days_to_relink(load),
-        also_counts_on=(F.col("plug_in_date"), F.col("plug_in_date")),
+        also_counts_on=_plug_in_day(),
+    )
+
+
+def _load_logged_monitor(load: Load) -> None:
+    """The monitor for telemetry whose charger only the piles' events tell, and these may come days later.
+
+    Every charging sample is therefore kept in a table of its own, and the days that new samples, pile events, sessions
+    or vehicle versions reach are derived from there again.
+    """
+    monitor, logged = load.warehouse[charging.MONITOR], load.warehouse[charging.LOGGED_CHARGING]
+    _merge_noting(load, logged, charging.charging_samples(load.once(_telemetry), needs_charger=False))
+
+    since = load.arrivals["charge_events"].groupBy("vin").agg(F.min(utc_day("event_time")).alias("since"))
+    earliest = since.agg(F.min("since")).first()[0] or date.max
+    charged = logged.read(day for day in logged.days() if day >= earliest).select("vin", "collect_date").distinct()
+    days = distinct_days(charged.join(since, "vin").where("collect_date >= since"), "collect_date").union(
+        load.journal.touched(logged.spec.name, monitor.spec.name), _days_to_relink(load), _unsettled_days(load, monitor)
     )
+    if not days:
+        return
+    rows = with_charger(logged.read(days), load.known["charge_events"]).where("charger_id IS NOT NULL")
+    rows = materialize(charging.with_station(rows, load.known.master("station"), "station_name"))
+    rows = charging.with_session(rows, load.warehouse[charging.SESSIONS].read())
+    _note(load, monitor, days, _plug_in_day())
+    salting = _sample_salting(load, monitor.spec)
+    monitor.replace_days(with_vehicle(rows, load.warehouse[VEHICLES].read(), "collect_date", salting), days)
+    _note(load, monitor, days, _plug_in_day())
 
 
 def load_workorders(load: Load) -> None:
@@ -126,9 +148,26 @@ FACT_LOADS = {
 LINKED_FACT_LOADS = {charging.MONITOR: load_monitor}
 
 
+def _telemetry(load: Load) -> DataFrame:
+    arrivals = load.arrivals["telemetry"]
+    return stash(distinct_reports(arrivals)) if load.shares_samples else arrivals
+
+
+def _busiest_vehicles(load: Load) -> tuple:
+    return find_hot_keys(load.once(_telemetry), "vin")
+
+
+def _sample_salting(load: Load, spec: TableSpec) -> Salting:
+    return Salting(load.once(_busiest_vehicles), spread_by=spec.key)
+
+
+def _plug_in_day() -> DaySpan:
+    return F.col("plug_in_date"), F.col("plug_in_date")
+
+
 def _salting(spec: TableSpec, arrivals: DataFrame, key: str = "vin") -> Salting:
     """Spread the records of whichever vehicles, or other keys, dominate these arrivals."""
-    return Salting(find_hot_keys(arrivals, key), spread_by=spec.key)
+    return Salting.of(arrivals, key, *spec.key)
 
 
 def _merge_cases(load: Load, spec: TableSpec, changes: DataFrame) -> None:
@@ -148,33 +187,50 @@ def _merge_fact(
     relink_days: Iterable[date] = (),
     also_counts_on: DaySpan | None = None,
 ) -> None:
-    """Merge ``changes`` with their vehicle versions, and note in the journal which days' summaries are now stale.
-
-    Those are the rewritten days and, for rows old and new, the span of days given by ``also_counts_on``.
-    """
+    """Merge ``changes`` with their vehicle versions, and with whatever ``link`` adds."""
     table = load.warehouse[spec]
-
-    def note(days: Days) -> None:
-        load.journal.note(spec.name, days | _days_spanned(table, days, also_counts_on) if also_counts_on else days)
-
-    # A clock that ran ahead has filed rows under days whose vehicle versions only this load settles.
-    unsettled_since = min({load.days.first, *load.journal.touched(VEHICLES.name)})
-    rewritten = merge_into(
+    _merge_noting(
+        load,
         table,
-        changes.withColumn("load_time", F.lit(load.started_at)),
+        changes,
+        also_counts_on,
         keys_move=keys_move,
         enrich=lambda rows: with_vehicle(link(rows), load.warehouse[VEHICLES].read(), spec.day, salting),
-        revisit={*relink_days, *(day for day in table.days() if day and day >= unsettled_since)},
-        announce=note,
+        revisit=_unsettled_days(load, table).union(relink_days),
     )
-    note(rewritten)
+
+
+def _merge_noting(load: Load, table: Table, changes: DataFrame, span: DaySpan | None = None, **options) -> None:
+    """Merge ``changes``, and note in the journal which days' summaries are stale, for rows both old and new."""
+    name = table.spec.name
+    if not table.days():
+        load.journal.note_empty(name)
+    stamped = changes.withColumn("load_time", F.lit(load.started_at))
+    merge_into(table, stamped, announce=lambda days: _note(load, table, days, span), **options)
+    _note(load, table, table.days() if load.journal.was_empty(name) else load.journal.touched(name), span)
+
+
+def _unsettled_days(load: Load, table: Table) -> Days:
+    """A clock that ran ahead has filed rows under days whose vehicle versions only this load settles."""
+    since = min({load.days.first, *load.journal.touched(VEHICLES.name)})
+    return {day for day in table.days() if day and day >= since}
+
+
+def _note(load: Load, table: Table, days: Days, span: DaySpan | None) -> None:
+    load.journal.note(table.spec.name, days | _days_spanned(table, days, span) if span and days else days)
 
 
 def _days_spanned(table: Table, days: Days, span: DaySpan) -> Days:
     """Both ends of the spans of the rows stored under ``days``, and the table's own days between them."""
-    spans = table.read(days).select(*named(first=span[0], last=span[1])).dropna().distinct().collect()
-    between = {day for day in table.days() - {None} if any(first < day < last for first, last in spans)}
-    return between.union(*spans)
+    spans = table.read(days).select(*named(first=span[0], last=span[1])).dropna()
+    ends = spans.select(F.explode(F.array("first", "last")).alias("day"), "last")
+    furthest = dict(ends.groupBy("day").agg(F.max("last")).collect())
+    spanned, reach = set(furthest), date.min
+    for day in sorted(table.days() - {None} | spanned):
+        reach = max(reach, furthest.get(day, reach))
+        if day < reach:
+            spanned.add(day)
+    return spanned
 
 
 def _days_to_relink(load: Load) -> Days:

@@ -52,6 +52,14 @@ class Journal:
         noted = [entry["days"] for entry in self._entries if entry.get("table") in tables]
         return {date.fromisoformat(day) for days in noted for day in days}
 
+    def note_empty(self, table: str) -> None:
+        """Record that ``table`` is about to be filled from nothing, on days that are not known yet."""
+        self._add({"empty": table})
+
+    def was_empty(self, table: str) -> bool:
+        """Whether all of ``table`` was written in this run."""
+        return {"empty": table} in self._entries
+
     def finish(self, table: str, days: DayRange) -> None:
         """Record that ``table`` is up to date with the arrivals of ``days``."""
         self._add({"finished": table, "with": str(days)})

@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import RLock
+from typing import TypeVar
 
 from voltwarden.days import DayRange
 from voltwarden.plans.journal import Journal
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import Warehouse
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Load:
-    """One pass that brings the arrivals of ``days`` into a warehouse."""
+    """One pass that brings the arrivals of ``days`` into a warehouse.
+
+    ``shares_samples`` is for loads of several telemetry facts, which then de-duplicate the telemetry once for all.
+    """
 
     warehouse: Warehouse
     raw: RawInputs
     days: DayRange
     journal: Journal
     started_at: datetime
+    shares_samples: bool = False
+    _shared: dict = field(default_factory=dict, repr=False)
+    _lock: RLock = field(default_factory=RLock, repr=False)
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, raw: RawInputs, days: DayRange) -> Load:
+    def begin(cls, warehouse: Warehouse, raw: RawInputs, days: DayRange, shares_samples: bool = False) -> Load:
         """Open the journal, which may widen ``days`` to take in unfinished or later work."""
         journal = Journal(warehouse)
-        return cls(warehouse, raw, journal.begin(days), journal, datetime.now(UTC))
+        return cls(warehouse, raw, journal.begin(days), journal, datetime.now(UTC), shares_samples)
+
+    def once(self, compute: Callable[[Load], Result]) -> Result:
+        """What ``compute`` gives for this load. Of steps that run side by side, the first to ask does the work."""
+        with self._lock:
+            if compute not in self._shared:
+                self._shared[compute] = compute(self)
+            return self._shared[compute]
 
     @property
     def arrivals(self) -> RawInputs:

@@ -1,4 +1,4 @@
-"""Merge changes into a table that is partitioned by day, rewriting only the days concerned."""
+"""Merge changes into a table that is partitioned by day, writing no more than what changes."""
 
 from __future__ import annotations
 
@@ -15,25 +15,30 @@ from voltwarden.operators.versions import REMOVED, live, reconcile
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
 
+Enrichment = Callable[[DataFrame], DataFrame]
+
 
 def merge_into(
     table: Table,
     changes: DataFrame,
     *,
     keys_move: bool = False,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    former_days: Iterable[date | None] = (),
+    enrich: Enrichment = lambda rows: rows,
     revisit: Iterable[date] = (),
     announce: Callable[[Days], None] = lambda days: None,
 ) -> Days:
-    """Apply ``changes``, one version per key, by the table's key and version columns. Return the days rewritten.
+    """Apply ``changes``, one version per key, by the table's key and version columns. Return the days they concern.
 
-    There is no look-back limit: a change of any age joins the other rows of its day. Repeating a merge, or
-    finishing one that was cut short, gives the same table.
+    New records are added beside the files of their day. A day is rewritten only if one of its stored rows is
+    superseded, so repeating a merge writes nothing, and finishing one that was cut short gives the same table. There
+    is no look-back limit: a change of any age joins the other rows of its day.
 
-    - ``keys_move``: a record's day can change, so the day that holds its old version is looked up as well.
+    - ``keys_move``: a record's day can change, so the keys of all days are searched for its old version. A caller who
+      knows where old versions may lie names those ``former_days`` instead.
     - ``enrich`` adds the columns that ``changes`` lacks.
-    - ``revisit`` names days whose stored rows are enriched again, because what they looked up has changed.
-    - ``announce`` is told the days before any stored row is overwritten.
+    - ``revisit`` names days whose stored rows are enriched again, because what they looked up may have changed.
+    - ``announce`` is told which days will change before they do, unless the table is still empty.
     """
     table.repair()
     spec, stored_days = table.spec, table.days()
@@ -42,19 +47,42 @@ def merge_into(
         return table.days()
 
     merged_columns = [name for name in table.schema.names if name in changes.columns]
+    changes = changes.select(*(name for name in changes.columns if name in (*merged_columns, REMOVED)))
     if REMOVED in changes.columns and not keys_move:
-        # A removal matters only on a day that has something to remove.
-        changes = changes.where(~F.col(REMOVED) | on_days(spec.day, stored_days))
-    changes = materialize(changes.select(*(name for name in changes.columns if name in (*merged_columns, REMOVED))))
+        changes = _without_idle_removals(table, changes)
+    changes = materialize(changes)
     concerned = stack(live(changes), table.read().join(changes, list(spec.key), "left_semi")) if keys_move else changes
-    revisit = set(revisit) & stored_days
-    days = distinct_days(concerned, spec.day) | revisit
+    stale = _stale_days(table, set(revisit) & stored_days, merged_columns, enrich)
+    days = distinct_days(concerned, spec.day).union(former_days, stale)
     if not days:
         return days
 
-    kept, fresh = reconcile(table.read(days), changes, spec.key, spec.version)
-    is_stale = or_else(on_days(spec.day, revisit), False)
-    enriched = enrich(fresh.unionByName(kept.where(is_stale).select(*merged_columns)))
-    announce(days)
-    table.replace_days(stack(kept.where(~is_stale), enriched), days)
+    kept, superseded, fresh = reconcile(table.read(days), changes, spec.key, spec.version)
+    rewritten = distinct_days(superseded, spec.day) | stale
+    is_rewritten, is_stale = (or_else(on_days(spec.day, some), False) for some in (rewritten, stale))
+    extended = table.partitions_of(fresh.where(~is_rewritten))
+    announce(rewritten | set(map(table.day_in, extended)))
+    # New versions are added before old ones go, so an interruption never leaves a record without any.
+    if extended:
+        table.add(enrich(fresh.where(~is_rewritten)), extended)
+    if rewritten:
+        redone = fresh.where(is_rewritten).unionByName(kept.where(is_stale).select(*merged_columns))
+        table.replace_days(stack(kept.where(~is_stale), enrich(redone)), rewritten)
     return days
+
+
+def _without_idle_removals(table: Table, changes: DataFrame) -> DataFrame:
+    """Keep only the removals that have a stored row to remove. In a sparse fact, nearly every change is a removal."""
+    spec = table.spec
+    removals = changes.where(REMOVED).select(*spec.key, *spec.version, spec.day, REMOVED)
+    stored = table.read(distinct_days(removals, spec.day))
+    return stack(changes.where(~F.col(REMOVED)), removals.join(stored, list(spec.key), "left_semi"))
+
+
+def _stale_days(table: Table, days: Days, merged_columns: list[str], enrich: Enrichment) -> Days:
+    """Those of ``days`` with a row that would come out differently if it were enriched now."""
+    if not days:
+        return days
+    looked_up = F.struct(*(name for name in table.schema.names if name not in merged_columns))
+    again = enrich(table.read(days).select(*merged_columns, looked_up.alias("_before")))
+    return distinct_days(again.where(looked_up != F.col("_before")), table.spec.day)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.days import DayRange
 from voltwarden.facts.cases import DELETED_ACCIDENTS
+from voltwarden.facts.charging import LOGGED_CHARGING
 from voltwarden.functions.columns import named
 from voltwarden.operators.combine import stack
 from voltwarden.plans import refreshes
@@ -58,10 +59,13 @@ STAGES: list[tuple[str, Steps]] = [
     ("ADS", {DAILY_REPORT: refreshes.refresh_report}),
 ]
 
+# Summaries that a warehouse may do without. Once one has been declared, every night keeps it current.
+OPTIONAL_SUMMARIES = _refreshing(refreshes.VEHICLE_SAFETY)
+
 
 def create_tables(warehouse: Warehouse) -> Warehouse:
     """Declare every table of the nightly run. Existing tables and their data are left as they are."""
-    return warehouse.create(DELETED_ACCIDENTS, *(spec for _, steps in STAGES for spec in steps))
+    return warehouse.create(DELETED_ACCIDENTS, LOGGED_CHARGING, *(spec for _, steps in STAGES for spec in steps))
 
 
 def run_nightly(
@@ -73,7 +77,9 @@ def run_nightly(
     tables that are still to do; calling it for a finished day changes nothing.
     """
     layers = LAYERS[: LAYERS.index(stop_after) + 1]
-    load = Load.begin(warehouse, raw, DayRange.of(days))
+    load = Load.begin(warehouse, raw, DayRange.of(days), shares_samples=True)
+    optional = {spec: step for spec, step in OPTIONAL_SUMMARIES.items() if warehouse.has(spec)}
+    warehouse.create(*optional)
 
     def run_step(table: str, step: Callable[[Load], None]) -> None:
         if not load.journal.is_finished(table, load.days):
@@ -81,7 +87,7 @@ def run_nightly(
             load.journal.finish(table, load.days)
             log.info("Loaded %s for %s", table, load.days)
 
-    for layer, steps in STAGES:
+    for layer, steps in [*STAGES[:-1], ("DWS", optional), STAGES[-1]]:
         if layer not in layers:
             return
         run_together(warehouse.spark, [partial(run_step, spec.name, step) for spec, step in steps.items()])

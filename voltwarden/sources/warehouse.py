@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltwarden.days import Days, on_days
+from voltwarden.functions.columns import or_else
 from voltwarden.functions.times import TIMESTAMP_FORMAT
 from voltwarden.session import scratch_folder
 from voltwarden.sources.folders import Folder
@@ -32,6 +34,11 @@ ORC = Storage("orc", (("compression", "snappy"), ("orc.compress.size", "65536"))
 DENSE_ORC = Storage("orc", (("compression", "zstd"),))
 TAB_SEPARATED = Storage("csv", (("sep", "\t"), ("nullValue", r"\N"), ("timestampFormat", TIMESTAMP_FORMAT)))
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A partition that holds the files of this many writes is compacted by the next one.
+MAX_WRITES_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -100,6 +107,9 @@ class Table:
         one in. A staging folder that is complete but still there may thus hold the only copy of a partition. The
         table's writer calls this before it builds on stored rows.
         """
+        if self.folder.matching("_temporary"):
+            # The next append would publish the finished tasks of one that died, along with its own.
+            self.folder.move("_temporary", f"_abandoned-{uuid.uuid4().hex}")
         partitions = "/".join(f"{name}=*" for name in self.spec.partition_by)
         complete, handled = (
             {marker.partition("/")[0] for marker in self.folder.matching(f".spark-staging-*/{name}")}
@@ -114,7 +124,7 @@ class Table:
 
     def days(self) -> Days:
         """The days that have a partition. Only the catalog is asked."""
-        return set(map(self._day_in, self._partitions()))
+        return set(map(self.day_in, self._partitions()))
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows stored now, with their internal columns, from all partitions or from those of ``days``.
@@ -124,8 +134,17 @@ class Table:
         """
         if not self.spec.partition_by:
             return self.spark.table(self.name)
-        wanted = None if days is None else set(days)
-        partitions = [name for name in self._partitions() if wanted is None or self._day_in(name) in wanted]
+        return self._load(self._partitions(days))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` belong in, whether or not those exist."""
+        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows stored in the named partitions. No other one is listed or opened."""
+        return self._load(self._existing(partitions))
+
+    def _load(self, partitions: Collection[str]) -> DataFrame:
         if not partitions:
             return self.spark.table(self.name).limit(0)
         folders, storage = [f"{self.folder.path}/{name}" for name in partitions], self.spec.storage
@@ -150,11 +169,23 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
-        if rows.sparkSession is not self.spark:
-            # A streaming batch comes in a session of its own, which may lack adaptive execution. A union adopts it.
-            rows = self.read(days=[]).unionByName(rows.select(*self.schema.names))
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
+    def add(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Add ``rows``, which belong in ``partitions``, as new files beside those already there.
+
+        An interrupted call may have added some of the rows, so the caller first checks which ones are stored.
+        """
+        existing = self._existing(partitions)
+        fragmented = self._fragmented(existing)
+        extended = existing - fragmented
+        is_appended = self._partition_name().isin(*extended)
+        if extended:
+            self._arranged(rows.where(is_appended)).write.insertInto(self.name)
+        if len(extended) < len(partitions):
+            others = rows.where(~is_appended).select(*self.schema.names)
+            self.replace_partitions(self._load(fragmented).unionByName(others))
+
     def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make exactly ``days`` hold their share of ``rows``. A day without rows ends up empty."""
         days = set(days)
@@ -164,7 +195,7 @@ class Table:
         old_files = set(self.read(stored_days).inputFiles())
         self.replace_partitions(rows.where(on_days(self.spec.day, days)))
         # The write passes over a day that gets no rows, which shows in its old files being still there.
-        self.drop_days({self._day_in(path) for path in old_files.intersection(self.read(stored_days).inputFiles())})
+        self.drop_days({self.day_in(path) for path in old_files.intersection(self.read(stored_days).inputFiles())})
 
     def drop_days(self, days: Iterable[date | None]) -> None:
         """Take days out of the table. They are emptied first, so that adopting the folder cannot revive them."""
@@ -177,6 +208,9 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Match columns by name, and spread rows so that small days share a task and large ones are split."""
         spec = self.spec
+        if rows.sparkSession is not self.spark:
+            # A streaming batch comes in a session of its own, which may lack adaptive execution. A union adopts it.
+            rows = self._load([]).unionByName(rows.select(*self.schema.names))
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
         if spec.buckets:
             bucket = F.pmod(F.hash(spec.sort_by[0]), F.lit(spec.buckets))
@@ -184,12 +218,33 @@ class Table:
         rows = rows.hint("rebalance", *spec.partition_by)
         return rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by) if spec.sort_by else rows
 
-    def _partitions(self) -> list[str]:
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
-    def _day_in(self, path: str) -> date | None:
+    def _partition_name(self) -> Column:
+        values = ((name, or_else(F.col(name).cast("string"), NULL_PARTITION)) for name in self.spec.partition_by)
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values))
+
+    def _partitions(self, days: Iterable[date | None] | None = None) -> list[str]:
+        """The catalog's partitions. Where each day has many, it is asked for the wanted days only."""
+        days = None if days is None else set(days)
+        by_day = self.spec.subpartition and days is not None and None not in days
+        clauses = [f"PARTITION ({self.spec.day} = '{day}')" for day in days] if by_day else [""]
+        listed = (row[0] for one in clauses for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {one}").collect())
+        return [name for name in listed if days is None or self.day_in(name) in days]
+
+    def _existing(self, partitions: Collection[str]) -> set[str]:
+        return set(partitions).intersection(self._partitions(map(self.day_in, partitions) if self.spec.day else None))
+
+    def _fragmented(self, partitions: Collection[str]) -> set[str]:
+        """Those of ``partitions`` that are due for compaction. All files of one write carry the same UUID."""
+        depth = len(self.spec.partition_by)
+        files = (path.split("/") for path in self._load(partitions).inputFiles())
+        writes = {("/".join(path[-depth - 1 : -1]), re.sub(r"^part-\d+-(.{36}).*", r"\1", path[-1])) for path in files}
+        counts = Counter(partition for partition, _ in writes)
+        return {partition for partition in partitions if counts[partition] >= MAX_WRITES_PER_PARTITION}
+
+    def day_in(self, path: str) -> date | None:
+        """The day that a partition's name, or a file's path, lies under."""
         value = re.findall(rf"(?:^|/){self.spec.day}=([^/]+)", path)[-1]
-        return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+        return None if value == NULL_PARTITION else date.fromisoformat(value)
 
     def _generation(self, pattern: str, step: int = 0) -> str:
         """The folder ``step`` generations after the newest one that matches ``pattern``."""
@@ -221,6 +276,10 @@ class Warehouse:
             self[spec].create()
         return self
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table was ever declared under this root, by this process or another."""
+        return bool(Folder(self.spark, self.root).matching(spec.name))
+
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
             self._tables[spec] = Table(self, spec)
