@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import OTHER_VIN, at, change, day, frame, report, values
 from voltwarden.cross_checks import expected_sql
 from voltwarden.sources.warehouse import Warehouse
-from voltwarden.streaming import hourly_report, queries, replay, speeding, thermal_alerts, workorders
+from voltwarden.streaming import hourly_report, ingest, queries, replay, speeding, thermal_alerts, workorders
 
 
 @pytest.fixture
 def delivered_twice(raw_inputs):
-    """Yield each batch of rows with its number, two times over."""
+    """Yield each batch of rows with its name, two times over."""
 
     def batches(table, *row_lists):
         for number, rows in enumerate(row_lists):
-            yield from [(raw_inputs(**{table: rows})[table], number)] * 2
+            yield from [(raw_inputs(**{table: rows})[table], f"test/{number}")] * 2
 
     return batches
 
@@ -38,7 +42,7 @@ def test_an_older_change_never_overwrites_a_work_order(spark, delivered_twice):
     def order(changed, status, created):
         return [change("alarm_handling", at(changed), 1, workorder_id="W1", status=status, create_time=created)]
 
-    warehouse = Warehouse.scratch(spark, workorders.LIVE_WORKORDERS)
+    warehouse = Warehouse.scratch(spark, *workorders.TABLES)
     for batch, _ in delivered_twice(
         "change_log", order(1, "OPEN", None), order(3, "CLOSED", at(1)), order(2, "ASSIGNED", at(2))
     ):
@@ -51,7 +55,7 @@ def test_an_older_change_never_overwrites_a_work_order(spark, delivered_twice):
 def test_a_year_late_message_joins_its_hour_without_counting_its_vehicle_again(spark, delivered_twice):
     on_time = [report(at(1, 5.1), fault_codes=["A", "B"], alarm_level=3)]
     late = [report(at(1, 5.9), at(366), vehicle_status=1, max_temp_value=101), report(at(1, 5), at(366), vin=OTHER_VIN)]
-    warehouse = Warehouse.scratch(spark, hourly_report.VEHICLE_HOURS, hourly_report.HOURLY_REPORT)
+    warehouse = Warehouse.scratch(spark, *hourly_report.TABLES)
     for batch, number in delivered_twice("telemetry", on_time, [], late):
         hourly_report.add_batch(warehouse, hourly_report.message_figures(batch), number)
     assert values(warehouse[hourly_report.HOURLY_REPORT].published()) == [(at(1, 5), 3, 2, 1, 2, 2, 1, 61.0)]
@@ -62,7 +66,7 @@ def test_a_late_sample_joins_two_episodes_that_each_last_for_days(spark, deliver
     gap = len(minutes) // 2
     both = [report(at(1, minutes=minute), speed=121.0) for minute in minutes if minute != gap]
     bridge = [report(at(1, minutes=gap), at(9), speed=speed) for speed in (150.0, 130.0, 10.0)]
-    warehouse = Warehouse.scratch(spark, speeding.SPEEDING_SAMPLES, speeding.SPEEDING_EPISODES)
+    warehouse = Warehouse.scratch(spark, *speeding.TABLES)
     counts = []
     for batch, _ in delivered_twice("telemetry", both, bridge):
         speeding.add_batch(warehouse, batch)
@@ -75,7 +79,7 @@ def test_a_late_sample_joins_two_episodes_that_each_last_for_days(spark, deliver
 def test_a_battery_that_stays_hot_alerts_once_however_long_it_is_silent(spark, delivered_twice):
     hot = report(at(1), max_temp_value=101)
     story = [[hot, hot], [], [report(at(50), max_temp_value=105)], [report(at(51), max_temp_value=60), report(at(52))]]
-    warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
+    warehouse = Warehouse.scratch(spark, *thermal_alerts.TABLES)
     for batch, number in delivered_twice(
         "telemetry", *story, [report(None, at(53), max_temp_value=90, min_temp_value=74)]
     ):
@@ -88,3 +92,49 @@ def test_a_battery_that_stays_hot_alerts_once_however_long_it_is_silent(spark, d
 def test_other_batch_boundaries_give_the_same_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(replay, "MIN_BATCHES", 7)
     assert_same_rows(getattr(queries, name)(spark, awkward_dir), run_sql(expected_sql(name), awkward_dir))
+
+
+def _replay(raw_inputs, rows, job, warehouse, position=None):
+    position = F.unix_seconds("receive_time") if position is None else position
+    replay.replay(raw_inputs(telemetry=rows)["telemetry"], position, partial(job, warehouse=warehouse))
+
+
+def test_a_second_stream_adds_to_what_the_first_has_stored(spark, raw_inputs):
+    hot_and_cool = [report(at(1, minutes=minute), max_temp_value=(101, 60)[minute % 2]) for minute in range(12)]
+    warehouse = Warehouse.scratch(spark, *hourly_report.TABLES, *thermal_alerts.TABLES)
+    for rows in (hot_and_cool[:6], hot_and_cool[2:]):
+        _replay(raw_inputs, rows, hourly_report.report_hourly, warehouse)
+        _replay(raw_inputs, rows, thermal_alerts.watch_batteries, warehouse)
+    assert values(warehouse[hourly_report.HOURLY_REPORT].read(), "message_cnt") == [12]
+    alerted = values(warehouse[thermal_alerts.THERMAL_ALERTS].read(), "msg_id")
+    assert alerted == [row["msg_id"] for row in hot_and_cool[::2]]
+
+
+def test_a_message_hours_out_of_order_lands_exactly_once(spark, raw_inputs):
+    messages = [report(at(1, hour)) for hour in (5, 6, 7, 8, 1, 9)]
+    feed = [{**row, "odometer": position} for position, row in enumerate([*messages, messages[0], messages[4]])]
+    warehouse = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)
+    _replay(raw_inputs, feed, ingest.land_unique_telemetry, warehouse, position="odometer")
+    assert values(warehouse[ingest.UNIQUE_TELEMETRY].read(), "msg_id") == [row["msg_id"] for row in messages]
+
+
+def test_a_batch_opens_no_unrelated_history(spark, raw_inputs):
+    def apply(number):
+        fast_and_hot = [report(at(number, seconds=second), speed=130.0, max_temp_value=101) for second in (-30, 30)]
+        order = change("alarm_handling", at(number), number, workorder_id=f"W{number}", create_time=at(number))
+        raw, batch = raw_inputs(telemetry=fast_and_hot, change_log=[order]), f"test/{number}"
+        hourly_report.add_batch(warehouse, hourly_report.message_figures(raw["telemetry"]), batch)
+        thermal_alerts.add_batch(warehouse, thermal_alerts.thermal_readings(raw["telemetry"]), batch)
+        speeding.add_batch(warehouse, raw["telemetry"])
+        workorders.apply_changes(warehouse, raw["change_log"])
+
+    jobs = (hourly_report, thermal_alerts, speeding, workorders)
+    warehouse = Warehouse.scratch(spark, *(table for job in jobs for table in job.TABLES))
+    apply(2)
+    history = list(Path(warehouse.root.removeprefix("file:")).glob("*/*=2024-03-0*/**/*.orc"))
+    for file in history:
+        file.write_text("damaged on purpose, so that reading it fails")
+    apply(20)
+    assert len(history) >= 9
+    assert warehouse[speeding.SPEEDING_EPISODES].days() == {day(1), day(19)}
+    assert warehouse[workorders.LIVE_WORKORDERS].days() == {day(2), day(20)}

@@ -1,7 +1,7 @@
 """Hourly fleet figures that stay exact however late a message comes.
 
 A windowed aggregation would have to drop late messages or keep every hour in memory forever. Instead each batch
-stores its own subtotals per vehicle and hour, and the days it reached are totalled again from those.
+is folded into stored subtotals per vehicle and hour, and just the hours that it reached are totalled again.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltwarden.days import distinct_days
 from voltwarden.facts.alarms import SEVERE_LEVEL
 from voltwarden.facts.battery import reported_max_temp, reports_thermal_risk
 from voltwarden.facts.driving import SWITCHED_ON
 from voltwarden.functions.aggregates import Totals
 from voltwarden.functions.columns import flag, named, or_else, present
-from voltwarden.functions.times import hour_start, utc_day
+from voltwarden.functions.times import hour_start, utc_day, utc_hour
+from voltwarden.operators.combine import stack
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import TableSpec, Warehouse
-from voltwarden.streaming.ingest import first_copies
+from voltwarden.streaming.receipts import first_copies, for_each_batch, receipts_of
 
 READS = (
     "msg_id", "receive_time", "vin", "collect_time", "vehicle_status",
@@ -28,11 +28,11 @@ READS = (
 
 VEHICLE_HOURS = TableSpec(
     "vehicle_hours",
-    "Each batch's subtotals per vehicle and hour. A replayed batch overwrites its own.",
+    "Subtotals per vehicle and hour, stamped with the last batch that was folded into their hour.",
     """hour_start timestamp, vin string, message_cnt bigint, alarm_cnt bigint, level_3_alarm_cnt bigint,
-    thermal_risk_cnt bigint, max_temp double, is_active int, stat_date date, batch_id bigint""",
+    thermal_risk_cnt bigint, max_temp double, is_active int, batch string, stat_date date, stat_hour int""",
     day="stat_date",
-    subpartition="batch_id",
+    subpartition="stat_hour",
 )
 
 HOURLY_REPORT = TableSpec(
@@ -44,6 +44,9 @@ HOURLY_REPORT = TableSpec(
     day="stat_date",
 )
 
+HOURLY_RECEIPTS = receipts_of(HOURLY_REPORT)
+TABLES = (HOURLY_RECEIPTS, VEHICLE_HOURS, HOURLY_REPORT)
+
 _FIGURES = Totals(
     sums={name: name for name in ("message_cnt", "alarm_cnt", "level_3_alarm_cnt", "thermal_risk_cnt")},
     maxes={name: name for name in ("max_temp", "is_active")},
@@ -58,6 +61,7 @@ def message_figures(telemetry: DataFrame) -> DataFrame:
         *named(
             hour_start=hour_start("collect_time"),
             stat_date=utc_day("collect_time"),
+            stat_hour=utc_hour("collect_time"),
             message_cnt=F.lit(1),
             alarm_cnt=alarms,
             level_3_alarm_cnt=alarms * flag(F.col("alarm_level") == SEVERE_LEVEL),
@@ -68,25 +72,25 @@ def message_figures(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def add_batch(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
-    """Store the subtotals of one batch of distinct ``message_figures``, and refresh the days that it reached."""
-    subtotals, vehicle_hour = warehouse[VEHICLE_HOURS], ["stat_date", "hour_start", "vin"]
-    fresh = materialize(messages.groupBy(*vehicle_hour).agg(*_FIGURES.of_rows()))
-    days = distinct_days(fresh, "stat_date")
-    if not days:
-        return
-    subtotals.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
-    hours = (
-        subtotals.read(days)
-        .groupBy(*vehicle_hour)
-        .agg(*_FIGURES.of_pieces())
-        .groupBy("stat_date", "hour_start")
-        .agg(*_FIGURES.of_pieces(), *named(vehicle_cnt=F.count("*"), active_vehicle_cnt=F.sum("is_active")))
-    )
-    warehouse[HOURLY_REPORT].replace_partitions(hours)
+def add_batch(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
+    """Fold one batch of ``message_figures`` into the hours that it reached, and refresh those in the report."""
+    subtotals, report = warehouse[VEHICLE_HOURS], warehouse[HOURLY_REPORT]
+    vehicle_hour = ["stat_date", "stat_hour", "hour_start", "vin"]
+    fresh = first_copies(warehouse[HOURLY_RECEIPTS], messages, batch).groupBy(*vehicle_hour).agg(*_FIGURES.of_rows())
+    subtotals.repair()
+    stored = subtotals.read_partitions(subtotals.partitions_of(fresh))
+    # An hour that bears this batch's stamp has taken it in before a restart.
+    pending = fresh.join(stored.where(F.col("batch") == batch), vehicle_hour, "left_anti")
+    totals = materialize(stack(stored, pending).groupBy(*vehicle_hour).agg(*_FIGURES.of_pieces()))
+    subtotals.replace_partitions(totals.withColumn("batch", F.lit(batch)))
+
+    vehicles = named(vehicle_cnt=F.count("*"), active_vehicle_cnt=F.sum("is_active"))
+    hours = totals.groupBy("stat_date", "hour_start").agg(*_FIGURES.of_pieces(), *vehicles)
+    report.repair()
+    other_hours = report.read_partitions(report.partitions_of(totals)).join(hours, "hour_start", "left_anti")
+    report.replace_partitions(stack(other_hours, hours))
 
 
 def report_hourly(telemetry: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Refresh the hourly report with every batch of the telemetry stream."""
-    messages = first_copies(message_figures(telemetry))
-    return messages.writeStream.foreachBatch(lambda batch, batch_id: add_batch(warehouse, batch, batch_id))
+    """Refresh the hourly report with every batch of the telemetry stream. The warehouse needs all of ``TABLES``."""
+    return for_each_batch(message_figures(telemetry), lambda rows, batch: add_batch(warehouse, rows, batch))

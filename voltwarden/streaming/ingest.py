@@ -1,4 +1,4 @@
-"""Land feeds in folders, exactly once. Spark's file sink records each batch's files, so a restart doubles nothing."""
+"""Land feeds in folders, exactly once across any restart."""
 
 from __future__ import annotations
 
@@ -8,9 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from voltwarden.functions.times import TIMESTAMP_FORMAT, from_epoch_millis, utc_day
 from voltwarden.sources.inputs import SCHEMAS
 from voltwarden.sources.landing import by_folder, folder_text, with_arrival_folder
+from voltwarden.sources.warehouse import TableSpec, Warehouse
+from voltwarden.streaming.receipts import first_copies, for_each_batch
 
-# How far the feed may run out of receipt order. It bounds the state; collection times may be any age.
-REDELIVERY_WINDOW = "1 hour"
+UNIQUE_TELEMETRY = TableSpec(
+    "unique_telemetry",
+    "Every telemetry message once and whole, by the day and hour of its arrival.",
+    SCHEMAS["telemetry"],
+    internal="batch string",
+    day="dt",
+    subpartition="hr",
+)
 
 
 def _json_folders(records: DataFrame, path: str, folders: tuple[str, ...]) -> DataStreamWriter:
@@ -44,16 +52,6 @@ def routed_changes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def first_copies(telemetry: DataFrame) -> DataFrame:
-    """Drop redelivered messages from a stream. Copies share their receipt time, so old ids can be forgotten."""
-    return telemetry.withWatermark("receive_time", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
-
-
-def land_unique_telemetry(telemetry: DataFrame, path: str) -> DataStreamWriter:
-    """Write each telemetry message once and whole, by arrival day."""
-    return first_copies(telemetry).writeStream.format("parquet").partitionBy("dt").option("path", path)
-
-
-def landed_telemetry(spark: SparkSession, path: str) -> DataFrame:
-    """What ``land_unique_telemetry`` has committed."""
-    return spark.read.schema(SCHEMAS["telemetry"]).parquet(path)
+def land_unique_telemetry(telemetry: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Write each telemetry message once, in whatever order it comes. The table itself is the record of ids seen."""
+    return for_each_batch(telemetry, lambda rows, batch: first_copies(warehouse[UNIQUE_TELEMETRY], rows, batch))

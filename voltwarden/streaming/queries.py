@@ -36,16 +36,16 @@ def stream_route_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry stream without its redelivered messages."""
-    path = scratch_folder(spark)
-    _replay_telemetry(spark, data_dir, partial(ingest.land_unique_telemetry, path=path))
-    return ingest.landed_telemetry(spark, path).select(
+    warehouse = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)
+    _replay_telemetry(spark, data_dir, partial(ingest.land_unique_telemetry, warehouse=warehouse))
+    return warehouse[ingest.UNIQUE_TELEMETRY].read().select(
         "msg_id", "vin", "collect_time", "receive_time", "speed", "odometer", "soc"
     )
 
 
 def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current work orders, kept up to date batch by batch from the change stream."""
-    warehouse = Warehouse.scratch(spark, workorders.LIVE_WORKORDERS)
+    warehouse = Warehouse.scratch(spark, *workorders.TABLES)
     changes = RawInputs(spark, data_dir)["change_log"]
     replay(changes, "log_id", partial(workorders.track_workorders, warehouse=warehouse))
     return warehouse[workorders.LIVE_WORKORDERS].published()
@@ -53,7 +53,7 @@ def stream_workorder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fleet safety figures, refreshed as telemetry arrives, late messages included."""
-    warehouse = Warehouse.scratch(spark, hourly_report.VEHICLE_HOURS, hourly_report.HOURLY_REPORT)
+    warehouse = Warehouse.scratch(spark, *hourly_report.TABLES)
     job = partial(hourly_report.report_hourly, warehouse=warehouse)
     _replay_telemetry(spark, data_dir, job, hourly_report.READS)
     return warehouse[hourly_report.HOURLY_REPORT].published()
@@ -61,7 +61,7 @@ def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of sustained speeding, lengthened and joined as late telemetry arrives."""
-    warehouse = Warehouse.scratch(spark, speeding.SPEEDING_SAMPLES, speeding.SPEEDING_EPISODES)
+    warehouse = Warehouse.scratch(spark, *speeding.TABLES)
     job = partial(speeding.track_speeding, warehouse=warehouse)
     _replay_telemetry(spark, data_dir, job, speeding.READS)
     return warehouse[speeding.SPEEDING_EPISODES].published()
@@ -69,7 +69,7 @@ def stream_speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_thermal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a battery entered thermal risk, in the order that messages arrived."""
-    warehouse = Warehouse.scratch(spark, thermal_alerts.THERMAL_STATE, thermal_alerts.THERMAL_ALERTS)
+    warehouse = Warehouse.scratch(spark, *thermal_alerts.TABLES)
     job = partial(thermal_alerts.watch_batteries, warehouse=warehouse)
     _replay_telemetry(spark, data_dir, job, thermal_alerts.READS)
     return warehouse[thermal_alerts.THERMAL_ALERTS].published()

@@ -20,6 +20,7 @@ from voltwarden.functions.columns import named, present
 from voltwarden.functions.times import seconds_between, utc_day
 from voltwarden.operators.sequences import fold_runs, within
 from voltwarden.plans.merging import merge_into
+from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table, TableSpec, Warehouse
 
 READS = ("receive_time", "vin", "collect_time", "speed")
@@ -41,6 +42,17 @@ SPEEDING_EPISODES = TableSpec(
     day="start_date",
 )
 
+OVERNIGHT_SPANS = TableSpec(
+    "speeding_spans",
+    "The first and last day of the episodes that cross a midnight, under every day that they cover.",
+    "first_day date, last_day date, covered_day date",
+    day="covered_day",
+    key=("covered_day", "first_day"),
+    version=("last_day",),
+)
+
+TABLES = (SPEEDING_SAMPLES, OVERNIGHT_SPANS, SPEEDING_EPISODES)
+
 # One lost report does not split an episode.
 EPISODE_LIMITS = RiskLimits(max_gap_seconds=60)
 
@@ -62,7 +74,7 @@ def episodes(fast_samples: DataFrame, limits: RiskLimits) -> DataFrame:
 
 def add_batch(warehouse: Warehouse, telemetry: DataFrame, limits: RiskLimits = EPISODE_LIMITS) -> None:
     """Merge one batch's speeding samples, and replace every episode that they could alter."""
-    samples, stored = warehouse[SPEEDING_SAMPLES], warehouse[SPEEDING_EPISODES]
+    samples, spans = warehouse[SPEEDING_SAMPLES], warehouse[OVERNIGHT_SPANS]
     fast = (
         telemetry.where(present(*SAMPLE_KEY) & (F.col("speed") > limits.speed_limit))
         .groupBy(*SAMPLE_KEY)
@@ -70,20 +82,26 @@ def add_batch(warehouse: Warehouse, telemetry: DataFrame, limits: RiskLimits = E
         .withColumn("collect_date", utc_day("collect_time"))
     )
     if reached := merge_into(samples, fast):
-        start_days, sample_days = _days_to_recut(stored, reached)
-        stored.replace_days(episodes(samples.read(sample_days), limits), start_days)
+        start_days, sample_days = _days_to_recut(spans, reached)
+        recut = materialize(episodes(samples.read(sample_days), limits))
+        merge_into(spans, _overnight_spans(recut))
+        warehouse[SPEEDING_EPISODES].replace_days(recut, start_days)
+
+
+def _overnight_spans(found: DataFrame) -> DataFrame:
+    spans = found.groupBy(F.col("start_date").alias("first_day")).agg(F.max(utc_day("end_time")).alias("last_day"))
+    return spans.where("last_day > first_day").withColumn("covered_day", F.explode(F.sequence("first_day", "last_day")))
 
 
-def _days_to_recut(stored: Table, reached: set[date]) -> tuple[set[date], set[date]]:
+def _days_to_recut(overnight: Table, reached: set[date]) -> tuple[set[date], set[date]]:
     """The days on which an altered episode can begin, and the days whose samples all their episodes need."""
-    overnight = stored.read().select("start_date", utc_day("end_time").alias("end_date")).where("end_date > start_date")
-    spans = [DayRange(*row) for row in overnight.distinct().collect()]
     nearby = widen(reached, before=1, after=1)
+    spans = [DayRange(*row) for row in overnight.read(nearby).groupBy("first_day").agg(F.max("last_day")).collect()]
     start_days = nearby | {span.first for span in spans if not nearby.isdisjoint(span)}
     running_on = {day for span in spans if span.first in start_days for day in span}
     return start_days, widen(start_days, before=1, after=1) | running_on
 
 
 def track_speeding(telemetry: DataFrame, warehouse: Warehouse, limits: RiskLimits = EPISODE_LIMITS) -> DataStreamWriter:
-    """Keep the episodes current with every batch of the telemetry stream."""
+    """Keep the episodes current with every batch of the telemetry stream. The warehouse needs all of ``TABLES``."""
     return telemetry.select(*READS).writeStream.foreachBatch(lambda batch, _: add_batch(warehouse, batch, limits))

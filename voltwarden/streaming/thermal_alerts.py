@@ -8,32 +8,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voltwarden.facts.battery import RISKY_TEMP, reported_max_temp, reported_temp_spread, reports_thermal_risk
 from voltwarden.functions.columns import named, or_else, present
-from voltwarden.functions.times import utc_day
-from voltwarden.operators.combine import stack
+from voltwarden.functions.times import EARLIEST_SECOND, utc_day
+from voltwarden.operators.combine import align, stack
 from voltwarden.operators.sequences import matching_neighbours
 from voltwarden.operators.versions import latest
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import TableSpec, Warehouse
+from voltwarden.streaming.receipts import first_copies, for_each_batch, receipts_of, shard_of
 
 READS = ("msg_id", "receive_time", "vin", "collect_time", "max_temp_value", "min_temp_value")
 
 THERMAL_ALERTS = TableSpec(
     "thermal_alerts",
-    "The log of thermal alerts. Each batch adds its own folder, so a replayed batch adds nothing twice.",
+    "The log of thermal alerts, which only ever grows.",
     """msg_id string, vin string, collect_time timestamp, receive_time timestamp, max_temp double,
     temp_diff double, reason string""",
-    internal="receive_date date, batch_id bigint",
+    internal="receive_date date",
     day="receive_date",
-    subpartition="batch_id",
 )
 
 THERMAL_STATE = TableSpec(
     "thermal_state",
-    "Each vehicle's last message. Batches write two copies in turn, so a replay still finds the state before it.",
-    "vin string, receive_time timestamp, msg_id string, is_risky boolean, turn int",
-    subpartition="turn",
+    "The batteries at risk. A row stamped with a batch was flipped by it, which tells a replay the state before.",
+    "vin string, is_risky boolean, batch string, shard int",
+    subpartition="shard",
 )
 
+THERMAL_RECEIPTS = receipts_of(THERMAL_ALERTS)
+TABLES = (THERMAL_RECEIPTS, THERMAL_STATE, THERMAL_ALERTS)
+
 ARRIVAL_ORDER = ["receive_time", "msg_id"]
 
 
@@ -49,21 +52,33 @@ def _enters_risk(before: Column, reading: Column) -> Column:
     return reading["is_new"] & reading["is_risky"] & ~or_else(before["is_risky"], False)
 
 
-def add_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None:
-    """Log the alerts among one batch of ``thermal_readings``, and hand each vehicle's last state to the next."""
-    state = warehouse[THERMAL_STATE]
-    carried = state.read().where(F.col("turn") == (batch_id - 1) % 2).drop("turn")
-    timeline = stack(carried, materialize(readings.distinct()).withColumn("is_new", F.lit(True)))
+def add_batch(warehouse: Warehouse, readings: DataFrame, batch: str) -> None:
+    """Log the alerts among one batch of ``thermal_readings``, and record which batteries are at risk after it."""
+    state, log = warehouse[THERMAL_STATE], warehouse[THERMAL_ALERTS]
+    fresh = first_copies(warehouse[THERMAL_RECEIPTS], readings, batch).withColumn("shard", shard_of("vin"))
+    state.repair()
+    stored = state.read_partitions(state.partitions_of(fresh))
+    at_risk = stored.where(F.col("is_risky") != F.col("batch").eqNullSafe(batch)).select("shard", "vin")
 
+    before_all = F.timestamp_seconds(F.lit(EARLIEST_SECOND))
+    carried = at_risk.select("vin", *named(receive_time=before_all, is_risky=F.lit(True)))
+    timeline = stack(carried, fresh.withColumn("is_new", F.lit(True)))
     alerts = matching_neighbours(timeline, ["vin"], ARRIVAL_ORDER, _enters_risk).select("vin", "row.*")
     reason = F.when(F.col("max_temp") > RISKY_TEMP, "OVER_TEMP").otherwise("TEMP_SPREAD")
-    warehouse[THERMAL_ALERTS].replace_partitions(
-        alerts.select("*", *named(reason=reason, receive_date=utc_day("receive_time"), batch_id=F.lit(batch_id)))
+    alerts = materialize(alerts.select("*", *named(reason=reason, receive_date=utc_day("receive_time"))))
+    log.repair()
+    days = log.partitions_of(alerts)
+    log.add(materialize(alerts.join(log.read_partitions(days), "msg_id", "left_anti")), days)
+
+    last_words = latest(fresh, ["vin"], ARRIVAL_ORDER).select("shard", "vin", "is_risky")
+    flipped = F.col("is_risky") != or_else("was_risky", False)
+    after = align(["shard", "vin"], at_risk.withColumn("was_risky", F.lit(True)), last_words).select(
+        "shard", "vin", *named(batch=F.when(flipped, batch), is_risky=F.coalesce("is_risky", "was_risky"))
     )
-    state.replace_partitions(latest(timeline, ["vin"], ARRIVAL_ORDER).withColumn("turn", F.lit(batch_id % 2)))
+    after = materialize(after.where("is_risky OR batch IS NOT NULL"))
+    state.replace_partitions(after.join(after.where(present("batch")).select("shard").distinct(), "shard", "left_semi"))
 
 
 def watch_batteries(telemetry: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Raise alerts from a telemetry stream that is in order of receipt."""
-    readings = thermal_readings(telemetry)
-    return readings.writeStream.foreachBatch(lambda batch, batch_id: add_batch(warehouse, batch, batch_id))
+    """Raise alerts from a telemetry stream, in the order that messages come. The warehouse needs all of ``TABLES``."""
+    return for_each_batch(thermal_readings(telemetry), lambda rows, batch: add_batch(warehouse, rows, batch))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from voltwarden.days import distinct_days
 from voltwarden.facts.cases import current_workorders
 from voltwarden.plans.merging import merge_into
+from voltwarden.session import materialize
 from voltwarden.sources.changes import CHANGE_VERSION
 from voltwarden.sources.warehouse import TableSpec, Warehouse
+from voltwarden.streaming.receipts import shard_of
 
 LIVE_WORKORDERS = TableSpec(
     "live_workorders",
@@ -21,12 +24,29 @@ LIVE_WORKORDERS = TableSpec(
     version=CHANGE_VERSION,
 )
 
+WORKORDER_DAYS = TableSpec(
+    "workorder_days",
+    "Every day that each work order was ever filed under, so that a batch opens only the days of its own orders.",
+    "workorder_id string, create_date date, shard int",
+    subpartition="shard",
+    sort_by=("workorder_id",),
+)
+
+TABLES = (WORKORDER_DAYS, LIVE_WORKORDERS)
+
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge one batch. Versions decide, not arrival order, so a replayed or overtaken batch does no harm."""
-    merge_into(warehouse[LIVE_WORKORDERS], current_workorders(changes), keys_move=True)
+    index, orders = warehouse[WORKORDER_DAYS], materialize(current_workorders(changes))
+    entries = orders.select("workorder_id", "create_date", shard_of("workorder_id").alias("shard"))
+    index.repair()
+    shards = index.partitions_of(entries)
+    known = materialize(index.read_partitions(shards).join(entries, "workorder_id", "left_semi"))
+    # The index goes first: a day too many in it costs nothing, while a missing one would hide an old version.
+    index.add(entries.subtract(known), shards)
+    merge_into(warehouse[LIVE_WORKORDERS], orders, former_days=distinct_days(known, "create_date"))
 
 
 def track_workorders(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert every batch of the change stream into the live table."""
+    """Upsert every batch of the change stream into the live table. The warehouse needs all of ``TABLES``."""
     return changes.writeStream.foreachBatch(lambda batch, _: apply_changes(warehouse, batch))
