@@ -12,6 +12,7 @@ from voltwarden.days import DayRange
 from voltwarden.plans.views import Views
 from voltwarden.sources import changes, conversion, landing, logs, snapshots
 from voltwarden.sources.databases import VEHICLE_EXTRACTS, Database, MasterExtract, publish
+from voltwarden.sources.envelopes import ChangeLogs
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import Warehouse
 
@@ -47,7 +48,8 @@ def test_converted_logs_decode_to_what_was_logged(spark, raw_inputs, tmp_path):
     }
     lines = [log_line("vehicle_track", TRACK), log_line("safety_risk", risk), log_line("charging_session", settlement)]
     for _ in range(2):
-        conversion.convert_logs(raw_inputs(log_lines=lines)["log_lines"], str(tmp_path))
+        raw = raw_inputs(log_lines=lines)
+        conversion.convert_logs(raw["log_lines"], raw["charge_events"], str(tmp_path))
 
     fleet = Views(RawInputs(spark, str(tmp_path)))
     assert values(fleet.raw["telemetry"], "min_voltage_system_no", "min_voltage_cell_no") == [(2, 3)]
@@ -63,7 +65,8 @@ def test_converted_logs_decode_to_what_was_logged(spark, raw_inputs, tmp_path):
 
 def test_inputs_partitioned_by_day_list_only_the_days_asked_for(spark, raw_inputs, tmp_path):
     lines = [log_line("vehicle_track", TRACK, at(number)) for number in (1, 2, 3)]
-    conversion.convert_logs(raw_inputs(log_lines=lines)["log_lines"], str(tmp_path))
+    logs_only = raw_inputs(log_lines=lines)
+    conversion.convert_logs(logs_only["log_lines"], logs_only["charge_events"], str(tmp_path))
     raw = RawInputs(spark, str(tmp_path))
     one_day = raw.arrived(DayRange.of(day(2)))["telemetry"]
     assert values(one_day, "dt") == [day(2)] and len(one_day.inputFiles()) == 1
@@ -191,3 +194,52 @@ def test_incremental_extracts_take_what_changed_since_all_earlier_ones(spark):
         extract.incremental(day(number))
     taken = [(day(1), "at bound"), (day(1), "stale"), (day(2), "padded"), (day(2), "undated"), (day(3), "undated")]
     assert values(target.published(), "dt", "vin") == taken
+
+
+def test_numbers_count_by_value_and_text_does_not(raw_inputs):
+    spellings = [("1709251200000.0", "300.0"), ("1.7092512E12", "3e2"), ("1709251200000.9", "300.5"), ('"1"', '"300"')]
+    lines = [log_line("sys_event", f'{{"common":{{"ts":{ts}}},"logout":{{"duration":{d}}}}}') for ts, d in spellings]
+    lines += [log_line("sys_event", '{"common":{"ts":1e30},"logout":{"duration":1e30}}')]
+    lines = raw_inputs(log_lines=[*lines, log_line("charging_session", '{"stop_reason":3.0}')])["log_lines"]
+    assert [row[1:] for row in values(logs.system_events(lines), "log_id", "event_time", "duration_sec")] == [
+        (at(1), 300), (at(1), 300), (at(1), None), (None, None), (None, None)
+    ]
+    assert values(logs.charge_settlements(lines), "session_status") == ["ABNORMAL"]
+
+
+def test_epoch_seconds_may_have_a_fraction(raw_inputs):
+    order = change("alarm_handling", at(1), 1, workorder_id="W1", create_time=at(1).timestamp() + 0.5)
+    assert values(Views(raw_inputs(change_log=[order])).workorders, "create_time_wo") == [at(1, seconds=0.5)]
+
+
+def test_no_field_name_makes_a_sound_line_bad(raw_inputs):
+    lines = [log_line("sys_event", {"__seal__": value}) for value in (1, "true", {"__seal__": []}, None)]
+    assert values(logs.with_defect(raw_inputs(log_lines=lines)["log_lines"]), "reason") == [None] * 4
+
+
+def test_every_envelope_is_stored_or_quarantined_however_often_its_day_is_loaded(spark, tmp_path):
+    def envelope(data, old=None, table="accident_report"):
+        return json.dumps({"position": 2**60 + 1, "table": table, "ts": 0, "data": data, "old": old})
+
+    # The damaged lines are made up for the test.
+    rejected = {
+        "": "BLANK",
+        envelope({"report_id": "A"})[:-1]: "MALFORMED",
+        envelope('{"report_id": "A"}'): "DATA_NOT_OBJECT",
+        envelope({"order_id": "A"}): "NO_RECORD_ID",
+        envelope({"report_id": "A"}, table="other"): "UNKNOWN_TABLE",
+    }
+    olds = [{"b": None, "B": {"c": 1}}, 'say "no"', None]
+    (tmp_path / "in" / f"dt={day(1)}").mkdir(parents=True)
+    text = "\n".join([*rejected, *(envelope({"report_id": 7, "new": [1]}, old) for old in olds)])
+    (tmp_path / "in" / f"dt={day(1)}" / "part.gz").write_bytes(gzip.compress(text.encode()))
+
+    stored = ChangeLogs(spark, str(tmp_path / "out"))
+    for days in (DayRange(day(1), day(2)), day(1), day(3)):
+        stored.load(str(tmp_path / "in"), days)
+    assert values(stored.quarantined(), "line", "reason") == sorted(rejected.items())
+    accepted = (2**60 + 1, "7", '{"report_id":7,"new":[1]}')
+    assert values(stored.read(), "log_id", "record_id", "payload") == [accepted] * 3
+    assert values(stored.read(), "old_values", "changed_fields") == [
+        (None, []), (json.dumps(olds[1]), []), ('{"b":null,"B":{"c":1}}', ["B", "b"])
+    ]

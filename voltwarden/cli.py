@@ -11,14 +11,15 @@ from pathlib import Path
 
 from voltwarden.catalog import all_queries
 from voltwarden.days import DayRange, yesterday
-from voltwarden.plans import nightly, retention
+from voltwarden.plans import from_logs, nightly, retention
 from voltwarden.plans.refreshes import SUMMARIES
 from voltwarden.reports.daily_report import DAILY_REPORT
 from voltwarden.session import build_session
-from voltwarden.sources import conversion, snapshots
+from voltwarden.sources import conversion
 from voltwarden.sources.databases import Database, publish
 from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.landing import RawLogTables
+from voltwarden.sources.raw_layer import ADMIN_REGIONS, RawLayer
 from voltwarden.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
@@ -45,6 +46,12 @@ def _nightly(options: Options) -> None:
     nightly.run_nightly(warehouse, _inputs(options), _days(options), options.stop_after)
 
 
+def _nightly_from_logs(options: Options) -> None:
+    """The same run from the warehouse's own raw layer: its log and envelope folders, and its stored snapshots."""
+    warehouse = from_logs.create_tables(_warehouse(options))
+    from_logs.run_from_raw_layer(warehouse, RawLayer(warehouse).create(), _days(options))
+
+
 def _recompute(options: Options) -> None:
     """Rebuild the given days of one summary from the stored facts."""
     summary = SUMMARIES[options.summary]
@@ -59,14 +66,16 @@ def _attach_logs(options: Options) -> None:
 
 def _convert_logs(options: Options) -> None:
     """Derive the flat telemetry, risk event and session inputs from the JSON log lines."""
-    days = _days(options)
+    raw, days = _inputs(options), _days(options)
     arrived = f"arrival_time BETWEEN TIMESTAMP'{days.first} 00:00:00Z' AND TIMESTAMP'{days.last} 23:59:59.999999Z'"
-    conversion.convert_logs(_inputs(options)["log_lines"].where(arrived), options.output)
+    conversion.convert_logs(raw["log_lines"].where(arrived), raw["charge_events"], options.output)
 
 
 def _store_snapshots(options: Options) -> None:
-    """Store the snapshots of the twelve master tables."""
-    snapshots.load_snapshots(snapshots.create_snapshot_tables(_warehouse(options)), _inputs(options), _days(options))
+    """Store the snapshots of the twelve master tables, the pile events and the regions in the raw layer."""
+    layer, raw = RawLayer(_warehouse(options)).create(), _inputs(options)
+    layer.store_tables(raw, _days(options))
+    layer.warehouse[ADMIN_REGIONS].replace(raw["admin_regions"])
 
 
 def _archive(options: Options) -> None:
@@ -120,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("nightly", _nightly, inputs, warehouse, days)
     run.add_argument("--stop-after", choices=nightly.LAYERS, default=nightly.LAYERS[-1], help="last layer to load")
+    command("nightly-from-logs", _nightly_from_logs, warehouse, days)
     command("recompute", _recompute, inputs, warehouse, days).add_argument("summary", choices=SUMMARIES)
     command("attach-logs", _attach_logs, warehouse, days).add_argument("--logs", required=True, help="root of the logs")
     command("convert-logs", _convert_logs, inputs, days).add_argument("--output", required=True, help="folder to fill")
