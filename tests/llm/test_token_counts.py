@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -63,6 +64,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(word_tokenizer, library_id
         assert word_tokenizer.encode(pa.array(some)).to_pylist() == list(map(library_ids, some))
 
 
+def test_every_plain_character_is_merged_as_the_library_would(word_tokenizer, library_ids, rng):
+    characters = pa.array(map(chr, range(0xD800)))
+    plain = characters.filter(pc.match_substring_regex(characters, tokenizing.PLAIN_WORD)).to_pylist()
+    texts = [f"{character} a{character}1{character}{character}!" for character in plain]
+    texts += ["".join(rng.choices(plain[:700] + [*"e'sdt"] * 200, k=40)) for _ in range(2_000)] + ["ab" * 3_000]
+    assert word_tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+    assert word_tokenizer.library is None
+
+
 def test_a_vocabulary_that_keeps_spaces_is_refused():
     with pytest.raises(ValueError, match="white space"):
         tokenizing.WordTokenizer(tokenizing.vocabulary_file("byte_bpe_50k.json"))

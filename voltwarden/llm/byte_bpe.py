@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,7 @@ from voltwarden.llm.batches import (
     list_sizes,
     map_slices,
     offsets_of,
+    places_in,
     run_sums,
     whole_text,
 )
@@ -42,15 +43,10 @@ NOTHING = np.iinfo(np.int32).max
 
 
 class PairRanks:
-    """An open-addressing hash table from a pair of tokens to the token that their bytes make together."""
+    """An open-addressing hash table from two tokens to the one they merge into, whose id is its rank."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        pairs = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+    def __init__(self, merges: Iterable[tuple[int, int, int]]):
+        pairs = {left << 32 | right: merged for left, right, merged in merges}
         self.bits = (4 * len(pairs) + 1).bit_length()
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.ranks = np.full(1 << self.bits, NOTHING, np.int32)
@@ -132,6 +128,28 @@ def merge_long_piece(tokens: list[int], pairs: Mapping[int, int]) -> list[int]:
     return tokens[:end]
 
 
+def merge_pieces(tokens: np.ndarray, sizes: np.ndarray, pairs: PairRanks) -> pa.ListArray:
+    """Merge consecutive pieces of ``sizes`` tokens each, in one matrix per bucket of lengths."""
+    # Each piece writes its result over its own place.
+    tokens, starts = tokens.copy(), offsets_of(sizes)[:-1]
+    buckets = np.where(sizes > 1, np.searchsorted(BUCKET_WIDTHS, sizes), -1)
+    for bucket, width in enumerate(BUCKET_WIDTHS):
+        members = np.flatnonzero(buckets == bucket)
+        filled = np.arange(width) < sizes[members, None]
+        places = (starts[members, None] + np.arange(width))[filled]
+        matrix = np.full(filled.shape, NOTHING, np.int32)
+        matrix[filled] = tokens[places]
+        tokens[places] = merge_rows(matrix, pairs)[filled]
+
+    if len(long_pieces := np.flatnonzero(buckets == len(BUCKET_WIDTHS))):
+        table = pairs.as_dict()
+        for start, size in zip(starts[long_pieces], sizes[long_pieces]):
+            tokens[start : start + size] = merge_long_piece(tokens[start : start + size].tolist(), table)
+
+    kept = tokens != NOTHING
+    return as_lists(tokens[kept], run_sums(kept, sizes))
+
+
 class ByteBPE:
     """A byte-level vocabulary in which a token's id is also its merge rank. It has no special tokens.
 
@@ -144,7 +162,12 @@ class ByteBPE:
         self.pattern = regex.compile(pattern)
         self.tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self.pairs = PairRanks(ranks)
+        self.pairs = PairRanks(
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBPE:
@@ -160,27 +183,11 @@ class ByteBPE:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         data, sizes = bytes_of(pieces)
-        starts = offsets_of(sizes)[:-1]
-        # Each piece writes its ids over the place of its bytes. A piece that is itself a token needs no merging.
-        ids = np.full(len(data), NOTHING, np.int32)
-        ids[starts] = pc.index_in(pieces.cast(pa.binary()), self.tokens).fill_null(NOTHING).to_numpy()
-        buckets = np.where(ids[starts] == NOTHING, np.searchsorted(BUCKET_WIDTHS, sizes), -1)
-
-        for bucket, width in enumerate(BUCKET_WIDTHS):
-            members = np.flatnonzero(buckets == bucket)
-            filled = np.arange(width) < sizes[members, None]
-            places = (starts[members, None] + np.arange(width))[filled]
-            matrix = np.full(filled.shape, NOTHING, np.int32)
-            matrix[filled] = self.byte_ids[data[places]]
-            ids[places] = merge_rows(matrix, self.pairs)[filled]
-
-        if len(long_pieces := np.flatnonzero(buckets == len(BUCKET_WIDTHS))):
-            pairs = self.pairs.as_dict()
-            for start, size in zip(starts[long_pieces], sizes[long_pieces]):
-                ids[start : start + size] = merge_long_piece(self.byte_ids[data[start : start + size]].tolist(), pairs)
-
-        kept = ids != NOTHING
-        return as_lists(ids[kept], run_sums(kept, sizes))
+        # A piece that is itself a token is that token, whether or not merges would lead there.
+        whole = np.repeat(pc.index_in(pieces.cast(pa.binary()), self.tokens).fill_null(NOTHING).to_numpy(), sizes)
+        needed = (whole == NOTHING) | (places_in(sizes) == 0)
+        tokens = np.where(whole == NOTHING, self.byte_ids[data], whole)
+        return merge_pieces(tokens[needed], run_sums(needed, sizes), self.pairs)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null where the list is null, or holds a null or an unknown id."""

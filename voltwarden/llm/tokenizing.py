@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import chain
+from itertools import count
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 
-from voltwarden.llm.batches import as_lists, chain_lists, slices
+from voltwarden.llm.batches import bytes_of, chain_lists, offsets_of
+from voltwarden.llm.byte_bpe import PairRanks, merge_pieces
 from voltwarden.llm.words import Words
 
 # A task forgets the words it has encoded when they take up more than this.
 MAX_REMEMBERED_BYTES = 32 << 20
 
+# Latin, Greek, Cyrillic, common punctuation, kana and Han: characters that normalisation leaves alone, and that have
+# one class and one lower-case character in every version of Unicode.
+PLAIN_WORD = r"\A[\x{0}-\x{12F}\x{131}-\x{17F}Α-ΡΣ-ώЀ-џ‐-‧、-。ぁ-ゔァ-ヺ一-龥]+\z"
+
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
 
 class Tokenizer(Protocol):
     """``ByteBPE`` and ``WordTokenizer`` are two."""
@@ -31,30 +44,68 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def _byte_characters() -> list[str]:
+    """How byte-level vocabularies spell each byte: a visible one as itself, the others from U+0100 on."""
+    spare = count(0x100)
+    return [chr(byte if byte > 0x20 and chr(byte).isprintable() else next(spare)) for byte in range(256)]
+
+
 class WordTokenizer:
-    """A ``tokenizers`` definition that drops white space, so that a text's ids are those of its words in turn.
+    """A lower-casing ``tokenizers`` BPE with word ends, which drops white space. No special tokens are added.
 
-    Each task sends a distinct word to the library once, which is several times cheaper than sending whole texts.
-    No special tokens are added.
+    A text's ids are then those of its words in turn, so a task encodes each distinct word once. Plain words are merged
+    in matrices, by the file's own pattern and merges. The library encodes all others, so the ids are always its own.
     """
 
     def __init__(self, path: str | Path):
-        self.library = tokenizers.Tokenizer.from_file(str(path))
-        self.library.no_padding()
-        self.library.no_truncation()
-        spaced, *apart = self._ask_library(pa.array([" One\t two,\n\n3 ", "One", "two,", "3"])).to_pylist()
-        if spaced != list(chain(*apart)):
-            raise ValueError(f"{path} encodes white space, so its texts cannot be encoded word by word.")
+        self.definition = Path(path).read_text(encoding="utf-8")
+        parsed = json.loads(self.definition)
+        model = parsed["model"]
+        if (parsed["normalizer"] or {}).get("normalizers") != NORMALIZERS or not model.get("end_of_word_suffix"):
+            raise ValueError(f"{path} is not a lower-casing BPE that drops white space and marks word ends.")
+        ids, split = model["vocab"], parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        halves = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in halves]
+        if np.any(np.diff([merged for _, _, merged in merges]) <= 0):
+            raise ValueError(f"The ids of {path} are not in the order of its merges.")
+
+        self.pairs, self.pattern = PairRanks(merges), regex.compile(f"\n|{split}")
+        self.inner_ids, self.final_ids = (
+            np.array([ids[character + suffix] for character in _byte_characters()], np.int32)
+            for suffix in ("", model["end_of_word_suffix"])
+        )
+        self.added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self.library = None
         self._forget()
 
     def _forget(self) -> None:
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.int32()))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        for token in self.added_tokens:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
+        parts = [self._ask_library(words.filter(pc.invert(is_plain))), self._merge(words.filter(is_plain))]
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        lines, _ = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(words), "\n", ""))
+        found = pa.array(self.pattern.findall(lines.tobytes().decode(), concurrent=False), pa.string())
+        ends_word = pc.equal(found, "\n")
+        data, sizes = bytes_of(found.filter(pc.invert(ends_word)))
+        tokens, last = self.inner_ids[data], offsets_of(sizes)[1:] - 1
+        tokens[last] = self.final_ids[data[last]]
+        pieces_per_word = np.diff(np.flatnonzero(ends_word.to_numpy(zero_copy_only=False)), prepend=-1) - 1
+        return chain_lists(merge_pieces(tokens, sizes, self.pairs), pieces_per_word)
+
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self.library.encode_batch_fast(strings, add_special_tokens=False)]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
+        if len(words) and self.library is None:
+            self.library = tokenizers.Tokenizer.from_str(self.definition)
+            self.library.no_padding()
+            self.library.no_truncation()
+        ids = [self.library.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -68,7 +119,6 @@ class WordTokenizer:
 
         new_words = words.vocabulary.filter(pa.array(places < 0))
         places[places < 0] = len(self.known_words) + np.arange(len(new_words))
-        new_ids = (self._ask_library(new_words[part]) for part in slices(new_words))
         self.known_words = pa.concat_arrays([self.known_words, new_words])
-        self.known_ids = pa.concat_arrays([self.known_ids, *new_ids])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(new_words)])
         return chain_lists(self.known_ids.take(places[words.codes]), words.sizes)
