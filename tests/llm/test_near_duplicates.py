@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, invented_words, prose
-from voltwarden.llm import near_duplicates
-from voltwarden.llm.dart_minhash import WeightedSets, signatures, similarities, weighted_shingles
+from voltwarden.llm import exact_links
+from voltwarden.llm.dart_minhash import WeightedSets, signatures, similarities, similarity_matrix, weighted_shingles
 from voltwarden.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from voltwarden.llm.queries import near_duplicate_groups, read_table
 from voltwarden.llm.words import mix
@@ -63,6 +63,14 @@ def test_similarities_are_exact(rng):
     assert found.tolist() == [plain_similarity(*map(plain_weights, pair)) for pair in zip(left, right)]
 
 
+@pytest.mark.parametrize(("rows", "columns"), [(30, 20), (1, 1), (0, 3)])
+def test_the_similarity_matrix_is_exact(rng, monkeypatch, rows, columns):
+    monkeypatch.setattr("voltwarden.llm.dart_minhash.MATRIX_COLUMNS", 50)
+    left, right = ([" ".join(rng.choices("abc", k=rng.randint(0, 200))) for _ in range(n)] for n in (rows, columns))
+    found = similarity_matrix(*(weighted_shingles(pa.array(side, pa.string()), 5) for side in (left, right)))
+    assert found.tolist() == [[plain_similarity(plain_weights(a), plain_weights(b)) for b in right] for a in left]
+
+
 def tangled_corpus(rng):
     """Copies at every distance, a long chain, shared boilerplate, and pairs exactly at and just under the threshold."""
     original, boilerplate, road = prose(rng, 120), prose(rng, 60), invented_words(rng, 500)
@@ -81,23 +89,41 @@ def test_groups_equal_those_of_all_pairs(spark, rng):
     assert by_id(duplicate_groups(documents(spark, texts))) == plain_groups(texts)
 
 
-def test_groups_are_the_same_without_broadcasts(spark, rng, without_broadcasts):
+def test_groups_are_the_same_in_small_tiles_and_without_broadcasts(spark, rng, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(exact_links, "MAX_VISITORS", 1)
+    monkeypatch.setattr(exact_links, "BLOCK_WEIGHT", 20 * exact_links.LEAST_TEXT_WEIGHT)
     texts = tangled_corpus(rng)
     assert by_id(duplicate_groups(documents(spark, texts))) == plain_groups(texts)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, monkeypatch):
-    compared, verify = [], near_duplicates._verify
+@pytest.fixture
+def listed_pairs(monkeypatch):
+    """The number of pairs that each verification is handed."""
+    counts, verify = [], exact_links.verify_pairs
 
     def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    for module in ("exact_links", "near_duplicates"):
+        monkeypatch.setattr(f"voltwarden.llm.{module}.verify_pairs", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, listed_pairs):
     original = prose(rng, 300)
     texts = [original, *(edited(rng, original, 1 + number % 12) for number in range(1_800))]
     assert by_id(duplicate_groups(documents(spark, texts)))[0].group_size > 900
-    assert sum(compared) < 20 * len(texts)
+    assert sum(listed_pairs) < 20 * len(texts)
+
+
+def test_a_crowd_of_texts_just_too_far_apart_keeps_its_few_links(spark, rng, listed_pairs):
+    absent_original = prose(rng, 1_000)
+    texts = [edited(rng, absent_original, 20) for _ in range(1_500)]
+    twins = [edited(rng, text, 15) for text in texts[:40]]
+    groups = [row.group_id for row in by_id(duplicate_groups(documents(spark, [*texts, *twins])))]
+    assert groups == [*range(len(texts)), *range(len(twins))]
+    assert sum(listed_pairs) < 40 * len(texts)
 
 
 def test_one_row_of_each_group_stays(spark, rng):

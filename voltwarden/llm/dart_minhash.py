@@ -21,6 +21,8 @@ from voltwarden.llm.words import GOLDEN, Words, dense_codes, mix, window_hashes
 # The distribution function of Poisson(1), scaled to 64-bit hashes.
 POISSON_STEPS = np.cumsum([2**64 / math.e / math.factorial(darts) for darts in range(14)]).astype(np.uint64)
 
+MATRIX_COLUMNS = 1024
+
 
 @dataclass(frozen=True)
 class WeightedSets:
@@ -71,6 +73,36 @@ def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return shared / (left.totals() + right.totals() - shared)
 
 
+def similarity_matrix(left: WeightedSets, right: WeightedSets) -> np.ndarray:
+    """The exact similarity of every set on the left with every set on the right, by matrix products.
+
+    An element's weight is cut into layers at each weight that any set gives it. Two sets share the layers both reach.
+    """
+    weights, level = np.unique(np.concatenate([left.weights, right.weights]), return_inverse=True)
+    element = dense_codes(np.concatenate([left.elements, right.elements]))
+    layers, top = np.unique(element << 32 | level, return_inverse=True)
+    bottom, height = np.searchsorted(layers, element << 32), weights[layers & 0xFFFFFFFF]
+    thickness = np.diff(height, prepend=0)
+    thickness[bottom] = height[bottom]
+
+    entry = owners_of(top - bottom + 1)
+    layer, row = bottom[entry] + places_in(top - bottom + 1), owners_of(np.append(left.sizes, right.sizes))[entry]
+    split = len(left.sizes)
+    on_left, on_right = (np.bincount(layer[side], minlength=len(layers)) for side in (row < split, row >= split))
+    shared = np.zeros((split, len(right.sizes)))
+
+    # A layer with one holder on either side concerns a single pair, and needs no column in a matrix.
+    private = ((on_left == 1) & (on_right == 1))[layer]
+    one, other = row[private][np.argsort(layer[private], kind="stable")].reshape(-1, 2).T
+    np.add.at(shared, (one, other - split), thickness[np.unique(layer[private])])
+    common = np.flatnonzero(on_left * on_right > 1)
+    for columns in np.array_split(common, len(common) // MATRIX_COLUMNS + 1):
+        reached, inside = np.zeros((split + len(right.sizes), len(columns))), np.isin(layer, columns)
+        reached[row[inside], np.searchsorted(columns, layer[inside])] = 1
+        shared += (reached[:split] * thickness[columns]) @ reached[split:].T
+    return shared / (left.totals()[:, None] + right.totals() - shared)
+
+
 def signatures(sets: WeightedSets, length: int) -> np.ndarray:
     """One row of ``length`` darts per set. A set with an empty coordinate is thrown at again, to a higher rank."""
     darts_wanted = length * (math.log(length) + 3)

@@ -4,7 +4,7 @@
 2. Each bucket of a band elects its most central member. The others are verified against that pivot only, so a bucket
    of n members costs n comparisons, and the verified links are joined into components.
 3. A bucket is settled if its other members now share a component. The members of the remaining buckets could still be
-   linked to each other; a prefix filter finds exactly those pairs, without visiting pairs inside a component.
+   linked to each other; an exact search finds those links, without visiting pairs inside a component.
 
 No bucket is capped and every link is verified on the whole texts. A true link is missed only if no band collides.
 """
@@ -20,24 +20,17 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import named
 from voltwarden.llm.batches import as_lists, as_struct, map_slices, whole_text
-from voltwarden.llm.dart_minhash import band_keys, signatures, similarities, weighted_shingles
+from voltwarden.llm.dart_minhash import band_keys, signatures
+from voltwarden.llm.exact_links import Similarity, links_across_components, verify_pairs
 from voltwarden.operators.components import connected_components
 from voltwarden.operators.skew import balanced_join, salted_join
 from voltwarden.session import materialize
 
-# The holders of one shingle are compared in lanes of about this many.
-LANE_SIZE = 256
-
-# Bounds that prune pairs are loosened by this share, so that rounding cannot cost a pair at the threshold.
-SLACK = 1e-9
-
 
 @dataclass(frozen=True)
-class NearDuplicates:
-    """With the defaults, a pair at the threshold shares no band three times in a million."""
+class NearDuplicates(Similarity):
+    """With the default bands, a pair at the threshold shares none of them three times in a million."""
 
-    threshold: float = 0.8
-    shingle_words: int = 5
     bands: int = 32
     rows_per_band: int = 5
 
@@ -57,10 +50,13 @@ def duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplicates(
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One row of each group, with its columns unchanged. Of a kept document's repeated rows, any one stays."""
-    verdicts = _group(docs, settings).where("NOT kept OR n_rows > 1").select("identity", "kept")
-    rows = balanced_join(docs.select(F.struct("*").alias("doc"), _identity()), verdicts, ["identity"])
-    once = rows.where("kept").groupBy("identity").agg(F.first("doc").alias("doc"))
-    return rows.where("kept IS NULL").select("doc.*").union(once.select("doc.*"))
+    verdicts = materialize(_group(docs, settings).where("NOT kept OR n_rows > 1").select("identity", "kept"))
+    rows = docs.select(F.struct("*").alias("doc"), _identity())
+    kept = balanced_join(rows, verdicts, ["identity"], "anti")
+    if not verdicts.where("kept").isEmpty():
+        repeated = balanced_join(rows, verdicts.where("kept"), ["identity"], "semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["identity"]))
+    return kept.select("doc.*")
 
 
 def _identity() -> Column:
@@ -88,7 +84,7 @@ def _sign(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """One numbered ``node`` per distinct text, with its ``weight``, its ``buckets`` and a document that holds it."""
 
     def sign(texts: pa.Array) -> pa.Array:
-        sets = weighted_shingles(texts, settings.shingle_words)
+        sets = settings.sets(texts)
         keys = band_keys(signatures(sets, settings.bands * settings.rows_per_band), settings.rows_per_band)
         return as_struct(weight=sets.totals(), buckets=as_lists(keys.ravel(), np.full(len(keys), settings.bands)))
 
@@ -105,8 +101,8 @@ def _components(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates) ->
     texts = materialize(balanced_join(docs, wanted, ["identity"], "inner").drop("identity").dropDuplicates(["node"]))
 
     spokes = members.where("node <> pivot")
-    pairs = spokes.where(_could_match("weight", "pivot_weight", settings)).select("node", F.col("pivot").alias("other"))
-    roots = connected_components(_verify(pairs, texts, settings), "node", "other")
+    pairs = spokes.where(settings.allows("weight", "pivot_weight")).select("node", F.col("pivot").alias("other"))
+    roots = connected_components(verify_pairs(pairs, texts, settings), "node", "other")
 
     spokes = materialize(_with_root(spokes.select("bucket", "node"), roots))
     unsettled = spokes.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
@@ -114,7 +110,7 @@ def _components(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates) ->
     rest = materialize(balanced_join(texts, rest, ["node"], "inner"))
     if rest.isEmpty():
         return roots
-    links = _verify(_pairs_across_components(rest, settings), rest, settings)
+    links = links_across_components(rest, settings)
     return connected_components(links.union(roots.select("node", "root")), "node", "other")
 
 
@@ -122,10 +118,6 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _could_match(weight: str, other_weight: str, settings: NearDuplicates) -> Column:
-    return F.least(weight, other_weight) >= (settings.threshold - SLACK) * F.greatest(weight, other_weight)
-
-
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with its ``pivot``: the one whose buckets are fullest overall.
 
@@ -138,64 +130,3 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "weight")).alias("best"))
     pivots = pivots.select("bucket", *named(pivot="best.node", pivot_weight="best.weight"))
     return materialize(balanced_join(members.select("bucket", "node", "weight"), pivots, ["bucket"], "inner"))
-
-
-def _verify(pairs: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` whose whole texts reach the threshold."""
-
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(similarities(*(weighted_shingles(side, settings.shingle_words) for side in (left, right))))
-
-    pairs = materialize(pairs.distinct())
-    sides = salted_join(pairs, texts.select("node", "text"), ["node"], "inner")
-    sides = salted_join(sides, texts.select(*named(other="node", other_text="text")), ["other"], "inner", like=pairs)
-    similarity = map_slices(compare, "double", F.col("text"), F.col("other_text"))
-    scored = sides.select("node", "other", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= settings.threshold).drop("similarity")
-
-
-def _prefixes(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The shingles that could be the rarest one that a text shares with a match.
-
-    Two texts share at most what either has from that shingle on, in order of rising frequency. That bounds the weight
-    of a matching text, and the bound is the shingle's ``reach``.
-    """
-
-    def shingle(batch: pa.Array) -> pa.Array:
-        sets = weighted_shingles(batch, settings.shingle_words)
-        return as_lists(as_struct(shingle=sets.elements.view(np.int64), part=sets.weights), sets.sizes)
-
-    shingles = map_slices(shingle, "array<struct<shingle long, part double>>", F.col("text"))
-    entries = texts.withColumn("shingles", shingles).select("node", "root", "weight", F.inline("shingles"))
-    frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    entries = balanced_join(entries, frequencies, ["shingle"], "inner")
-
-    commoner = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    reach = F.sum("part").over(commoner) * (1 + 1 / settings.threshold + SLACK) - F.col("weight")
-    entries = entries.select("shingle", "node", "root", "weight", reach.alias("reach"))
-    return materialize(entries.where(F.col("reach") >= settings.threshold * F.col("weight")))
-
-
-def _pairs_across_components(texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """Every pair of texts in different components that could match.
-
-    Among the holders of a shingle, those outside its largest component visit all the others. So pairs inside that
-    component are never formed, and a shingle that only one component holds costs nothing.
-    """
-    prefixes = _prefixes(texts, settings)
-    party = named(n=F.count("*"), weight=F.min("weight"), reach=F.max("reach"))
-    contested = prefixes.groupBy("shingle", "root").agg(*party).groupBy("shingle").agg(
-        *named(parties=F.count("*"), largest=F.max_by("root", "n"), lanes=F.ceil(F.sum("n") / LANE_SIZE)),
-        *named(lightest=F.min("weight"), furthest=F.max("reach")),
-    )
-    entries = balanced_join(prefixes, contested.where("parties > 1"), ["shingle"], "inner")
-    entries = entries.where("reach >= lightest AND weight <= furthest")
-
-    visitors = entries.where("root <> largest").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    hosts = entries.select(
-        "shingle",
-        F.pmod(F.xxhash64("node"), "lanes").alias("lane"),
-        *named(other="node", other_root="root", other_weight="weight", other_reach="reach"),
-    )
-    pairs = visitors.join(hosts, ["shingle", "lane"]).where("other_root = largest OR root < other_root")
-    return pairs.where("other_weight <= reach AND weight <= other_reach").select("node", "other")
