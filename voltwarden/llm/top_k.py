@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from voltwarden.functions.columns import named
 from voltwarden.llm.batches import as_lists, as_struct, list_sizes
+from voltwarden.operators.combine import stack
 from voltwarden.session import materialize
 
 LONG = np.iinfo(np.int64)
@@ -29,13 +30,15 @@ class Tiling:
     """Sizes that bound memory and change no result.
 
     A block or shard has about ``block_values`` components. A tile of scores is ``tile_queries`` by ``tile_candidates``,
-    and a merge takes ``fan_in`` lists of a query.
+    and a merge takes ``fan_in`` lists of a query. Blocks go in waves of ``wave_blocks``, which bounds how many copies
+    of the candidates one shuffle holds.
     """
 
     block_values: int = 1 << 20
     tile_queries: int = 256
     tile_candidates: int = 4096
     fan_in: int = 32
+    wave_blocks: int = 4
 
 
 def quantise(vector: Column | str, steps: int) -> Column:
@@ -70,25 +73,34 @@ def search(
     enough_tasks = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / n_blocks)
     shards, n_shards = _pack(candidates, key, vector, number, tiling, enough_tasks)
 
-    def copies(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    blocks = blocks.select(*named(block="part", shard=copies(n_shards), queries="members"))
-    shards = shards.select(*named(block=copies(n_blocks), shard="part", candidates="members"))
-    pairs = blocks.join(shards.hint("merge"), ["block", "shard"])
-
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, left, right in zip(batch["shard"], batch["queries"], batch["candidates"]):
                 ids, best = _best_in_shard(left.values, right.values, k, skip_own_id, tiling)
                 yield pa.record_batch({"query_id": ids, "shard": pa.repeat(shard, len(ids)), "best": best})
 
-    lists = pairs.mapInArrow(multiply, f"query_id long, shard int, best array<struct<score {number}, inverse_id long>>")
-    ranked = _merge_lists(lists, n_shards, k, tiling.fan_in).select("query_id", F.posexplode("best"))
+    def search_wave(first: int) -> DataFrame:
+        last = min(first + tiling.wave_blocks, n_blocks) - 1
+        left = blocks.where(F.col("part").between(first, last))
+        left = left.select(*named(block="part", shard=_each_of(0, n_shards - 1), queries="members"))
+        right = shards.select(*named(block=_each_of(first, last), shard="part", candidates="members"))
+        schema = f"query_id long, shard int, best array<struct<score {number}, inverse_id long>>"
+        lists = left.join(right.hint("merge"), ["block", "shard"]).mapInArrow(multiply, schema)
+        return _merge_lists(lists, n_shards, k, tiling.fan_in)
+
+    *earlier, final = range(0, n_blocks, tiling.wave_blocks)
+    if earlier:
+        blocks, shards = materialize(blocks), materialize(shards)
+    merged = stack(*(materialize(search_wave(first)) for first in earlier), search_wave(final))
+    ranked = merged.select("query_id", F.posexplode("best"))
     found = F.bitwise_not("col.inverse_id").alias(key)
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), found, "col.score")
 
 
+def _each_of(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
 def _pack(
     rows: DataFrame, key: str, vector: str, number: str, tiling: Tiling, least_parts: int = 1
 ) -> tuple[DataFrame, int]:
