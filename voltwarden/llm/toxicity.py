@@ -81,7 +81,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def labelled_examples(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """The ``text`` and ``toxic`` of up to ``max_examples`` labelled ids, drawn by hash. Null labels are none."""
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = materialize(known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
+    drawn = materialize(_lowest_draws(known.withColumn("draw", F.xxhash64("doc_id")), training.max_examples))
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 
 
@@ -112,6 +112,13 @@ def train_toxicity(
     return ToxicityModel(weighted, intercept, voters, label_model)
 
 
+def _lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the least ``draw``, a uniform hash. Only about twice as many go into the final sort."""
+    rows = materialize(rows)
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    return rows.where(F.col("draw") <= (2 * share - 1) * 2.0**63).orderBy("draw").limit(size)
+
+
 def _varied_sample(texts: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct texts, drawn by hash, less near copies: their shared words would pass for signals."""
 
@@ -120,7 +127,7 @@ def _varied_sample(texts: DataFrame, size: int) -> DataFrame:
         return as_lists(values.ravel().view(np.int64), np.full(len(values), THINNING_HASHES))
 
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    last = texts.select("draw").distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    last = _lowest_draws(texts.select("draw").distinct(), size).agg(F.max("draw")).first()[0]
     drawn = texts.where(F.col("draw") <= F.lit(last)).groupBy("draw", "text").agg(F.max("toxic").alias("toxic"))
     drawn = materialize(drawn)
     prints = drawn.select("draw", map_slices(fingerprint, "array<long>", F.col("text")).alias("prints"))
