@@ -45,6 +45,7 @@ VISIBILITY = {
     '<div style="visibility:hidden">a<i style="visibility:visible">b</i></div>': "b",
     "<style>.ad, #x {display:none} @media print {p {display:none}}</style><p class='big ad'>a<p id=x>b<p>c": "c",
     "<details><summary>a</summary>b</details><details open><summary>c</summary>d</details><dialog>e": "a\nc\nd",
+    "<input placeholder=Find><input type=hidden value=x><input type=SUBMIT value=Go>": "Find Go",
     "<svg><title/><desc>a</desc><text>b</text></svg>": "b",
 }
 DAMAGE = {

@@ -29,6 +29,9 @@ ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option"}
 INDENTED = frozenset("blockquote dd".split())
 PREFORMATTED = frozenset("pre textarea xmp".split())
 
+# The form controls that show their value as text.
+LABELLED_INPUTS = frozenset("button email number reset search submit tel text url".split())
+
 COLUMN_GAP = 2
 # A longer line in a cell pushes its neighbours aside, instead of padding every row of the table.
 MAX_COLUMN_WIDTH = 80
@@ -158,6 +161,8 @@ class _Renderer:
         inherited = _inherit(inherited, tag, style)
         if tag == "br":
             flow.breaks += 1
+        elif tag == "input" and element.attributes.get("type", "text").lower() in LABELLED_INPUTS:
+            children = [f" {element.attributes.get('value') or element.attributes.get('placeholder', '')} "]
         elif tag == "details" and "open" not in element.attributes:
             children = [child for child in children if _tag(child) == "summary"][:1]
         elif tag in PREFORMATTED and children and isinstance(children[0], str):
