@@ -37,9 +37,11 @@ def map_slices(
 ) -> Column:
     """Apply ``compute``, a function from Arrow arrays to one of the same length. The first column sizes the slices."""
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        parts = [compute(*(array[part] for array in arrays)) for part in slices(arrays[0], max_items)]
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0], max_items):
+                yield compute(*(array[part] for array in arrays))
 
     # Marked so that the optimiser never copies the call into a filter and runs it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()(*columns)

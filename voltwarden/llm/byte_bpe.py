@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from voltwarden.llm.batches import (
     as_binary,
     as_lists,
+    as_struct,
     bytes_of,
     chain_lists,
     list_sizes,
@@ -38,6 +39,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The widths of the matrices. A row needs a round per merge, so the rare longer piece is merged with a heap instead.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 
+# The more text is encoded at a time, the more of its pieces are repeats that need no merging.
+SLICE_BYTES = 2 << 20
+
 # Padding in a matrix of tokens, and the rank of a pair that does not merge.
 NOTHING = np.iinfo(np.int32).max
 
@@ -200,7 +204,7 @@ class ByteBPE:
 
 def encode(docs: DataFrame, bpe: ByteBPE, text: Column | str = "text") -> DataFrame:
     """Add ``token_ids``, replacing a column of that name. Null and empty texts have no ids. Nothing is shuffled."""
-    return docs.withColumn("token_ids", map_slices(bpe.encode, "array<int>", whole_text(text), max_items=2 << 20))
+    return docs.withColumn("token_ids", map_slices(bpe.encode, "array<int>", whole_text(text), max_items=SLICE_BYTES))
 
 
 def decode(docs: DataFrame, bpe: ByteBPE, ids: str = "token_ids") -> DataFrame:
@@ -209,3 +213,15 @@ def decode(docs: DataFrame, bpe: ByteBPE, ids: str = "token_ids") -> DataFrame:
     The bytes of a whole text are its UTF-8, but a run of ids cut from one may begin or end inside a character.
     """
     return docs.withColumn("decoded", map_slices(bpe.decode, "binary", F.col(ids)))
+
+
+def round_trip(docs: DataFrame, bpe: ByteBPE, text: Column | str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, to check a vocabulary against a corpus."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = bpe.encode(texts)
+        return as_struct(token_ids=ids, decoded=bpe.decode(ids))
+
+    both = map_slices(there_and_back, "token_ids array<int>, decoded binary", whole_text(text), max_items=SLICE_BYTES)
+    results = docs.withColumn("decoded", both)
+    return results.withColumns({name: results["decoded"][name] for name in ("token_ids", "decoded")})

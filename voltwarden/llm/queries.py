@@ -77,8 +77,7 @@ def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
     bpe = byte_bpe.ByteBPE.from_file(vocabulary_file(BYTE_VOCABULARY))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), bpe).select("doc_id", "token_ids")
-    return byte_bpe.decode(encoded, bpe).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), bpe).select(
         "doc_id",
         *named(
             n_tokens=F.size("token_ids").cast("long"),
