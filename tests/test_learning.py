@@ -40,11 +40,12 @@ def test_thermal_warning_is_blind_to_later_arrivals_and_to_partitioning(spark, s
     assert original == changed
 
 
-def test_thermal_warning_without_anything_to_learn_from_falls_back_on_the_past(raw_inputs):
+def test_thermal_warning_without_anything_to_learn_from_falls_back_on_the_past(raw_inputs, caplog):
     rows = [
         report(at(1), max_temp_value=101), report(at(2), max_temp_value=60), report(at(2), vin=None, max_temp_value=60)
     ]
     assert values(early_warning(raw_inputs(telemetry=rows)["telemetry"], day(2))) == [(VIN, 0.5, None, 0.5)]
+    assert "No model can be learned" in caplog.text
 
 
 def _scatter(points: np.ndarray, groups: np.ndarray) -> float:
@@ -75,6 +76,9 @@ def test_topics_recover_the_complaint_types_that_they_never_saw(spark, large_dir
     assert_same_rows(
         texts.select("source", "text_id", "category", "vin"), run_sql(expected_sql("user_texts"), large_dir)
     )
+    raw = RawInputs(spark, large_dir)
+    wordless = topics.user_texts(raw["log_lines"], raw["change_log"]).where(F.size(topics.words("text")) == 0)
+    assert values(texts.where("topic < 0"), "text_id") == values(wordless, "text_id")
     pairs = Counter(
         values(texts.where("source = 'COMPLAINT' AND topic >= 0").dropna(subset="category"), "topic", "category")
     )
@@ -94,9 +98,35 @@ def test_words_come_from_the_whole_text_in_any_script(spark):
     assert values(texts, topics.words("text")) == [["brakes", "电池", "池衰", "衰减"]]
 
 
-@pytest.mark.parametrize("recurring", [[], ["brakes squeal", "squeal from brakes"]])
-def test_texts_without_known_words_keep_their_rows(spark, recurring):
-    texts = frame(spark, "id int, text string", list(enumerate([None, "", "🔋", "unique", *recurring])))
+@pytest.mark.parametrize("worded", [[], ["unique", "brakes squeal", "squeal from brakes"]])
+def test_only_texts_without_words_have_no_topic(spark, worded):
+    texts = frame(spark, "id int, text string", list(enumerate([None, "", "🔋", *worded])))
     found = values(topics.with_topic(texts, topics.TopicSettings(topics=2, iterations=2)), "id", "topic", "topic_terms")
-    assert found[:4] == [(number, topics.NO_TOPIC, None) for number in range(4)]
-    assert [sorted(terms.split()) for _, _, terms in found[4:]] == [["brakes", "squeal"]] * len(recurring)
+    assert found[:3] == [(number, topics.NO_TOPIC, None) for number in range(3)]
+    assert all(set(text.split()) <= set(terms.split()) for text, (*_, terms) in zip(worded, found[3:], strict=True))
+
+
+@pytest.mark.parametrize("share", [0.15, 0.4])
+def test_a_theme_that_floods_the_feedback_gets_its_own_topic_and_shows_as_a_rise(spark, large_dir, share):
+    raw = RawInputs(spark, large_dir)
+    usual = topics.user_texts(raw["log_lines"], raw["change_log"])
+    count = round(usual.count() * share / (1 - share))
+    # These reports are made up for the test.
+    flood = [("PLANTED", "airbag exploded unprompted", day(33))] * count
+    planted = frame(spark, "source string, text string, submit_date date", flood)
+    texts = topics.with_topic(usual.unionByName(planted, allowMissingColumns=True))
+
+    ((topic, terms),) = set(values(texts.where("source = 'PLANTED'"), "topic", "topic_terms"))
+    assert terms.split()[:3] == ["airbag", "exploded", "unprompted"]
+    assert texts.where(F.col("topic") == topic).count() < 1.25 * count
+    shares = dict(values(topics.weekly_trends(texts).where(F.col("topic") == topic), "week_start", "text_share"))
+    assert shares.pop(day(32)) > 40 > 2 * max(shares.values(), default=0)
+
+
+def test_weekly_trends_by_hand(spark):
+    columns = "source string, vin string, submit_date date, topic int, topic_terms string"
+    rows = [("APP", "A", day(4), 0, "x"), ("COMPLAINT", "A", day(10), 0, "x"), ("APP", None, day(5), 0, "x")]
+    rows += [("APP", "B", day(5), -1, None), ("COMPLAINT", "B", day(11), 0, "x"), ("APP", "C", None, 0, "x")]
+    assert values(topics.weekly_trends(frame(spark, columns, rows))) == [
+        (day(4), -1, None, 1, 0, 1, 25.0), (day(4), 0, "x", 3, 1, 1, 75.0), (day(11), 0, "x", 1, 1, 1, 100.0)
+    ]

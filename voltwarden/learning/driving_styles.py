@@ -20,7 +20,6 @@ SHARES = {
 }
 
 MIN_EVENTS = 10
-MAX_ITERATIONS = 20
 
 Centre = Sequence[float]
 
@@ -45,11 +44,11 @@ def style_segments(mix: DataFrame) -> DataFrame:
         return mix.withColumn("segment", F.lit(0))
     for unused in sorted(set(range(len(SHARES))) - centres.keys()):
         centres[unused] = mix.agg(F.max(F.struct(_nearest(centres)["distance"], shares))).first()[0][1]
-    for _ in range(MAX_ITERATIONS):
-        moved = _centres(mix, _nearest(centres)["segment"])
-        if moved == centres:
-            break
-        centres = moved
+    # Every step lowers the cost, so the search ends. Meeting any earlier state also ends a wobble in the last digit.
+    visited = []
+    while centres not in visited:
+        visited.append(centres)
+        centres = _centres(mix, _nearest(centres)["segment"])
     return mix.withColumn("segment", _nearest(centres)["segment"])
 
 

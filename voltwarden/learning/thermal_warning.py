@@ -6,6 +6,7 @@ looked like then, against what it went on to do before the real cut-off.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,8 +21,13 @@ from voltwarden.functions.columns import flag, named, or_else, present
 from voltwarden.functions.times import utc_day
 from voltwarden.session import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 14
 
+# The horizons to learn with, of which the longest that the history has both outcomes for is used.
+TRAINING_HORIZONS = (HORIZON_DAYS, 7, 3, 1)
+
 # More of any of these can only mean more risk, so their weights are kept from going negative.
 FEATURES = ("past_risk_share", "mean_temp", "mean_daily_peak", "mean_spread", "mean_daily_spread")
 REGULARISATION = 0.1
@@ -73,10 +79,14 @@ def _outcomes(days: DataFrame, cut_off: date) -> DataFrame:
 
 def _learn_probability(history: DataFrame, cut_off: date) -> Column:
     """Fit a logistic model, and return its probability as an expression over profiles."""
-    earlier = cut_off - timedelta(days=HORIZON_DAYS)
-    examples = materialize(_profiles(history, earlier).join(_outcomes(history, earlier), "vin"))
-    if examples.select("label").distinct().count() < 2:
-        # With only one outcome to learn from, a vehicle's own past rate is the best estimate there is.
+    for horizon in TRAINING_HORIZONS:
+        earlier = cut_off - timedelta(days=horizon)
+        examples = materialize(_profiles(history, earlier).join(_outcomes(history, earlier), "vin"))
+        if examples.select("label").distinct().count() == 2:
+            break
+        log.warning("The history lacks examples of both outcomes over %d days.", horizon)
+    else:
+        log.warning("No model can be learned; each vehicle's own past rate stands in for its probability.")
         return F.col("past_risk_share")
     model = LogisticRegression(
         regParam=REGULARISATION,

@@ -1,11 +1,18 @@
-"""Discover what users write about, in app feedback and in complaints, with latent Dirichlet allocation."""
+"""Discover what users write about, in app feedback and in complaints, with latent Dirichlet allocation.
+
+Every word of every text is learned from. Words are hashed into a fixed number of features, so the model does not grow
+with the vocabulary, and common words are weighted down rather than left out, so a theme stays visible as it spreads.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +21,17 @@ from voltwarden.functions.aggregates import count_of, percent
 from voltwarden.functions.columns import named, or_else
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
-from voltwarden.session import materialize
+from voltwarden.session import materialize, run_together
 from voltwarden.sources import logs
 from voltwarden.sources.changes import epoch_time, inserts_and_updates, latest_changes, text
 
 NO_TOPIC = -1
-MIN_BATCH_TEXTS = 5000
+
+# A word in this many texts gets half of its weight.
+RARE_TEXTS = 10
+
+# Most hashed features are unused. A larger prior on each of them would add up to more than a small topic's own words.
+WORD_PRIOR = 0.01
 
 _SPACED_WORD = r"[\p{L}\p{N}\p{M}&&[^\p{IsHan}]]{2,}"
 _HAN_PAIR = r"(?=(\p{IsHan}{2}))"
@@ -27,14 +39,13 @@ _HAN_PAIR = r"(?=(\p{IsHan}{2}))"
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """The size of the model. Words that fill over ``max_text_share`` of all texts are the language's stop words."""
+    """The size of the model. Each iteration of each start sees all texts."""
 
     topics: int = 6
     terms_per_topic: int = 8
-    min_texts: int = 2
-    max_text_share: float = 0.1
-    vocabulary_size: int = 100_000
+    features: int = 1 << 15
     iterations: int = 30
+    starts: int = 3
     seed: int = 1
 
 
@@ -60,48 +71,90 @@ def user_texts(log_lines: DataFrame, change_log: DataFrame) -> DataFrame:
     return stack(feedback, complaints).withColumn("submit_date", utc_day("submit_time")).drop("submit_time")
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """Fitted topics and their leading ``terms``. Reusing one model for later texts keeps its numbers comparable."""
+
+    stages: PipelineModel | None
+    terms: list[str]
+
+    def assign(self, texts: DataFrame) -> DataFrame:
+        """Replace each ``text`` by its main ``topic``, that topic's ``topic_weight`` in it and its ``topic_terms``.
+
+        A text without any word keeps its row, under topic -1.
+        """
+        assigned = _with_main_topic(texts.withColumn("words", words("text")), self.stages)
+        return assigned.select(
+            *(name for name in texts.columns if name != "text"),
+            "topic", "topic_weight",
+            F.get(F.lit(self.terms).cast("array<string>"), "topic").alias("topic_terms"),
+        )
+
+
+def fit_topics(texts: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicModel:
+    """Learn the topics of the ``text`` column. One start may leave two themes in one topic, so the best is taken."""
+    tokenized = materialize(texts.select(F.array_distinct(words("text")).alias("words")).where(F.size("words") > 0))
+    if tokenized.isEmpty():
+        return TopicModel(None, [])
+    hashing = HashingTF(numFeatures=settings.features, binary=True, inputCol="words", outputCol="presence")
+    counted = IDF(inputCol="presence").fit(hashing.transform(tokenized))
+    weights = _word_weights(np.array(counted.docFreq), counted.numDocs)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="presence", outputCol="features")
+    fits = {}
+
+    def fit(seed: int) -> None:
+        allocation = LDA(
+            k=settings.topics,
+            maxIter=settings.iterations,
+            subsamplingRate=1.0,
+            learningOffset=1.0,
+            topicConcentration=WORD_PRIOR,
+            optimizeDocConcentration=False,
+            seed=seed,
+        )
+        stages = Pipeline(stages=[hashing.copy(), weighting.copy(), allocation]).fit(tokenized)
+        uses = _with_main_topic(tokenized, stages).select("topic", F.explode("words").alias("word"))
+        counts = materialize(uses.groupBy("word", "topic").count())
+        fits[_log_likelihood(counts), seed] = stages, counts
+
+    run_together(texts.sparkSession, [partial(fit, settings.seed + start) for start in range(settings.starts)])
+    stages, counts = fits[max(fits)]
+    return TopicModel(stages, _leading_terms(counts, settings))
+
+
 def with_topic(texts: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Replace each row's ``text`` by its main ``topic``, that topic's ``topic_weight`` in it and its ``topic_terms``.
-
-    A text without any word of the vocabulary keeps its row, under topic -1.
-    """
-    tokenized = materialize(texts.withColumn("words", F.array_distinct(words("text"))).drop("text"))
-    weighted, terms = _fit(tokenized, settings)
-    top_weight = F.nullif(F.array_max("weights"), F.lit(0.0))
-    topic = F.coalesce(F.array_position("weights", top_weight) - 1, F.lit(NO_TOPIC)).cast("int")
-    return weighted.select(
-        *(name for name in texts.columns if name != "text"),
-        *named(topic=topic, topic_weight=top_weight, topic_terms=F.get(F.lit(terms).cast("array<string>"), topic)),
-    )
+    """Fit topics on ``texts`` and assign those same texts."""
+    texts = materialize(texts)
+    return fit_topics(texts, settings).assign(texts)
+
+
+def _word_weights(texts_with_word: np.ndarray, text_count: int) -> np.ndarray:
+    """Squared inverse document frequency, damped for words too rare to tie texts together. No word gets 0."""
+    rarity = np.log10((text_count + 2) / (texts_with_word + 1))
+    return rarity**2 * texts_with_word / (texts_with_word + RARE_TEXTS)
+
+
+def _with_main_topic(tokenized: DataFrame, stages: PipelineModel | None) -> DataFrame:
+    weights = vector_to_array("topicDistribution") if stages else F.array().cast("array<double>")
+    top_weight = F.nullif(F.array_max(weights), F.lit(0.0))
+    topic = F.coalesce(F.array_position(weights, top_weight) - 1, F.lit(NO_TOPIC)).cast("int")
+    weighted = stages.transform(tokenized) if stages else tokenized
+    return weighted.withColumns({"topic": topic, "topic_weight": top_weight})
+
+
+def _log_likelihood(counts: DataFrame) -> int:
+    """How well its text's topic predicts each word. Rounding hides the order in which partitions were summed."""
+    topics = counts.groupBy("topic").agg(*named(size=F.sum("count"), own=F.sum(F.col("count") * F.log("count"))))
+    return round(topics.agg(F.sum(F.col("own") - F.col("size") * F.log("size"))).first()[0])
 
 
-def _fit(tokenized: DataFrame, settings: TopicSettings) -> tuple[DataFrame, list[str]]:
-    """Add each text's topic ``weights``, and list each topic's leading terms."""
-    text_count = tokenized.count()
-    vocabulary = _vocabulary(tokenized, text_count, settings)
-    if not vocabulary:
-        return tokenized.withColumn("weights", F.array().cast("array<double>")), []
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(tokenized)
-    # Each iteration learns from a batch of texts. Together the batches cover even a large corpus twice over.
-    batch_share = min(1.0, max(2 / settings.iterations, MIN_BATCH_TEXTS / text_count))
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-        seed=settings.seed,
-    ).fit(counted)
-    described = model.describeTopics(settings.terms_per_topic).orderBy("topic").collect()
-    terms = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    return model.transform(counted).withColumn("weights", vector_to_array("topicDistribution")), terms
-
-
-def _vocabulary(tokenized: DataFrame, text_count: int, settings: TopicSettings) -> list[str]:
-    """The words that recur without being everywhere, commonest first. The fixed order makes reruns agree."""
-    most_texts = max(settings.min_texts, settings.max_text_share * text_count)
-    counts = tokenized.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(settings.min_texts, most_texts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size).collect()]
+def _leading_terms(counts: DataFrame, settings: TopicSettings) -> list[str]:
+    """For each topic, the words that are frequent in its texts and seldom found in others."""
+    loyalty = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    best_first = Window.partitionBy("topic").orderBy(F.desc("score"), "word")
+    ranked = counts.withColumn("score", F.col("count") * loyalty**4).withColumn("rank", F.row_number().over(best_first))
+    leaders = sorted(ranked.where(F.col("rank") <= settings.terms_per_topic).select("topic", "rank", "word").collect())
+    return [" ".join(row.word for row in leaders if row.topic == topic) for topic in range(settings.topics)]
 
 
 def weekly_trends(texts_with_topic: DataFrame) -> DataFrame:
