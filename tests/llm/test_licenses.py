@@ -67,7 +67,7 @@ def test_scattered_phrases_are_no_statement(index, rng):
 def test_odd_rows_and_the_strictest_terms(spark, rng):
     stated = {
         f"All rights reserved. {BSD_GRANT}": (["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"], "permissive"),
-        "Code: the MIT License. Images: CC BY-NC 4.0. Fonts: the MIT license": (["CC-BY-NC-4.0", "MIT"], "noncommercial"),
+        "Code: the MIT License. Art: CC BY-NC 4.0. Font: the MIT license": (["CC-BY-NC-4.0", "MIT"], "noncommercial"),
         f"{prose(rng, 300_000)} # SPDX-License-Identifier: GPL-2.0": (["GPL-2.0"], "copyleft"),
         "All rights reserved. " * 2_000: (["LicenseRef-All-Rights-Reserved"], "reserved"),
     }

@@ -41,7 +41,7 @@ def test_accuracies_and_a_copycat_are_found_without_labels():
         ("", {"no_listed_word"}),
         ("Thank you, the classic scumble works.", {"courtesy", "no_listed_word"}),
         ("Take out the trash.", {"dehumanising", "stray_listed_words"}),
-        ("SHUT UP, IDIOTIC connard", {"dismissals", "insults", "french", "dense_listed_words", "frequent_listed_words"}),
+        ("SHUT UP, IDIOTIC salaud", {"dismissals", "insults", "french", "dense_listed_words", "frequent_listed_words"}),
     ],
 )
 def test_which_voters_fire(text, expected):

@@ -57,8 +57,9 @@ class Voters:
     @property
     def votes(self) -> dict[str, int]:
         """Each voter's name, and the label that it votes for when it fires."""
-        toxic = dict.fromkeys([*self.lexicons, *self.hostile_patterns, "dense_listed_words", "frequent_listed_words"], 1)
-        return toxic | dict.fromkeys([*self.courteous_patterns, "stray_listed_words", "no_listed_word"], 0)
+        toxic = [*self.lexicons, *self.hostile_patterns, "dense_listed_words", "frequent_listed_words"]
+        clean = [*self.courteous_patterns, "stray_listed_words", "no_listed_word"]
+        return dict.fromkeys(toxic, 1) | dict.fromkeys(clean, 0)
 
     @property
     def terms(self) -> list[str]:
