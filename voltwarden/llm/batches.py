@@ -1,18 +1,61 @@
-"""Run vectorised code over a column in slices, so that a task's memory does not follow Spark's batch size."""
+"""Run vectorised code over a column in slices, so that a task's memory stays bounded."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ITEMS = 1 << 20
 SLICE_ROWS = 1024
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+READ_AHEAD_BYTES = 64 << 20
+
+Batch = TypeVar("Batch")
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send a few megabytes to Python at a time, unless the session has chosen a size of its own.
+
+    The JVM holds several copies of a batch outside its heap, which for whole documents is 100 MB a task by default.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def task_input(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's batches, read well ahead of the work. Afterwards the worker hands its free memory back.
+
+    A worker that writes large results while its input piles up can stall the socket in both directions. Arrow is made
+    to share numpy's allocator, so that a long-lived worker does not keep the peaks of two.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += sum(part.nbytes for part in _as_tuple(batch))
+        if size >= READ_AHEAD_BYTES:
+            yield from _drained(waiting)
+            size = 0
+    yield from _drained(waiting)
+    pa.system_memory_pool().release_unused()
+
+
+def _drained(waiting: deque) -> Iterator:
+    while waiting:
+        yield waiting.popleft()
+
+
+def _as_tuple(batch: Batch) -> tuple:
+    return batch if isinstance(batch, tuple) else (batch,)
+
 
 def whole_text(column: Column | str) -> Column:
     """The text as valid UTF-8, with null read as empty."""
@@ -38,11 +81,11 @@ def map_slices(
     """Apply ``compute``, a function from Arrow arrays to one of the same length. The first column sizes the slices."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arrays = batch if isinstance(batch, tuple) else (batch,)
+        for arrays in map(_as_tuple, task_input(batches)):
             for part in slices(arrays[0], max_items):
                 yield compute(*(array[part] for array in arrays))
 
+    limit_batches(SparkSession.active())
     # Marked so that the optimiser never copies the call into a filter and runs it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()(*columns)
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltwarden.functions.columns import named
-from voltwarden.llm.batches import slices, whole_text
+from voltwarden.llm.batches import slices, task_input, whole_text
 
 VERBATIM, CONTROL_STRINGS, CONTROL_CHARACTERS = range(3)
 ROWS_PER_BATCH = 256
@@ -195,7 +195,8 @@ def _stream(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]
     record = pa.struct(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist())
+        parts = (batch[part] for batch in task_input(batches) for part in slices(batch["text"]))
+        results = convert(row for part in parts for row in part.to_pylist())
         while records := list(islice(results, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(records, record))
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltwarden.llm.batches import slices
+from voltwarden.llm.batches import slices, task_input
 from voltwarden.llm.words import Words
 
 STEM_LENGTHS = (3, 4, 5, 6)
@@ -92,8 +92,8 @@ def _covers(stem: str, term: str) -> bool:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], max_items=4 << 20):
+    for batch in task_input(batches):
+        for part in slices(batch["text"], max_items=2 << 20):
             words, toxic = distinct_words(batch["text"][part]), batch["toxic"][part].to_numpy()
             yield from (_tally_kind(words, toxic, *kind) for kind in _spellings(words.vocabulary))
 
