@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltwarden.functions.columns import named
+
 RELATIVE_ERROR = 0.005
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
@@ -28,13 +30,20 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
-    """Per group, its size ``n`` and one column per named share, within ``RELATIVE_ERROR`` of the exact quantile."""
-    group = Window.partitionBy(*keys)
-    reached = F.sum("n").over(group.orderBy(F.asc_nulls_first("bucket"))) / F.sum("n").over(group)
-    middle = F.coalesce(2 * F.pow(GROWTH, "bucket") / (GROWTH + 1), F.lit(0.0))
+    """Per group, its size ``n`` and one column per named share, within ``RELATIVE_ERROR`` of the exact quantile.
+
+    A sketch has 230 buckets for each factor of ten that its values span, however many they are, so it fits one row.
+    """
 
     def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, middle))
+        def advance(so_far: Column, entry: Column) -> Column:
+            further = F.struct(*named(bucket=entry["bucket"], n=so_far["n"] + entry["n"]))
+            return F.when(so_far["n"] < F.greatest(share * F.col("n"), F.lit(1)), further).otherwise(so_far)
+
+        start = F.struct(*named(bucket=F.lit(None).cast("long"), n=F.lit(0).cast("long")))
+        bucket = F.aggregate("buckets", start, advance)["bucket"]
+        return F.coalesce(2 * F.pow(GROWTH, bucket) / (GROWTH + 1), F.lit(0.0))
 
-    columns = (quantile(share).alias(name) for name, share in shares.items())
-    return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n"), *columns)
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "n")))
+    whole = sketches.groupBy(*keys).agg(*named(n=F.sum("n"), buckets=in_order))
+    return whole.select(*keys, "n", *(quantile(share).alias(name) for name, share in shares.items()))
