@@ -79,6 +79,10 @@ def test_any_depth_keeps_its_text(opening):
     assert render(parse(f"{opening}x " * 3_000)).count("x") == 3_000
 
 
+def test_misnested_elements_do_not_escape_the_depth_bound():
+    assert render(parse(("<b>" * 60 + "<div>x" + "</b>" * 60) * 50)).count("x") == 50
+
+
 def test_odd_rows_and_clashing_columns(spark):
     pages = [None, "", "<title> A &amp;\nB </title>x", "<title> A &amp;\nB </title>x", "<p>word" * 200_000]
     rows = spark.createDataFrame(enumerate(pages), "page_id long, html string")

@@ -57,6 +57,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    depth: int = 0
 
 
 @dataclass
@@ -89,7 +90,10 @@ class _OpenElements:
         return bool(depth)
 
     def push(self, element: Element, empty: bool = False) -> None:
-        del self.path[MAX_DEPTH:]
+        # Misnested elements leave the path but stay in the tree, so the path's length does not bound the depth.
+        while self.path[-1].depth >= MAX_DEPTH:
+            self.path.pop()
+        element.depth = self.path[-1].depth + 1
         self.path[-1].children.append(element)
         if not empty:
             self.path.append(element)
