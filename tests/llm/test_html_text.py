@@ -22,11 +22,15 @@ BLOCKS = {
     "x<pre>\n  a\n\n   b  c</pre>y": "x\n\n  a\n\n   b  c\n\ny",
     "<blockquote><p>a<p>b</blockquote><dl><dt>c<dd>d<dt>e</dl>": "  a\n\n  b\n\nc\n  d\ne",
     '<span style="display:block">a</span><p style="display: inline">b</p>c': "a\nbc",
+    '<div style="display:flex"><span>a<b>b</b></span><span>c</span></div>': "ab\nc",
 }
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li><p>f</ul>": "- a\n- b\n  9. c\n  10. d\n      e\n- f",
     "<ol reversed><li>a<li hidden>x<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
     "<ul><li></li><li><ul><li>a</ul></ul>": "- - a",
+    "<ol type=a start=0><li>x<li>x<li value=26>x<li>x</ol>": "0. x\na. x\nz. x\naa. x",
+    "<ol type=I start=4><li>x<li value=1999>x<li value=4000>x</ol>": "IV. x\nMCMXCIX. x\n4000. x",
+    "<style>li {display:inline}</style><ul><li>Home<li>News</ul>": "Home News",
 }
 TABLES = {
     "<table><caption>T<tr><th>name<th>n<tr><td>a<td align=right>7<tr><td>bb<td>100</table>": (
@@ -63,6 +67,41 @@ def test_layout(html):
     assert render(parse(html)) == CASES[html]
 
 
+STYLED = "<div id=top class='box wide'><p class='on tab'>a<p class=tab lang=de>b</p><section><p>c</section></div><p>d"
+SHOWN_UNDER = {
+    ".tab {display:none} .on {display:block}": "acd",
+    ".on {display:block} .tab {display:none}": "cd",
+    ".tab.on {display:block} .tab {display:none}": "acd",
+    "#top P {display:block} .tab.on, p {display:none}": "abc",
+    "p {display:none ! important} #top .on {display:block}": "",
+    "html body .box.wide p {display:none}": "d",
+    ".box > p {display:none}": "cd",
+    ".on + * {display:none}": "acd",
+    ".on~* {display:none}": "ad",
+    ".tab:not(.on) {display:none}": "acd",
+    "[lang='de'], [title] {display:none}": "acd",
+    "p:first-child {display:none}": "bd",
+    "div > :last-child {display:none}": "abd",
+    "div {visibility:hidden} div section {visibility:visible}": "cd",
+    "p:hover, p::before, [lang^=d], :is(h1, p, h2) b, .box.narrow p, p > {display:none}": "abcd",
+    "html, body {display:none}": "abcd",
+}
+
+
+@pytest.mark.parametrize("sheet", SHOWN_UNDER)
+def test_the_cascade_goes_by_importance_specificity_and_order(sheet):
+    assert "".join(render(parse(f"<style>{sheet}</style>{STYLED}")).split()) == SHOWN_UNDER[sheet]
+
+
+def test_an_elements_own_style_yields_only_to_important_rules():
+    sheet = "<style>#a {display:none} #b {display:none !important}</style>"
+    assert render(parse(f"{sheet}<p id=a style='display:block'>a<p id=b style='display:block'>b")) == "a"
+
+
+def test_a_long_selector_over_a_deep_tree_does_not_backtrack():
+    assert render(parse(f"<style>nav {'div ' * 60} {{display:none}}</style>{'<div>' * 120}x")) == "x"
+
+
 TAGS = "a b br caption colgroup dd div h1 li ol p pre select option table tbody td th thead tr ul".split()
 MARKUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<td colspan=2 rowspan=2>"]
 

@@ -11,35 +11,32 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from voltwarden.llm.batches import as_struct, map_slices, whole_text
-from voltwarden.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, TABLE_PARTS, Element, Page, parse
+from voltwarden.llm.html_style import apply_styles
+from voltwarden.llm.html_tree import CELLS, HEADINGS, ROW_GROUPS, Element, Page, parse
 
-# The browser's default style: what is not drawn, what has a blank line around it, what is indented, what keeps spaces.
-UNDRAWN = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
-    video""".split()
-)
+# The browser's default style: what has a blank line around it, what is indented, and what keeps its spaces.
 LISTS = frozenset("dir menu ol ul".split())
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
-ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option"}
 INDENTED = frozenset("blockquote dd".split())
 PREFORMATTED = frozenset("pre textarea xmp".split())
 
 # The form controls that show their value as text.
 LABELLED_INPUTS = frozenset("button email number reset search submit tel text url".split())
 
+ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 COLUMN_GAP = 2
 # A longer line in a cell pushes its neighbours aside, instead of padding every row of the table.
 MAX_COLUMN_WIDTH = 80
 MAX_COLUMN_SPAN = 100
 
 COLLAPSIBLE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|text-align|visibility|white-space)\s*+:\s*+([a-z-]+)")
-CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -59,8 +56,9 @@ def extract_text(pages: DataFrame, html: Column | str = "html") -> DataFrame:
 
 def render(page: Page) -> str:
     """The visible text, with no white space at the end of a line."""
+    apply_styles(page)
     flow = _Flow()
-    _Renderer(page.style_sheets).draw_all(page.root.children, flow, _Inherited())
+    _draw_all(page.root.children, flow, _Inherited())
     return "\n".join(flow.lines())
 
 
@@ -118,110 +116,107 @@ class _Cell:
     alignment: str | None
 
 
-class _Renderer:
-    def __init__(self, style_sheets: Iterable[str]):
-        self.rules: dict[str, dict[str, str]] = {}
-        for sheet in style_sheets:
-            for selector, declarations in _top_level_rules(sheet):
-                self.rules.setdefault(selector, {}).update(declarations)
-
-    def style(self, element: Element) -> dict[str, str]:
-        """The cascade of the default style, rules for one tag, class or id, and the element's own style."""
-        tag, attributes = element.tag, element.attributes
-        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none" if hidden else "block" if tag in ON_OWN_LINE else "inline"}
-        if self.rules:
-            names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-            for selector in (tag, *(prefix + name for name in names for prefix in ("", tag))):
-                style.update(self.rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(DECLARATION.findall(attributes["style"].lower()))
-        return {"display": "none"} if tag in UNDRAWN else style
-
-    def drawn(self, nodes: Iterable[Element | str]) -> list[Element | str]:
-        return [node for node in nodes if isinstance(node, str) or self.style(node)["display"] != "none"]
-
-    def draw_all(
-        self, nodes: Iterable[Element | str], flow: _Flow, inherited: _Inherited, markers: dict[int, str] | None = None
-    ) -> None:
-        for node in nodes:
-            if not isinstance(node, str):
-                self.draw(node, flow, inherited, (markers or {}).get(id(node), "- "))
-            elif not inherited.visible:
-                flow.space = True
-            elif inherited.preformatted:
-                flow.write_lines(node.split("\n"))
-            else:
-                flow.write_words(node)
-
-    def draw(self, element: Element, flow: _Flow, inherited: _Inherited, marker: str) -> None:
-        tag, children, style = element.tag, element.children, self.style(element)
-        if style["display"] == "none":
-            return
-        inherited = _inherit(inherited, tag, style)
-        if tag == "br":
-            flow.breaks += 1
-        elif tag == "input" and element.attributes.get("type", "text").lower() in LABELLED_INPUTS:
-            children = [f" {element.attributes.get('value') or element.attributes.get('placeholder', '')} "]
-        elif tag == "details" and "open" not in element.attributes:
-            children = [child for child in children if _tag(child) == "summary"][:1]
-        elif tag in PREFORMATTED and children and isinstance(children[0], str):
-            children = [children[0].removeprefix("\n"), *children[1:]]
-
-        inline = style["display"].startswith(("inline", "contents")) and tag != "table"
-        breaks = 0 if inline else 2 if tag in SPACED and not (tag in LISTS and flow.margins) else 1
-        depth = len(flow.margins)
-        flow.separate(breaks)
-        if not inline and (tag == "li" or tag in INDENTED):
-            flow.margins.append(marker if tag == "li" else "  ")
-        if tag == "table":
-            self.draw_table(element, flow, inherited)
+def _drawn(nodes: Iterable[Element | str]) -> list[Element | str]:
+    return [node for node in nodes if isinstance(node, str) or node.style["display"] != "none"]
+
+
+def _draw_all(
+    nodes: Iterable[Element | str], flow: _Flow, inherited: _Inherited, markers: dict[int, str] | None = None
+) -> None:
+    for node in _drawn(nodes):
+        if not isinstance(node, str):
+            _draw(node, flow, _inherit(inherited, node), (markers or {}).get(id(node), "- "))
+        elif not inherited.visible:
+            flow.space = True
+        elif inherited.preformatted:
+            flow.write_lines(node.split("\n"))
         else:
-            self.draw_all(children, flow, inherited, self.numbers(element) if tag == "ol" else None)
-        del flow.margins[depth:]
-        flow.separate(breaks)
-
-    def numbers(self, ordered: Element) -> dict[int, str]:
-        """The marker of each item of an ordered list, by the item's identity."""
-        items = [child for child in self.drawn(ordered.children) if _tag(child) == "li"]
-        step = -1 if "reversed" in ordered.attributes else 1
-        number, markers = _integer(ordered, "start", len(items) if step < 0 else 1), {}
-        for item in items:
-            number = _integer(item, "value", number)
-            markers[id(item)] = f"{number}. "
-            number += step
-        return markers
-
-    def rows(self, parent: Element, flow: _Flow, inherited: _Inherited) -> Iterator[tuple[list[Element], _Inherited]]:
-        """The cells of each row. Captions, and content that strayed between the cells, are drawn above the table."""
-        for child in sorted(self.drawn(parent.children), key=lambda node: {"thead": -1, "tfoot": 1}.get(_tag(node), 0)):
-            if _tag(child) in ROW_GROUPS:
-                yield from self.rows(child, flow, _inherit(inherited, child.tag, self.style(child)))
-            elif _tag(child) == "tr":
-                nodes, within = self.drawn(child.children), _inherit(inherited, child.tag, self.style(child))
-                self.draw_all((node for node in nodes if _tag(node) not in CELLS), flow, within)
-                yield [node for node in nodes if _tag(node) in CELLS], within
-            else:
-                self.draw_all([child], flow, inherited)
-
-    def draw_table(self, table: Element, flow: _Flow, inherited: _Inherited) -> None:
-        grid: list[list[_Cell]] = []
-        taken_until: dict[int, int] = {}
-        for row, (cells, within) in enumerate(self.rows(table, flow, inherited)):
-            grid.append([])
-            column = 0
-            for cell in cells:
-                while taken_until.get(column, 0) > row:
-                    column += 1
-                span = min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-                style, content = self.style(cell), _Flow()
-                self.draw_all(cell.children, content, _inherit(within, cell.tag, style))
-                alignment = style.get("text-align", cell.attributes.get("align"))
-                grid[row].append(_Cell(column, span, content.lines(), alignment))
-                taken_until.update(dict.fromkeys(range(column, column + span), row + _integer(cell, "rowspan", 1)))
-                column += span
-        flow.separate(1)
-        flow.write_lines(_align(grid, len(taken_until)))
+            flow.write_words(node)
+
+
+def _draw(element: Element, flow: _Flow, inherited: _Inherited, marker: str) -> None:
+    tag, children = element.tag, element.children
+    if tag == "br":
+        flow.breaks += 1
+    elif tag == "input" and element.attributes.get("type", "text").lower() in LABELLED_INPUTS:
+        children = [f" {element.attributes.get('value') or element.attributes.get('placeholder', '')} "]
+    elif tag == "details" and "open" not in element.attributes:
+        children = [child for child in children if _tag(child) == "summary"][:1]
+    elif tag in PREFORMATTED and children and isinstance(children[0], str):
+        children = [children[0].removeprefix("\n"), *children[1:]]
+
+    inline = element.style["display"].startswith(("inline", "contents")) and tag != "table"
+    breaks = 0 if inline else 2 if tag in SPACED and not (tag in LISTS and flow.margins) else 1
+    depth = len(flow.margins)
+    flow.separate(breaks)
+    if not inline and (tag == "li" or tag in INDENTED):
+        flow.margins.append(marker if tag == "li" else "  ")
+    # The items of a menu that is laid out in one line are kept apart by their margins.
+    flow.space |= inline and tag == "li"
+    if tag == "table":
+        _draw_table(element, flow, inherited)
+    else:
+        _draw_all(children, flow, inherited, _item_markers(element) if tag == "ol" else None)
+    del flow.margins[depth:]
+    flow.separate(breaks)
+
+
+def _item_markers(ordered: Element) -> dict[int, str]:
+    """The marker of each item of an ordered list, by the item's identity."""
+    items = [child for child in _drawn(ordered.children) if _tag(child) == "li"]
+    step = -1 if "reversed" in ordered.attributes else 1
+    number, markers = _integer(ordered, "start", len(items) if step < 0 else 1), {}
+    for item in items:
+        number = _integer(item, "value", number)
+        markers[id(item)] = f"{_numeral(number, ordered.attributes.get('type', '1'))}. "
+        number += step
+    return markers
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (kind a or A) or Roman numerals (i or I) where it can be written so, else in digits."""
+    written = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            written = ascii_lowercase[letter] + written
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, worth in ROMAN_NUMERALS.items():
+            times, number = divmod(number, worth)
+            written += symbol * times
+    return (written.upper() if kind.isupper() else written) or str(number)
+
+
+def _rows(parent: Element, flow: _Flow, inherited: _Inherited) -> Iterator[tuple[list[Element], _Inherited]]:
+    """The cells of each row. Captions, and content that strayed between the cells, are drawn above the table."""
+    for child in sorted(_drawn(parent.children), key=lambda node: {"thead": -1, "tfoot": 1}.get(_tag(node), 0)):
+        if _tag(child) in ROW_GROUPS:
+            yield from _rows(child, flow, _inherit(inherited, child))
+        elif _tag(child) == "tr":
+            nodes, within = _drawn(child.children), _inherit(inherited, child)
+            _draw_all((node for node in nodes if _tag(node) not in CELLS), flow, within)
+            yield [node for node in nodes if _tag(node) in CELLS], within
+        else:
+            _draw_all([child], flow, inherited)
+
+
+def _draw_table(table: Element, flow: _Flow, inherited: _Inherited) -> None:
+    grid: list[list[_Cell]] = []
+    taken_until: dict[int, int] = {}
+    for row, (cells, within) in enumerate(_rows(table, flow, inherited)):
+        grid.append([])
+        column = 0
+        for cell in cells:
+            while taken_until.get(column, 0) > row:
+                column += 1
+            span, content = min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN), _Flow()
+            _draw_all(cell.children, content, _inherit(within, cell))
+            alignment = cell.style.get("text-align", cell.attributes.get("align"))
+            grid[row].append(_Cell(column, span, content.lines(), alignment))
+            taken_until.update(dict.fromkeys(range(column, column + span), row + _integer(cell, "rowspan", 1)))
+            column += span
+    flow.separate(1)
+    flow.write_lines(_align(grid, len(taken_until)))
 
 
 def _align(grid: list[list[_Cell]], columns: int) -> Iterator[str]:
@@ -253,20 +248,8 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(char) else 1 + (unicodedata.east_asian_width(char) in "WF") for char in text)
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The selectors and layout declarations of a style sheet, less those under a condition such as ``@media``."""
-    depth, selectors, text = 0, "", ""
-    for piece in re.split(r"([{}])", CSS_COMMENT.sub("", sheet)):
-        if piece == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2]
-        elif piece == "}":
-            if depth == 1 and (declarations := dict(DECLARATION.findall(text.lower()))):
-                yield from ((selector.strip(), declarations) for selector in selectors.split(","))
-            depth = max(depth - 1, 0)
-        text = piece
-
-
-def _inherit(parent: _Inherited, tag: str, style: dict[str, str]) -> _Inherited:
+def _inherit(parent: _Inherited, element: Element) -> _Inherited:
+    tag, style = element.tag, element.style
     if len(style) == 1 and tag not in PREFORMATTED:
         return parent
     visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)

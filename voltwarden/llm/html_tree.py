@@ -58,6 +58,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
     depth: int = 0
+    style: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass
