@@ -74,6 +74,15 @@ def test_odd_rows_and_a_conversation_too_long_for_one_row(spark):
     assert audited(format_conversations(turns.limit(0))) == {}
 
 
+def test_a_row_is_complete_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [25, 26], 3: [None], 4: [0, 10], 5: [0, None], 6: [0, 1, 2], None: [-1, 0]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, turns in numbers.items() for turn in turns]
+    short = Segmenting(turns_per_part=10, max_chars=20)
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), segmenting=short)
+    assert sorted(row.conv_id for row in formatted.where("complete").collect()) == [1, 2, 3]
+    assert audited(formatted) == plain_digests(rows)
+
+
 def test_the_sample_conversations_read_back_whole(spark, small_dir):
     turns = read_table(spark, small_dir, "conversations")
     formatted, expected = format_conversations(turns), plain_digests(turns.collect())

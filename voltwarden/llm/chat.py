@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from voltwarden.functions.columns import named
 from voltwarden.llm.batches import slices, task_input, whole_text
+from voltwarden.operators.skew import balanced_join
 
 VERBATIM, CONTROL_STRINGS, CONTROL_CHARACTERS = range(3)
 ROWS_PER_BATCH = 256
@@ -126,8 +127,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``segment``, ``text``, ``loss_spans`` (over the texts of ``learned_roles``) and
-    ``escaped_turns``. A conversation is its rows' texts in order of part, null last, and segment.
+    Returns ``conv_id``, ``part``, ``segment``, ``complete``, ``text``, ``loss_spans`` (over the texts of
+    ``learned_roles``) and ``escaped_turns``. A complete row holds a whole conversation. Any other conversation is its
+    rows' texts in order of part, null last, and segment.
 
     Every row is a turn, repeated ones too. Equal turn numbers are ordered by role and text, and null numbers come last.
     A null role or text is empty, and the rows without an id form one conversation.
@@ -135,38 +137,48 @@ def format_conversations(
     template = template or ChatTemplate()
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, part), members in groupby(rows, itemgetter("conv_id", "part")):
+        for (conv_id, part, divided), members in groupby(rows, itemgetter("conv_id", "part", "divided")):
             spoken = (Turn(row["role"], row["text"]) for row in members)
-            for number, segment in enumerate(_segments(spoken, segmenting.max_chars)):
+            for number, (segment, is_last) in enumerate(_segments(spoken, segmenting.max_chars)):
                 text, spans, escaped_turns = template.render(segment)
                 learned = [span for turn, span in zip(segment, spans) if turn.role in learned_roles]
-                yield conv_id, part, number, text, learned, escaped_turns
+                complete = not divided and number == 0 and is_last
+                yield conv_id, part, number, complete, text, learned, escaped_turns
 
     part = F.floor(F.col("turn") / segmenting.turns_per_part)
     rows = turns.select("conv_id", "turn", *named(part=part, role=whole_text("role"), text=whole_text("text")))
-    rows = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-    spans = "array<struct<start long, end long>>"
-    return _stream(rows, render, f"part long, segment long, text string, loss_spans {spans}, escaped_turns long")
+    rows = _mark_divided(rows).repartition("conv_id", "part")
+    rows = rows.sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    content = "text string, loss_spans array<struct<start long, end long>>, escaped_turns long"
+    return _stream(rows, render, f"part long, segment long, complete boolean, {content}")
 
 
-def _segments(turns: Iterator[Turn], max_chars: int) -> Iterator[list[Turn]]:
+def _mark_divided(rows: DataFrame) -> DataFrame:
+    """Add ``divided``, true in conversations of several parts. Inside a struct, a null id or part is a value."""
+    rows, part = rows.withColumn("conversation", F.struct("conv_id")), F.struct("part")
+    divided = rows.groupBy("conversation").agg((F.min(part) != F.max(part)).alias("divided")).where("divided")
+    return balanced_join(rows, divided, ["conversation"]).drop("conversation")
+
+
+def _segments(turns: Iterator[Turn], max_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of turns that fit a row, and whether each is the last."""
     segment, size = [], 0
     for turn in turns:
         added = 1 + len(turn.role) + len(turn.text)
         if segment and size + added > max_chars:
-            yield segment
+            yield segment, False
             segment, size = [], 0
         segment.append(turn)
         size += added
-    yield segment
+    yield segment, True
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Digests of what a reader finds in the formatted texts, to hold against the source.
 
     Per conversation: ``n_turns``; ``turns_sha256`` over each role and text, a newline after either; ``loss_chars`` and
-    ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A hash is sequential, so the rows of
-    a conversation stream through one task, one at a time.
+    ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. Complete rows are digested where
+    they lie. A hash is sequential, so the rows of any other conversation stream through one task, one at a time.
     """
     template = template or ChatTemplate()
 
@@ -184,7 +196,9 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate | None = No
                 formatted_chars += len(text)
             yield conv_id, n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
-    rows = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "segment")
+    rest = formatted.where("NOT complete").repartition("conv_id")
+    rest = rest.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "segment")
+    rows = formatted.where("complete").union(rest)
     columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return _stream(rows.select("conv_id", "text", "loss_spans"), digest, columns)
 
