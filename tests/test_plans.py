@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tests.tables import at, day
@@ -81,15 +82,29 @@ def test_each_log_line_is_parsed_for_its_fields_once(raw):
     assert _plan(analyses.login_longest_streak(raw.spark, raw.folder)).count("from_json(StructField(common") == 1
 
 
-@pytest.mark.parametrize("build", [lambda rows: refreshes.report_rows(rows, at(1)), refreshes.VEHICLE_TRAILING.rows])
-def test_reports_reduce_the_telemetry_once(raw, monkeypatch, build):
+@pytest.mark.parametrize(
+    ("build", "readings"),
+    [
+        (lambda rows: refreshes.report_rows(rows, at(1)), refreshes.REPORT_READINGS),
+        (refreshes.VEHICLE_TRAILING.rows, refreshes.TRAILING_READINGS),
+        (refreshes.VEHICLE_SAFETY.rows, refreshes.SAFETY_READINGS),
+    ],
+)
+def test_reports_reduce_only_the_telemetry_they_need_and_only_once(raw, monkeypatch, build, readings):
     shared = []
     monkeypatch.setattr(views, "stash", lambda rows: shared.append(_plan(rows)) or stash(rows))
-    rows = build(SharedViews(raw))
+    rows = build(SharedViews(raw, readings))
     _assert_scales(rows)
     plans = "".join([*shared, _plan(rows)])
     assert len(re.findall(r"FileScan parquet \[msg_id.*telemetry\.parquet", plans)) == 1
     assert plans.count("Exchange hashpartitioning(collect_time") == 1
+    assert "motors#" not in plans and "raise_error" not in plans
+
+
+def test_a_reading_that_is_not_shared_is_an_error_and_not_a_null(raw):
+    running = SharedViews(raw, refreshes.TRAILING_READINGS).running
+    with pytest.raises(PySparkException, match="soc is not among the shared readings"):
+        running.select("soc").collect()
 
 
 @pytest.mark.parametrize(
@@ -100,4 +115,4 @@ def test_reports_reduce_the_telemetry_once(raw, monkeypatch, build):
     ],
 )
 def test_a_fact_is_derived_from_shared_reports_without_a_shuffle(raw, derive):
-    assert "Exchange" not in _plan(derive(SharedViews(raw).telemetry))
+    assert "Exchange" not in _plan(derive(SharedViews(raw, refreshes.REPORT_READINGS).telemetry))

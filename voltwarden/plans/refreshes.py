@@ -24,6 +24,14 @@ from voltwarden.sources.inputs import RawInputs
 from voltwarden.sources.warehouse import TableSpec, Warehouse
 from voltwarden.summaries import battery, charging, driving, response
 
+# The telemetry columns behind each result that draws on several facts, for building it straight from raw inputs.
+_COMMON_READINGS = ("vehicle_status", "speed", "odometer", "cell_volt_list")
+_ENERGY_READINGS = ("total_voltage", "total_current", "soh")
+_RISK_READINGS = ("probe_temp_list", "max_voltage_value", "max_temp_value", "min_temp_value", "fault_codes")
+TRAILING_READINGS = (*_COMMON_READINGS, *_ENERGY_READINGS)
+SAFETY_READINGS = (*_COMMON_READINGS, *_RISK_READINGS)
+REPORT_READINGS = (*TRAILING_READINGS, *_RISK_READINGS, "soc", "charge_status", "charger_id", "alarm_level")
+
 
 @dataclass(frozen=True)
 class Summary:

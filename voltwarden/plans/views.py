@@ -6,6 +6,7 @@ raw files, where Spark prunes it to the columns in use, and the nightly refresh
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from voltwarden.days import DayRange, on_days, widen
 from voltwarden.dimensions.users import USERS, user_history
 from voltwarden.dimensions.vehicles import VEHICLES, vehicle_history, without_vehicle
 from voltwarden.facts import alarms, battery, cases, charging, driving
-from voltwarden.facts.samples import distinct_reports
+from voltwarden.facts.samples import SAMPLE_KEY, SAMPLE_VERSION, distinct_reports
 from voltwarden.functions.columns import has_items
 from voltwarden.operators.versions import live
 from voltwarden.session import stash
@@ -125,14 +126,26 @@ class Views:
 class SharedViews(Views):
     """For results that draw on several telemetry facts: the reports are de-duplicated once, and all start from that.
 
+    Only the telemetry columns named in ``readings`` are shuffled and stored, and a result that needs another one fails.
     No summary looks at single cells, so their long list is cut down to its two extremes before the shuffle.
     """
 
+    def __init__(self, raw: RawInputs, readings: Iterable[str]) -> None:
+        super().__init__(raw)
+        self.shared_columns = [*SAMPLE_KEY, *SAMPLE_VERSION, "dt", *readings]
+
     @cached_property
     def telemetry(self) -> DataFrame:
-        cells = F.col("cell_volt_list")
+        reports, cells = self.raw["telemetry"], F.col("cell_volt_list")
         extremes = F.when(has_items(cells), F.array(F.array_min(cells), F.array_max(cells)))
-        return stash(distinct_reports(self.raw["telemetry"].withColumn("cell_volt_list", extremes)))
+        shared = stash(distinct_reports(reports.withColumn("cell_volt_list", extremes).select(self.shared_columns)))
+        # The facts name every column, and Spark prunes these stand-ins along with the figures that nobody asks for.
+        stand_ins = {
+            field.name: F.raise_error(f"{field.name} is not among the shared readings.").cast(field.dataType)
+            for field in reports.schema
+            if field.name not in self.shared_columns
+        }
+        return shared.withColumns(stand_ins)
 
     @cached_property
     def cells(self) -> DataFrame:

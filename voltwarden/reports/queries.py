@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.facts.charging import with_station
 from voltwarden.functions.columns import UNKNOWN
-from voltwarden.plans.refreshes import report_rows
+from voltwarden.plans.refreshes import REPORT_READINGS, report_rows
 from voltwarden.plans.views import SharedViews, Views
 from voltwarden.reports import fleet, periods
 from voltwarden.reports.daily_report import DAILY_REPORT
@@ -47,7 +47,7 @@ def fleet_complaint_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report across all five safety domains, as read back from its text table."""
-    views = SharedViews(RawInputs(spark, data_dir))
+    views = SharedViews(RawInputs(spark, data_dir), REPORT_READINGS)
     return store_once(DAILY_REPORT, report_rows(views, generated_at=datetime.now(UTC)))
 
 

@@ -11,8 +11,9 @@ from voltwarden.sources.warehouse import store_once
 from voltwarden.summaries.charging import with_peaks
 
 
-def _built(spark: SparkSession, data_dir: str, summary: refreshes.Summary, views: type[Views] = Views) -> DataFrame:
-    return store_once(summary.table, summary.rows(views(RawInputs(spark, data_dir))))
+def _built(spark: SparkSession, data_dir: str, summary: refreshes.Summary, shared: tuple[str, ...] = ()) -> DataFrame:
+    raw = RawInputs(spark, data_dir)
+    return store_once(summary.table, summary.rows(SharedViews(raw, shared) if shared else Views(raw)))
 
 
 def vehicle_running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def vehicle_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_running_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's mileage, energy, score and battery health over the month up to every arrival day."""
-    return _built(spark, data_dir, refreshes.VEHICLE_TRAILING, SharedViews)
+    return _built(spark, data_dir, refreshes.VEHICLE_TRAILING, refreshes.TRAILING_READINGS)
 
 
 def region_running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +80,4 @@ def complaint_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_safety_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving, battery, alarm and accident figures in one row per vehicle and day."""
-    return _built(spark, data_dir, refreshes.VEHICLE_SAFETY, SharedViews)
+    return _built(spark, data_dir, refreshes.VEHICLE_SAFETY, refreshes.SAFETY_READINGS)
