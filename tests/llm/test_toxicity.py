@@ -71,6 +71,23 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, rng):
     assert score_toxicity(documents(spark, [harmless]), model).first().score < 0.1
 
 
+def test_training_reads_the_documents_twice_and_the_examples_once(spark, rng):
+    def counted(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def passing(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(passing, rows.schema), reads
+
+    rows = documents(spark, [prose(rng, 60) for _ in range(50)]).withColumn("toxic", F.col("doc_id") % 2)
+    (docs, doc_reads), (examples, example_reads) = counted(rows), counted(rows)
+    train_toxicity(docs, examples)
+    assert (doc_reads.value, example_reads.value) == (100, 50)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
 def test_odd_rows_and_clashing_columns(spark, texts):
     docs = documents(spark, texts).selectExpr("*", "'old' AS score", "1 AS toxic", "2 AS draw")

@@ -90,20 +90,22 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, and from ``examples`` with ``text`` and ``toxic`` (0 or 1) if given.
 
-    Without any sign of toxicity, as in an empty table, the model gives every text a low score.
+    The documents are read twice, to vote and to fetch the sample, and the examples once. Without any sign of toxicity,
+    as in an empty table, the model gives every text a low score.
     """
-    texts = docs.select(*named(text=whole_text("text"), toxic=F.lit(UNLABELLED)))
-    voted = texts
+    texts = _with_draw(docs, F.lit(UNLABELLED))
     if examples is not None:
-        examples = examples.select(*named(text=whole_text("text"), toxic=F.col("toxic").cast("int")))
-        examples = _varied_sample(examples.where("toxic IN (0, 1)"), training.max_examples)
+        examples = _distinct_texts(_with_draw(examples, F.col("toxic").cast("int")).where("toxic IN (0, 1)"))
+        examples = _thinned(examples.where(_is_drawn(examples, training.max_examples)))
         voters = voters.with_mined(telling_terms(examples, training.max_terms))
-        voted = texts.union(examples)
-    label_model = _fit_voters(voted, voters)
+        texts = texts.unionByName(examples)
+    ballots = _ballots(texts, voters)
+    label_model = _fit_voters(ballots, voters)
 
     posterior = map_slices(lambda batch: pa.array(label_model.posterior(voters.fire(batch))), "double", F.col("text"))
     belief = F.coalesce(F.nullif("toxic", F.lit(UNLABELLED)), posterior)
-    taught = materialize(_varied_sample(voted, training.max_examples).withColumn("toxic", belief))
+    sample = _thinned(_distinct_texts(texts.where(_is_drawn(ballots, training.max_examples))))
+    taught = materialize(sample.withColumn("toxic", belief))
     learned = telling_terms(taught, training.max_terms)
     # Listed terms that are too rare to earn a weight of their own share one.
     features = dict.fromkeys(voters.terms, len(learned)) | {term: number for number, term in enumerate(learned)}
@@ -119,33 +121,50 @@ def _lowest_draws(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(F.col("draw") <= (2 * share - 1) * 2.0**63).orderBy("draw").limit(size)
 
 
-def _varied_sample(texts: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts, drawn by hash, less near copies: their shared words would pass for signals."""
+def _with_draw(rows: DataFrame, toxic: Column) -> DataFrame:
+    """Each row's whole ``text``, its label, and the ``draw`` by which it may be sampled."""
+    return rows.select(*named(text=whole_text("text"), toxic=toxic)).withColumn("draw", F.xxhash64("text"))
+
+
+def _is_drawn(rows: DataFrame, size: int) -> Column:
+    """Whether a ``draw`` is among the ``size`` least of ``rows``."""
+    last = _lowest_draws(rows.select("draw").distinct(), size).agg(F.max("draw")).first()[0]
+    return F.col("draw") <= F.lit(last)
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    return materialize(texts.groupBy("draw", "text").agg(F.max("toxic").alias("toxic")))
+
+
+def _thinned(drawn: DataFrame) -> DataFrame:
+    """A bounded sample less its near copies, whose shared words would pass for signals."""
 
     def fingerprint(batch: pa.Array) -> pa.Array:
         values = signatures(weighted_shingles(batch, 5), THINNING_HASHES)
         return as_lists(values.ravel().view(np.int64), np.full(len(values), THINNING_HASHES))
 
-    texts = texts.withColumn("draw", F.xxhash64("text"))
-    last = _lowest_draws(texts.select("draw").distinct(), size).agg(F.max("draw")).first()[0]
-    drawn = texts.where(F.col("draw") <= F.lit(last)).groupBy("draw", "text").agg(F.max("toxic").alias("toxic"))
-    drawn = materialize(drawn)
     prints = drawn.select("draw", map_slices(fingerprint, "array<long>", F.col("text")).alias("prints"))
     firsts = prints.select("draw", F.explode("prints").alias("print")).groupBy("print").agg(F.min("draw").alias("draw"))
     unrivalled = firsts.groupBy("draw").count().where(F.col("count") == THINNING_HASHES)
-    return drawn.join(F.broadcast(materialize(unrivalled)), "draw", "semi").drop("draw")
+    return drawn.join(F.broadcast(materialize(unrivalled)), "draw", "semi")
 
 
-def _fit_voters(texts: DataFrame, voters: Voters) -> LabelModel:
-    """Count the patterns of votes over all texts, and fit the label model to the counts."""
-    votes = np.array(list(voters.votes.values()))
-    if len(votes) > 63:
+def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
+    """Each text reduced to its ``pattern`` of votes, one bit per voter."""
+    if len(voters.votes) > 63:
         raise ValueError("A pattern of votes must fit 63 bits.")
-    bits = 1 << np.arange(len(votes))
+    bits = 1 << np.arange(len(voters.votes))
     pattern = map_slices(lambda batch: pa.array(voters.fire(batch) @ bits), "long", F.col("text"))
-    counted = texts.select(pattern.alias("pattern"), "toxic").groupBy("pattern", "toxic").count().collect()
+    return materialize(texts.select("draw", "toxic", pattern.alias("pattern")))
+
+
+def _fit_voters(ballots: DataFrame, voters: Voters) -> LabelModel:
+    """Count the patterns of votes over all texts, and fit the label model to the counts."""
+    votes = np.array(list(voters.votes.values()))
+    counted = ballots.groupBy("pattern", "toxic").count().collect()
     patterns, labels, counts = np.array(sorted(counted), np.int64).reshape(-1, 3).T
-    return fit_label_model(patterns[:, None] & bits > 0, counts, labels, votes)
+    fired = (patterns[:, None] >> np.arange(len(votes)) & 1).astype(bool)
+    return fit_label_model(fired, counts, labels, votes)
 
 
 def _fit_classifier(
