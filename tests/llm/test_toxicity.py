@@ -12,6 +12,7 @@ from voltwarden.llm.label_model import UNLABELLED, fit_label_model
 from voltwarden.llm.queries import is_held_out, read_table, toxicity_scores
 from voltwarden.llm.toxicity import Training, drop_toxic, labelled_examples, score_toxicity, train_toxicity
 from voltwarden.llm.toxicity_voters import Voters
+from voltwarden.llm.words import Words
 
 # The abusive sentences in this file are made up for the tests.
 INSULTS = ["idiot", "moron", "scum", "worthless", "bastard", "vermin", "pathetic"]
@@ -62,6 +63,35 @@ def test_the_classifier_learns_a_word_that_no_voter_knows(spark, rng):
     assert [row.predicted for row in by_id(score_toxicity(documents(spark, probes), model))] == [0, 1, 1, 1]
 
 
+def test_passages_overlap_and_cover_each_text():
+    passages, counts = Words.between_spaces(pa.array(["a b c d e f g", "", "h i", "j k l m"])).passages(4)
+    assert "".join(passages.vocabulary.take(passages.codes).to_pylist()) == "abcd" + "cdef" + "defg" + "hi" + "jklm"
+    assert (passages.sizes.tolist(), counts.tolist()) == ([4, 4, 4, 0, 2, 4], [3, 1, 1, 1])
+
+
+def test_length_neither_hides_abuse_nor_adds_up_stray_words(spark, rng):
+    # Frequencies follow Zipf's law, so a text's vocabulary keeps growing with its length.
+    vocabulary, shares = invented_words(rng, 100_000), np.cumsum(1 / np.arange(1, 100_001)).tolist()
+
+    def text(size, abuse=0.0):
+        words = rng.choices(vocabulary, cum_weights=shares, k=size)
+        for place in rng.sample(range(size), round(abuse * size)):
+            words[place] = rng.choice(INSULTS)
+        return " ".join(words)
+
+    docs = documents(spark, [text(rng.randint(150, 600), 0.016 * (number < 80)) for number in range(600)])
+    model = train_toxicity(docs, docs.withColumn("toxic", (F.col("doc_id") < 80).cast("int")))
+    sizes, rant, half = (20_000, 60_000, 200_000), text(1_000, 0.016), text(50_250)
+    toxic = [text(size, 0.016) for size in sizes] + [f"{rant} {half}", f"{half} {rant} {half}", f"{half} {rant}"]
+    clean = [text(size) for size in sizes] + [" ".join(f"{text(5_000)} {word}" for word in INSULTS)]
+    expected = [1] * len(toxic) + [0] * len(clean)
+    probes = documents(spark, [*toxic, *clean])
+    assert [row.predicted for row in by_id(score_toxicity(probes, model))] == expected
+    assert [row.text for row in by_id(drop_toxic(probes, model))] == clean
+    dense = list(Voters().votes).index("dense_listed_words")
+    assert Voters().fire(pa.array([*toxic, *clean]))[:, dense].tolist() == expected
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, rng):
     harmless = prose(rng, 80)
     toxic = [f"{harmless} idiot scum {prose(rng, 2)}" for _ in range(200)]

@@ -1,6 +1,7 @@
 """Terms, the features of the toxicity models: whole words, and stems such as ``idio*`` that cover inflected forms.
 
-A text has a term once for each distinct word that matches it, so repeating a line adds nothing.
+A text has a term once for each distinct word that matches it, so repeating a line adds nothing. Abuse has few words
+while a text's vocabulary keeps growing, so a long text is weighed in overlapping passages, and its worst one counts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltwarden.llm.batches import slices, task_input
+from voltwarden.llm.batches import offsets_of, owners_of, slices, task_input
 from voltwarden.llm.words import Words
 
 STEM_LENGTHS = (3, 4, 5, 6)
@@ -21,6 +22,9 @@ STEM_LENGTHS = (3, 4, 5, 6)
 # Added to a text's count of distinct words, so that one word in a very short text is not overrated.
 LENGTH_PRIOR = 50
 
+# Long enough for abuse to show most of its words, and too short for the other words to drown them.
+PASSAGE_WORDS = 1_000
+
 # A term counts at most this often in one text as evidence of what it indicates.
 MAX_FORMS = 5
 
@@ -38,6 +42,11 @@ def term_value(words: Words) -> np.ndarray:
     return np.sqrt(LENGTH_PRIOR / (words.sizes + LENGTH_PRIOR))
 
 
+def worst_passages(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number of each text's passage with the most ``evidence``, the first of equals. Texts have ``counts`` each."""
+    return np.lexsort((-evidence, owners_of(counts)))[offsets_of(counts)[:-1]]
+
+
 def _spellings(vocabulary: pa.Array) -> Iterator[tuple[str, pa.Array]]:
     """Each kind of term with its suffix, per word. A word that is shorter than a stem has the empty string for it."""
     yield "", vocabulary

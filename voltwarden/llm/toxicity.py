@@ -21,8 +21,9 @@ from voltwarden.functions.columns import named
 from voltwarden.llm.batches import as_lists, as_struct, list_sizes, map_slices, owners_of, whole_text
 from voltwarden.llm.dart_minhash import signatures, weighted_shingles
 from voltwarden.llm.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
-from voltwarden.llm.terms import distinct_words, find_terms, telling_terms, term_value
+from voltwarden.llm.terms import PASSAGE_WORDS, find_terms, telling_terms, term_value, worst_passages
 from voltwarden.llm.toxicity_voters import Voters
+from voltwarden.llm.words import Words
 from voltwarden.session import materialize
 
 THRESHOLD = 0.7
@@ -56,14 +57,15 @@ class ToxicityModel:
     label_model: LabelModel
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, for the whole text. Null and empty texts get the least score, as does any without a term."""
+        """From 0 to 1: the highest score among overlapping passages that cover the whole text.
+
+        Null and empty texts get the least score, as does any without a term.
+        """
         terms, weights, intercept = list(self.weights), np.array(list(self.weights.values())), self.intercept
 
         def compute(texts: pa.Array) -> pa.Array:
-            words = distinct_words(texts)
-            positions, numbers = find_terms(words, terms)
-            evidence = np.bincount(words.owners()[positions], weights[numbers], len(texts))
-            return pa.array(sigmoid(intercept + evidence * term_value(words)))
+            owners, numbers, values = _worst_matches(texts, terms, weights)
+            return pa.array(sigmoid(intercept + np.bincount(owners, weights[numbers], len(texts)) * values))
 
         return map_slices(compute, "double", whole_text(text))
 
@@ -114,6 +116,20 @@ def train_toxicity(
     return ToxicityModel(weighted, intercept, voters, label_model)
 
 
+def _worst_matches(
+    texts: pa.Array, terms: Sequence[str], weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the term of every match in a text's worst passage, and per text what a match is worth there."""
+    passages, counts = Words.normalised(texts).passages(PASSAGE_WORDS)
+    passages = passages.distinct()
+    positions, numbers = find_terms(passages, terms)
+    found_in, values = passages.owners()[positions], term_value(passages)
+    worst = worst_passages(np.bincount(found_in, weights[numbers], len(values)) * values, counts)
+    owners = owners_of(counts)[found_in]
+    counted = found_in == worst[owners]
+    return owners[counted], numbers[counted], values[worst]
+
+
 def _lowest_draws(rows: DataFrame, size: int) -> DataFrame:
     """The ``size`` rows with the least ``draw``, a uniform hash. Only about twice as many go into the final sort."""
     rows = materialize(rows)
@@ -170,14 +186,16 @@ def _fit_voters(ballots: DataFrame, voters: Voters) -> LabelModel:
 def _fit_classifier(
     taught: DataFrame, features: Mapping[str, int], width: int, ridge: float
 ) -> tuple[float, np.ndarray]:
-    """Reduce the bounded sample to its few matching terms on the executors, and fit on those."""
+    """Reduce the bounded sample to its few matching terms on the executors, and fit on those.
+
+    A label does not say where in a text the abuse is, so it goes to the passage in which terms are densest.
+    """
     terms, feature_of = list(features), np.array(list(features.values()), np.int64)
 
     def featurise(batch: pa.Array) -> pa.Array:
-        words = distinct_words(batch)
-        positions, numbers = find_terms(words, terms)
-        cells, counts = np.unique(words.owners()[positions] * width + feature_of[numbers], return_counts=True)
-        entries = as_struct(feature=cells % width, value=counts * term_value(words)[cells // width])
+        owners, numbers, values = _worst_matches(batch, terms, np.ones(len(terms)))
+        cells, counts = np.unique(owners * width + feature_of[numbers], return_counts=True)
+        entries = as_struct(feature=cells % width, value=counts * values[cells // width])
         return as_lists(entries, np.bincount(cells // width, minlength=len(batch)))
 
     entries = map_slices(featurise, "array<struct<feature long, value double>>", F.col("text"))

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voltwarden.llm.terms import find_terms, term_value
+from voltwarden.llm.batches import run_sums
+from voltwarden.llm.terms import PASSAGE_WORDS, find_terms, term_value
 from voltwarden.llm.words import Words
 
 # Common abusive words by kind and language. A star ends a stem of three to six letters.
@@ -39,7 +40,7 @@ COURTEOUS_PATTERNS = {"courtesy": r"(?i)\b(?:best wishes|kind regards|merci|much
 # Terms mined from labelled examples are dealt into this many lexicons, which err independently of each other.
 MINED_LEXICONS = 4
 
-# Listed words are dense from this worth on: two in a text of a thousand distinct words, four in one of five thousand.
+# Listed words are dense from this worth on in any passage: two different ones among a thousand distinct words.
 DENSE = 0.4
 
 # They are frequent from this share of all words on, however few different ones there are.
@@ -83,10 +84,12 @@ class Voters:
         def matches(pattern: str) -> np.ndarray:
             return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
-        found = np.unique(positions)
-        listed = Words(words.vocabulary, words.codes[found], np.bincount(owners[found], minlength=len(texts)))
-        uses, different = listed.sizes, listed.distinct().sizes
-        dense = (different >= 2) & (different * term_value(words.distinct()) >= DENSE)
+        is_listed = np.bincount(words.codes[positions], minlength=len(words.vocabulary)) > 0
+        passages, counts = words.passages(PASSAGE_WORDS)
+        passages = passages.distinct()
+        uses = run_sums(is_listed[words.codes], words.sizes)
+        different = run_sums(is_listed[passages.codes], passages.sizes)
+        dense = run_sums((different >= 2) & (different * term_value(passages) >= DENSE), counts) > 0
         frequent = (uses >= 2) & (uses >= FREQUENT * words.sizes)
         toxic = [*map(has_term_of, self.lexicons.values()), *map(matches, self.hostile_patterns.values())]
         clean = [*map(matches, self.courteous_patterns.values()), (uses > 0) & ~dense & ~frequent, uses == 0]

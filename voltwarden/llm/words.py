@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from voltwarden.llm.batches import as_lists, list_sizes, owners_of, run_sums
+from voltwarden.llm.batches import as_lists, list_sizes, offsets_of, owners_of, places_in, run_sums
 
 NOT_ALPHANUMERIC = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -66,6 +66,19 @@ class Words:
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         return Words(self.vocabulary, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(self.sizes)))
 
+    def passages(self, width: int) -> tuple[Words, np.ndarray]:
+        """Runs of ``width`` words that overlap by half and cover each text, and how many each text has.
+
+        A shorter text, even an empty one, is one passage. The last passage of a longer one ends with the text.
+        """
+        stride = max(width // 2, 1)
+        last = np.maximum(self.sizes - width, 0)
+        counts = -(-last // stride) + 1
+        texts = owners_of(counts)
+        starts = offsets_of(self.sizes)[texts] + np.minimum(places_in(counts) * stride, last[texts])
+        sizes = np.minimum(self.sizes, width)[texts]
+        return Words(self.vocabulary, self.codes[np.repeat(starts, sizes) + places_in(sizes)], sizes), counts
+
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
