@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltwarden.llm.near_duplicates import drop_near_duplicates
 from voltwarden.llm.quality import drop_low_quality
-from voltwarden.llm.queries import packing_manifest, read_table, toxicity_model
+from voltwarden.llm.queries import read_table, toxicity_model, training_pieces
 from voltwarden.llm.toxicity import drop_toxic
 from voltwarden.session import scratch_folder
 
@@ -30,8 +30,8 @@ def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenise the documents and give each piece, with its token ids, its place in a training sequence."""
+    return training_pieces(docs)
 
 
 STAGES = [

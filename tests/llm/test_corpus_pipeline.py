@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
-from voltwarden.llm.queries import read_table
+from voltwarden.llm.packing import assemble_sequences
+from voltwarden.llm.queries import TRAINING_SEQUENCES, read_table
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -28,6 +33,18 @@ def test_each_stage_removes_its_own_kind(spark, rng, tmp_path):
     assert sorted(piece.doc_id for piece in pieces.collect()) == list(range(200))
 
 
+def test_the_last_stage_keeps_the_token_ids(spark, rng, library_ids, tmp_path):
+    texts = [None, prose(rng, 30), prose(rng, 3_000)]
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), str(tmp_path))
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in placed.collect())
+    recovered = [{} for _ in texts]
+    for sequence in assemble_sequences(placed, TRAINING_SEQUENCES, pad_id=0).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        for piece in sequence.pieces:
+            recovered[piece.doc_id].update(enumerate(ids[piece.offset : piece.offset + piece.length], piece.start))
+    assert recovered == [dict(enumerate([*library_ids(text), 2])) for text in texts]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

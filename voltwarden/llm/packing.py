@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from voltwarden.functions.columns import named
 from voltwarden.llm.batches import (
@@ -32,7 +31,7 @@ from voltwarden.llm.tokenizing import Tokenizer
 from voltwarden.operators.skew import balanced_join
 from voltwarden.session import materialize
 
-LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("_piece", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -99,18 +98,19 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
     Only ``doc_id``, ``start`` and ``length`` are read, and they break ties; other columns are carried along. Where ids
     do not repeat, the result depends on the rows and the seed alone.
     """
-    pieces = pieces.drop("sequence_id", "offset", "_group", "_crowded")
-    columns = pieces.columns
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    stored = materialize(pieces)
+    pieces = pieces.drop("sequence_id", "offset", "_piece")
+    stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
     groups = max(1, math.ceil(stored.count() / packing.pieces_per_group))
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.select(columns).sort_by(LONGEST_FIRST)
+        group = group.sort_by(LONGEST_FIRST)
         bins, offsets = first_fit(group["length"].to_pylist(), packing.capacity).T
-        return group.append_column("sequence_id", [bins * groups + key[0].as_py()]).append_column("offset", [offsets])
+        return pa.table({"_piece": group["_piece"], "sequence_id": bins * groups + key[0].as_py(), "offset": offsets})
 
-    return _deal(stored, groups, packing).groupBy("_group").applyInArrow(pack_group, schema)
+    # Token ids meet their places in a join: whole groups of them, sent to Python and back, can stall the socket.
+    dealt = _deal(stored.select("_piece", "doc_id", "start", "length"), groups, packing)
+    places = dealt.groupBy("_group").applyInArrow(pack_group, "_piece long, sequence_id long, offset long")
+    return stored.join(places.hint("shuffle_hash"), "_piece").drop("_piece")
 
 
 def _deal(pieces: DataFrame, groups: int, packing: Packing) -> DataFrame:

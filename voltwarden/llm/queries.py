@@ -49,11 +49,11 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
     return toxicity.train_toxicity(docs, toxicity.labelled_examples(read_table(spark, data_dir, "documents"), labels))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, WordTokenizer(vocabulary_file(WORD_VOCABULARY)), TRAINING_SEQUENCES)
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(pieces, TRAINING_SEQUENCES)
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its place in the training sequences, its token ``ids`` and their checksum."""
+    placed = packing.pack(docs, WordTokenizer(vocabulary_file(WORD_VOCABULARY)), TRAINING_SEQUENCES)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layout of all documents in sequences of 4,096 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """The layout of all documents in sequences of 4,096 tokens, with a checksum of the ids that were placed."""
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
