@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, invented_words, prose
 from voltwarden.llm.label_model import UNLABELLED, fit_label_model
 from voltwarden.llm.queries import is_held_out, read_table, toxicity_scores
-from voltwarden.llm.toxicity import Training, drop_toxic, labelled_examples, score_toxicity, train_toxicity
+from voltwarden.llm.toxicity import Training, _thinned, drop_toxic, labelled_examples, score_toxicity, train_toxicity
 from voltwarden.llm.toxicity_voters import Voters
 from voltwarden.llm.words import Words
 
@@ -101,6 +101,15 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, rng):
     assert score_toxicity(documents(spark, [harmless]), model).first().score < 0.1
 
 
+def test_thinning_drops_near_copies_and_keeps_texts_that_share_a_footer(spark, rng):
+    footer = prose(rng, 60)
+    # Two of the shortest texts have a similarity of 0.78.
+    different = [f"{prose(rng, size)} {footer}" for size in (8, 40, 200) for _ in range(40)]
+    copies = [edited(rng, text, 1) for text in different[-20:] * 3]
+    drawn = spark.createDataFrame(list(enumerate([*different, *copies])), "draw long, text string")
+    assert [row.text for row in by_id(_thinned(drawn), "draw")] == different
+
+
 def test_training_reads_the_documents_twice_and_the_examples_once(spark, rng):
     def counted(rows):
         reads = spark.sparkContext.accumulator(0)

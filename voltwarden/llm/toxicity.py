@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import named
 from voltwarden.llm.batches import as_lists, as_struct, list_sizes, map_slices, owners_of, whole_text
-from voltwarden.llm.dart_minhash import signatures, weighted_shingles
+from voltwarden.llm.dart_minhash import band_keys, signatures
+from voltwarden.llm.exact_links import verify_pairs
 from voltwarden.llm.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
+from voltwarden.llm.near_duplicates import NearDuplicates
 from voltwarden.llm.terms import PASSAGE_WORDS, find_terms, telling_terms, term_value, worst_passages
 from voltwarden.llm.toxicity_voters import Voters
 from voltwarden.llm.words import Words
@@ -28,8 +30,8 @@ from voltwarden.session import materialize
 
 THRESHOLD = 0.7
 
-# A training text is left out if it shares any of this many MinHash values with an earlier one.
-THINNING_HASHES = 8
+# A training text is left out only if it is a verified near copy of an earlier one, by this rule.
+NEAR_COPIES = NearDuplicates()
 
 MAX_SWEEPS = 200
 
@@ -153,16 +155,27 @@ def _distinct_texts(texts: DataFrame) -> DataFrame:
 
 
 def _thinned(drawn: DataFrame) -> DataFrame:
-    """A bounded sample less its near copies, whose shared words would pass for signals."""
+    """A bounded sample less its near copies, whose shared words would pass for signals.
 
-    def fingerprint(batch: pa.Array) -> pa.Array:
-        values = signatures(weighted_shingles(batch, 5), THINNING_HASHES)
-        return as_lists(values.ravel().view(np.int64), np.full(len(values), THINNING_HASHES))
+    MinHash bands only propose pairs: a text and the earliest drawn in each of its buckets. The whole texts decide, so
+    those that merely share a passage all stay.
+    """
 
-    prints = drawn.select("draw", map_slices(fingerprint, "array<long>", F.col("text")).alias("prints"))
-    firsts = prints.select("draw", F.explode("prints").alias("print")).groupBy("print").agg(F.min("draw").alias("draw"))
-    unrivalled = firsts.groupBy("draw").count().where(F.col("count") == THINNING_HASHES)
-    return drawn.join(F.broadcast(materialize(unrivalled)), "draw", "semi")
+    def sign(batch: pa.Array) -> pa.Array:
+        bands, rows = NEAR_COPIES.bands, NEAR_COPIES.rows_per_band
+        keys = band_keys(signatures(NEAR_COPIES.sets(batch), bands * rows), rows)
+        return as_lists(keys.ravel(), np.full(len(keys), bands))
+
+    texts = drawn.select(F.col("draw").alias("node"), "text")
+    buckets = map_slices(sign, "array<long>", F.col("text"), max_items=1 << 18)
+    signed = materialize(texts.select("node", buckets.alias("buckets")))
+    entries = signed.select("node", F.explode("buckets").alias("bucket"))
+    firsts = entries.groupBy("bucket").agg(*named(other=F.min("node"), size=F.count("*"))).where("size > 1")
+    pairs = entries.join(F.broadcast(firsts), "bucket").where("node <> other").select("node", "other")
+    pairs = materialize(pairs.distinct())
+    paired = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+    copies = verify_pairs(pairs, texts.join(F.broadcast(paired), "node", "semi"), NEAR_COPIES)
+    return drawn.join(F.broadcast(materialize(copies.select(F.col("node").alias("draw")))), "draw", "anti")
 
 
 def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
