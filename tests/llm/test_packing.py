@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 from voltwarden.llm.packing import Packing, assemble_sequences, first_fit, pack, place_pieces
 from voltwarden.llm.queries import packed_pieces, read_table
+from voltwarden.session import scratch_folder
 
 SMALL = Packing(end_id=2, capacity=48, pieces_per_group=40)
 
@@ -73,6 +75,18 @@ def test_a_row_repeated_many_times_is_spread_over_the_groups(spark, word_tokeniz
     assert max(Counter(piece.sequence_id % 20 for piece in pieces).values()) <= 80
 
 
+def test_ids_that_wait_for_their_places_take_little_disk(spark):
+    ids = np.random.default_rng(7).integers(49_000, size=(200, 2_000)).astype("<u4")
+    rows = [(number, 0, len(piece), piece.tobytes()) for number, piece in enumerate(ids)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary")
+    scratch_folder(spark)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    placed = place_pieces(pieces, Packing(end_id=2))
+    assert 0 < sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < 0.7 * ids.nbytes
+    assert sorted(map(tuple, placed.select(pieces.columns).collect())) == rows
+
+
 def test_an_empty_table_gives_no_pieces(spark, word_tokenizer):
     assert pack(documents(spark, []), word_tokenizer, SMALL).collect() == []
 

@@ -29,7 +29,7 @@ from voltwarden.llm.batches import (
 )
 from voltwarden.llm.tokenizing import Tokenizer
 from voltwarden.operators.skew import balanced_join
-from voltwarden.session import materialize
+from voltwarden.session import stash
 
 LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("_piece", "ascending")]
 
@@ -99,7 +99,8 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
     do not repeat, the result depends on the rows and the seed alone.
     """
     pieces = pieces.drop("sequence_id", "offset", "_piece")
-    stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    # Token ids have few long repeats, so it takes a codec with entropy coding to shrink them.
+    stored = stash(pieces.withColumn("_piece", F.monotonically_increasing_id()), compression="zstd")
     groups = max(1, math.ceil(stored.count() / packing.pieces_per_group))
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:

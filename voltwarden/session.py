@@ -67,10 +67,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but into Parquet in the scratch space, so that a reader pays only for its columns."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
