@@ -6,13 +6,15 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import OTHER_VIN, at, change, day, frame, report, values
 from voltwarden.cross_checks import expected_sql
+from voltwarden.operators import versions
 from voltwarden.sources.warehouse import Warehouse
-from voltwarden.streaming import hourly_report, ingest, queries, replay, speeding, thermal_alerts, workorders
+from voltwarden.streaming import hourly_report, ingest, queries, receipts, replay, speeding, thermal_alerts, workorders
 
 
 @pytest.fixture
@@ -138,3 +140,34 @@ def test_a_batch_opens_no_unrelated_history(spark, raw_inputs):
     assert len(history) >= 9
     assert warehouse[speeding.SPEEDING_EPISODES].days() == {day(1), day(19)}
     assert warehouse[workorders.LIVE_WORKORDERS].days() == {day(2), day(20)}
+
+
+def test_replay_keeps_a_file_open_per_batch_instead_of_sorting(spark, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: seen.append(spark.conf.get(setting)) or write(*call))
+    replay.replay(spark.range(9), "id", lambda stream: stream.writeStream.format("noop"))
+    assert [int(files) > replay.MIN_BATCHES for files in seen] == [True]
+    assert spark.conf.get(setting) == before
+
+
+def test_only_redelivered_messages_are_sorted(spark, raw_inputs, monkeypatch):
+    def watched(rows, *order):
+        ranked.extend(values(rows, "msg_id"))
+        return versions.latest(rows, *order)
+
+    ranked, messages = [], [report(at(1, minutes=minute)) for minute in range(50)]
+    monkeypatch.setattr(receipts, "latest", watched)
+    table = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)[ingest.UNIQUE_TELEMETRY]
+    receipts.first_copies(table, raw_inputs(telemetry=[*messages, messages[7]])["telemetry"], "test/0")
+    assert values(table.read(), "msg_id") == [row["msg_id"] for row in messages]
+    assert ranked == [messages[7]["msg_id"]] * 2
+
+
+def test_a_crowded_bitmap_misses_no_repeat_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(versions, "BITMAP_WORDS", 1)
+    repeats = [None, *range(20)]
+    rows = frame(spark, "key int", [(key,) for key in [*repeats, *repeats, *range(20, 300)]])
+    single, rest = versions.split_repeats(rows, ["key"])
+    assert set(repeats) < set(values(rest)) and not set(repeats) & set(values(single))
+    assert values(single.union(rest)) == values(rows)

@@ -78,3 +78,13 @@ def fan_out(name_column: str, value_column: str, **values: ColumnOrName) -> Colu
 def hash_key(*parts: ColumnOrName) -> Column:
     """A surrogate key that any rerun reproduces: the MD5 of the joined parts, null if a part is null."""
     return F.md5(F.concat(*(as_column(part).cast("string") for part in parts)))
+
+
+def with_bits(number: Column) -> Column:
+    """Aggregate whole numbers into one long, in which the bit of each remainder by 64 is set."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int")))
+
+
+def has_bit(bits: ColumnOrName, number: Column) -> Column:
+    """Whether a result of ``with_bits`` has the bit of ``number``."""
+    return F.getbit(bits, number.bitwiseAND(63).cast("int")) == 1

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltwarden.functions.columns import named, present
+from voltwarden.functions.columns import has_bit, named, present, with_bits
 from voltwarden.operators.combine import stack
 from voltwarden.session import materialize
 
@@ -18,6 +18,9 @@ REMOVED = "is_removed"
 # About 100 MB once hashed. More keys than this are joined by shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
+# Words of 64 marks each. A million repeated keys take about three in a hundred single rows along with them.
+BITMAP_WORDS = 500_000
+
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by the ``version`` columns, with nulls lowest.
@@ -28,6 +31,24 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key is known to occur once, and the rest, among which a choice may be due.
+
+    Only a hash of each key is shuffled. The repeated ones are marked in a bitmap of bounded size, by which wide rows
+    are filtered where they lie, unsorted. A single row that happens to share a mark goes with the rest, so no result
+    depends on the hash. ``rows`` is read again for each part, so pass something cheap that does not change.
+    """
+
+    def word_of(digest: Column) -> Column:
+        return F.pmod(F.shiftright(digest, 32), F.lit(BITMAP_WORDS))
+
+    own, counted = F.xxhash64(*key), F.col("_digest")
+    repeated = rows.groupBy(own.alias("_digest")).count().where("count > 1")
+    bitmap = materialize(repeated.groupBy(word_of(counted).alias("_word")).agg(with_bits(counted).alias("_marks")))
+    is_marked = (word_of(own) == F.col("_word")) & has_bit("_marks", own)
+    return rows.join(F.broadcast(bitmap), is_marked, "anti"), rows.join(F.broadcast(bitmap), is_marked, "semi")
+
+
 def live(rows: DataFrame) -> DataFrame:
     """Drop the versions marked as removed, if ``rows`` carries that mark."""
     return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltwarden.functions.times import hour_text, utc_day
-from voltwarden.operators.versions import latest
+from voltwarden.operators.versions import latest, split_repeats
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table, TableSpec
 
@@ -49,7 +49,8 @@ def receipts_of(result: TableSpec) -> TableSpec:
 
 def first_copies(receipts: Table, messages: DataFrame, batch: str) -> DataFrame:
     """Store and return one copy of each message that no other batch has brought. A repeated call returns the same."""
-    distinct = latest(messages, ["msg_id"], ["receive_time"])
+    single, repeated = split_repeats(messages, ["msg_id"])
+    distinct = single.unionByName(latest(repeated, ["msg_id"], ["receive_time"]))
     if "hr" not in distinct.columns:
         distinct = distinct.withColumns({"dt": utc_day("receive_time"), "hr": hour_text("receive_time")})
     distinct = materialize(distinct)

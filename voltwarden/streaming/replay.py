@@ -19,6 +19,10 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 MIN_BATCHES = 3
 BATCH_ROWS_PER_CORE = 1_000_000
 
+# A task that deals rows into batches buffers one row group for each file that it holds open.
+MAX_OPEN_FILES = 32
+ROW_GROUP_BYTES = 8 << 20
+
 
 def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_after: int = 2) -> None:
     """Stream all of ``history`` through ``job``, one range of the numeric ``position`` per batch.
@@ -27,9 +31,7 @@ def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_afte
     """
     spark = history.sparkSession
     work = Folder(spark, scratch_folder(spark))
-    history.withColumn(
-        "batch", _batch_number(history, position)
-    ).write.partitionBy("batch").parquet(f"{work.path}/waiting")
+    _write_batches(history.withColumn("batch", _batch_number(history, position)), f"{work.path}/waiting")
 
     work.make("inbox")
     source = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(f"{work.path}/inbox")
@@ -44,6 +46,17 @@ def replay(history: DataFrame, position: ColumnOrName, job: StreamJob, stop_afte
             query.stop()
 
 
+def _write_batches(rows: DataFrame, path: str) -> None:
+    """Write a folder per ``batch``. With only one file open at a time, each task would first sort all that it reads."""
+    settings, open_files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    former = settings.get(open_files)
+    settings.set(open_files, MAX_OPEN_FILES)
+    try:
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("batch").parquet(path)
+    finally:
+        settings.set(open_files, former)
+
+
 def _batch_number(history: DataFrame, position: ColumnOrName) -> Column:
     """Number ranges of about equal size. Rows at the same position always share a batch."""
     batch_rows = BATCH_ROWS_PER_CORE * history.sparkSession.sparkContext.defaultParallelism
