@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.tables import day, frame, values
 from voltwarden.analyses.places import with_region
-from voltwarden.dimensions.equipment import battery_packs
+from voltwarden.dimensions.equipment import battery_packs, charging_piles
+from voltwarden.dimensions.vehicles import vehicle_states
 from voltwarden.facts.alarms import with_fault_details
+from voltwarden.facts.battery import with_pack
 from voltwarden.facts.charging import with_station
 from voltwarden.operators import skew
 from voltwarden.operators.skew import UNSALTED, Salting, balanced_join, find_hot_keys, fits_broadcast
+from voltwarden.plans import refreshes
+from voltwarden.plans.views import Views
+from voltwarden.sources.conversion import with_charger
 from voltwarden.sources.inputs import RawInputs
 
 TASKS = 16
@@ -98,3 +103,23 @@ def test_lookups_of_one_dominant_value_stay_even(cluster, awkward_dir, either_pl
     rows = cluster.range(30_000, numPartitions=64).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
     found = LOOKUPS[name](rows.withColumn("etl_date", F.lit(day(2))), RawInputs(cluster, awkward_dir))
     assert _largest_task(found) < 2 * 30_000 / TASKS
+
+
+DAILY_JOINS = {
+    "owner": lambda views: vehicle_states(views.raw),
+    "pile": lambda views: charging_piles(views.raw.master("pile"), views.raw.master("station")),
+    "pack": lambda views: with_pack(views.cells, views.raw.master("pack"), UNSALTED),
+    "station": lambda views: with_station(views.sessions, views.raw.master("station"), "city", salting=UNSALTED),
+    "charger": lambda views: with_charger(views.telemetry, views.raw["charge_events"]),
+    "station day": refreshes.STATION_OPERATION.build,
+    "charging day": refreshes.VEHICLE_CHARGING.build,
+    "behavior day": refreshes.VEHICLE_BEHAVIOR.build,
+    "alarm day": refreshes.VEHICLE_ALARMS.build,
+}
+
+
+@pytest.mark.parametrize("name", DAILY_JOINS)
+def test_small_files_do_not_get_a_heavy_table_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    joined = DAILY_JOINS[name](Views(RawInputs(spark, awkward_dir)))
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()

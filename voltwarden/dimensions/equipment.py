@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.dimensions.regions import city_code, province_code
 from voltwarden.functions.columns import label, named, or_unknown, present
-from voltwarden.operators.skew import balanced_join
+from voltwarden.operators.skew import balanced_join, shuffled
 from voltwarden.sources.inputs import last_snapshot_day
 from voltwarden.sources.warehouse import TableSpec
 
@@ -70,7 +70,7 @@ def placed_stations(stations: DataFrame) -> DataFrame:
 
 def charging_piles(piles: DataFrame, stations: DataFrame) -> DataFrame:
     """Describe each snapshot's piles. A pile whose station is not listed that day is left out."""
-    return piles.join(placed_stations(stations), ["station_id", "dt"]).select(
+    return piles.join(shuffled(placed_stations(stations)), ["station_id", "dt"]).select(
         "pile_id", "dt", "station_id", "station_name", "operator_name", "province", "city",
         "power_rating", "voltage_platform",
         *named(

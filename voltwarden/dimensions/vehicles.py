@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltwarden.dimensions.regions import city_code, province_code
 from voltwarden.functions.columns import UNKNOWN_KEY, hash_key, named, or_else, present
 from voltwarden.operators.history import build_history, extend_history, join_version
-from voltwarden.operators.skew import UNSALTED, Salting, balanced_join
+from voltwarden.operators.skew import UNSALTED, Salting, balanced_join, shuffled
 from voltwarden.operators.versions import latest
 from voltwarden.sources.inputs import RawInputs, first_snapshot_day
 from voltwarden.sources.warehouse import TableSpec
@@ -53,8 +53,8 @@ def vehicle_states(raw: RawInputs) -> DataFrame:
     models = raw.master("model").withColumnRenamed("code", "model_id")
     return (
         balanced_join(raw.master("vehicle"), models, ["model_id", "dt"])
-        .join(owners, ["vin", "dt"], "left")
-        .join(sim_cards, ["vin", "dt"], "left")
+        .join(shuffled(owners), ["vin", "dt"], "left")
+        .join(shuffled(sim_cards), ["vin", "dt"], "left")
         .select(
             "vin", "plate_no", "production_date", "sales_date", "color", "model_name", "series_name",
             "battery_type", "nedc_range", "owner_id", "iccid", "sim_operator",

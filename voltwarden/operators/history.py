@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.columns import ColumnOrName, as_column, named, or_else
 from voltwarden.operators.combine import stack
-from voltwarden.operators.skew import UNSALTED, Salting, balanced_join
+from voltwarden.operators.skew import UNSALTED, Salting, balanced_join, weighed
 
 OPEN_END = date(9999, 12, 31)
 
@@ -56,7 +56,7 @@ def join_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salt
     """
     if salting is None:
         return balanced_join(rows, snapshots.withColumnRenamed("dt", "etl_date"), [key, "etl_date"])
-    return salting.lookup(rows, snapshots, key, F.col("etl_date") == F.col("dt")).drop("dt")
+    return salting.lookup(rows, weighed(snapshots), key, F.col("etl_date") == F.col("dt")).drop("dt")
 
 
 def with_population(rows: DataFrame, history: DataFrame, day: str, name: str, by: Sequence[str] = ()) -> DataFrame:

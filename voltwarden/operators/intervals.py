@@ -12,7 +12,7 @@ from voltwarden.functions.columns import named, or_else, present
 from voltwarden.functions.times import DAY, HOUR, MICROS, micros_between, time_slot
 from voltwarden.operators.combine import stack
 from voltwarden.operators.sequences import SLOT_SECONDS, running_total
-from voltwarden.operators.skew import salted_join
+from voltwarden.operators.skew import salted_join, shuffled
 
 
 def _proper(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -140,7 +140,7 @@ def join_covering(
     holding = F.filter("_partial", lambda span: (span["_from"] <= F.col(time)) & (F.col(time) < span["_to"]))
     return (
         points.withColumn("_slot", time_slot(time, SLOT_SECONDS))
-        .join(by_slot, ["_slot", key], "left")
+        .join(shuffled(by_slot), ["_slot", key], "left")
         .select(*points.columns, F.greatest("_filling", F.array_max(holding)["_rank"]).alias("covering"))
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltwarden.functions.aggregates import Totals, total
 from voltwarden.functions.columns import ColumnOrName, named, or_else
 from voltwarden.functions.times import HOUR, MICROS, micros_between, time_slot
+from voltwarden.operators.skew import shuffled
 
 SLOT_SECONDS = 600
 
@@ -170,7 +171,7 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str, s
         .select("_slot", *keys, F.max("_latest").over(earlier_slots).alias("_carried"))
     )
     latest = F.greatest("_carried", F.max(dated).over(Window.partitionBy("_slot", *keys).orderBy(time)))
-    return slotted.join(carried, ["_slot", *keys]).withColumn(value, latest[value]).select(*rows.columns)
+    return slotted.join(shuffled(carried), ["_slot", *keys]).withColumn(value, latest[value]).select(*rows.columns)
 
 
 def longest_streak(days: DataFrame, key: str, day: str, max_gap: int, **measures: Column) -> DataFrame:

@@ -77,7 +77,7 @@ def salted_join(
 
     The hot keys are counted in ``rows``, or in ``like`` if that has the same keys and is cheaper to read.
     """
-    key = F.xxhash64(*keys)
+    key, table = F.xxhash64(*keys), shuffled(table)
     counted = (rows if like is None else like).select(key.alias("key"))
     if not (hot_keys := set(find_hot_keys(counted, "key", least=SALTS)) - {None}):
         return rows.join(table, keys, how)
@@ -87,6 +87,21 @@ def salted_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep a join with ``table`` off the driver. Meant for tables that grow with both the fleet and the calendar.
+
+    Spark judges a table by the size of its files. Daily snapshots compress so well that it would broadcast millions
+    of their rows.
+    """
+    return table.hint("merge")
+
+
+def weighed(table: DataFrame) -> DataFrame:
+    """Compute a lookup table once, and have it broadcast only if its rows are measured to be light."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table``, as measured now, stay under ``MAX_BROADCAST_BYTES``."""
     width = sum((_width(table[f"`{field.name}`"], field.dataType) for field in table.schema), ROW_OVERHEAD_BYTES)

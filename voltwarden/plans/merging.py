@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from voltwarden.days import Days, distinct_days, on_days
 from voltwarden.functions.columns import or_else
 from voltwarden.operators.combine import stack
+from voltwarden.operators.skew import shuffled
 from voltwarden.operators.versions import REMOVED, live, reconcile
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
@@ -75,7 +76,7 @@ def _without_idle_removals(table: Table, changes: DataFrame) -> DataFrame:
     """Keep only the removals that have a stored row to remove. In a sparse fact, nearly every change is a removal."""
     spec = table.spec
     removals = changes.where(REMOVED).select(*spec.key, *spec.version, spec.day, REMOVED)
-    stored = table.read(distinct_days(removals, spec.day))
+    stored = shuffled(table.read(distinct_days(removals, spec.day)))
     return stack(changes.where(~F.col(REMOVED)), removals.join(stored, list(spec.key), "left_semi"))
 
 

@@ -10,6 +10,7 @@ from voltwarden.functions.aggregates import Totals, count_of, mean_of_parts, mea
 from voltwarden.functions.columns import flag, named, present
 from voltwarden.functions.units import sample_minutes, tenths
 from voltwarden.operators.sequences import fold_runs
+from voltwarden.operators.skew import shuffled
 from voltwarden.sources.warehouse import TableSpec
 from voltwarden.summaries.driving import VEHICLE_DAY
 
@@ -111,4 +112,4 @@ def abnormal_daily(cells: DataFrame, alarms: DataFrame) -> DataFrame:
         count_of("fault_hex_code", *INSULATION_FAULTS).alias("insulation_fault_cnt"),
         F.max(flag(F.col("fault_category") == "BATTERY")).alias("is_alarm_triggered"),
     )
-    return days.join(raised, VEHICLE_DAY, "left").fillna({"insulation_fault_cnt": 0, "is_alarm_triggered": 0})
+    return days.join(shuffled(raised), VEHICLE_DAY, "left").fillna({"insulation_fault_cnt": 0, "is_alarm_triggered": 0})

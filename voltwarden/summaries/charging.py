@@ -10,6 +10,7 @@ from voltwarden.functions.aggregates import count_of, mean_of_parts, mean_parts,
 from voltwarden.functions.columns import named, or_else, present
 from voltwarden.functions.times import HOUR
 from voltwarden.operators.intervals import busiest_hour
+from voltwarden.operators.skew import shuffled
 from voltwarden.sources.warehouse import TableSpec
 from voltwarden.summaries.driving import VEHICLE_DAY
 
@@ -78,7 +79,7 @@ def charging_daily(sessions: DataFrame, monitor: DataFrame) -> DataFrame:
         )
     )
     observed = monitor.groupBy(*plugged_in).agg(*_sample_totals())
-    return days.join(observed, VEHICLE_DAY, "left").withColumns(
+    return days.join(shuffled(observed), VEHICLE_DAY, "left").withColumns(
         {
             "over_temp_cnt": or_else("over_temp_cnt", 0),
             "over_current_cnt": or_else("over_current_cnt", 0),
@@ -116,9 +117,9 @@ def station_daily(sessions: DataFrame, stations: DataFrame, piles: DataFrame) ->
         .agg(F.count("*").alias("fault_pile_cnt"))
     )
     return (
-        days.join(peaks, STATION_DAY, "left")
-        .join(listed, STATION_DAY, "left")
-        .join(faulty, STATION_DAY, "left")
+        days.join(shuffled(peaks), STATION_DAY, "left")
+        .join(shuffled(listed), STATION_DAY, "left")
+        .join(shuffled(faulty), STATION_DAY, "left")
         .withColumns(
             {
                 "fault_pile_cnt": or_else("fault_pile_cnt", 0),

@@ -15,6 +15,7 @@ from voltwarden.functions.times import MINUTE
 from voltwarden.functions.units import centiwatts, sample_minutes, sampled_energy, tenths
 from voltwarden.operators.combine import align
 from voltwarden.operators.sequences import Fields, PairFunction, fold_runs, within
+from voltwarden.operators.skew import shuffled
 from voltwarden.sources.warehouse import TableSpec
 
 RUNNING_DAILY = TableSpec(
@@ -177,7 +178,7 @@ def behavior_daily(behavior: DataFrame) -> DataFrame:
 
 def with_events_per_100km(behavior_days: DataFrame, running_days: DataFrame) -> DataFrame:
     """Relate a day's risk events to the distance driven that day."""
-    driven = behavior_days.join(running_days.select(*VEHICLE_DAY, "total_mileage"), VEHICLE_DAY, "left")
+    driven = behavior_days.join(shuffled(running_days.select(*VEHICLE_DAY, "total_mileage")), VEHICLE_DAY, "left")
     per_100km = ratio("total_risk_event_cnt", "total_mileage", per=100)
     return driven.withColumn("risk_event_per_100km", per_100km).drop("total_mileage")
 
@@ -204,10 +205,11 @@ def running_trailing(
 
     Only daily rows are read, never samples. ``last_active_date`` tells which day's vehicle version applies.
     """
+    scores = behavior_days.select(*VEHICLE_DAY, "total_risk_event_cnt", "driving_score")
     days = (
         running_days.select(*VEHICLE_DAY, "total_mileage", "driving_duration_min", "energy_consumption_kwh")
-        .join(behavior_days.select(*VEHICLE_DAY, "total_risk_event_cnt", "driving_score"), VEHICLE_DAY, "left")
-        .join(health_days.select(*VEHICLE_DAY, "avg_soh"), VEHICLE_DAY, "left")
+        .join(shuffled(scores), VEHICLE_DAY, "left")
+        .join(shuffled(health_days.select(*VEHICLE_DAY, "avg_soh")), VEHICLE_DAY, "left")
     )
     # Each day of running is followed by an empty row for every idle day that it is the latest to count on.
     in_order = Window.partitionBy("vin").orderBy(F.unix_date("stat_date"))

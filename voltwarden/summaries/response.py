@@ -10,6 +10,7 @@ from voltwarden.functions.aggregates import count_of, percent, positive, total
 from voltwarden.functions.columns import fan_out, flag, named, or_else, present
 from voltwarden.functions.times import utc_day
 from voltwarden.functions.units import sample_minutes
+from voltwarden.operators.skew import shuffled
 from voltwarden.operators.statistics import exact_median
 from voltwarden.sources.warehouse import TableSpec
 from voltwarden.summaries.driving import VEHICLE_DAY
@@ -86,7 +87,7 @@ def with_workorders_created(alarm_days: DataFrame, workorders: DataFrame) -> Dat
     created = workorders.groupBy(F.col("create_date").alias("stat_date"), "vin").agg(
         F.count("*").alias("workorder_created_cnt")
     )
-    return alarm_days.join(created, VEHICLE_DAY, "left").fillna({"workorder_created_cnt": 0})
+    return alarm_days.join(shuffled(created), VEHICLE_DAY, "left").fillna({"workorder_created_cnt": 0})
 
 
 def _case_flow(cases: DataFrame, opened: str, noun: str, **measures: Column) -> DataFrame:
