@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltwarden.facts.samples import SAMPLE_KEY, SAMPLE_LINEAGE, SAMPLE_VERSION, samples
 from voltwarden.functions import units
 from voltwarden.functions.columns import flag, has_items, named, or_else, present
-from voltwarden.operators.history import join_snapshot
+from voltwarden.operators.history import join_snapshot, join_steady_snapshot
 from voltwarden.operators.skew import Salting
 from voltwarden.sources.warehouse import TableSpec
 
@@ -129,7 +129,7 @@ def with_pack(cells: DataFrame, packs: DataFrame, salting: Salting | None = None
     fitted = packs.groupBy("vin", "dt").agg(
         *named(battery_pack_code=F.max("link_id"), cell_count=F.max_by("cell_count", "link_id"))
     )
-    return join_snapshot(cells, fitted, "vin", salting)
+    return join_steady_snapshot(cells, fitted, "vin", salting) if salting else join_snapshot(cells, fitted, "vin")
 
 
 def extreme_samples(telemetry: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltwarden.functions.columns import ColumnOrName, as_column, named, or_else
+from voltwarden.functions.columns import ColumnOrName, as_column, has_bit, named, or_else, with_bits
 from voltwarden.operators.combine import stack
 from voltwarden.operators.skew import UNSALTED, Salting, balanced_join, weighed
 
@@ -59,6 +59,19 @@ def join_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salt
     return salting.lookup(rows, weighed(snapshots), key, F.col("etl_date") == F.col("dt")).drop("dt")
 
 
+def join_steady_snapshot(rows: DataFrame, snapshots: DataFrame, key: str, salting: Salting) -> DataFrame:
+    """Like ``join_snapshot``, for snapshots that have one row per key and day and seldom change.
+
+    Equal rows of up to 64 days are folded into one, with a bit for each day. The lookup is then as large as the fleet
+    rather than its history, and wide ``rows`` need no shuffle for as long as that can be broadcast.
+    """
+    listed, asked = F.unix_date("dt"), F.unix_date("etl_date")
+    periods = snapshots.groupBy(*snapshots.drop("dt").columns, F.floor(listed / 64).alias("_period"))
+    states = weighed(periods.agg(with_bits(listed).alias("_days")))
+    on_that_day = (F.floor(asked / 64) == F.col("_period")) & has_bit("_days", asked)
+    return salting.lookup(rows, states, key, on_that_day).drop("_period", "_days")
+
+
 def with_population(rows: DataFrame, history: DataFrame, day: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add how many versions, among those with the same ``by`` values, cover each row's ``day``.
 

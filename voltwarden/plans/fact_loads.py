@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from voltwarden.days import Days, distinct_days
 from voltwarden.dimensions.vehicles import VEHICLES, with_vehicle
 from voltwarden.facts import alarms, battery, cases, charging, driving
-from voltwarden.facts.samples import distinct_reports
-from voltwarden.functions.columns import named
+from voltwarden.facts.samples import SAMPLE_KEY, distinct_reports
+from voltwarden.functions.columns import named, present
 from voltwarden.functions.times import utc_day
 from voltwarden.operators.combine import stack
 from voltwarden.operators.skew import Salting, find_hot_keys
-from voltwarden.operators.versions import REMOVED, latest
+from voltwarden.operators.versions import REMOVED, latest, split_repeats
 from voltwarden.plans.load import Load
 from voltwarden.plans.merging import merge_into
 from voltwarden.session import materialize, stash
@@ -149,8 +149,14 @@ LINKED_FACT_LOADS = {charging.MONITOR: load_monitor}
 
 
 def _telemetry(load: Load) -> DataFrame:
+    """The reports that the facts start from. Of columnar input, only those sent more than once are moved and stored."""
     arrivals = load.arrivals["telemetry"]
-    return stash(distinct_reports(arrivals)) if load.shares_samples else arrivals
+    if not load.shares_samples:
+        return arrivals
+    if not load.raw.telemetry_is_columnar:
+        return stash(distinct_reports(arrivals))
+    single, repeated = split_repeats(arrivals.where(present(*SAMPLE_KEY)), SAMPLE_KEY)
+    return single.withColumn("collect_date", utc_day("collect_time")).unionByName(stash(distinct_reports(repeated)))
 
 
 def _busiest_vehicles(load: Load) -> tuple:

@@ -125,6 +125,7 @@ class RawInputs:
     days: DayRange | None = None
 
     telemetry_names_charger: ClassVar[bool] = True
+    telemetry_is_columnar: ClassVar[bool] = True
 
     def __getitem__(self, name: str) -> DataFrame:
         root, reader = f"{self.folder}/{name}.parquet", self.spark.read.schema(SCHEMAS[name])

@@ -69,6 +69,7 @@ class _LayerInputs(RawInputs):
     layer: RawLayer = field(kw_only=True)
 
     telemetry_names_charger: ClassVar[bool] = False
+    telemetry_is_columnar: ClassVar[bool] = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in TOPICS:
