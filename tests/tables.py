@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,6 +75,11 @@ def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow([dict(zip(names, row)) for row in rows], ddl))
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``meter`` whenever it is read."""
+    return rows.sparkSession.createDataFrame(rows.rdd.map(lambda row: meter.add(1) or row), rows.schema)
+
+
 def values(rows: DataFrame, *columns) -> list:
     """The rows as sorted tuples, nulls first, or as bare values if there is one column."""
     table = (rows.select(*columns) if columns else rows).toArrow()

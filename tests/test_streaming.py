@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import OTHER_VIN, at, change, day, frame, report, values
+from tests.tables import OTHER_VIN, at, change, day, frame, metered, report, values
 from voltwarden.cross_checks import expected_sql
 from voltwarden.operators import versions
 from voltwarden.sources.warehouse import Warehouse
@@ -164,6 +164,37 @@ def test_only_redelivered_messages_are_sorted(spark, raw_inputs, monkeypatch):
     assert ranked == [messages[7]["msg_id"]] * 2
 
 
+def test_a_batch_is_read_from_its_source_once(spark, raw_inputs):
+    table = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)[ingest.UNIQUE_TELEMETRY]
+    messages = [report(at(1, minutes=minute)) for minute in (10, 20, 70)]
+    receipts.first_copies(table, raw_inputs(telemetry=messages[:1])["telemetry"], "test/0")
+
+    read = spark.sparkContext.accumulator(0)
+    fresh = receipts.first_copies(table, metered(raw_inputs(telemetry=messages * 2)["telemetry"], read), "test/1")
+    assert values(fresh, "msg_id") == [row["msg_id"] for row in messages[1:]]
+    assert values(table.read(), "msg_id") == [row["msg_id"] for row in messages]
+    assert read.value == 2 * len(messages)
+
+
+def test_empty_batches_missing_values_and_unequal_copies_leave_one_row_per_id(spark, raw_inputs):
+    table = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)[ingest.UNIQUE_TELEMETRY]
+    bare, nameless = report(None, at(1), vin=None, msg_id="A"), report(at(1), msg_id=None)
+    unequal = [report(at(1), at(1, hour), msg_id="B") for hour in (2, 3)]
+    for number, rows in enumerate([[], [bare, bare, nameless, nameless, *unequal], [], [bare]]):
+        receipts.first_copies(table, raw_inputs(telemetry=rows)["telemetry"], f"test/{number}")
+    assert values(table.read(), "msg_id", "hr") == [(None, "00"), ("A", "00"), ("B", "03")]
+
+
+def test_an_hour_that_a_crash_kept_out_of_the_catalog_is_not_doubled(spark, raw_inputs):
+    table = Warehouse.scratch(spark, ingest.UNIQUE_TELEMETRY)[ingest.UNIQUE_TELEMETRY]
+    messages = raw_inputs(telemetry=[report(at(1, hour)) for hour in (1, 2)])["telemetry"]
+    receipts.first_copies(table, messages, "test/0")
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (dt = '{day(1)}', hr = '02')")
+    assert table.folder.matching("*/hr=02/*.orc")
+    receipts.first_copies(table, messages, "test/0")
+    assert values(table.read(), "hr") == ["01", "02"]
+
+
 def test_a_crowded_bitmap_misses_no_repeat_and_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(versions, "BITMAP_WORDS", 1)
     repeats = [None, *range(20)]

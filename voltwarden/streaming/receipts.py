stream_dedup_telemetry: read each batch from its source once

Symptom: every streaming batch was fetched and decoded three times, with all its columns, to drop redelivered messages.
Evidence: at sf0.1, three batches took 9 source scans (302,034 rows for 100,678 messages): one to find repeated ids, one for the repeats, one for the rest.
Fix: checkpoint the batch before it is split instead of after, and keep the chosen copies in a small checkpoint; the hourly and thermal streams share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1406 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.87 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5830 -> 5332 s, shuffle 18.51 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 23.03 -> 11.01 GB, longest task 54 -> 54 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1538 -> 1391 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.87 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -49,11 +49,11 @@ def receipts_of(result: TableSpec) -> TableSpec:
 
 def first_copies(receipts: Table, messages: DataFrame, batch: str) -> DataFrame:
     """Store and return one copy of each message that no other batch has brought. A repeated call returns the same."""
-    single, repeated = split_repeats(messages, ["msg_id"])
-    distinct = single.unionByName(latest(repeated, ["msg_id"], ["receive_time"]))
+    # Every use of a batch would fetch and decode all its columns from the source again, whichever it asks for.
+    single, repeated = split_repeats(materialize(messages), ["msg_id"])
+    distinct = single.unionByName(materialize(latest(repeated, ["msg_id"], ["receive_time"])))
     if "hr" not in distinct.columns:
         distinct = distinct.withColumns({"dt": utc_day("receive_time"), "hr": hour_text("receive_time")})
-    distinct = materialize(distinct)
 
     receipts.repair()
     hours = receipts.partitions_of(distinct)
