@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import at, day, frame, values
+from tests.tables import at, day, frame, metered, values
 from voltwarden.plans.merging import merge_into
 from voltwarden.sources.warehouse import TAB_SEPARATED, TableSpec, Warehouse, store_once
 
@@ -148,6 +148,38 @@ def test_a_merge_writes_only_what_changes(spark, spec):
     assert values(table.published()) == [("b", day(2), 1), ("c", day(3), 1), ("late", day(1), 1)]
 
 
+def test_a_merge_reads_its_changes_once_and_stored_rows_only_to_compare_and_to_rewrite(spark, monkeypatch):
+    table = _new_table(spark, DAILY)
+    merge_into(table, frame(spark, COLUMNS, [("a", day(1), 1), ("b", day(1), 1), ("c", day(2), 1)]))
+    changes = [("a", day(1), 2, True), ("idle", day(2), 1, True), ("d", day(2), 1, False), ("e", day(3), 1, False)]
+    of_changes, of_stored = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read = table.read
+    monkeypatch.setattr(table, "read", lambda days: metered(read(days), of_stored))
+    merge_into(table, metered(frame(spark, f"{COLUMNS}, is_removed boolean", changes), of_changes))
+    assert values(read(), "id") == ["b", "c", "d", "e"]
+    assert (of_changes.value, of_stored.value) == (len(changes), 2 * 3)
+
+
+def test_removals_reach_exactly_their_older_rows_even_without_a_day(spark):
+    def merge(*rows):
+        merge_into(table, frame(spark, f"{COLUMNS}, note string, is_removed boolean", rows))
+
+    table = _new_table(spark, replace(DAILY, columns=f"{COLUMNS}, note string"))
+    merge(("a", None, 1, "x", False), ("b", None, 5, "x", False), *[("twice", day(1), 1, "x", False)] * 2)
+    merge()
+    removals = [("a", None), ("b", None), ("twice", day(1)), ("never stored", day(9)), (None, day(1))]
+    merge(*((key, when, 2, "y", True) for key, when in removals), ("c", day(2), 1, None, False))
+    assert values(table.published()) == [("b", None, 5, "x"), ("c", day(2), 1, None)]
+    assert table.days() == {None, day(2)}
+
+
+def test_a_removal_without_a_key_removes_nothing(spark):
+    table = _new_table(spark, DAILY)
+    for version, is_removed in [(1, False), (2, False), (3, True)]:
+        merge_into(table, frame(spark, f"{COLUMNS}, is_removed boolean", [(None, day(1), version, is_removed)]))
+    assert values(table.published()) == [(None, day(1), 2)]
+
+
 def test_a_revisited_day_is_rewritten_only_if_a_lookup_has_changed(spark):
     def merge(label):
         changes = frame(spark, COLUMNS, [("a", day(1), 1), ("b", day(2), 1)])
@@ -177,6 +209,16 @@ def test_the_finished_tasks_of_an_append_that_died_are_not_published(spark, tmp_
     assert values(table.read(), "id") == ["a", "b"]
 
 
+@pytest.mark.parametrize("spec", [DAILY, BUCKETED], ids=["plain", "bucketed"])
+def test_rows_for_old_and_new_days_are_computed_once(spark, spec):
+    table, read = _new_table(spark, spec), spark.sparkContext.accumulator(0)
+    table.replace_partitions(frame(spark, COLUMNS, [("a", day(1), 1)]))
+    rows = frame(spark, COLUMNS, [("b", day(1), 1), ("c", day(2), 1), ("d", None, 1)])
+    table.add(metered(rows, read), table.partitions_of(rows))
+    assert values(table.published(), "id", "day") == [("a", day(1)), ("b", day(1)), ("c", day(2)), ("d", None)]
+    assert read.value == 3
+
+
 def test_a_day_of_many_small_writes_is_compacted(spark, monkeypatch):
     monkeypatch.setattr("voltwarden.sources.warehouse.MAX_WRITES_PER_PARTITION", 3)
     table, file_counts = _new_table(spark, DAILY), []

@@ -62,7 +62,9 @@ class Reconciled(NamedTuple):
     fresh: DataFrame
 
 
-def reconcile(stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str]) -> Reconciled:
+def reconcile(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: Sequence[str], fixed_day: str | None = None
+) -> Reconciled:
     """Decide between ``stored`` rows and ``changes``, which hold one version per key.
 
     The greater version wins and the stored one wins a tie, so neither a replay nor a straggler alters anything.
@@ -70,24 +72,31 @@ def reconcile(stored: DataFrame, changes: DataFrame, key: Sequence[str], version
     lesser of two stored versions goes, and a version that lacks some of its rows is replaced.
 
     Only keys and versions are shuffled to find the keys on both sides. Those are normally few, and the wide rows
-    are then filtered where they lie.
+    are then filtered where they lie. If no key is ever stored under two days, name that column as ``fixed_day``:
+    ``superseded`` then holds just the days, and does not read ``stored`` again.
     """
     own_version = F.struct(*version)
     keys = [F.col(name).alias(f"_{name}") for name in key]
     is_partial = (F.max("_old") == F.max("_new")) & (F.count("_old") < F.count("_new"))
+    versions = named(_oldest=F.min("_old"), _old=F.max("_old"), _new=F.max("_new"), _partial=is_partial)
+    stored_keys = stored.select(*keys, *named(_old=own_version, _stored_on=fixed_day or F.lit(None).cast("date")))
     clashes = materialize(
-        stack(stored.select(*keys, own_version.alias("_old")), changes.select(*keys, own_version.alias("_new")))
+        stack(stored_keys, changes.select(*keys, own_version.alias("_new")))
         .groupBy(*(f"_{name}" for name in key))
-        .agg(*named(_oldest=F.min("_old"), _old=F.max("_old"), _new=F.max("_new"), _partial=is_partial))
+        .agg(*versions, F.max("_stored_on").alias("_stored_on"))
         .where(present("_old", "_new"))
     )
     strategy = "broadcast" if clashes.count() <= MAX_BROADCAST_KEYS else "merge"
     same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
     change_wins = (F.col("_new") > F.col("_old")) | F.col("_partial")
-    outdated = clashes.where(change_wins | (F.col("_oldest") < F.col("_old"))).hint(strategy)
+    outdated = clashes.where(change_wins | (F.col("_oldest") < F.col("_old")))
     goes = [*same_key, change_wins | (own_version < F.col("_old"))]
+    if fixed_day:
+        superseded = outdated.select(F.col("_stored_on").alias(fixed_day))
+    else:
+        superseded = stored.join(outdated.hint(strategy), goes, "left_semi")
     return Reconciled(
-        kept=stored.join(outdated, goes, "left_anti"),
-        superseded=stored.join(outdated, goes, "left_semi"),
+        kept=stored.join(outdated.hint(strategy), goes, "left_anti"),
+        superseded=superseded,
         fresh=live(changes).join(clashes.where(~change_wins).hint(strategy), same_key, "left_anti"),
     )

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.days import Days, distinct_days, on_days
-from voltwarden.functions.columns import or_else
+from voltwarden.functions.columns import or_else, present
 from voltwarden.operators.combine import stack
-from voltwarden.operators.skew import shuffled
 from voltwarden.operators.versions import REMOVED, live, reconcile
 from voltwarden.session import materialize
 from voltwarden.sources.warehouse import Table
@@ -58,7 +57,8 @@ def merge_into(
     if not days:
         return days
 
-    kept, superseded, fresh = reconcile(table.read(days), changes, spec.key, spec.version)
+    fixed_day = None if keys_move or former_days else spec.day
+    kept, superseded, fresh = reconcile(table.read(days), changes, spec.key, spec.version, fixed_day)
     rewritten = distinct_days(superseded, spec.day) | stale
     is_rewritten, is_stale = (or_else(on_days(spec.day, some), False) for some in (rewritten, stale))
     extended = table.partitions_of(fresh.where(~is_rewritten))
@@ -73,11 +73,16 @@ def merge_into(
 
 
 def _without_idle_removals(table: Table, changes: DataFrame) -> DataFrame:
-    """Keep only the removals that have a stored row to remove. In a sparse fact, nearly every change is a removal."""
-    spec = table.spec
-    removals = changes.where(REMOVED).select(*spec.key, *spec.version, spec.day, REMOVED)
-    stored = shuffled(table.read(distinct_days(removals, spec.day)))
-    return stack(changes.where(~F.col(REMOVED)), removals.join(stored, list(spec.key), "left_semi"))
+    """Drop the removals that plainly have nothing to remove, and blank the values of the rest.
+
+    In a sparse fact, nearly every change is a removal, and most fall on a day that is not stored yet. Which of the
+    others meet a stored row shows when the keys are reconciled, so neither side is read for it here.
+    """
+    spec, is_removal = table.spec, F.col(REMOVED)
+    may_remove = is_removal & present(*spec.key) & on_days(spec.day, table.days())
+    values = changes.drop(*spec.key, *spec.version, spec.day, REMOVED).columns
+    blanked = {name: F.when(~is_removal, F.col(name)) for name in values}
+    return changes.where(~is_removal | may_remove).withColumns(blanked)
 
 
 def _stale_days(table: Table, days: Days, merged_columns: list[str], enrich: Enrichment) -> Days:

@@ -22,6 +22,10 @@ class Folder:
         found = self._files.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder of exactly this name exists."""
+        return self._files.exists(self._resolve(name))
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._resolve(name))

@@ -175,10 +175,13 @@ class Table:
         """Add ``rows``, which belong in ``partitions``, as new files beside those already there.
 
         An interrupted call may have added some of the rows, so the caller first checks which ones are stored.
+        ``rows`` is computed once, or twice if a partition is due for compaction or such a call left it half made.
         """
         existing = self._existing(partitions)
         fragmented = self._fragmented(existing)
-        extended = existing - fragmented
+        # The caller cannot see the files of a folder that never reached the catalog, so they must not stay.
+        half_made = {name for name in set(partitions) - existing if self.folder.has(name)}
+        extended = set(partitions) - fragmented - half_made
         is_appended = self._partition_name().isin(*extended)
         if extended:
             self._arranged(rows.where(is_appended)).write.insertInto(self.name)
