@@ -5,11 +5,14 @@ from __future__ import annotations
 from tests.tables import OTHER_VIN, VIN, at, day, frame, report, values
 from voltwarden.days import DayRange
 from voltwarden.dimensions.vehicles import VEHICLES
-from voltwarden.facts.battery import with_pack
+from voltwarden.facts import samples
+from voltwarden.facts.battery import CELLS, with_pack
 from voltwarden.facts.driving import RUNNING
 from voltwarden.operators import skew
+from voltwarden.operators.versions import latest
 from voltwarden.plans import fact_loads
 from voltwarden.plans.load import Load
+from voltwarden.plans.rebuild import run_steps
 from voltwarden.session import stash
 from voltwarden.sources.warehouse import Warehouse
 
@@ -25,6 +28,37 @@ def test_only_reports_that_were_sent_again_go_to_scratch_space(spark, raw_inputs
     assert stashed == [at(1), at(1, minutes=3)]
 
 
+def _cells_after_nights(raw, *numbers):
+    warehouse = Warehouse.scratch(raw.spark, VEHICLES, CELLS)
+    for number in numbers:
+        run_steps(warehouse, raw, DayRange.of(day(number)), fact_loads.load_cells)
+    return values(warehouse[CELLS].read(), "collect_time", "cell_voltages")
+
+
+def test_cells_loaded_alone_are_ranked_only_if_they_were_sent_again(raw_inputs, monkeypatch):
+    def watched(rows, *order):
+        ranked.extend(values(rows, "collect_time"))
+        return latest(rows, *order)
+
+    ranked, reports = [], [report(at(1, minutes=minute), cell_volt_list=[3300]) for minute in range(30)]
+    monkeypatch.setattr(samples, "latest", watched)
+    stored = _cells_after_nights(raw_inputs(telemetry=[*reports, reports[3]]), 1)
+    assert stored == [(row["collect_time"], [3.3]) for row in reports]
+    assert ranked == [at(1, minutes=3)] * 2
+
+
+def test_cells_loaded_alone_follow_the_last_report_and_skip_unusable_ones(raw_inputs):
+    def cells(hour, volts, received=at(1, 9), **fields):
+        return report(hour and at(1, hour), received, cell_volt_list=volts, **fields)
+
+    copies = [cells(1, [3100, None])] * 3
+    tied = [cells(2, [3200]), cells(2, [3250])]
+    emptied = [cells(3, [3300]), cells(3, [], at(1, 10)), cells(4, [3400]), cells(4, None, at(3))]
+    keyless = [cells(None, [3500]), cells(5, [3500], vin=None)] * 2
+    stored = _cells_after_nights(raw_inputs(telemetry=[*copies, *tied, *emptied, *keyless]), 1, 2, 3)
+    assert stored == [(at(1, 1), [3.1, None]), (at(1, 2), [3.25])]
+
+
 def test_a_long_history_of_packs_is_looked_up_without_shuffling_the_cells(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

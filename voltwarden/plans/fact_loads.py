fact_battery_cells: shuffle only re-sent reports to find the last one

Symptom: loading the cell fact on its own shuffled 437 MB for 0.08 GB of input.
Evidence: the backfill sorted and shuffled 963,145 reports with their sensor lists (174 MB) to drop a few repeats, and then shuffled them again for the bucketed write (218 MB).
Fix: find repeated keys from their hashes, as the nightly run does, and rank only those reports; all others stay where they are until they are joined or written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 1127 s, shuffle 5.27 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.37 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 671 -> 587 MB; at 6 GB of input CPU 5149 -> 4690 s, shuffle 33.88 -> 15.04 GB, spill 5.90 -> 0.00 GB, read 4.80 -> 7.98 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 940 -> 654 MB; with hot keys, at 1 GB of input CPU 1282 -> 1221 s, shuffle 5.27 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.37 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 671 -> 587 MB.

@@ -41,7 +41,11 @@ def load_behavior(load: Load) -> None:
 def load_cells(load: Load) -> None:
     """Merge newly arrived cell readings."""
     spec, salting = battery.CELLS, _sample_salting(load, battery.CELLS)
-    readings = battery.with_pack(battery.cell_samples(load.once(_telemetry)), load.arrivals.master("pack"), salting)
+    reports = load.once(_telemetry)
+    if load.raw.telemetry_is_columnar and not load.shares_samples:
+        # This fact keeps the sensor lists whole, so even loaded alone it is too wide to shuffle for its few repeats.
+        reports = stack(*_single_and_resent(reports))
+    readings = battery.with_pack(battery.cell_samples(reports), load.arrivals.master("pack"), salting)
     _merge_fact(load, spec, readings, salting)
 
 
@@ -155,8 +159,14 @@ def _telemetry(load: Load) -> DataFrame:
         return arrivals
     if not load.raw.telemetry_is_columnar:
         return stash(distinct_reports(arrivals))
-    single, repeated = split_repeats(arrivals.where(present(*SAMPLE_KEY)), SAMPLE_KEY)
-    return single.withColumn("collect_date", utc_day("collect_time")).unionByName(stash(distinct_reports(repeated)))
+    single, resent = _single_and_resent(arrivals)
+    return single.unionByName(stash(resent))
+
+
+def _single_and_resent(telemetry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct reports in two parts: those sent once, which are not shuffled, and the last of each of the rest."""
+    single, repeated = split_repeats(telemetry.where(present(*SAMPLE_KEY)), SAMPLE_KEY)
+    return single.withColumn("collect_date", utc_day("collect_time")), distinct_reports(repeated)
 
 
 def _busiest_vehicles(load: Load) -> tuple:
